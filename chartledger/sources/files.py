@@ -1,0 +1,55 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can read and write."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those Spark treats as hidden. A missing folder has none."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. Returns False, changing nothing, if it already exists."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        return False
+    _, pending = resolve(spark, f"{location.getParent().toString()}/_pending-{uuid4().hex}")
+    stream = system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not system.exists(location) and system.rename(pending, location)

@@ -1,0 +1,63 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartledger.errors import ChartLedgerError
+from chartledger.sources import files
+
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ChartLedgerError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chartledger-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A location in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/chartledger-{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a shared Parquet table, and continue from there.
+
+    This cuts the lineage and survives the loss of any executor. Later steps read only the columns they need, and
+    Spark plans their joins from the table's real size. The table lasts until the enclosing :func:`scratch_scope`
+    ends, or else as long as the application.
+    """
+    spark = rows.sparkSession
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    if not scope:
+        system, location = files.resolve(spark, path)
+        system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in one new folder, and remove that folder afterwards."""
+    folder = new_folder(spark, "scratch")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system, location = files.resolve(spark, folder)
+        system.delete(location, True)
