@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.functions.rows import stack
-from chartledger.model import Feed
+from chartledger.model import ARTISTS, Feed
 from chartledger.operators.ordering import Numbered, number_rows
 from chartledger.sources.scratch import materialize
 
@@ -30,11 +30,15 @@ def stored_ids(feed: Feed, versions: DataFrame) -> DataFrame:
     return named.groupBy(*feed.entity_key).agg(F.min(feed.entity_id).alias(feed.entity_id))
 
 
+def highest_ids(feed: Feed, versions: DataFrame) -> DataFrame:
+    """One row with ``last_id`` and ``last_entity_id``. Without versions they start these ids at 1 and 0."""
+    last_id, last_entity_id = F.zeroifnull(F.max("id")), F.coalesce(F.max(feed.entity_id), F.lit(-1))
+    return versions.agg(last_id.alias("last_id"), last_entity_id.alias("last_entity_id"))
+
+
 def stored_artist_register(artist_versions: DataFrame) -> DataFrame:
     """The register of :func:`register_artists` when no artists are being loaded."""
-    named = artist_versions.dropna(subset="artist_name")
-    ids = named.groupBy("artist_name").agg(F.min("artist_id").alias("artist_id"))
-    return ids.withColumn("known_from", F.lit(None).cast("date"))
+    return stored_ids(ARTISTS, artist_versions).withColumn("known_from", F.lit(None).cast("date"))
 
 
 def artist_arrivals(artist_versions: DataFrame, artist_staging: DataFrame) -> DataFrame:
@@ -102,5 +106,5 @@ def assign_ids(feed: Feed, staging: DataFrame, versions: DataFrame, artist_versi
         .where(F.col("first_seen").isNotNull())
         .withColumn("is_new", F.col(column).isNull())
     )
-    (last_id,) = versions.agg(F.coalesce(F.max(column), F.lit(-1))).first()
+    last_id = highest_ids(feed, versions).first().last_entity_id
     return fill_ids(materialize(entities), column, ["first_seen", "artist", "name"], last_id).rows

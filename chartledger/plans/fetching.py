@@ -23,6 +23,22 @@ from chartledger.sources.scratch import scratch_scope
 from chartledger.sources.tables import DatedTable, on_days
 from chartledger.sources.transport import Transport, request_url
 
+# The genre tags that are charted unless the caller names others.
+DEFAULT_TAGS = (
+    "heavy+metal",
+    "thrash+metal",
+    "nu+metal",
+    "black+metal",
+    "doom+metal",
+    "industrial+metal",
+    "progressive+metal",
+    "power+metal",
+    "symphonic+metal",
+    "folk+metal",
+    "death+metal",
+    "deathcore",
+)
+
 REQUEST = ["stats_date", "method", "lookup_key"]
 OUTCOME_SCHEMA = T.StructType(
     [*RESPONSE_SCHEMA, T.StructField("attempts", T.IntegerType()), T.StructField("succeeded", T.BooleanType())]

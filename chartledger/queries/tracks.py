@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.model import ARTISTS, TRACKS
 from chartledger.queries.inputs import Inputs
-from chartledger.reports import estimates, tracks
+from chartledger.reports import changes, estimates, tracks
 
 
 def top_tracks_per_artist(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
@@ -17,7 +17,7 @@ def top_tracks_per_artist(spark: SparkSession, data_dir: str, n: int = 50) -> Da
 def track_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's changes between consecutive snapshots."""
     data = Inputs(spark, data_dir)
-    return tracks.run_to_run_changes(data.snapshots(TRACKS), data.calendar(TRACKS))
+    return changes.run_to_run_changes(TRACKS, data.snapshots(TRACKS), data.calendar(TRACKS))
 
 
 def track_rolling_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.numbers import gain_since_previous
-from chartledger.functions.rows import first_by, highest
 from chartledger.model import ARTISTS
 from chartledger.operators.ordering import top_n
 from chartledger.operators.snapshots import history_of, with_presence
@@ -124,29 +123,3 @@ def cohort_retention(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
     return filled.select("cohort_date", "age", "cohort_size", *tallies).withColumn(
         "retention", F.col("present") / F.col("cohort_size")
     )
-
-
-def changes_by_position(lines: DataFrame, snapshot_files: DataFrame) -> DataFrame:
-    """Subtract each CSV snapshot from the tag's next one, rank by rank, whoever holds the rank.
-
-    ``snapshot_files`` lists every ``tag`` and ``file_date``, because a file without good ``lines`` still counts.
-    """
-    by_date = Window.partitionBy("tag").orderBy("file_date")
-    steps = snapshot_files.select("tag", "file_date").distinct().withColumn("previous_date", F.lag("file_date").over(by_date))
-    holder = first_by([highest("playcount"), highest("listeners"), "name"], "name", "playcount", "listeners")
-    holders = lines.groupBy("tag", "file_date", "rank").agg(holder.alias("later"))
-    earlier = holders.withColumnsRenamed({"file_date": "previous_date", "later": "earlier"})
-    compared = holders.join(steps.dropna(), ["tag", "file_date"]).join(
-        earlier.join(steps, ["tag", "previous_date"]), ["tag", "file_date", "rank", "previous_date"], "full"
-    )
-    return compared.selectExpr(
-        "tag",
-        "file_date",
-        "rank",
-        "previous_date",
-        "later.name AS name",
-        "earlier.name AS previous_name",
-        "later.playcount - earlier.playcount AS playcount_change",
-        "later.listeners - earlier.listeners AS listeners_change",
-        "later.name <=> earlier.name AS same_artist",
-    )

@@ -27,18 +27,6 @@ def most_played(snapshots: DataFrame, n: int) -> DataFrame:
     return top.selectExpr("stats_date", "artist", "position", "name", "playcount", "listeners", "rank AS source_rank")
 
 
-def run_to_run_changes(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """What changed for each track that is listed on two runs in a row. Climbing is a positive ``rank_change``."""
-    history = history_of(*_TRACK)
-    changes = {
-        "playcount_change": change_since_previous("playcount", history),
-        "listeners_change": change_since_previous("listeners", history),
-        "rank_change": -change_since_previous("rank", history),
-    }
-    rows = with_presence(snapshots, _TRACK, calendar).withColumns(changes).where("stayed")
-    return rows.select("stats_date", *_TRACK, F.col("last_seen").alias("previous_date"), *changes)
-
-
 def rolling_gains(snapshots: DataFrame, days: int = 7) -> DataFrame:
     """Plays and listeners gained over the trailing calendar days. A track's first total is not a gain."""
     history = history_of(*_TRACK)

@@ -18,6 +18,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartledger.errors import ConcurrentWriteError
-from chartledger.model import CHART_SCHEMA, Feed
+from chartledger.model import CHART_SCHEMA, FEEDS, Feed
+from chartledger.operators.keys import highest_ids
 from chartledger.sources import files
 from chartledger.sources.tables import DatedTable, conform, grouped_by_day, no_rows, on_days
 
@@ -111,6 +113,13 @@ class Edition:
         (folder,) = self.folders[name]
         return self.warehouse.spark.read.parquet(f"{self.warehouse.root}/{name}/{folder}")
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which dimensions and facts are named in braces, such as ``{dim_tracks}``."""
+        readers = {feed.dimension_table: partial(self.dimension, feed) for feed in FEEDS}
+        readers |= {feed.fact_table: partial(self.facts, feed) for feed in FEEDS}
+        tables = {name: read() for name, read in readers.items() if f"{{{name}}}" in statement}
+        return self.warehouse.spark.sql(statement, **tables)
+
     def holds(self, feed: Feed) -> bool:
         return feed.dimension_table in self.folders
 
@@ -121,8 +130,8 @@ class Edition:
         """The recorded progress. Only an inherited dimension has to be scanned for its highest ids, once."""
         if self.holds(feed) or feed not in self.warehouse.inherited:
             return self.recorded_progress.get(feed.kind, Progress())
-        last_id, last_entity_id = self.dimension(feed).agg(F.max("id"), F.max(feed.entity_id)).first()
-        return Progress() if last_id is None else Progress(last_id, last_entity_id, last_inherited_id=last_id)
+        last_id, last_entity_id = highest_ids(feed, self.dimension(feed)).first()
+        return Progress(last_id, last_entity_id, last_inherited_id=last_id)
 
     def _versions(self, feed: Feed, part: str) -> DataFrame:
         if not self.holds(feed) and feed in self.warehouse.inherited:
