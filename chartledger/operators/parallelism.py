@@ -1,0 +1,28 @@
+"""Keeping all cores busy when the input is too small for Spark to split."""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from chartledger.sources import files
+
+_FEW_FILES = 4
+# Below this range one core is enough. Above it Spark splits the files by itself.
+_UNSPLIT_BYTES = range(256 << 10, 12 << 20)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share out rows that come from a few small, tightly packed files, ahead of costly work on them.
+
+    Any larger input is returned as it is: it already occupies every core, and is reduced before its first shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    spark = rows.sparkSession
+    # Asked of the JVM directly, so that the paths of a table with very many files are counted without being fetched.
+    paths = rows._jdf.inputFiles()
+    if len(paths) > _FEW_FILES or sum(files.size(spark, unquote(path)) for path in paths) not in _UNSPLIT_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, *key)

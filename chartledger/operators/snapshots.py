@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartledger.functions.dates import RunCalendar
-from chartledger.functions.rows import first_by, highest
+from chartledger.functions.rows import any_null, first_by, highest
 from chartledger.model import Feed
+from chartledger.operators.parallelism import spread
 
 
 def history_of(*key: str) -> WindowSpec:
@@ -25,7 +26,7 @@ def preference(feed: Feed) -> list:
 def best_rows(feed: Feed, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key and day, the measures of the preferred row."""
     best = first_by(preference(feed), *feed.measures).alias("best")
-    return rows.groupBy(*key, "stats_date").agg(best).select("stats_date", *key, "best.*")
+    return spread(rows, *key).groupBy(*key, "stats_date").agg(best).select("stats_date", *key, "best.*")
 
 
 def clean_snapshots(feed: Feed, staging: DataFrame) -> DataFrame:
@@ -33,6 +34,15 @@ def clean_snapshots(feed: Feed, staging: DataFrame) -> DataFrame:
     return best_rows(feed, staging.dropna(), feed.natural_key)
 
 
+def rejected_rows(rows: DataFrame, staged_columns: Sequence[str], failed_lookup: str) -> DataFrame:
+    """The staged rows that a load leaves out, with the ``reason``.
+
+    That is ``null_value`` for a null in a staged column, and ``failed_lookup`` for one in a column added since.
+    """
+    reason = F.when(any_null(staged_columns), "null_value").otherwise(failed_lookup)
+    return rows.where(any_null(rows.columns)).select(*staged_columns, reason.alias("reason"))
+
+
 def artist_totals(artist_staging: DataFrame) -> DataFrame:
     """Each artist's ``playcount`` per day: the highest that any of its tags reports."""
     return artist_staging.dropna().groupBy("name", "stats_date").agg(F.max("playcount").alias("playcount"))

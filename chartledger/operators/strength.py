@@ -32,16 +32,15 @@ def fit_strengths(places: DataFrame, iterations: int, short_chart: int = 256) ->
     entries = materialize(places.join(records, ["tag", "rank"]))
     is_short = F.col("chart_size") <= short_chart
     all_short = entries.where(~is_short).isEmpty()
+    updated = F.expr("(sum(wins) + 1) / (2 / (max(strength) + 1) + sum(exposure)) AS strength")
+    totals = [F.sum("games").alias("games"), F.sum("wins").alias("wins"), updated]
 
     def step(strengths: DataFrame) -> DataFrame:
         rated = entries.join(strengths.select("name", "strength"), "name")
         exposed = _exposure_on_short_charts(rated.where(is_short))
         if not all_short:
             exposed = exposed.unionByName(_exposure_on_long_charts(rated.where(~is_short)))
-        updated = (F.sum("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("exposure"))
-        return exposed.groupBy("name").agg(
-            F.sum("games").alias("games"), F.sum("wins").alias("wins"), updated.alias("strength")
-        )
+        return exposed.groupBy("name").agg(*totals)
 
     start = entries.select("name").distinct().withColumn("strength", F.lit(1.0))
     return iterate(start, step, iterations, steps_per_table=STEPS_PER_TABLE if all_short else 1)
@@ -49,12 +48,9 @@ def fit_strengths(places: DataFrame, iterations: int, short_chart: int = 256) ->
 
 def _exposure_on_short_charts(rated: DataFrame) -> DataFrame:
     """``exposure`` is the sum of 1 / (own strength + opponent's strength) over an entry's games."""
-
-    def add(total: Column, other: Column) -> Column:
-        return total + F.when(other["rank"] != F.col("rank"), 1 / (F.col("strength") + other["strength"])).otherwise(0.0)
-
-    charts = rated.groupBy("tag").agg(F.collect_list(F.struct(*_ENTRY)).alias("chart"))
-    return charts.select("chart", F.inline("chart")).select(*_ENTRY, F.aggregate("chart", F.lit(0.0), add).alias("exposure"))
+    charts = rated.groupBy("tag").agg(F.expr(f"collect_list(struct({', '.join(_ENTRY)})) AS chart"))
+    exposure = "aggregate(chart, 0D, (total, other) -> if(other.rank = rank, total, total + 1 / (strength + other.strength)))"
+    return charts.selectExpr("chart", "inline(chart)").selectExpr(*_ENTRY, f"{exposure} AS exposure")
 
 
 def _exposure_on_long_charts(rated: DataFrame) -> DataFrame:

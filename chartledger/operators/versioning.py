@@ -24,15 +24,12 @@ from chartledger.functions.rows import stack
 from chartledger.model import CURRENT, SUPERSEDED, Feed
 from chartledger.operators.ordering import Numbered, number_rows
 from chartledger.operators.snapshots import best_rows, history_of
-from chartledger.sources.scratch import materialize
 
 
-class Merge(NamedTuple):
-    """The outcome of a merge. Both frames have the dimension's columns and ``is_live``."""
+class Gain(NamedTuple):
+    """New versions with all their ids, and the highest ids in use after them."""
 
-    stored: DataFrame
-    """The stored versions, closed where they have been superseded."""
-    gained: DataFrame
+    versions: DataFrame
     last_id: int
     last_entity_id: int
 
@@ -48,34 +45,12 @@ def keyed_snapshots(feed: Feed, staging: DataFrame) -> DataFrame:
     return best_rows(feed, staging.dropna().withColumnsRenamed(names), feed.version_key)
 
 
-def merge_snapshots(
-    feed: Feed, stored: DataFrame, snapshots: DataFrame, calendar: RunCalendar, last_id: int, entity_ids: Numbered | int
-) -> Merge:
-    """Apply the :func:`keyed_snapshots` of all runs in ``calendar`` to stored versions.
-
-    ``stored`` needs no more than the versions that the last merge marked ``is_live``. ``entity_ids`` is either the
-    durable ids of all keys, where several keys share one, or the highest id in use, which new keys then continue.
-    """
-    line = materialize(timeline(feed, stored, snapshots, calendar))
-    if not isinstance(entity_ids, Numbered):
-        arrivals = line.where((F.col("change") == "new") & F.col(feed.entity_id).isNull())
-        order = ["stats_date", *feed.entity_key]
-        entity_ids = number_rows(arrivals.select(*order), order, feed.entity_id, entity_ids)
-    issued = entity_ids.rows.select(*feed.entity_key, F.col(feed.entity_id).alias("issued_id"))
-    gained = (
-        gained_versions(feed, line)
-        .join(issued, list(feed.entity_key), "left")
-        .withColumn(feed.entity_id, F.coalesce("issued_id", feed.entity_id))
-        .drop("issued_id", "change")
-    )
-    numbered = number_rows(gained, ["effective_date", *feed.version_key], "id", last_id)
-    gained = numbered.rows.withColumn("is_live", F.col("last_known") == CURRENT)
-    return Merge(close_superseded(feed, stored, line), gained, numbered.last, entity_ids.last)
-
-
 def timeline(feed: Feed, stored: DataFrame, snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each key's opening row, which has no date, and its snapshots, with all that depends on their neighbours.
 
+    ``snapshots`` are the :func:`keyed_snapshots` of all runs in ``calendar``. Of the ``stored`` versions no more are
+    needed than those that the last merge marked ``is_live``.
+
     ``change`` calls a snapshot ``new``, ``repeated`` or ``returning``. ``next_seen`` is the date of the key's next
     snapshot, and ``leaves_on`` the next run if the key is listed now and missing then.
     """
@@ -119,6 +94,29 @@ def gained_versions(feed: Feed, line: DataFrame) -> DataFrame:
     return versions.select(*(name for name in feed.dimension_schema.names if name != "id"), "change")
 
 
+def new_entity_ids(feed: Feed, line: DataFrame, last_entity_id: int) -> Numbered:
+    """Durable ids for the tracks or albums of a :func:`timeline` that have none, by date of arrival and then key."""
+    order = ["stats_date", *feed.entity_key]
+    arrivals = line.where((F.col("change") == "new") & F.col(feed.entity_id).isNull())
+    return number_rows(arrivals.select(*order), order, feed.entity_id, last_entity_id)
+
+
+def numbered_gain(feed: Feed, line: DataFrame, entity_ids: Numbered, last_id: int) -> Gain:
+    """:func:`gained_versions` as rows of the dimension, numbered by date and then key; the open ones are ``is_live``.
+
+    A key found in ``entity_ids`` takes its durable id from there, any other keeps its smallest stored one.
+    """
+    issued = entity_ids.rows.select(*feed.entity_key, F.col(feed.entity_id).alias("issued_id"))
+    gained = (
+        gained_versions(feed, line)
+        .join(issued, list(feed.entity_key), "left")
+        .withColumn(feed.entity_id, F.coalesce("issued_id", feed.entity_id))
+        .drop("issued_id", "change")
+    )
+    numbered = number_rows(gained, ["effective_date", *feed.version_key], "id", last_id)
+    return Gain(numbered.rows.withColumn("is_live", F.col("last_known") == CURRENT), numbered.last, entity_ids.last)
+
+
 def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFrame:
     """Close all open versions of each key that gains a version, on the day of its first gain.
 

@@ -7,12 +7,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartledger.functions.dates import RunCalendar
-from chartledger.functions.rows import any_null
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.facts import daily_facts, facts_of_history, with_stored_ids
+from chartledger.operators.snapshots import rejected_rows
 from chartledger.session import run_together
 from chartledger.sources.warehouse import Edition, Warehouse
 
@@ -24,8 +23,7 @@ def load_facts(warehouse: Warehouse, feed: Feed, staging: DataFrame, days: Seque
     """
     draft = warehouse.draft()
     rows = with_stored_ids(feed, staging, {source: draft.base.live_versions(source) for source in (ARTISTS, feed)})
-    reason = F.when(any_null(staging.columns), "null_value").otherwise("no_id")
-    rejected = rows.where(any_null(rows.columns)).select(*staging.columns, reason.alias("reason"))
+    rejected = rejected_rows(rows, staging.columns, "no_id")
     run_together(
         warehouse.spark,
         [

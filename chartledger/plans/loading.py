@@ -9,19 +9,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartledger.errors import OutOfOrderLoadError
 from chartledger.functions.dates import RunCalendar
-from chartledger.functions.rows import any_null, stack
+from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS, FEEDS, Feed
-from chartledger.operators import keys
+from chartledger.operators import keys, versioning
 from chartledger.operators.facts import facts_of_gained_versions
 from chartledger.operators.ordering import Numbered
-from chartledger.operators.versioning import keyed_snapshots, merge_snapshots
+from chartledger.operators.snapshots import rejected_rows
 from chartledger.plans.staging import stage_responses
 from chartledger.session import run_together
-from chartledger.sources.scratch import scratch_scope
+from chartledger.sources.scratch import materialize, scratch_scope
 from chartledger.sources.tables import on_days
 from chartledger.sources.warehouse import Draft, Edition, Warehouse
 
@@ -95,12 +94,12 @@ def _load(
     staging = {feed: on_days(rows, pending[feed]) for feed, rows in staging.items() if pending[feed]}
     if not staging:
         return draft.base
-    spark = draft.warehouse.spark
+    base, spark = draft.base, draft.warehouse.spark
     with scratch_scope(spark):
         # Artists come first: once their ids are settled, the three feeds no longer depend on one another.
-        register = _artist_register(draft.base, staging.get(ARTISTS))
-        loads = [partial(_load_feed, draft, feed, staging[feed], pending[feed], register, with_facts) for feed in staging]
-        run_together(spark, loads)
+        plans = [partial(_FeedLoad, draft, feed, rows, pending[feed], with_facts) for feed, rows in staging.items()]
+        register, *loads = run_together(spark, [partial(_artist_register, base, staging.get(ARTISTS)), *plans])
+        run_together(spark, [partial(step, register) for load in loads for step in (load.merge, load.set_aside)])
     edition = draft.publish()
     log.info("published edition %d of %s", edition.number, draft.warehouse.root)
     return edition
@@ -113,29 +112,40 @@ def _artist_register(base: Edition, artist_staging: DataFrame | None) -> Numbere
     return keys.register_artists(stored, artist_staging, base.progress(ARTISTS).last_entity_id)
 
 
-def _load_feed(
-    draft: Draft, feed: Feed, staging: DataFrame, days: Sequence[date], register: Numbered, with_facts: bool
-) -> None:
-    base, spark = draft.base, draft.warehouse.spark
-    calendar, before = run_together(spark, [partial(RunCalendar.of, staging), partial(base.progress, feed)])
-    after = replace(before, days=(*before.days, *days))
-    if not calendar.days and base.holds(feed):
-        draft.record(feed, after)
-        return
-
-    rows = keys.with_artist_ids(staging, register.rows) if feed.is_child else staging
-    entity_ids = before.last_entity_id if feed.is_child else register
-    snapshots = keyed_snapshots(feed, rows)
-    merge = merge_snapshots(feed, base.live_versions(feed), snapshots, calendar, before.last_id, entity_ids)
-    after = replace(after, last_id=merge.last_id, last_entity_id=merge.last_entity_id)
-
-    reason = F.when(any_null(staging.columns), "null_value").otherwise("unknown_artist")
-    rejected = rows.where(any_null(rows.columns)).select(*staging.columns, reason.alias("reason"))
-    writes = [
-        partial(draft.update_dimension, feed, merge.stored.unionByName(merge.gained), after),
-        partial(draft.warehouse.quarantine(f"{feed.kind}_rows").replace, rejected, days),
-    ]
-    if with_facts and feed.is_child:
-        writes.append(partial(draft.replace_facts, feed, facts_of_gained_versions(feed, merge.gained), days))
-    run_together(spark, writes)
-    log.info("%s gained %d versions through %s", feed.dimension_table, after.last_id - before.last_id, days[-1])
+class _FeedLoad:
+    """One feed's share of a load."""
+
+    def __init__(self, draft: Draft, feed: Feed, staging: DataFrame, days: Sequence[date], with_facts: bool):
+        self.draft, self.feed, self.staging, self.days, self.with_facts = draft, feed, staging, days, with_facts
+        self.runs = RunCalendar.of(staging)
+        before = draft.base.progress(feed)
+        self.progress = replace(before, days=(*before.days, *days))
+
+    def merge(self, register: Numbered) -> None:
+        draft, feed = self.draft, self.feed
+        if not self.runs.days and draft.base.holds(feed):
+            draft.record(feed, self.progress)
+            return
+        stored = draft.take_live_versions(feed)
+        snapshots = versioning.keyed_snapshots(feed, self._identified(register))
+        line = materialize(versioning.timeline(feed, stored, snapshots, self.runs))
+        carried = versioning.close_superseded(feed, stored, line)
+        run_together(line.sparkSession, [partial(draft.add_versions, feed, carried), partial(self._gain, line, register)])
+
+    def set_aside(self, register: Numbered) -> None:
+        rejected = rejected_rows(self._identified(register), self.staging.columns, "unknown_artist")
+        self.draft.warehouse.quarantine(f"{self.feed.kind}_rows").replace(rejected, self.days)
+
+    def _identified(self, register: Numbered) -> DataFrame:
+        return keys.with_artist_ids(self.staging, register.rows) if self.feed.is_child else self.staging
+
+    def _gain(self, line: DataFrame, register: Numbered) -> None:
+        draft, feed, progress = self.draft, self.feed, self.progress
+        entity_ids = versioning.new_entity_ids(feed, line, progress.last_entity_id) if feed.is_child else register
+        gain = versioning.numbered_gain(feed, line, entity_ids, progress.last_id)
+        writes = [partial(draft.add_versions, feed, gain.versions)]
+        if self.with_facts and feed.is_child:
+            writes.append(partial(draft.replace_facts, feed, facts_of_gained_versions(feed, gain.versions), self.days))
+        run_together(line.sparkSession, writes)
+        draft.record(feed, replace(progress, last_id=gain.last_id, last_entity_id=gain.last_entity_id))
+        log.info("%s gained %d versions through %s", feed.dimension_table, gain.last_id - progress.last_id, self.days[-1])

@@ -13,13 +13,13 @@ from chartledger.errors import UnusableInputError
 from chartledger.functions.rows import any_null, first_by
 from chartledger.model import FEEDS, Feed
 from chartledger.operators import extraction
+from chartledger.operators.parallelism import spread
 from chartledger.operators.snapshots import preference
 from chartledger.session import run_together
 from chartledger.sources.responses import (
     CHART_METHOD,
     FEED_METHODS,
     USABLE_STATUSES,
-    parse_methods,
     parse_responses,
     unusable_responses,
     without_usable_bodies,
@@ -85,7 +85,7 @@ def deduplicate_staging(warehouse: Warehouse, feed: Feed, raw: DataFrame, days:
     """
     key = [*feed.natural_key, "stats_date"]
     broken = any_null(feed.staging_schema.names)
-    readings = on_days(raw, days).groupBy(*key, *feed.measures).count()
+    readings = spread(on_days(raw, days), *feed.natural_key).groupBy(*key, *feed.measures).count()
     best = first_by([broken, *preference(feed)], *(F.when(~broken, F.col(name)).alias(name) for name in feed.measures))
     tallies = readings.groupBy(*key).agg(
         best.alias("best"),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.model import ALBUMS, ARTISTS, TRACKS
 from chartledger.queries.inputs import Inputs
 from chartledger.reports import artists, charts
-from chartledger.sources.dataset import spread
 
 
 def current_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,28 +52,24 @@ def entry_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_tag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists and plays gained by week and tag, with subtotals that count each artist once."""
-    return artists.weekly_rollup(spread(Inputs(spark, data_dir).staging(ARTISTS), "name"))
+    return artists.weekly_rollup(Inputs(spark, data_dir).staging(ARTISTS))
 
 
 def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an artist's play total fell, stalled or jumped against its usual growth."""
-    return artists.anomalies(spread(Inputs(spark, data_dir).staging(ARTISTS), "name"))
+    return artists.anomalies(Inputs(spark, data_dir).staging(ARTISTS))
 
 
 def artist_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's play totals by calendar day, with short gaps filled."""
-    return artists.daily_series(spread(Inputs(spark, data_dir).staging(ARTISTS), "name"))
+    return artists.daily_series(Inputs(spark, data_dir).staging(ARTISTS))
 
 
 def artist_top_track_and_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charted artist's best tag, top track and top album per day."""
-    return artists.daily_profiles(*_by_artist_and_day(Inputs(spark, data_dir)))
+    return artists.daily_profiles(*map(Inputs(spark, data_dir).staging, (ARTISTS, TRACKS, ALBUMS)))
 
 
 def play_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's own play total against the sums over its listed tracks and albums."""
-    return artists.reconcile_totals(*_by_artist_and_day(Inputs(spark, data_dir)))
-
-
-def _by_artist_and_day(data: Inputs) -> list[DataFrame]:
-    return [spread(data.staging(feed), feed.natural_key[0], "stats_date") for feed in (ARTISTS, TRACKS, ALBUMS)]
+    return artists.reconcile_totals(*map(Inputs(spark, data_dir).staging, (ARTISTS, TRACKS, ALBUMS)))

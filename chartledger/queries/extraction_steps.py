@@ -50,7 +50,7 @@ def unranked_children_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and method, how many responses a tolerant load can use and how many it skips."""
     usable = F.col("status").isin(*USABLE_STATUSES)
-    groups = parse_responses(Inputs(spark, data_dir).spread_responses()).groupBy("stats_date", "method")
+    groups = parse_responses(Inputs(spark, data_dir).responses()).groupBy("stats_date", "method")
     return groups.agg(F.count_if(usable).alias("usable"), F.count_if(~usable).alias("skipped"))
 
 

@@ -10,27 +10,21 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.extraction import daily_charts
 from chartledger.operators.snapshots import clean_snapshots, tag_memberships
-from chartledger.sources.dataset import Dataset, spread
+from chartledger.sources.dataset import Dataset
 from chartledger.sources.responses import CHART_METHOD, parse_methods
 from chartledger.sources.scratch import new_folder
 from chartledger.sources.warehouse import Warehouse
 
 
 class Inputs(Dataset):
-    def spread_staging(self, feed: Feed) -> DataFrame:
-        return spread(self.staging(feed), *feed.natural_key)
-
-    def spread_responses(self) -> DataFrame:
-        return spread(self.responses(), "lookup_key", "stats_date")
-
     def snapshots(self, feed: Feed) -> DataFrame:
-        return clean_snapshots(feed, self.spread_staging(feed))
+        return clean_snapshots(feed, self.staging(feed))
 
     def memberships(self) -> DataFrame:
         return tag_memberships(self.staging(ARTISTS))
 
     def parsed(self, *methods: str) -> DataFrame:
-        return parse_methods(self.spread_responses(), *methods)
+        return parse_methods(self.responses(), *methods)
 
     def charts(self) -> DataFrame:
         return daily_charts(self.parsed(CHART_METHOD))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.dates import validity_as_text
-from chartledger.model import ALBUMS, ARTISTS, FEEDS, TRACKS, VALIDITY_COLUMNS, Feed
+from chartledger.model import ALBUMS, ARTISTS, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators.keys import artist_names
 from chartledger.plans.facts import load_facts, recover_facts
 from chartledger.plans.loading import catch_up, load_responses, load_staging, rebuild
@@ -80,7 +80,7 @@ def facts_from_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earliest day of responses end to end, and return the versions gained beside their facts."""
     data = Inputs(spark, data_dir)
-    edition = load_responses(data.stored_warehouse(), data.spread_responses(), data.response_days()[:1])
+    edition = load_responses(data.stored_warehouse(), data.responses(), data.response_days()[:1])
     return loads.loaded_versions_with_facts(edition)
 
 
@@ -97,7 +97,7 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole staged backlog onto the stored dimensions, and return where every key stands."""
     data = Inputs(spark, data_dir)
-    return loads.current_entries(catch_up(data.stored_warehouse(), {feed: data.spread_staging(feed) for feed in FEEDS}))
+    return loads.current_entries(catch_up(data.stored_warehouse(), data.all_staging()))
 
 
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _merged(data: Inputs, feed: Feed) -> DataFrame:
 
 
 def _rebuilt(data: Inputs, feed: Feed) -> DataFrame:
-    edition = rebuild(data.empty_warehouse(), {each: data.spread_staging(each) for each in (ARTISTS, feed)}, with_facts=False)
+    edition = rebuild(data.empty_warehouse(), {each: data.staging(each) for each in (ARTISTS, feed)}, with_facts=False)
     versions = validity_as_text(edition.dimension(feed))
     if not feed.is_child:
         return versions
@@ -142,4 +142,4 @@ def _rebuilt(data: Inputs, feed: Feed) -> DataFrame:
 
 
 def _facts(data: Inputs, feed: Feed) -> DataFrame:
-    return load_facts(data.stored_warehouse(), feed, data.spread_staging(feed), data.calendar(feed).days).facts(feed)
+    return load_facts(data.stored_warehouse(), feed, data.staging(feed), data.calendar(feed).days).facts(feed)

@@ -8,7 +8,6 @@ from chartledger.learning import exits, gains, recommendations, segments
 from chartledger.model import ARTISTS
 from chartledger.operators.snapshots import artist_totals
 from chartledger.queries.inputs import Inputs
-from chartledger.sources.dataset import spread
 from chartledger.sources.scratch import materialize, new_folder
 
 
@@ -21,8 +20,7 @@ def chart_exit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that each artist was forecast to gain by the last run, and those that it gained."""
     data = Inputs(spark, data_dir)
-    totals = artist_totals(spread(data.staging(ARTISTS), "name"))
-    return gains.backtest(totals, data.calendar(ARTISTS), new_folder(spark, "model"))
+    return gains.backtest(artist_totals(data.staging(ARTISTS)), data.calendar(ARTISTS), new_folder(spark, "model"))
 
 
 def artist_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed response; the unusable ones are quarantined."""
     data = Inputs(spark, data_dir)
-    return validate_responses(data.empty_warehouse(), data.spread_responses(), data.response_days())
+    return validate_responses(data.empty_warehouse(), data.responses(), data.response_days())
 
 
 def element_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ def element_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_track_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw track staging reduced to one row per track and day, with its repeats and conflicts counted."""
     data = Inputs(spark, data_dir)
-    return deduplicate_staging(data.empty_warehouse(), TRACKS, data.spread_staging(TRACKS), data.calendar(TRACKS).days)
+    return deduplicate_staging(data.empty_warehouse(), TRACKS, data.staging(TRACKS), data.calendar(TRACKS).days)
 
 
 def _staged(data: Inputs, *feeds: Feed) -> Warehouse:
     warehouse = data.empty_warehouse()
-    stage_responses(warehouse, data.spread_responses(), data.response_days(), feeds)
+    stage_responses(warehouse, data.responses(), data.response_days(), feeds)
     return warehouse

@@ -48,8 +48,8 @@ def anomalies(staging: DataFrame, min_rates: int = 5, spike_factor: int = 5) ->
         .when(has_habit & (F.col("gain") == 0), "stall")
         .when(has_habit & (F.col("rate") > F.try_multiply("usual_rate", F.lit(spike_factor))), "spike")
     )
-    judged = placed.withColumn("usual_rate", F.max(lower_half).over(artist))
-    return judged.select("name", "stats_date", anomaly.alias("anomaly"), "gain", "rate", "usual_rate").dropna()
+    compared = placed.withColumn("usual_rate", F.max(lower_half).over(artist))
+    return compared.select("name", "stats_date", anomaly.alias("anomaly"), "gain", "rate", "usual_rate").dropna()
 
 
 def weekly_rollup(staging: DataFrame) -> DataFrame:

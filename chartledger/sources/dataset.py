@@ -11,8 +11,6 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import stack
 from chartledger.model import FEEDS, RESPONSE_SCHEMA, SNAPSHOT_FILE_SCHEMA, Feed
 
-FEW_SPLITS = 3
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -55,13 +53,3 @@ class Dataset:
     def _stream(self, table: str, schema: StructType) -> DataFrame:
         # The file source takes a single file only when it is named by a pattern, hence the braces.
         return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
-
-
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Share out a table that comes in very few splits, so that costly work on it uses all cores.
-
-    Any larger table is returned as it is: it already keeps the cores busy, and is reduced before its first shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    return scan.repartition(cores, *key) if splits <= FEW_SPLITS and splits < cores else scan

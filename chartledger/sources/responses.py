@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.model import ALBUMS, ARTISTS, TRACKS
+from chartledger.operators.parallelism import spread
 
 # The service's methods, and where in its answer each of the three listing methods puts its list.
 CHART_METHOD = "tag.getTopArtists"
@@ -22,7 +23,7 @@ USABLE_STATUSES = ("ok", "empty")
 _ELEMENT = """STRUCT<
     name: STRING, url: STRING, mbid: STRING, playcount: STRING, listeners: STRING, `@attr`: STRUCT<rank: STRING>>"""
 _ARTIST = "STRUCT<name: STRING, stats: STRUCT<listeners: STRING, playcount: STRING>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -32,21 +33,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     has none. ``status`` is the first that applies of ``no_body``, ``malformed``, ``service_error``,
     ``unknown_method``, ``wrong_shape``, ``empty`` and ``ok``.
     """
-    method, document = F.col("method"), F.col("document")
-    items = F.coalesce(*(F.when(method == name, document[outer][inner]) for name, (outer, inner) in _LIST_PATHS.items()))
-    answer = F.when(method == FEED_METHODS[ARTISTS], document["artist"])
-    status = (
-        F.when(F.col("body").isNull(), "no_body")
-        .when(document.isNull(), "malformed")
-        .when(document["error"].isNotNull(), "service_error")
-        .when(~method.isin(CHART_METHOD, *FEED_METHODS.values()), "unknown_method")
-        .when(items.isNull() & answer["stats"].isNull(), "wrong_shape")
-        .when(F.array_size(items) == 0, "empty")
-        .otherwise("ok")
+    lists = " ".join(f"WHEN '{method}' THEN document.{outer}.{inner}" for method, (outer, inner) in _LIST_PATHS.items())
+    status = f"""
+        CASE WHEN body IS NULL THEN 'no_body'
+             WHEN document IS NULL THEN 'malformed'
+             WHEN document.error IS NOT NULL THEN 'service_error'
+             WHEN method NOT IN {(CHART_METHOD, *FEED_METHODS.values())} THEN 'unknown_method'
+             WHEN items IS NULL AND answer.stats IS NULL THEN 'wrong_shape'
+             WHEN array_size(items) = 0 THEN 'empty'
+             ELSE 'ok' END AS status"""
+    return (
+        spread(responses, "response_id")
+        # Behind a generator the body is parsed once; as a plain column it would be parsed again in every later filter.
+        .selectExpr("*", f"explode({_documents()}) AS document")
+        .selectExpr(
+            "*", f"CASE method {lists} END AS items", f"if(method = '{FEED_METHODS[ARTISTS]}', document.artist, NULL) AS answer"
+        )
+        .selectExpr("* EXCEPT (document)", status)
     )
-    # Behind a generator the body is parsed once; as a plain column it would be parsed again in every later filter.
-    with_document = responses.withColumn("document", F.explode(_documents(F.col("body"))))
-    return with_document.withColumns({"status": status, "items": items, "answer": answer}).drop("document")
 
 
 def parse_methods(responses: DataFrame, *methods: str) -> DataFrame:
@@ -64,19 +68,23 @@ def without_usable_bodies(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.when(~F.col("status").isin(*USABLE_STATUSES), F.col("body")))
 
 
-def _documents(body: Column) -> Column:
-    """An array of one struct: the parsed body, or null if it is not a valid JSON object.
+def _documents() -> str:
+    """SQL for an array of one struct: the parsed body, or null if it is not a valid JSON object.
 
     Nearly every body fits the declared schema and is read in one pass. One that does not is checked for syntax alone
     and then read element by element, so that a stray value in a list does not take its neighbours with it.
     """
-
-    def choose(declared: Column) -> Column:
-        piecewise = F.transform(_enclosed(body, _members("STRING"))["values"], _read_elements)
-        values = F.when(_is_whole(declared), declared["values"])
-        return F.get(values.when(F.exists(F.array(_enclosed(body, [])), _is_whole), piecewise), 0)
-
-    return F.transform(F.array(_enclosed(body, _members(_ELEMENT))), choose)
+    lists = ", ".join(
+        f"struct(transform(loose.{outer}.{inner}, text -> from_json(text, '{_ELEMENT}')) AS {inner}) AS {outer}"
+        for outer, inner in _LIST_PATHS.values()
+    )
+    piecewise = f"struct(loose.end_of_body AS end_of_body, loose.error AS error, loose.artist AS artist, {lists})"
+    return f"""
+        transform(array({_enclosed(_members(_ELEMENT))}), declared -> CASE
+            WHEN {_is_whole("declared")} THEN declared.documents[0]
+            WHEN exists(array({_enclosed([])}), bare -> {_is_whole("bare")})
+                THEN transform({_enclosed(_members("STRING"))}.documents, loose -> {piecewise})[0]
+        END)"""
 
 
 def _members(element: str) -> list[str]:
@@ -84,20 +92,12 @@ def _members(element: str) -> list[str]:
     return ["error: STRING", f"artist: {_ARTIST}", *lists]
 
 
-def _enclosed(body: Column, members: list[str]) -> Column:
-    """Parse a body followed by an end mark. By itself ``from_json`` ignores any text after the first value."""
-    text = F.concat(F.lit('{"values":['), body, F.lit(',{"end_of_body":""}]}'))
+def _enclosed(members: list[str]) -> str:
+    """SQL that parses the body followed by an end mark. By itself ``from_json`` ignores text after the first value."""
+    text = """concat('{"documents":[', body, ',{"end_of_body":""}]}')"""
     fields = ", ".join(["end_of_body: STRING", *members])
-    return F.from_json(text, f"values ARRAY<STRUCT<{fields}>>, misfit STRING", _STRICT_JSON)
-
-
-def _is_whole(enclosed: Column) -> Column:
-    return enclosed["misfit"].isNull() & F.get(enclosed["values"], 1)["end_of_body"].isNotNull()
-
+    return f"from_json({text}, 'documents ARRAY<STRUCT<{fields}>>, misfit STRING', {_STRICT_JSON})"
 
-def _read_elements(document: Column) -> Column:
-    def read(texts: Column) -> Column:
-        return F.transform(texts, lambda text: F.from_json(text, _ELEMENT, _STRICT_JSON))
 
-    lists = (F.struct(read(document[outer][inner]).alias(inner)).alias(outer) for outer, inner in _LIST_PATHS.values())
-    return F.struct(*(document[name].alias(name) for name in ("end_of_body", "error", "artist")), *lists)
+def _is_whole(enclosed: str) -> str:
+    return f"{enclosed}.misfit IS NULL AND get({enclosed}.documents, 1).end_of_body IS NOT NULL"

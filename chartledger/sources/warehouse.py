@@ -19,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,18 +154,22 @@ class Draft:
     def __init__(self, base: Edition):
         self.base = base
         self.warehouse = base.warehouse
-        self._load = f"load={base.number + 1:08d}-{uuid4().hex[:12]}"
+        self._lock = Lock()
         self._folders = dict(base.folders)
         self._progress = dict(base.recorded_progress)
 
-    def update_dimension(self, feed: Feed, versions: DataFrame, progress: Progress) -> None:
-        """Put ``versions`` in place of the live part. Their ``is_live`` column says which of them stay in it."""
-        table = feed.dimension_table
+    def take_live_versions(self, feed: Feed) -> DataFrame:
+        """Take the live part out of a dimension. All of it must come back through :meth:`add_versions`."""
+        folders = self._folders.get(feed.dimension_table, ())
+        self._folders[feed.dimension_table] = [folder for folder in folders if not folder.endswith(_LIVE_PART)]
+        return self.base.live_versions(feed)
+
+    def add_versions(self, feed: Feed, versions: DataFrame) -> None:
+        """Add versions to a dimension, to the part that their ``is_live`` column says."""
         part = F.when(F.col("is_live"), "live").otherwise("settled").alias("part")
-        written = self._write_partitions(table, versions.select(*feed.dimension_schema.names, part), "part")
-        settled = [folder for folder in self._folders.get(table, ()) if not folder.endswith(_LIVE_PART)]
-        self._folders[table] = settled + written
-        self.record(feed, progress)
+        written = self._write_partitions(feed.dimension_table, versions.select(*feed.dimension_schema.names, part), "part")
+        with self._lock:
+            self._folders[feed.dimension_table] = [*self._folders.get(feed.dimension_table, ()), *written]
 
     def replace_dimension(self, feed: Feed, versions: DataFrame) -> None:
         """Put ``versions`` in place of the whole dimension. The next load sorts them into live and settled.
@@ -172,7 +177,8 @@ class Draft:
         The progress is kept, so an id is never issued twice even if the versions that held it are gone.
         """
         self._folders[feed.dimension_table] = []
-        self.update_dimension(feed, versions.withColumn("is_live", F.lit(True)), self.base.progress(feed))
+        self.add_versions(feed, versions.withColumn("is_live", F.lit(True)))
+        self.record(feed, self.base.progress(feed))
 
     def replace_facts(self, feed: Feed, facts: DataFrame, days: Sequence[date]) -> None:
         """Put ``facts`` in place of whatever the fact table holds for the given dates."""
@@ -183,8 +189,9 @@ class Draft:
         self._folders[table] = [name for name in self._folders.get(table, ()) if not name.endswith(replaced)] + written
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.warehouse.root}/{name}/{self._load}")
-        self._folders[name] = [self._load]
+        load = self._new_folder()
+        rows.write.parquet(f"{self.warehouse.root}/{name}/{load}")
+        self._folders[name] = [load]
 
     def record(self, feed: Feed, progress: Progress) -> None:
         self._progress[feed.kind] = progress
@@ -203,6 +210,10 @@ class Draft:
         return edition
 
     def _write_partitions(self, table: str, rows: DataFrame, column: str) -> list[str]:
-        path = f"{self.warehouse.root}/{table}/{self._load}"
+        load = self._new_folder()
+        path = f"{self.warehouse.root}/{table}/{load}"
         rows.write.parquet(path, partitionBy=column)
-        return [f"{self._load}/{name}" for name in files.list_names(self.warehouse.spark, path)]
+        return [f"{load}/{name}" for name in files.list_names(self.warehouse.spark, path)]
+
+    def _new_folder(self) -> str:
+        return f"load={self.base.number + 1:08d}-{uuid4().hex[:12]}"

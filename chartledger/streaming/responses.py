@@ -87,12 +87,12 @@ def watch_overdue_lookups(
     """Keep in ``overdue_lookups`` the chart entries whose artist was not answered within ``patience``.
 
     An answer that lands late can still clear an entry, which an outer stream join could not take back. So entries and
-    answers are stored by date, and the dates that a batch touches are judged again.
+    answers are stored by date, and the dates that a batch touches are assessed again.
     """
     overdue = warehouse.dated_table("overdue_lookups", StructType.fromDDL(_OVERDUE_COLUMNS))
     entries, answers = warehouse.dated_table("lookup_entries"), warehouse.dated_table("lookup_answers")
 
-    def judge(batch: DataFrame, number: int) -> None:
+    def reassess(batch: DataFrame, number: int) -> None:
         parsed = materialize(batch)
         asked = extraction.chart_entries(extraction.lists_of(parsed, CHART_METHOD), "response_id", "fetched_at")
         answered = extraction.artist_answers(parsed).select(*REQUEST_KEY, "fetched_at")
@@ -108,5 +108,5 @@ def watch_overdue_lookups(
         overdue.replace(late.drop("fetched_at"), calendar.days)
 
     stream = parse_methods(responses, CHART_METHOD, FEED_METHODS[ARTISTS]).drop("body")
-    drain(warehouse, "overdue_lookups", stream, judge)
+    drain(warehouse, "overdue_lookups", stream, reassess)
     return overdue
