@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from chartledger.functions.rows import stack
 from chartledger.model import ALBUMS, ARTISTS, FEEDS, Feed
-from chartledger.operators.facts import daily_facts
 from chartledger.operators.repairs import compacted_history, repaired_album_history, surviving_ids, with_surviving_ids
+from chartledger.operators.snapshots import best_rows
 from chartledger.session import run_together
 from chartledger.sources.scratch import materialize, scratch_scope
 from chartledger.sources.warehouse import Draft, Edition, Warehouse
@@ -60,5 +60,5 @@ def _renumber(draft: Draft, feed: Feed, artist_map: DataFrame) -> DataFrame:
         versions, facts = (with_surviving_ids(rows, feed.entity_id, own_map) for rows in (versions, facts))
     draft.replace_dimension(feed, versions)
     if days := draft.base.fact_days(feed):
-        draft.replace_facts(feed, daily_facts(feed, facts), days)
+        draft.replace_facts(feed, best_rows(feed, facts, feed.fact_key), days)
     return own_map

@@ -24,8 +24,11 @@ totals AS (SELECT name, stats_date, max(playcount) AS total FROM whole_artists G
 
 MEMBERSHIPS = "memberships AS (SELECT DISTINCT name, tag FROM staging_artists_daily WHERE name IS NOT NULL)"
 
-DOCUMENTS = """documents AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_responses)"""
+# DuckDB also takes NaN, Infinity and trailing commas for JSON, so these are looked for outside the strings.
+DOCUMENTS = r"""documents AS MATERIALIZED (
+    SELECT *, CASE WHEN json_valid(body) AND NOT regexp_matches(
+        regexp_replace(body, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]') THEN body END AS doc
+    FROM api_responses)"""
 
 ANSWERS = """answers AS (
     SELECT response_id, stats_date, lookup_key, fetched_at, doc ->> '$.artist.name' AS name,
