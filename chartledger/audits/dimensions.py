@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import any_null, stack
 from chartledger.model import ARTISTS, CURRENT, Feed
 from chartledger.operators.keys import stored_ids
+from chartledger.operators.parallelism import skew_join
 
 
 def broken_rules(dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -35,12 +36,12 @@ def _broken_rules(feed: Feed, versions: DataFrame, artist_ids: DataFrame) -> Dat
     id_rules = {"second_id": F.col(feed.entity_id) != F.col("smallest_id")}
     smallest = stored_ids(feed, versions).withColumnRenamed(feed.entity_id, "smallest_id")
     if feed.is_child:
-        smallest = smallest.join(artist_ids.withColumn("has_parent", F.lit(True)), "artist_id", "left")
+        smallest = skew_join(smallest, artist_ids.withColumn("has_parent", F.lit(True)), "artist_id", "left")
         id_rules["no_parent"] = F.col("has_parent").isNull()
     broken = (
         versions.dropna(subset=list(feed.version_key))
         .withColumns(rules)
-        .join(smallest, list(feed.entity_key))
+        .transform(skew_join, smallest, feed.entity_key)
         .withColumns(id_rules)
         .unpivot("id", [*rules, *id_rules], "rule", "is_broken")
         .where("is_broken")

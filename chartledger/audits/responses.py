@@ -12,6 +12,7 @@ from chartledger.functions.text import TITLE_LIMIT, lookup_key, short_title
 from chartledger.model import TRACKS
 from chartledger.operators import extraction
 from chartledger.operators.extraction import REQUEST_KEY
+from chartledger.operators.parallelism import skew_join
 from chartledger.sources.responses import FEED_METHODS
 
 
@@ -69,5 +70,5 @@ def unanswered_in_time(entries: DataFrame, answers: DataFrame, patience: timedel
     )
     asked = entries.withColumns({"lookup_key": lookup_key("name"), "slot": own_slot})
     answered = (F.col("last_within") >= moment) | (F.col("first_after") <= moment + span)
-    unanswered = asked.join(bounds, [*REQUEST_KEY, "slot"], "left").where(~F.coalesce(answered, F.lit(False)))
-    return unanswered.select(*entries.columns)
+    matched = skew_join(asked, bounds, [*REQUEST_KEY, "slot"], "left")
+    return matched.where(~F.coalesce(answered, F.lit(False))).select(*entries.columns)

@@ -12,6 +12,7 @@ from chartledger.functions.rows import any_null, stack
 from chartledger.functions.text import composite_key
 from chartledger.model import ARTISTS, CHILDREN, Feed
 from chartledger.operators.keys import artist_arrivals
+from chartledger.operators.parallelism import skew_join
 
 
 def completeness(staging: Mapping[Feed, DataFrame], calendar: RunCalendar) -> DataFrame:
@@ -21,7 +22,7 @@ def completeness(staging: Mapping[Feed, DataFrame], calendar: RunCalendar) -> Da
     names = rows.select(*chart, F.col("name").alias("artist")).distinct()
     for feed in CHILDREN:
         parents = staging[feed].dropna().select("stats_date", "artist").distinct().withColumn(feed.kind, F.lit(True))
-        names = names.join(parents, ["stats_date", "artist"], "left")
+        names = skew_join(names, parents, ["stats_date", "artist"], "left")
     childless = (F.count_if(F.col(feed.kind).isNull()).alias(f"without_{feed.kind}s") for feed in CHILDREN)
     coverage = names.groupBy(chart).agg(F.count("*").alias("artists"), *childless)
     holes = rows.where(F.col("rank") >= 1).groupBy(chart)
@@ -38,7 +39,7 @@ def orphans(staging: Mapping[Feed, DataFrame], artist_versions: DataFrame) -> Da
     arrivals = artist_arrivals(artist_versions, staging[ARTISTS]).withColumnRenamed("artist_name", "artist")
     children = stack(staging[feed].dropna().withColumn("kind", F.lit(feed.kind)) for feed in CHILDREN)
     is_known = F.col("artist_id").isNotNull() | (F.col("known_from") <= F.col("stats_date"))
-    lost = children.join(arrivals, "artist", "left").where(~F.coalesce(is_known, F.lit(False)))
+    lost = skew_join(children, arrivals, "artist", "left").where(~F.coalesce(is_known, F.lit(False)))
     return lost.groupBy("kind", "stats_date", "artist", "name").agg(
         F.max("playcount").alias("playcount"), F.min("known_from").alias("known_from")
     )

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import with_presence
 from chartledger.sources.scratch import materialize
+from chartledger.sources.tables import on_days
 
 # Further from the bottom than this, the exact distance no longer matters.
 _SAFE_DISTANCE = 12
@@ -27,8 +29,8 @@ def backtest(snapshots: DataFrame, calendar: RunCalendar, model_path: str) -> Da
     known = RunCalendar(calendar.days[:-1] if len(calendar.days) >= 3 else ())
     history = materialize(situations(snapshots.where(F.col("stats_date") <= F.lit(known.last)), known))
     train(history, known).save(model_path)
-    scored = score(history.where(F.col("stats_date") == F.lit(known.last)), LogisticRegressionModel.load(model_path))
-    survivors = snapshots.where(F.col("stats_date") == F.lit(calendar.last)).selectExpr("tag", "name", "true AS survived")
+    scored = score(on_days(history, [known.last]), LogisticRegressionModel.load(model_path))
+    survivors = on_days(snapshots, [calendar.last]).selectExpr("tag", "name", "true AS survived")
     return scored.join(survivors, ["tag", "name"], "left").select(
         "tag", "name", "rank", F.col("survived").isNull().alias("exited"), "exit_probability"
     )
@@ -37,7 +39,8 @@ def backtest(snapshots: DataFrame, calendar: RunCalendar, model_path: str) -> Da
 def situations(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Every entry with its distance from the bottom, the chart's scale, how it arrived, and whether it ``exits``."""
     bottoms = snapshots.groupBy("tag", "stats_date").agg(F.max("rank").cast("long").alias("bottom"))
-    entries = with_presence(snapshots, ARTISTS.natural_key, calendar).join(bottoms, ["tag", "stats_date"])
+    entries = skew_join(with_presence(snapshots, ARTISTS.natural_key, calendar), bottoms, ["tag", "stats_date"])
+    arrival = F.when(F.col("stayed"), "stayed").when(F.col("last_seen").isNull(), "new").otherwise("returned")
     return entries.select(
         "stats_date",
         "tag",
@@ -45,7 +48,7 @@ def situations(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
         "rank",
         F.least(F.col("bottom") - F.col("rank"), F.lit(_SAFE_DISTANCE)).alias("distance"),
         F.floor(F.log2(F.greatest("bottom", F.lit(1)))).alias("chart_scale"),
-        F.when(F.col("stayed"), "stayed").when(F.col("last_seen").isNull(), "new").otherwise("returned").alias("arrival"),
+        arrival.alias("arrival"),
         F.col("leaves_on").isNotNull().alias("exits"),
     )
 

@@ -55,14 +55,14 @@ def outlooks(totals: DataFrame, next_run: date) -> DataFrame:
     )
     last_moved = F.max(F.when(~F.col("gain").eqNullSafe(0), F.col("stats_date"))).over(history)
     recent = F.sort_array(F.collect_list("rate").over(history.rowsBetween(1 - _RECENT_RUNS, 0)))
-    known = steps.withColumns({"stalled_days": F.datediff("stats_date", last_moved), "rates": recent}).dropna(subset="gain")
+    known = steps.withColumns({"stalled_days": F.datediff("stats_date", last_moved), "rates": recent})
 
     count = F.array_size("rates")
     median = F.get("rates", F.shiftright(count, 1))
     mean = F.aggregate("rates", F.lit(0.0), lambda total, rate: total + F.least(rate, 2 * median)) / count
     plain = _log_gain(F.col("rate") * F.col("horizon"))
     usual = _log_gain(median * F.col("horizon"))
-    return known.select(
+    return known.dropna(subset="gain").select(
         "name",
         "stats_date",
         "last_seen",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import first_by
 from chartledger.operators.graph import both_ways
 from chartledger.operators.ordering import running_total, top_n
+from chartledger.operators.parallelism import skew_join
 from chartledger.reports.network import linked_tags
 
 # Added to each tag's size, so that two artists out of three do not outweigh twenty out of fifty.
@@ -21,7 +22,7 @@ def learn_rules(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
     ``rules`` from 0, best first.
     """
     sizes = memberships.groupBy("tag").count().toDF("a", "artists")
-    rules = both_ways(linked_tags(memberships, min_shared)).join(sizes, "a")
+    rules = skew_join(both_ways(linked_tags(memberships, min_shared)), sizes, "a")
     rules = rules.selectExpr("a AS source", "b AS tag", f"shared / (artists + {_CAUTION}) AS score")
     placed = running_total(rules, ["source"], [F.desc("score"), "tag"], F.lit(1))
     return placed.withColumnsRenamed({"preceding": "place", "total": "rules"})
@@ -36,11 +37,11 @@ def recommend(memberships: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame
     tags = memberships.groupBy("name").agg(F.count("*").alias("tags"))
     lengths = rules.where(F.col("place") == 0).select("source", "rules")
     places = F.explode(F.sequence(F.lit(0), F.least(F.col("tags") + n, "rules") - 1))
-    wanted = memberships.withColumnRenamed("tag", "source").join(tags, "name").join(lengths, "source")
+    wanted = skew_join(skew_join(memberships.withColumnRenamed("tag", "source"), tags, "name"), lengths, "source")
     strongest = first_by([-F.col("score"), "source"], "score", F.col("source").alias("because_of"))
     candidates = (
         wanted.select("name", "source", places.alias("place"))
-        .join(rules, ["source", "place"])
+        .transform(skew_join, rules, ["source", "place"])
         .groupBy("name", "tag")
         .agg(strongest.alias("rule"))
         .join(memberships, ["name", "tag"], "left_anti")

@@ -58,7 +58,8 @@ def audience_points(artist_staging: DataFrame) -> DataFrame:
     """From each artist's latest positive counters: ``reach``, ln(listeners), and ``depth``, ln(plays per listener)."""
     usable = artist_staging.where("name IS NOT NULL AND listeners > 0 AND playcount > 0")
     latest = usable.groupBy("name").agg(F.max(F.struct("stats_date", "playcount", "listeners")).alias("latest"))
-    return latest.selectExpr("name", "ln(latest.listeners) AS reach", "ln(latest.playcount / latest.listeners) AS depth")
+    counters = latest.select("name", "latest.*")
+    return counters.selectExpr("name", "ln(listeners) AS reach", "ln(playcount / listeners) AS depth")
 
 
 def fit_segments(points: DataFrame, max_steps: int = 200) -> Segmentation:

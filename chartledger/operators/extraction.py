@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.numbers import parse_counter, parse_rank
 from chartledger.functions.text import lookup_key, short_title, tag_label
 from chartledger.model import ARTISTS, TRACKS, Feed
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import best_rows
 from chartledger.sources.responses import CHART_METHOD, FEED_METHODS
 
@@ -68,13 +69,13 @@ def artist_snapshots(chart: DataFrame, parsed: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("name", *ARTISTS.counters), "response_id").alias("latest")
     totals = artist_answers(parsed).dropna().groupBy(*REQUEST_KEY).agg(latest).select(*REQUEST_KEY, "latest.*")
     places = chart.select("stats_date", "rank", tag_label("tag").alias("tag"), lookup_key("name").alias("lookup_key"))
-    return places.join(totals, REQUEST_KEY).select(*ARTISTS.staging_schema.names)
+    return skew_join(places, totals, REQUEST_KEY).select(*ARTISTS.staging_schema.names)
 
 
 def unanswered_chart_rows(chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """The chart rows that :func:`artist_snapshots` cannot stage."""
     answered = artist_answers(parsed).dropna().select(*REQUEST_KEY).distinct()
-    return chart.withColumn("lookup_key", lookup_key("name")).join(answered, REQUEST_KEY, "left_anti")
+    return skew_join(chart.withColumn("lookup_key", lookup_key("name")), answered, REQUEST_KEY, "left_anti")
 
 
 def usable_elements(feed: Feed, lists: DataFrame) -> DataFrame:

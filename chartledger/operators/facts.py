@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import RunCalendar
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.keys import stored_ids
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import best_rows
 from chartledger.operators.versioning import is_listed
 
@@ -22,10 +23,10 @@ def with_stored_ids(feed: Feed, staging: DataFrame, dimensions: Mapping[Feed, Da
     """
     ids = stored_ids(ARTISTS, dimensions[ARTISTS])
     if not feed.is_child:
-        return staging.join(ids.withColumnRenamed("artist_name", "name"), "name", "left")
-    ids = stored_ids(feed, dimensions[feed]).join(ids, "artist_id")
+        return skew_join(staging, ids.withColumnRenamed("artist_name", "name"), "name", "left")
+    ids = skew_join(stored_ids(feed, dimensions[feed]), ids, "artist_id")
     ids = ids.withColumnsRenamed({"artist_name": "artist", feed.item: "name"})
-    return staging.join(ids, list(feed.natural_key), "left")
+    return skew_join(staging, ids, feed.natural_key, "left")
 
 
 def daily_facts(feed: Feed, identified: DataFrame) -> DataFrame:

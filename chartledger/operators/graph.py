@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.rows import stack
+from chartledger.operators.parallelism import skew_join
 from chartledger.sources.scratch import materialize
 
 STEPS_PER_TABLE = 5
@@ -40,9 +41,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     while not _is_forest_of_stars(edges):
         above = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-        lifted = edges.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        lifted = skew_join(edges, above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        gathered = lifted.join(_lowest_neighbours(lifted), "node")
+        gathered = skew_join(lifted, _lowest_neighbours(lifted), "node")
         edges = materialize(gathered.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
     return edges
 
@@ -58,7 +59,7 @@ def distances_to_roots(links: DataFrame) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         offer = F.struct("root", (F.col("hops") + F.col("length")).alias("hops"))
-        offers = edges.join(state.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node"))
+        offers = skew_join(edges, state.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node"))
         best = offers.agg(F.min(offer).alias("best"), F.min(F.when(F.col("length") == 0, offer)).alias("held"))
         return best.select("node", "best.*", (F.col("best") < F.col("held")).alias("improved"))
 
@@ -75,10 +76,11 @@ def page_rank(edges: DataFrame, nodes: int, damping: float, iterations: int) ->
     Each of the ``nodes`` must have at least one edge in and one out.
     """
     even = 1 / max(nodes, 1)
+    updated = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
 
     def step(scores: DataFrame) -> DataFrame:
-        flows = edges.join(scores.withColumnRenamed("id", "source"), "source").groupBy(F.col("target").alias("id"))
-        return flows.agg(((1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+        flows = skew_join(edges, scores.withColumnRenamed("id", "source"), "source")
+        return flows.groupBy(F.col("target").alias("id")).agg(updated.alias("score"))
 
     start = edges.select(F.col("source").alias("id")).distinct().withColumn("score", F.lit(even))
     return iterate(start, step, iterations)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.ordering import Numbered, number_rows
+from chartledger.operators.parallelism import skew_join
 from chartledger.sources.scratch import materialize
 
 
@@ -72,7 +73,7 @@ def fill_ids(entities: DataFrame, column: str, order: list[str], last_id: int) -
 
 def with_artist_ids(child_staging: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``artist_id`` to staged tracks or albums. It is null if the artist is not known by the row's date."""
-    joined = child_staging.join(register.withColumnRenamed("artist_name", "artist"), "artist", "left")
+    joined = skew_join(child_staging, register.withColumnRenamed("artist_name", "artist"), "artist", "left")
     too_early = F.col("stats_date") < F.col("known_from")
     return joined.withColumn("artist_id", F.when(too_early, None).otherwise(F.col("artist_id"))).drop("known_from")
 
@@ -80,7 +81,7 @@ def with_artist_ids(child_staging: DataFrame, register: DataFrame) -> DataFrame:
 def natural_keys(feed: Feed, versions: DataFrame, artist_versions: DataFrame) -> DataFrame:
     """Every way in which stored tracks or albums pair names with ids; ``ambiguous`` where names have several."""
     items = versions.select("artist_id", F.col(feed.item).alias("item_name"), F.col(feed.entity_id).alias("item_id"))
-    pairs = items.dropna().distinct().join(artist_spellings(artist_versions), "artist_id")
+    pairs = skew_join(items.dropna().distinct(), artist_spellings(artist_versions), "artist_id")
     ambiguous = F.count("*").over(Window.partitionBy("artist_name", "item_name")) > 1
     return pairs.select(
         F.lit(feed.kind).alias("kind"), "artist_name", "item_name", "artist_id", "item_id", ambiguous.alias("ambiguous")
@@ -96,7 +97,7 @@ def assign_ids(feed: Feed, staging: DataFrame, versions: DataFrame, artist_versi
     column = feed.entity_id
     known = (
         stored_ids(feed, versions)
-        .join(artist_spellings(artist_versions), "artist_id")
+        .transform(skew_join, artist_spellings(artist_versions), "artist_id")
         .select(F.col("artist_name").alias("artist"), F.col(feed.item).alias("name"), column)
     )
     entities = (

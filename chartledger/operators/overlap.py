@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.operators.ordering import top_n
+from chartledger.operators.parallelism import skew_join
 from chartledger.session import shuffle_partitions
 from chartledger.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def overlapping_sets(members: DataFrame, at_least: int) -> DataFrame:
     common = materialize(_with_frequency(members).where("frequency > 1"))
     commonest = top_n(common, ["owner"], [F.desc("frequency"), "element"], at_least - 1)
     hubs = materialize(commonest.groupBy("owner").agg(F.collect_list("element").alias("hubs")))
-    prefixes = common.join(hubs, "owner").where(~F.array_contains("hubs", F.col("element")))
+    prefixes = skew_join(common, hubs, "owner").where(~F.array_contains("hubs", F.col("element")))
     candidates = (
         _meetings(_as_side(prefixes, "a", "hubs"), _as_side(prefixes, "b", "hubs"))
         .where(F.col("a") < F.col("b"))
@@ -41,7 +42,7 @@ def overlapping_sets(members: DataFrame, at_least: int) -> DataFrame:
     questions = F.concat(ask("b", F.col("hubs_a")), ask("a", F.array_except("hubs_b", "hubs_a")))
     return (
         candidates.select("a", "b", "met", F.inline(questions))
-        .join(common, ["owner", "element"], "left")
+        .transform(skew_join, common, ["owner", "element"], "left")
         .groupBy("a", "b")
         .agg((F.max("met") + F.count("frequency")).alias("shared"))
         .where(F.col("shared") >= at_least)
@@ -60,7 +61,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
     common = weighted.where("frequency > 1")
     in_prefix = (F.col("size") >= min_size) & _reaches(F.col("rest"), F.col("size"), threshold)
-    prefixes = materialize(common.join(levels.where(in_prefix), ["owner", "frequency"]))
+    prefixes = materialize(skew_join(common, levels.where(in_prefix), ["owner", "frequency"]))
     # The smaller set of a pair must share a larger part of itself, so a shorter prefix is enough on its side.
     short_prefixes = prefixes.where(_reaches(F.col("rest"), F.col("size"), 2 * threshold / (1 + threshold)))
     candidates = (
@@ -71,7 +72,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .distinct()
     )
     counted = (
-        candidates.join(common.select(F.col("owner").alias("a"), "element"), "a")
+        skew_join(candidates, common.select(F.col("owner").alias("a"), "element"), "a")
         .join(common.select(F.col("owner").alias("b"), "element"), ["b", "element"], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("shared"))
@@ -86,7 +87,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
 
 def _with_frequency(members: DataFrame) -> DataFrame:
-    return members.join(members.groupBy("element").agg(F.count("*").alias("frequency")), "element")
+    return skew_join(members, members.groupBy("element").agg(F.count("*").alias("frequency")), "element")
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:

@@ -1,10 +1,12 @@
-"""Keeping all cores busy when the input is too small for Spark to split."""
+"""Keeping work even: over the tasks of a join with a hot key, and over the cores when the input is small."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartledger.sources import files
 
@@ -13,6 +15,19 @@ _FEW_FILES = 4
 _UNSPLIT_BYTES = range(256 << 10, 12 << 20)
 
 
+def skew_join(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key of which one value, such as a catch-all artist, may hold a large share of ``rows``.
+
+    Adaptive execution cuts an oversized partition into many tasks, but only if both sides come straight from a shuffle
+    and no later step leans on the join's partitioning. A lookup against an aggregate on the same key fails the first
+    condition, and a following ``groupBy`` the second, so the hot key would silently end up in one task. Joining on the
+    key's hash as well gives the join shuffles of its own. Spark still broadcasts a side that it finds small enough.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    left, right = (side.withColumn("_key_hash", F.hash(*key)) for side in (rows, other))
+    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share out rows that come from a few small, tightly packed files, ahead of costly work on them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import validity
 from chartledger.functions.numbers import gain_since_previous
 from chartledger.model import ALBUMS, Feed
+from chartledger.operators.parallelism import skew_join
 
 
 def repaired_album_history(versions: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def repaired_album_history(versions: DataFrame) -> DataFrame:
     history = Window.partitionBy(*key).orderBy("effective_date")
     newest = (F.max_by(name, "id").alias(name) for name in ("id", "album_id", "playcount", "is_active"))
     daily = versions.dropna(subset=["album_name", "playcount"]).groupBy(*key, "effective_date").agg(*newest)
-    kept = daily.withColumn("was_active", F.lag("is_active", default=True).over(history)).where("is_active OR was_active")
+    was_active = F.lag("is_active", default=True).over(history)
+    kept = daily.withColumn("was_active", was_active).where("is_active OR was_active")
     mended = {
         "album_id": F.min("album_id").over(Window.partitionBy(*key)),
         "new_plays": gain_since_previous("playcount", history),
@@ -39,8 +41,8 @@ def compacted_history(feed: Feed, versions: DataFrame) -> DataFrame:
     handed_over = F.lag(F.struct(F.col("expiration_date").alias("day"), *state)).over(history)
     continues = handed_over.eqNullSafe(F.struct(F.col("effective_date").alias("day"), *state))
     marked = versions.withColumns({"place": F.row_number().over(history), "starts": ~continues})
-    stretches = marked.withColumn("stretch", F.count_if("starts").over(history)).groupBy(feed.entity_id, "stretch", *state)
-    merged = stretches.agg(
+    stretches = marked.withColumn("stretch", F.count_if("starts").over(history))
+    merged = stretches.groupBy(feed.entity_id, "stretch", *state).agg(
         *(F.min_by(name, "place").alias(name) for name in ("id", "effective_date")),
         *(F.max_by(name, "place").alias(name) for name in ("expiration_date", "last_known")),
         *(F.sum(F.zeroifnull(gain)).alias(gain) for gain in feed.counters.values()),
@@ -59,7 +61,7 @@ def surviving_ids(feed: Feed, versions: DataFrame) -> DataFrame:
     uses = versions.groupBy(*key, F.col(feed.entity_id).alias("old_id")).count()
     smallest = uses.dropna().groupBy(*key).agg(F.min("old_id").alias("new_id"))
     return (
-        uses.join(smallest, key, "left")
+        skew_join(uses, smallest, key, "left")
         .groupBy("old_id")
         .agg(F.min("new_id").alias("new_id"), F.sum("count").alias("versions"))
         .where(F.col("new_id") < F.col("old_id"))
@@ -69,5 +71,5 @@ def surviving_ids(feed: Feed, versions: DataFrame) -> DataFrame:
 
 def with_surviving_ids(rows: DataFrame, column: str, survivors: DataFrame) -> DataFrame:
     """Rewrite one id column by a map from :func:`surviving_ids`."""
-    renumbered = rows.join(survivors.select(F.col("old_id").alias(column), "new_id"), column, "left")
+    renumbered = skew_join(rows, survivors.select(F.col("old_id").alias(column), "new_id"), column, "left")
     return renumbered.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)

@@ -7,20 +7,21 @@ ranks, and the sum over an entry's opponents comes from a summary of its chart t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.operators.graph import STEPS_PER_TABLE, iterate
 from chartledger.operators.ordering import running_total
+from chartledger.operators.parallelism import skew_join
 from chartledger.sources.scratch import materialize
 
 # Strengths in one band lie within 9.1% of its centre, so the series below is off by less than 0.091 ** 16 < 1e-16.
 _BANDS_PER_DOUBLING = 4
 _SERIES_TERMS = 16
-_ENTRY = ["name", "rank", "games", "wins", "strength"]
+_SEAT = ["name", "sign", "own", "wins", "strength"]
 
 
-def fit_strengths(places: DataFrame, iterations: int, short_chart: int = 256) -> DataFrame:
+def fit_strengths(places: DataFrame, iterations: int, small_pool: int = 256) -> DataFrame:
     """From one ``rank`` per ``tag`` and ``name``, each name's ``games``, ``wins`` and ``strength``.
 
     Everyone also gets one win and one loss against an imaginary opponent of strength 1, which keeps strengths finite
@@ -28,53 +29,63 @@ def fit_strengths(places: DataFrame, iterations: int, short_chart: int = 256) ->
     """
     places = materialize(places)
     ranks = running_total(places.groupBy("tag", "rank").count(), ["tag"], [F.desc("rank")], F.col("count"))
-    records = ranks.selectExpr("tag", "rank", "preceding AS wins", "total - count AS games", "total AS chart_size")
-    entries = materialize(places.join(records, ["tag", "rank"]))
-    is_short = F.col("chart_size") <= short_chart
-    all_short = entries.where(~is_short).isEmpty()
-    updated = F.expr("(sum(wins) + 1) / (2 / (max(strength) + 1) + sum(exposure)) AS strength")
-    totals = [F.sum("games").alias("games"), F.sum("wins").alias("wins"), updated]
+    ranks = ranks.selectExpr("tag", "rank", "preceding AS wins", "count AS tied", "total AS listed")
+    entries = materialize(skew_join(places, ranks, ["tag", "rank"]))
+    seats = materialize(_seats(entries))
+    is_small = F.col("size") <= small_pool
+    all_small = seats.where(~is_small).isEmpty()
+    updated = F.expr("(sum(wins) + 1) / (2 / (max(strength) + 1) + sum(sign * pool_sum - own / (2 * strength)))")
 
     def step(strengths: DataFrame) -> DataFrame:
-        rated = entries.join(strengths.select("name", "strength"), "name")
-        exposed = _exposure_on_short_charts(rated.where(is_short))
-        if not all_short:
-            exposed = exposed.unionByName(_exposure_on_long_charts(rated.where(~is_short)))
-        return exposed.groupBy("name").agg(*totals)
+        rated = skew_join(seats, strengths, "name")
+        summed = _sums_in_small_pools(rated.where(is_small))
+        if not all_small:
+            summed = summed.unionByName(_sums_in_large_pools(rated.where(~is_small)))
+        return summed.groupBy("name").agg(updated.alias("strength"))
 
-    start = entries.select("name").distinct().withColumn("strength", F.lit(1.0))
-    return iterate(start, step, iterations, steps_per_table=STEPS_PER_TABLE if all_short else 1)
+    start = seats.select("name").distinct().withColumn("strength", F.lit(1.0))
+    strengths = iterate(start, step, iterations, steps_per_table=STEPS_PER_TABLE if all_small else 1)
+    records = entries.groupBy("name").agg(F.expr("sum(listed - tied) AS games"), F.sum("wins").alias("wins"))
+    return records.join(strengths, "name", "left").fillna({"strength": 1.0})
 
 
-def _exposure_on_short_charts(rated: DataFrame) -> DataFrame:
-    """``exposure`` is the sum of 1 / (own strength + opponent's strength) over an entry's games."""
-    charts = rated.groupBy("tag").agg(F.expr(f"collect_list(struct({', '.join(_ENTRY)})) AS chart"))
-    exposure = "aggregate(chart, 0D, (total, other) -> if(other.rank = rank, total, total + 1 / (strength + other.strength)))"
-    return charts.selectExpr("chart", "inline(chart)").selectExpr(*_ENTRY, f"{exposure} AS exposure")
-
-
-def _exposure_on_long_charts(rated: DataFrame) -> DataFrame:
-    """The same sum in linear time: over the whole chart, less the part that falls on the entry's own rank."""
-    summed = rated.join(_bands(rated, ["tag"], "chart"), "tag").join(_bands(rated, ["tag", "rank"], "tied"), ["tag", "rank"])
-    exposure = F.when(F.col("games") > 0, _sum_over_bands("chart") - _sum_over_bands("tied")).otherwise(0.0)
-    return summed.select(*_ENTRY, exposure.alias("exposure"))
+def _seats(entries: DataFrame) -> DataFrame:
+    """State an entry's opponents as pools: its whole chart, minus those on its own rank.
 
+    An entry that has its rank to itself needs no second pool; ``own`` takes out its pairing with itself.
+    """
+    return entries.where("listed > tied").selectExpr(
+        "name",
+        """inline(filter(array(
+            named_struct('pool', (tag, NULL AS rank), 'size', listed, 'sign', 1, 'own', int(tied = 1), 'wins', wins),
+            named_struct('pool', (tag, rank), 'size', tied, 'sign', -1, 'own', 0, 'wins', 0L)
+        ), seat -> seat.size > 1))""",
+    )
 
-def _bands(rated: DataFrame, group: list[str], column: str) -> DataFrame:
-    """Per group, narrow bands of strength, each with the power sums of its members' offsets from the centre."""
-    centre = F.pow(F.lit(2.0), F.rint(F.log2("strength") * _BANDS_PER_DOUBLING) / _BANDS_PER_DOUBLING)
-    offset = 1 - F.col("strength") / F.col("centre")
-    sums = F.array(*(F.sum(F.pow(offset, power)) for power in reversed(range(_SERIES_TERMS))))
-    bands = rated.withColumn("centre", centre).groupBy(*group, "centre").agg(sums.alias("sums"))
-    return bands.groupBy(*group).agg(F.collect_list(F.struct("centre", "sums")).alias(column))
 
+def _sums_in_small_pools(rated: DataFrame) -> DataFrame:
+    """``pool_sum`` is the sum of 1 / (own strength + member's strength) over all members of a seat's pool."""
+    pools = rated.groupBy("pool").agg(F.expr(f"collect_list(struct({', '.join(_SEAT)})) AS members"))
+    seats = pools.selectExpr("members.strength AS others", "inline(members)")
+    pool_sum = "aggregate(others, 0D, (total, other) -> total + 1 / (strength + other))"
+    return seats.selectExpr(*_SEAT, f"{pool_sum} AS pool_sum")
 
-def _sum_over_bands(column: str) -> Column:
-    """With an opponent at c(1 - d), 1 / (s + c(1 - d)) is the geometric series in cd / (s + c), divided by s + c."""
 
-    def add(total: Column, band: Column) -> Column:
-        reach = F.col("strength") + band["centre"]
-        series = F.aggregate(band["sums"], F.lit(0.0), lambda higher, term: higher * band["centre"] / reach + term)
-        return total + series / reach
+def _sums_in_large_pools(rated: DataFrame) -> DataFrame:
+    """The same sum in linear time, from narrow bands of strength.
 
-    return F.aggregate(column, F.lit(0.0), add)
+    For a member at c(1 - d) in the band around c, 1 / (s + c(1 - d)) is the geometric series in cd / (s + c), divided
+    by s + c. So the power sums of the offsets d are all that needs to be known of a band, however many members it has.
+    """
+    centre = f"pow(2, rint(log2(strength) * {_BANDS_PER_DOUBLING}) / {_BANDS_PER_DOUBLING}) AS centre"
+    power_sums = ", ".join(f"sum(pow(1 - strength / centre, {power}))" for power in reversed(range(_SERIES_TERMS)))
+    pools = (
+        rated.selectExpr("pool", "strength", centre)
+        .groupBy("pool", "centre")
+        .agg(F.expr(f"array({power_sums}) AS sums"))
+        .groupBy("pool")
+        .agg(F.expr("collect_list(struct(centre, sums)) AS bands"))
+    )
+    series = "aggregate(band.sums, 0D, (higher, term) -> higher * band.centre / (strength + band.centre) + term)"
+    pool_sum = f"aggregate(bands, 0D, (total, band) -> total + {series} / (strength + band.centre))"
+    return skew_join(rated, pools, "pool").selectExpr(*_SEAT, f"{pool_sum} AS pool_sum")

@@ -23,6 +23,7 @@ from chartledger.functions.numbers import gain_since_previous
 from chartledger.functions.rows import stack
 from chartledger.model import CURRENT, SUPERSEDED, Feed
 from chartledger.operators.ordering import Numbered, number_rows
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import best_rows, history_of
 
 
@@ -108,8 +109,7 @@ def numbered_gain(feed: Feed, line: DataFrame, entity_ids: Numbered, last_id: in
     """
     issued = entity_ids.rows.select(*feed.entity_key, F.col(feed.entity_id).alias("issued_id"))
     gained = (
-        gained_versions(feed, line)
-        .join(issued, list(feed.entity_key), "left")
+        skew_join(gained_versions(feed, line), issued, feed.entity_key, "left")
         .withColumn(feed.entity_id, F.coalesce("issued_id", feed.entity_id))
         .drop("issued_id", "change")
     )
@@ -128,7 +128,7 @@ def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
     closes = is_open & F.col("closes_on").isNotNull()
     untouched = F.col("id_holder").isNotNull() & F.col("closes_on").isNull()
     return (
-        stored.join(fates, list(feed.version_key), "left")
+        skew_join(stored, fates, feed.version_key, "left")
         .withColumns(
             {
                 "expiration_date": F.when(closes, F.col("closes_on")).otherwise(F.col("expiration_date")),

@@ -81,14 +81,19 @@ def fetch_outcomes(landing: Landing) -> DatedTable:
 
 
 def fetch_requests(
-    landing: Landing, requests: DataFrame, days: Sequence[date], transport: Transport, policy: FetchPolicy = FetchPolicy()
+    landing: Landing,
+    requests: DataFrame,
+    days: Sequence[date],
+    transport: Transport,
+    policy: FetchPolicy = FetchPolicy(),
 ) -> int:
     """Fetch each distinct request of the given dates that has not landed yet, and return how many there were.
 
     A request lands once, with the raw outcome of its last attempt, whether or not that succeeded.
     """
     landed = fetch_outcomes(landing)
-    wanted = on_days(requests, days).dropDuplicates(REQUEST).join(landed.read(days).select(REQUEST), REQUEST, "left_anti")
+    done = landed.read(days).select(REQUEST).distinct()
+    wanted = on_days(requests, days).dropDuplicates(REQUEST).join(done, REQUEST, "left_anti")
     (last_id,) = landed.read().agg(F.coalesce(F.max("response_id"), F.lit(0))).first()
     with scratch_scope(landing.spark):
         queue = number_rows(transport.prepare(wanted), REQUEST, "response_id", last_id)
@@ -112,7 +117,8 @@ def fetch_day(
     )
     fetch_requests(landing, chart_requests, [day], transport, policy)
     chart = daily_charts(parse_methods(landing.responses.read([day]), CHART_METHOD))
-    fetch_requests(landing, artist_requests(chart).groupBy(REQUEST).agg(F.min("name").alias("name")), [day], transport, policy)
+    requests = artist_requests(chart).groupBy(REQUEST).agg(F.min("name").alias("name"))
+    fetch_requests(landing, requests, [day], transport, policy)
     landing.mark_complete(day)
 
 

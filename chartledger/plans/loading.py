@@ -130,7 +130,8 @@ class _FeedLoad:
         snapshots = versioning.keyed_snapshots(feed, self._identified(register))
         line = materialize(versioning.timeline(feed, stored, snapshots, self.runs))
         carried = versioning.close_superseded(feed, stored, line)
-        run_together(line.sparkSession, [partial(draft.add_versions, feed, carried), partial(self._gain, line, register)])
+        writes = [partial(draft.add_versions, feed, carried), partial(self._gain, line, register)]
+        run_together(line.sparkSession, writes)
 
     def set_aside(self, register: Numbered) -> None:
         rejected = rejected_rows(self._identified(register), self.staging.columns, "unknown_artist")
@@ -148,4 +149,4 @@ class _FeedLoad:
             writes.append(partial(draft.replace_facts, feed, facts_of_gained_versions(feed, gain.versions), self.days))
         run_together(line.sparkSession, writes)
         draft.record(feed, replace(progress, last_id=gain.last_id, last_entity_id=gain.last_entity_id))
-        log.info("%s gained %d versions through %s", feed.dimension_table, gain.last_id - progress.last_id, self.days[-1])
+        log.info("%s gained %d versions", feed.dimension_table, gain.last_id - progress.last_id)

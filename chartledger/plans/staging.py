@@ -30,7 +30,11 @@ from chartledger.sources.warehouse import Warehouse
 
 
 def stage_responses(
-    warehouse: Warehouse, responses: DataFrame, days: Sequence[date], feeds: Sequence[Feed] = FEEDS, strict: bool = False
+    warehouse: Warehouse,
+    responses: DataFrame,
+    days: Sequence[date],
+    feeds: Sequence[Feed] = FEEDS,
+    strict: bool = False,
 ) -> None:
     """Write the chart of the given dates and the staging tables of ``feeds``, replacing those dates.
 
@@ -95,8 +99,8 @@ def deduplicate_staging(warehouse: Warehouse, feed: Feed, raw: DataFrame, days:
     )
     report = materialize(tallies.select("stats_date", *feed.natural_key, "best.*", "copies", "rejected", "variants"))
     clean = report.where(F.col("variants") > 0).select(*feed.staging_schema.names)
-    rejected = raw.where(broken)
-    _write_all(warehouse, [(warehouse.staging(feed), clean), (warehouse.quarantine(f"{feed.kind}_nulls"), rejected)], days)
+    quarantine = warehouse.quarantine(f"{feed.kind}_nulls")
+    _write_all(warehouse, [(warehouse.staging(feed), clean), (quarantine, raw.where(broken))], days)
     return report
 
 

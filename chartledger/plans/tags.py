@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import validity
 from chartledger.functions.rows import first_by, highest
 from chartledger.operators.ordering import number_rows
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import history_of
 from chartledger.sources.scratch import materialize, scratch_scope
 from chartledger.sources.warehouse import Edition, Warehouse
@@ -34,7 +35,7 @@ def tag_versions(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     most_played = F.min(F.struct(highest("playcount").alias("order"), "artist", "name")).alias("hit")
     hits = tracks.groupBy("artist", "stats_date").agg(most_played).withColumnRenamed("artist", "name")
     charts = (
-        artists.join(hits, ["name", "stats_date"], "left")
+        skew_join(artists, hits, ["name", "stats_date"], "left")
         .groupBy("tag", "stats_date")
         .agg(
             F.count("*").alias("artists"),

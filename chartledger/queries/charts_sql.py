@@ -47,9 +47,9 @@ GROUP BY tag, name, island
 RANK_MOVERS = f"""
 WITH {_RUN_PAIRS}, moves AS (SELECT *, previous_rank - rank AS places FROM run_pairs WHERE places != 0)
 SELECT stats_date, tag, if(places > 0, 'up', 'down') AS direction,
-       row_number() OVER (PARTITION BY stats_date, tag, direction ORDER BY abs(places) DESC, rank, name)::INT AS position,
-       name, rank, previous_rank, places
-FROM moves QUALIFY position <= 3
+       (row_number() OVER w)::INT AS position, name, rank, previous_rank, places
+FROM moves WINDOW w AS (PARTITION BY stats_date, tag, direction ORDER BY abs(places) DESC, rank, name)
+QUALIFY position <= 3
 """
 
 CHART_TURNOVER = f"""

@@ -11,7 +11,8 @@ _VERSIONS = """versions AS (
     SELECT 'album' AS kind, album_id AS entity_id, artist_id::VARCHAR AS owner, album_name AS item, *
     FROM prior_dim_albums)"""
 
-_SPELLINGS = "spellings AS (SELECT DISTINCT artist_id, artist_name FROM prior_dim_artists WHERE artist_name IS NOT NULL)"
+_SPELLINGS = """spellings AS (
+    SELECT DISTINCT artist_id, artist_name FROM prior_dim_artists WHERE artist_name IS NOT NULL)"""
 
 ARTIST_HISTORY_LOOKUP = f"""
 WITH {_VERSIONS},

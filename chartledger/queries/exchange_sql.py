@@ -1,5 +1,6 @@
 """What the queries of :mod:`chartledger.queries.exchange` return."""
 
+from chartledger.model import FEEDS
 from chartledger.queries import inputs_sql as sql
 
 _GOOD_LINES = r"""lines AS (
@@ -52,9 +53,9 @@ SELECT stats_date, artist, count(*) AS albums, sum(playcount)::BIGINT AS playcou
 
 STAGING_BACKUP_RESTORE = " UNION ALL ".join(
     f"""
-SELECT '{feed}' AS feed, stats_date, count(*) AS row_count, count(DISTINCT staged) AS distinct_rows,
-       count(*) FILTER (name IS NULL OR {counters} IS NULL) AS rows_with_null,
+SELECT '{feed.kind}s' AS feed, stats_date, count(*) AS row_count, count(DISTINCT staged) AS distinct_rows,
+       count(*) FILTER (name IS NULL OR {" + ".join(feed.counters)} IS NULL) AS rows_with_null,
        coalesce(sum(playcount), 0)::BIGINT AS playcount
-FROM staging_{feed}_daily staged GROUP BY stats_date"""
-    for feed, counters in dict(artists="playcount + listeners", tracks="playcount + listeners", albums="playcount").items()
+FROM {feed.staging_table} staged GROUP BY stats_date"""
+    for feed in FEEDS
 )

@@ -24,7 +24,8 @@ def chart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place on the charts in use. A place without a name is where a chart has a hole."""
     lists = extraction.latest_lists(Inputs(spark, data_dir).parsed(CHART_METHOD), CHART_METHOD)
-    return extraction.list_elements(lists).selectExpr("stats_date", "lookup_key AS tag", "position AS rank", "element.name")
+    places = extraction.list_elements(lists)
+    return places.selectExpr("stats_date", "lookup_key AS tag", "position AS rank", "element.name")
 
 
 def union_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,4 +91,5 @@ chart AS (
     SELECT stats_date, lookup_key AS tag, position AS rank, name, url, mbid
     FROM chart_elements WHERE is_latest AND name IS NOT NULL),
 charted AS (
-    SELECT stats_date, name AS artist, {key_of("name")} AS lookup_key, count(*) AS chart_rows FROM chart GROUP BY ALL)"""
+    SELECT stats_date, name AS artist, {key_of("name")} AS lookup_key, count(*) AS chart_rows
+    FROM chart GROUP BY ALL)"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.functions.dates import validity_as_text
 from chartledger.model import ALBUMS, ARTISTS, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators.keys import artist_names
+from chartledger.operators.parallelism import skew_join
 from chartledger.plans.facts import load_facts, recover_facts
 from chartledger.plans.loading import catch_up, load_responses, load_staging, rebuild
 from chartledger.plans.tags import TAG_DIMENSION, build_tag_dimension
@@ -137,8 +138,9 @@ def _rebuilt(data: Inputs, feed: Feed) -> DataFrame:
     versions = validity_as_text(edition.dimension(feed))
     if not feed.is_child:
         return versions
-    ids, rest = versions.columns[:3], versions.columns[3:]
-    return versions.join(artist_names(edition.live_versions(ARTISTS)), "artist_id").select(*ids, "artist_name", *rest)
+    named = skew_join(versions, artist_names(edition.live_versions(ARTISTS)), "artist_id")
+    ids = ["id", feed.entity_id, "artist_id"]
+    return named.select(*ids, "artist_name", *versions.drop(*ids).columns)
 
 
 def _facts(data: Inputs, feed: Feed) -> DataFrame:

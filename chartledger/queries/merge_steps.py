@@ -13,6 +13,7 @@ from chartledger.functions.dates import RunCalendar, validity_as_text
 from chartledger.model import ALBUMS, ARTISTS, CURRENT, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators import facts, keys, versioning
 from chartledger.operators.ordering import number_rows, top_n
+from chartledger.operators.parallelism import skew_join
 from chartledger.queries.inputs import Inputs
 from chartledger.reports.changes import run_to_run_changes
 from chartledger.sources.tables import no_rows, on_days
@@ -87,7 +88,8 @@ def parent_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def parent_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored albums with the name of their artist."""
     data = Inputs(spark, data_dir)
-    return keys.stored_ids(ALBUMS, data.dimension(ALBUMS)).join(keys.artist_names(data.dimension(ARTISTS)), "artist_id")
+    names = keys.artist_names(data.dimension(ARTISTS))
+    return skew_join(keys.stored_ids(ALBUMS, data.dimension(ALBUMS)), names, "artist_id")
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,8 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anti_join_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks of the next run that have no open version."""
-    return _next_run(Inputs(spark, data_dir), TRACKS).where("change = 'new'").select(*TRACKS.version_key, *TRACKS.measures)
+    unknown = _next_run(Inputs(spark, data_dir), TRACKS).where("change = 'new'")
+    return unknown.select(*TRACKS.version_key, *TRACKS.measures)
 
 
 def inner_join_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +171,8 @@ def stamp_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the album versions that the next run adds."""
     last_id = Inputs(spark, data_dir).stored_warehouse().latest().progress(ALBUMS).last_id
-    return number_rows(union_changes(spark, data_dir).select(*ALBUMS.version_key), ALBUMS.version_key, "id", last_id).rows
+    changed = union_changes(spark, data_dir).select(*ALBUMS.version_key)
+    return number_rows(changed, ALBUMS.version_key, "id", last_id).rows
 
 
 def fill_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ INCREMENTAL_IDS = f"""
 WITH {sql.WHOLE_ARTISTS}, {STORED_PARENTS}
 SELECT artist AS artist_name, artist_id, NULL::DATE AS known_from FROM parents WHERE artist IS NOT NULL
 UNION ALL
-SELECT name, (SELECT coalesce(max(artist_id), -1) FROM stored_artists) + row_number() OVER (ORDER BY min(stats_date), name),
+SELECT name,
+       (SELECT coalesce(max(artist_id), -1) FROM stored_artists) + row_number() OVER (ORDER BY min(stats_date), name),
        min(stats_date)
 FROM whole_artists ANTI JOIN parents ON artist = name GROUP BY name
 """
@@ -78,7 +79,8 @@ SELECT artist, name, playcount, stats_date, artist_id FROM staged_albums JOIN pa
 
 PARENT_NAME_LOOKUP = f"""
 WITH {_ALBUM_IDS}
-SELECT album_keys.*, min(artist_name) AS artist_name FROM album_keys JOIN prior_dim_artists USING (artist_id) GROUP BY ALL
+SELECT album_keys.*, min(artist_name) AS artist_name
+FROM album_keys JOIN prior_dim_artists USING (artist_id) GROUP BY ALL
 """
 
 FACT_KEY_LOOKUP = f"""

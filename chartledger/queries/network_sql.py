@@ -41,7 +41,8 @@ FROM pairs QUALIFY position <= 5
 
 ARTIST_INFLUENCE = """
 WITH RECURSIVE ties AS (
-    SELECT {'kind': 'artist', 'node': name} AS a, {'kind': 'tag', 'node': tag} AS b, count(DISTINCT stats_date) AS weight
+    SELECT {'kind': 'artist', 'node': name} AS a, {'kind': 'tag', 'node': tag} AS b,
+           count(DISTINCT stats_date) AS weight
     FROM staging_artists_daily WHERE name IS NOT NULL GROUP BY ALL),
 edges AS (
     SELECT a, b, weight / sum(weight) OVER (PARTITION BY a) AS share, count(DISTINCT a) OVER () AS n
@@ -65,7 +66,8 @@ fit (step, name, games, wins, strength) AS (
     SELECT DISTINCT 0, name, 0::BIGINT, 0::BIGINT, 1::DOUBLE FROM places
     UNION ALL
     SELECT own.step + 1, own.name, count(won), count(*) FILTER (won),
-           (count(*) FILTER (won) + 1) / (2 / (own.strength + 1) + coalesce(sum(1 / (own.strength + other.strength)), 0))
+           (count(*) FILTER (won) + 1)
+               / (2 / (own.strength + 1) + coalesce(sum(1 / (own.strength + other.strength)), 0))
     FROM fit own LEFT JOIN played USING (name) LEFT JOIN fit other ON other.name = opponent
     WHERE own.step < 20 GROUP BY own.step, own.name, own.strength)
 SELECT name, games, wins, strength FROM fit WHERE step = 20

@@ -52,7 +52,8 @@ SELECT response_id, stats_date, method,
             WHEN json_type(doc, path) IS DISTINCT FROM shape THEN 'wrong_shape'
             WHEN shape = 'ARRAY' AND json_array_length(doc, path) = 0 THEN 'empty'
             ELSE 'ok' END AS status,
-       CASE WHEN status IN ('ok', 'empty') THEN if(shape = 'ARRAY', json_array_length(doc, path), 1)::INT END AS elements
+       CASE WHEN status IN ('ok', 'empty')
+            THEN if(shape = 'ARRAY', json_array_length(doc, path), 1)::INT END AS elements
 FROM documents LEFT JOIN expected USING (method)
 """
 

@@ -7,10 +7,9 @@ entries AS (FROM kept_tracks JOIN runs USING (stats_date))"""
 
 TOP_TRACKS_PER_ARTIST = f"""
 WITH {sql.KEPT_TRACKS}
-SELECT stats_date, artist,
-       row_number() OVER (PARTITION BY stats_date, artist ORDER BY playcount DESC, listeners DESC, name)::INT AS position,
-       name, playcount, listeners, rank AS source_rank
-FROM kept_tracks QUALIFY position <= 50
+SELECT stats_date, artist, (row_number() OVER w)::INT AS position, name, playcount, listeners, rank AS source_rank
+FROM kept_tracks WINDOW w AS (PARTITION BY stats_date, artist ORDER BY playcount DESC, listeners DESC, name)
+QUALIFY position <= 50
 """
 
 TRACK_SNAPSHOT_DIFF = f"""

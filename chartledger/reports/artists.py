@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import week_start
 from chartledger.functions.numbers import change_since_previous, floor_divide
 from chartledger.functions.rows import first_by, highest, stack
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import artist_totals, history_of
 
 _ARTIST_DAY = ["artist", "stats_date"]
 
 
 def daily_series(staging: DataFrame, longest_gap: int = 7) -> DataFrame:
-    """Each artist's play total per calendar day; between readings up to ``longest_gap`` days apart, on a straight line."""
+    """Each artist's play total per calendar day, interpolated between readings up to ``longest_gap`` days apart."""
     history = history_of("name")
     spans = artist_totals(staging).withColumns(
         {
@@ -40,7 +41,8 @@ def anomalies(staging: DataFrame, min_rates: int = 5, spike_factor: int = 5) ->
     rate = floor_divide(gain, F.datediff("stats_date", F.lag("stats_date").over(history)))
     rates = artist_totals(staging).select("name", "stats_date", gain.alias("gain"), rate.alias("rate")).dropna()
     artist = Window.partitionBy("name")
-    placed = rates.withColumns({"place": F.row_number().over(artist.orderBy("rate")), "rates": F.count("*").over(artist)})
+    place = F.row_number().over(artist.orderBy("rate"))
+    placed = rates.withColumns({"place": place, "rates": F.count("*").over(artist)})
     lower_half = F.when(2 * F.col("place") <= F.col("rates") + 1, F.col("rate"))
     has_habit = (F.col("rates") >= min_rates) & (F.col("usual_rate") > 0)
     anomaly = (
@@ -58,9 +60,9 @@ def weekly_rollup(staging: DataFrame) -> DataFrame:
     The levels without a tag are summed from artists, not from tags, so an artist under several tags counts once.
     """
     gain = F.zeroifnull(change_since_previous("playcount", history_of("name")))
-    gains = artist_totals(staging).select("name", "stats_date", week_start("stats_date").alias("week"), gain.alias("gain"))
-    tagged = staging.dropna().select("name", "stats_date", "tag").distinct().join(gains, ["name", "stats_date"])
-    weeks = F.explode(F.array("week", F.lit(None)))
+    gains = artist_totals(staging).select("name", "stats_date", gain.alias("gain"))
+    tagged = skew_join(staging.dropna().select("name", "stats_date", "tag").distinct(), gains, ["name", "stats_date"])
+    weeks = F.explode(F.array(week_start("stats_date"), F.lit(None)))
     per_artist = (
         stack([tagged, gains])
         .withColumn("week_start", weeks)
@@ -85,11 +87,11 @@ def daily_profiles(artists: DataFrame, tracks: DataFrame, albums: DataFrame) ->
         .agg(F.count("*").alias("tags"), F.min(F.struct("rank", "tag")).alias("best"))
     )
     most_played = [highest("playcount"), "name"]
-    top_tracks = tracks.dropna().groupBy(_ARTIST_DAY).agg(first_by(["rank", *most_played], "name", "playcount").alias("track"))
-    top_albums = albums.dropna().groupBy(_ARTIST_DAY).agg(first_by(most_played, "name", "playcount").alias("album"))
+    top_track = first_by(["rank", *most_played], "name", "playcount").alias("track")
+    top_album = first_by(most_played, "name", "playcount").alias("album")
     return (
-        standings.join(top_tracks, _ARTIST_DAY, "left")
-        .join(top_albums, _ARTIST_DAY, "left")
+        standings.join(tracks.dropna().groupBy(_ARTIST_DAY).agg(top_track), _ARTIST_DAY, "left")
+        .join(albums.dropna().groupBy(_ARTIST_DAY).agg(top_album), _ARTIST_DAY, "left")
         .selectExpr(
             "stats_date",
             "artist",

@@ -9,6 +9,7 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.numbers import change_since_previous
 from chartledger.functions.rows import first_by, highest
 from chartledger.model import Feed
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import history_of, with_presence
 
 
@@ -27,13 +28,13 @@ def changes_by_position(lines: DataFrame, snapshot_files: DataFrame) -> DataFram
 
     ``snapshot_files`` lists every ``tag`` and ``file_date``, because a file without good ``lines`` still counts.
     """
-    by_date = Window.partitionBy("tag").orderBy("file_date")
-    steps = snapshot_files.select("tag", "file_date").distinct().withColumn("previous_date", F.lag("file_date").over(by_date))
+    previous_date = F.lag("file_date").over(Window.partitionBy("tag").orderBy("file_date"))
+    steps = snapshot_files.select("tag", "file_date").distinct().withColumn("previous_date", previous_date)
     holder = first_by([highest("playcount"), highest("listeners"), "name"], "name", "playcount", "listeners")
     holders = lines.groupBy("tag", "file_date", "rank").agg(holder.alias("later"))
     earlier = holders.withColumnsRenamed({"file_date": "previous_date", "later": "earlier"})
-    compared = holders.join(steps.dropna(), ["tag", "file_date"]).join(
-        earlier.join(steps, ["tag", "previous_date"]), ["tag", "file_date", "rank", "previous_date"], "full"
+    compared = skew_join(holders, steps.dropna(), ["tag", "file_date"]).join(
+        skew_join(earlier, steps, ["tag", "previous_date"]), ["tag", "file_date", "rank", "previous_date"], "full"
     )
     return compared.selectExpr(
         "tag",

@@ -77,7 +77,8 @@ def turnover(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 def biggest_movers(snapshots: DataFrame, calendar: RunCalendar, n: int) -> DataFrame:
     """The ``n`` biggest climbers and fallers of each chart against the run before."""
-    rows = with_presence(snapshots, _ENTRY, calendar).withColumn("previous_rank", F.lag("rank").over(history_of(*_ENTRY)))
+    previous_rank = F.lag("rank").over(history_of(*_ENTRY))
+    rows = with_presence(snapshots, _ENTRY, calendar).withColumn("previous_rank", previous_rank)
     places = F.col("previous_rank") - F.col("rank")
     moves = rows.where(F.col("stayed") & (places != 0)).withColumns(
         {"places": places, "direction": F.when(places > 0, "up").otherwise("down")}
@@ -87,7 +88,7 @@ def biggest_movers(snapshots: DataFrame, calendar: RunCalendar, n: int) -> DataF
 
 
 def streaks(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Each unbroken stay of an artist on a chart. The stored appearance counter never resets, so it cannot show these."""
+    """Each unbroken stay of an artist on a chart, which the never-resetting appearance counter cannot show."""
     missed_runs = calendar.number("stats_date") - F.row_number().over(history_of(*_ENTRY))
     return (
         snapshots.withColumn("missed_runs", missed_runs)

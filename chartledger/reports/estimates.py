@@ -68,7 +68,8 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.005)
     total = rows.count()
     suspects = rows.freqItems(list(fields), support=share / 2).first()
     watched = (F.when(F.col(field).isin(values), F.col(field)).alias(field) for field, values in zip(fields, suspects))
-    counts = rows.select(*watched).unpivot([], list(fields), "field", "value").dropna().groupBy("field", "value").count()
+    sightings = rows.select(*watched).unpivot([], list(fields), "field", "value").dropna()
+    counts = sightings.groupBy("field", "value").count()
     return counts.where(F.col("count") / total >= share).select(
         "field", "value", F.col("count").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows")
     )

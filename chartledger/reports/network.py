@@ -13,6 +13,7 @@ from chartledger.functions.text import lookup_key
 from chartledger.operators import extraction, graph
 from chartledger.operators.ordering import top_n
 from chartledger.operators.overlap import overlapping_sets, similar_sets
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.strength import fit_strengths
 from chartledger.sources.responses import CHART_METHOD
 from chartledger.sources.scratch import materialize
@@ -32,8 +33,8 @@ def tag_overlaps(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
     sizes = memberships.groupBy("tag").count()
     return (
         linked_tags(memberships, min_shared)
-        .join(sizes.toDF("a", "artists_a"), "a")
-        .join(sizes.toDF("b", "artists_b"), "b")
+        .transform(skew_join, sizes.toDF("a", "artists_a"), "a")
+        .transform(skew_join, sizes.toDF("b", "artists_b"), "b")
         .selectExpr(
             "a AS tag_a",
             "b AS tag_b",
@@ -50,11 +51,10 @@ def families_of_tags(memberships: DataFrame, min_shared: int = 3) -> DataFrame:
     memberships = materialize(memberships)
     reached = graph.distances_to_roots(materialize(linked_tags(memberships, min_shared)))
     sizes = reached.groupBy("root").count()
-    return (
-        memberships.select("tag")
-        .distinct()
-        .join(reached.join(sizes, "root").withColumnRenamed("node", "tag"), "tag", "left")
-        .selectExpr("tag", "coalesce(root, tag) AS family", "coalesce(count, 1) AS family_size", "zeroifnull(hops) AS hops")
+    linked = skew_join(reached, sizes, "root").withColumnRenamed("node", "tag")
+    tags = memberships.select("tag").distinct().join(linked, "tag", "left")
+    return tags.selectExpr(
+        "tag", "coalesce(root, tag) AS family", "coalesce(count, 1) AS family_size", "zeroifnull(hops) AS hops"
     )
 
 
@@ -69,26 +69,26 @@ def nearest_artists(memberships: DataFrame, n: int = 5) -> DataFrame:
     """
     profiles = materialize(_tag_profiles(materialize(memberships)))
     delegates = materialize(top_n(profiles.select("name", "tags", "profile").distinct(), ["profile"], ["name"], n + 1))
-    members = materialize(profiles.join(delegates, "name", "left_semi").drop("profile"))
+    members = materialize(skew_join(profiles, delegates, "name", "left_semi").drop("profile"))
 
     leaders = top_n(members, ["tag"], ["tags", "name"], n + 1).selectExpr("tag", "name AS b")
-    through_one = members.selectExpr("tag", "name AS a").join(leaders, "tag").selectExpr("a", "b", "1L AS shared")
+    through_one = skew_join(members, leaders, "tag").selectExpr("name AS a", "b", "1L AS shared")
     through_more = graph.both_ways(overlapping_sets(members.selectExpr("name AS owner", "tag AS element"), 2))
     candidates = (
         stack([through_one.where("a != b"), through_more])
         .groupBy("a", "b")
         .agg(F.max("shared").alias("shared"))
-        .join(delegates.selectExpr("name AS b", "tags AS tags_b"), "b")
-        .join(delegates.selectExpr("name AS a", "tags AS tags_a"), "a")
+        .transform(skew_join, delegates.selectExpr("name AS b", "tags AS tags_b"), "b")
+        .transform(skew_join, delegates.selectExpr("name AS a", "tags AS tags_a"), "a")
         .selectExpr("a", "b", "shared", "shared / (tags_a + tags_b - shared) AS similarity")
     )
     lists = top_n(candidates, ["a"], [F.desc("similarity"), F.desc("shared"), "b"], n)
 
     last_delegates = delegates.groupBy("profile").agg(F.max("name").alias("last_delegate"))
-    artists = profiles.select("name", "profile").distinct().join(last_delegates, "profile")
+    artists = skew_join(profiles.select("name", "profile").distinct(), last_delegates, "profile")
     return (
         artists.select("name", F.least("name", "last_delegate").alias("a"))
-        .join(lists, "a")
+        .transform(skew_join, lists, "a")
         .selectExpr("name", "position", "b AS similar_name", "shared AS shared_tags", "similarity")
     )
 
@@ -105,7 +105,7 @@ def influence(artist_staging: DataFrame, damping: float = 0.85, iterations: int
     def side(kind: str, key: str, end: str) -> DataFrame:
         return nodes.where(F.col("kind") == kind).select(F.col("node").alias(key), F.struct("id", "outflow").alias(end))
 
-    links = ties.join(side("artist", "name", "a"), "name").join(side("tag", "tag", "b"), "tag")
+    links = skew_join(skew_join(ties, side("artist", "name", "a"), "name"), side("tag", "tag", "b"), "tag")
     edges = graph.both_ways(links).selectExpr("a.id AS source", "b.id AS target", "weight / a.outflow AS share")
     scores = graph.page_rank(materialize(edges), nodes.count(), damping, iterations)
     return nodes.join(scores, "id").select("kind", "node", "neighbours", "score")
@@ -129,14 +129,14 @@ def identity_clusters(parsed: DataFrame) -> DataFrame:
     answers = sightings.dropna(subset="lookup_key")
 
     def tied(members: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
-        return members.join(anchors.groupBy(key).agg(F.min("name").alias("b")), key).selectExpr("name AS a", "b")
+        return skew_join(members, anchors.groupBy(key).agg(F.min("name").alias("b")), key).selectExpr("name AS a", "b")
 
     catalogued = charted.where(F.col("mbid") != "")
-    links = [tied(catalogued, catalogued, "mbid"), tied(charted, answers, "lookup_key"), tied(answers, charted, "lookup_key")]
-    roots = graph.component_roots(stack(links))
-    labels = stack([charted.selectExpr("name AS node", "name AS root"), roots, roots.selectExpr("root AS node", "root")])
-    clusters = labels.groupBy("node").agg(F.min("root").alias("root"))
-    return clusters.join(roots.groupBy("root").count(), "root", "left").selectExpr(
+    by_key = [tied(charted, answers, "lookup_key"), tied(answers, charted, "lookup_key")]
+    roots = graph.component_roots(stack([tied(catalogued, catalogued, "mbid"), *by_key]))
+    own = stack([charted.select("name"), roots.selectExpr("root AS name")]).selectExpr("name AS node", "name AS root")
+    clusters = stack([own, roots]).groupBy("node").agg(F.min("root").alias("root"))
+    return skew_join(clusters, roots.groupBy("root").count(), "root", "left").selectExpr(
         "node AS name", "root AS cluster", "zeroifnull(count) + 1 AS cluster_size"
     )
 
@@ -151,8 +151,8 @@ def duplicate_catalogues(
 
 def _tag_profiles(memberships: DataFrame) -> DataFrame:
     """Memberships with the artist's number of ``tags`` and a ``profile`` that only artists with the same tags share."""
-    counted = memberships.join(memberships.groupBy("name").agg(F.count("*").alias("tags")), "name")
+    counted = skew_join(memberships, memberships.groupBy("name").agg(F.count("*").alias("tags")), "name")
     few = counted.where(F.col("tags") <= _PROFILE_TAGS)
     sets = few.groupBy("name").agg(F.sort_array(F.collect_list("tag")).alias("tag_set"))
     profile = F.to_json(F.struct("tag_set", F.when(F.col("tag_set").isNull(), F.col("name")).alias("name")))
-    return counted.join(sets, "name", "left").select("name", "tag", "tags", profile.alias("profile"))
+    return skew_join(counted, sets, "name", "left").select("name", "tag", "tags", profile.alias("profile"))

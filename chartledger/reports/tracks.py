@@ -16,6 +16,7 @@ from chartledger.functions.rows import first_by, highest
 from chartledger.functions.text import song_of
 from chartledger.model import TRACKS
 from chartledger.operators.ordering import running_total, top_n
+from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import history_of, with_presence
 
 _TRACK = TRACKS.natural_key
@@ -53,7 +54,8 @@ def trending_per_tag(snapshots: DataFrame, artist_staging: DataFrame, until: dat
     order = [F.desc("plays_gained"), "artist", "name"]
     contenders = top_n(gains.dropna(), ["artist"], order, n).drop("position")
     tags = artist_staging.dropna().where(in_period).select(F.col("name").alias("artist"), "tag").distinct()
-    return top_n(contenders.join(tags, "artist"), ["tag"], order, n).select("tag", "position", *_TRACK, "plays_gained")
+    trending = top_n(skew_join(tags, contenders, "artist"), ["tag"], order, n)
+    return trending.select("tag", "position", *_TRACK, "plays_gained")
 
 
 def concentration(snapshots: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ USABLE_STATUSES = ("ok", "empty")
 _ELEMENT = """STRUCT<
     name: STRING, url: STRING, mbid: STRING, playcount: STRING, listeners: STRING, `@attr`: STRUCT<rank: STRING>>"""
 _ARTIST = "STRUCT<name: STRING, stats: STRUCT<listeners: STRING, playcount: STRING>>"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``unknown_method``, ``wrong_shape``, ``empty`` and ``ok``.
     """
     lists = " ".join(f"WHEN '{method}' THEN document.{outer}.{inner}" for method, (outer, inner) in _LIST_PATHS.items())
+    answer = f"if(method = '{FEED_METHODS[ARTISTS]}', document.artist, NULL)"
     status = f"""
         CASE WHEN body IS NULL THEN 'no_body'
              WHEN document IS NULL THEN 'malformed'
@@ -46,9 +48,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         spread(responses, "response_id")
         # Behind a generator the body is parsed once; as a plain column it would be parsed again in every later filter.
         .selectExpr("*", f"explode({_documents()}) AS document")
-        .selectExpr(
-            "*", f"CASE method {lists} END AS items", f"if(method = '{FEED_METHODS[ARTISTS]}', document.artist, NULL) AS answer"
-        )
+        .selectExpr("*", f"CASE method {lists} END AS items", f"{answer} AS answer")
         .selectExpr("* EXCEPT (document)", status)
     )
 

@@ -167,9 +167,10 @@ class Draft:
     def add_versions(self, feed: Feed, versions: DataFrame) -> None:
         """Add versions to a dimension, to the part that their ``is_live`` column says."""
         part = F.when(F.col("is_live"), "live").otherwise("settled").alias("part")
-        written = self._write_partitions(feed.dimension_table, versions.select(*feed.dimension_schema.names, part), "part")
+        table = feed.dimension_table
+        written = self._write_partitions(table, versions.select(*feed.dimension_schema.names, part), "part")
         with self._lock:
-            self._folders[feed.dimension_table] = [*self._folders.get(feed.dimension_table, ()), *written]
+            self._folders[table] = [*self._folders.get(table, ()), *written]
 
     def replace_dimension(self, feed: Feed, versions: DataFrame) -> None:
         """Put ``versions`` in place of the whole dimension. The next load sorts them into live and settled.

@@ -19,6 +19,7 @@ NAMES = [
     *["Café", "Café", "\U0001d11e Clef", "Ａ", "Жук", 'Say "Hi", Bo', "back\\", ""],
 ]
 TAGS = ["doom", "dark+folk", "nu+WAVE", "post-rock", "éclair+pop", "a/b=c", "sludge"]
+CATALOGUE_IDS = [*["", None] * 20, "m1", "m2"]
 LONG_STEM = "\U0001d11e" * 5 + "x" * 75
 TITLES = [
     *["Intro", "intro  (Live)", "Intro - 2011", "INTRO [Demo]", " (Untitled)", "ab", "a", "(null)", "Été"],
@@ -32,7 +33,8 @@ UNREADABLE_NUMBERS = ["", "n/a", "-7", "+7", " 7", "7\n", "1,204", "1.5", 1.5, 5
 
 def awkward_tables(seed: int) -> dict[str, list]:
     random = Random(seed)
-    return {**_staging(random), **_dimensions(random), "api_responses": _responses(random), "snapshot_files": _files(random)}
+    tables = _staging(random) | _dimensions(random)
+    return tables | {"api_responses": _responses(random), "snapshot_files": _files(random)}
 
 
 def _sometimes_null(random: Random, value):
@@ -54,8 +56,9 @@ def _staging(random: Random) -> dict[str, list]:
         for place, name in enumerate(NAMES):
             for tag in _tags_of(name, seed) if run >= place % 4 and place % 9 != 8 else []:
                 for _ in range(random.choice([0, 1, 1, 1, 2])):
-                    values = counter(run), counter(run, place % 2 * 3_000_000_000), random.choice([0, 1, 2, 3, 5, 30, 33])
-                    artists.append((_sometimes_null(random, name), tag, *values, today))
+                    counters = counter(run), counter(run, place % 2 * 3_000_000_000)
+                    rank = random.choice([0, 1, 2, 3, 5, 30, 33])
+                    artists.append((_sometimes_null(random, name), tag, *counters, rank, today))
             for title in TITLES[place % 5 :][: 4 + place % 4]:
                 for _ in range(random.choice([0, 1, 1, 3])):
                     tracks.append((title, counter(run), counter(run), random.choice([1, 1, 2, 4, 11]), today, name))
@@ -79,7 +82,8 @@ def _dimensions(random: Random) -> dict[str, list]:
                     until = random.choice([*[[*STORED_DAYS, OPEN_END][run + 1]] * 5, OPEN_END, today, STORED_DAYS[-1]])
                     counters = ("listeners", "new_listeners", "playcount", "new_plays")
                     row = key | {name: _sometimes_null(random, random.choice([0, 5, 5, 5])) for name in counters}
-                    row |= {name: _sometimes_null(random, key[name]) for name in ("artist_name", "album_name") if name in key}
+                    for name in key.keys() & {"artist_name", "album_name"}:
+                        row[name] = _sometimes_null(random, key[name])
                     row[entity_id] += random.choice([*[0] * 14, 1, 3])
                     row |= dict(max_rank=random.choice([1, 2, 2]), current_rank=random.choice([None, 2, 2, 2, 3]))
                     row |= dict(consecutive_times_in_top_50=run + 1)
@@ -88,11 +92,15 @@ def _dimensions(random: Random) -> dict[str, list]:
         return rows
 
     ids = {name: 3 * place for place, name in enumerate(NAMES[::2])}
-    artists = [dict(artist_id=ids[name], artist_name=name, artist_tag=tag) for name in ids for tag in random.sample(TAGS, 3)]
+    artists = [
+        dict(artist_id=ids[name], artist_name=name, artist_tag=tag) for name in ids for tag in random.sample(TAGS, 3)
+    ]
     tables = {"prior_dim_artists": versions(artists, "artist_id")}
     for kind in ("track", "album"):
         owned = [(owner, title) for owner in [*ids.values(), 1, 4, 999] for title in random.sample(TITLES, 6)]
-        keys = [{f"{kind}_id": 3 * n, "artist_id": owner, f"{kind}_name": title} for n, (owner, title) in enumerate(owned)]
+        keys = [
+            {f"{kind}_id": 3 * n, "artist_id": owner, f"{kind}_name": title} for n, (owner, title) in enumerate(owned)
+        ]
         tables[f"prior_dim_{kind}s"] = versions(keys, f"{kind}_id")
     return tables
 
@@ -109,8 +117,9 @@ def _responses(random: Random) -> list[tuple]:
 
     def land(today, method: str, key: str, body: str) -> None:
         spoiled = [
-            *[None, "", "<html>", "null", "[]", f"[{body}]", body[:-1], body[: len(body) // 2], body + body, body + "]"],
-            *[body.replace('"name"', "'name'"), body.replace(":", ": NaN, \"x\":", 1), '{"error": 6}', "{}"],
+            *[None, "", "<html>", "null", "[]", "{}", '{"error": 6}'],
+            *[f"[{body}]", body[:-1], body[: len(body) // 2], body + body, body + "]"],
+            *[body.replace('"name"', "'name'"), body.replace(":", ': NaN, "x":', 1)],
             *['{"error": null,' + body[1:], '{"error": "",' + body[1:], f" {body}\n"],
             '{"topartists": {"artist": {}}, "toptracks": {"track": ""}, "topalbums": 1, "artist": {"stats": []}}',
         ]
@@ -120,10 +129,8 @@ def _responses(random: Random) -> list[tuple]:
 
     for today in LANDED_DAYS:
         for tag in random.choices(TAGS, k=12):
-            entries = [
-                {"name": _sometimes_null(random, name), "url": "u", "mbid": random.choice([*["", None] * 20, "m1", "m2"])}
-                for name in random.choices([*NAMES, 311], k=random.choice([0, 5, 8, 8]))
-            ]
+            names = random.choices([*NAMES, 311, None], k=random.choice([0, 5, 8, 8]))
+            entries = [{"name": name, "url": "u", "mbid": random.choice(CATALOGUE_IDS)} for name in names]
             land(today, "tag.getTopArtists", tag, json.dumps({"topartists": {"artist": mixed(entries)}}))
         for name in random.choices(NAMES, k=45):
             key = name.replace("&", "").replace(" ", "+")
@@ -140,8 +147,9 @@ def _responses(random: Random) -> list[tuple]:
 
 def _files(random: Random) -> list[tuple]:
     spoiled = [
-        *["", "9,Cut", '9,"Open,1,2,3,2025-02-10', "9,,1,2,3,2025-02-10", "9,Seven,1,2,3,2025-02-10,", "9,N,1,x,3,2025-02-10"],
-        *["9,D,1,2,3,2025-02-30", "9,D,1,2,3,2025-2-3", "9,S, 1,2,3,2025-02-10", '"","Quoted","1","2","3","2025-02-10"'],
+        *["", "9,Cut", '9,"Open,1,2,3,2025-02-10', "9,,1,2,3,2025-02-10", "9,Seven,1,2,3,2025-02-10,"],
+        *["9,N,1,x,3,2025-02-10", "9,D,1,2,3,2025-02-30", "9,D,1,2,3,2025-2-3", "9,S, 1,2,3,2025-02-10"],
+        '"","Quoted","1","2","3","2025-02-10"',
     ]
     rows = []
     for tag in TAGS:
@@ -150,9 +158,10 @@ def _files(random: Random) -> list[tuple]:
             writer = csv.writer(text, lineterminator=ending)
             writer.writerow(["", "name", "listeners", "playcount", "rank", "stats_date"])
             for index in range(random.choice([0, 8, 8, 8])):
-                writer.writerow([index, random.choice(NAMES), random.randrange(2), random.randrange(2), random.randrange(6), today])
+                writer.writerow([index, random.choice(NAMES), *map(random.randrange, (2, 2, 6)), today])
                 if random.random() < 0.3:
                     text.write(random.choice(spoiled) + ending)
             whole = text.getvalue()
-            rows.append((f"{tag}/{today}.csv", tag, today, random.choice([whole, whole, whole.rstrip(), whole[:-6], ""])))
+            content = random.choice([whole, whole, whole.rstrip(), whole[:-6], ""])
+            rows.append((f"{tag}/{today}.csv", tag, today, content))
     return rows

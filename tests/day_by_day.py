@@ -39,9 +39,12 @@ class PlainWarehouse:
         values = (version.get(column) for column in (feed.item, "current_rank", "max_rank", "playcount", "new_plays"))
         return feed.kind, name, *values
 
+    def rows(self, feed: Feed) -> list[tuple]:
+        return _tuples(self.versions[feed], feed.dimension_schema.names)
+
     def assert_equals(self, edition: Edition) -> None:
         for feed in FEEDS:
-            assert_same_rows(edition.dimension(feed), _tuples(self.versions[feed], feed.dimension_schema.names))
+            assert_same_rows(edition.dimension(feed), self.rows(feed))
         for feed in CHILDREN:
             assert_same_rows(edition.facts(feed), _tuples(self.facts[feed], feed.fact_schema.names))
 
@@ -90,7 +93,8 @@ def staging_in(folder: str) -> dict[Feed, list[dict]]:
 
 
 def _listed_values(row: dict, before: dict) -> dict:
-    values = dict(playcount=row["playcount"], new_plays=row["playcount"] - (before.get("playcount") or 0), is_active=True)
+    new_plays = row["playcount"] - (before.get("playcount") or 0)
+    values = dict(playcount=row["playcount"], new_plays=new_plays, is_active=True)
     if "rank" in row:
         values |= dict(
             current_rank=row["rank"],

@@ -2,7 +2,17 @@ from chartledger.cli import API_KEY_VARIABLE, main
 from chartledger.model import FEEDS, RESPONSE_SCHEMA
 from chartledger.sources.landing import Landing
 from chartledger.sources.warehouse import Warehouse
-from tests.support import artist_body, assert_same_rows, chart_body, day, frame, response_rows, rows_of, track, tracks_body
+from tests.support import (
+    artist_body,
+    assert_same_rows,
+    chart_body,
+    day,
+    frame,
+    response_rows,
+    rows_of,
+    track,
+    tracks_body,
+)
 
 
 def run(*arguments) -> int:

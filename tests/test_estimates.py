@@ -47,7 +47,8 @@ def test_gain_quantiles_are_within_half_a_percent_of_the_ranks(spark, folder):
     gains = dict(rows_of(run_sql(folder, statement)))
 
     estimates = rows_of(tracks.approx_gain_quantiles(spark, folder))
-    assert [row[:3] for row in estimates] == [(run, percent, len(gains[run])) for run in gains for percent in (50, 90, 99)]
+    expected = [(run, percent, len(gains[run])) for run in gains for percent in (50, 90, 99)]
+    assert [row[:3] for row in estimates] == expected
     for run, percent, _, gain in estimates:
         assert_near_quantile(gains[run], percent, gain)
 
@@ -64,6 +65,7 @@ def test_gain_quantiles_hold_for_more_and_larger_gains_than_a_sketch_keeps(spark
 
 
 def test_heavy_hitters_at_the_very_threshold_are_found_in_a_long_tail(spark):
-    value = "CASE WHEN id % 200 = 0 THEN 'scattered' WHEN id > 99496 THEN 'late' WHEN id < 502 THEN 'short' ELSE string(id) END"
-    rows = spark.range(0, 100_000, numPartitions=13).selectExpr(f"{value} AS name")
-    assert rows_of(heavy_hitters(rows, ["name"])) == [("name", "late", 501, 100_000), ("name", "scattered", 500, 100_000)]
+    name = """CASE WHEN id % 200 = 0 THEN 'scattered' WHEN id > 99496 THEN 'late' WHEN id < 502 THEN 'one short'
+                   ELSE string(id) END AS name"""
+    found = heavy_hitters(spark.range(0, 100_000, numPartitions=13).selectExpr(name), ["name"])
+    assert rows_of(found) == [("name", "late", 501, 100_000), ("name", "scattered", 500, 100_000)]

@@ -31,7 +31,7 @@ def requests_for(spark, keys):
     "replies, attempts, succeeded",
     [
         ([Reply('{"error": null}')], 1, True),
-        ([Reply(None, "timeout"), Reply("{"), Reply("[]"), Reply('{"a": NaN}'), Reply('{"error": 0}'), Reply("{}")], 6, True),
+        ([Reply(None, "timeout"), *map(Reply, ["{", "[]", '{"a": NaN}', '{"error": 0}', "{}"])], 6, True),
         ([Reply("{}", "http 503")] * 6 + [Reply("{}")], 6, False),
         ([Reply(""), None], 1, False),
     ],
@@ -76,7 +76,8 @@ def test_no_more_requests_run_at_once_than_allowed(spark, landing):
         time.sleep(0.1)
         return Reply(json.dumps({"span": [started, time.time()]}))
 
-    fetch_requests(landing, requests_for(spark, "abcdefghijklmnop"), [day(1)], Transport(send), FetchPolicy(concurrency=2))
+    requests = requests_for(spark, "abcdefghijklmnop")
+    fetch_requests(landing, requests, [day(1)], Transport(send), FetchPolicy(concurrency=2))
     spans = [json.loads(row.body)["span"] for row in landing.responses.read().collect()]
     assert len(spans) == 16
     assert max(sum(start <= instant < end for start, end in spans) for instant, _ in spans) <= 2
@@ -97,7 +98,8 @@ def test_a_day_is_fetched_in_two_steps_and_no_row_holds_the_key(spark, landing):
     fetch_day(landing, tags, day(1), transport, FetchPolicy(retries=1, pause=0))
 
     outcomes = fetch_outcomes(landing).read()
-    assert rows_of(outcomes.where("NOT succeeded").select("lookup_key", "attempts", "error")) == [("gone", 2, "http 503")]
+    failed = outcomes.where("NOT succeeded")
+    assert rows_of(failed.select("lookup_key", "attempts", "error")) == [("gone", 2, "http 503")]
     assert rows_of(outcomes.where("lookup_key = 'A++B'").select("body")) == [('{"asked": "A & B"}',)] * 3
     assert "made-up" not in str(outcomes.collect())
     assert rows_of(spark.read.json(f"{landing.root}/complete")) == [(str(day(1)),)]

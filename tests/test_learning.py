@@ -56,8 +56,9 @@ def test_gain_forecasts_beat_the_latest_rate_without_seeing_the_outcome(spark, s
     def error(predicted):
         return (np.log1p(predicted.clip(lower=0)) - np.log1p(forecasts.actual_gain.clip(lower=0))).abs().mean()
 
-    assert len(forecasts) >= 300 and np.isfinite(forecasts.predicted_gain).all() and (forecasts.predicted_gain >= 0).all()
-    assert error(forecasts.predicted_gain) < 0.9 * error(forecasts.last_gain * ((runs[-1] - runs[-2]) / (runs[-2] - runs[-3])))
+    latest_rate = forecasts.last_gain / (runs[-2] - runs[-3]).days
+    assert len(forecasts) >= 300 and forecasts.predicted_gain.between(0, np.inf, inclusive="left").all()
+    assert error(forecasts.predicted_gain) < 0.9 * error(latest_rate * (runs[-1] - runs[-2]).days)
     again = models.play_gain_forecast(spark, other_ending_dir).toArrow().to_pandas().set_index("name")
     assert np.allclose(again.predicted_gain, forecasts.predicted_gain[again.index], rtol=1e-9)
 

@@ -117,8 +117,8 @@ def test_catch_up_queries_report_the_day_by_day_result(spark, awkward_dir):
                 expected.append((*plain.summary(feed, head), head["effective_date"], len(history), fact_rows))
     assert_same_rows(warehouse_catch_up(spark, awkward_dir), expected)
 
-    as_text = [row | {name: str(row[name]) for name in ("effective_date", "expiration_date")} for row in plain.versions[ARTISTS]]
-    assert_same_rows(dim_artists(spark, awkward_dir), [tuple(row.values()) for row in as_text])
+    as_text = [(*values, str(start), str(end), flag) for *values, start, end, flag in plain.rows(ARTISTS)]
+    assert_same_rows(dim_artists(spark, awkward_dir), as_text)
 
 
 def test_the_latest_date_again_changes_nothing_and_an_older_one_is_refused(warehouse, four_days):
@@ -138,9 +138,11 @@ def test_first_load_into_empty_dimensions_sets_aside_nulls_and_orphans(spark, wa
         ALBUMS: [],
     }
     scratch_before = set(Path(shared_folder(spark)).iterdir())
-    edition = load_staging(empty, {feed: frame(spark, feed.staging_schema, staging[feed]) for feed in FEEDS}, [day(1), day(2)])
+    frames = {feed: frame(spark, feed.staging_schema, rows) for feed, rows in staging.items()}
+    edition = load_staging(empty, frames, [day(1), day(2)])
 
-    assert rows_of(edition.dimension(TRACKS).select("id", "track_id", "artist_id", "effective_date")) == [(1, 0, 1, day(2))]
+    (version,) = edition.dimension(TRACKS).collect()
+    assert (version.id, version.track_id, version.artist_id, version.effective_date) == (1, 0, 1, day(2))
     assert rows_of(edition.facts(TRACKS)) == [(day(2), 0, 1, 5, 1, 1)]
     assert edition.holds(ALBUMS) and edition.dimension(ALBUMS).schema.names == ALBUMS.dimension_schema.names
     assert rows_of(empty.quarantine("artist_rows").read().select("reason")) == [("null_value",)]
@@ -156,7 +158,8 @@ def test_first_load_into_empty_dimensions_sets_aside_nulls_and_orphans(spark, wa
 
 def test_loading_facts_again_replaces_only_that_date(inheriting, data):
     first = rows_of(load_facts(inheriting, ALBUMS, data.staging(ALBUMS), [day(1), day(2)]).facts(ALBUMS))
-    assert rows_of(inheriting.quarantine("album_facts").read().select("reason").distinct()) == [("no_id",), ("null_value",)]
+    reasons = inheriting.quarantine("album_facts").read().select("reason").distinct()
+    assert rows_of(reasons) == [("no_id",), ("null_value",)]
     assert rows_of(load_facts(inheriting, ALBUMS, data.staging(ALBUMS), [day(2)]).facts(ALBUMS)) == first
     emptied = load_facts(inheriting, ALBUMS, data.staging(ALBUMS).limit(0), [day(2)])
     assert rows_of(emptied.facts(ALBUMS)) == [row for row in first if row[0] == day(1)]

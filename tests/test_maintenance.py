@@ -41,14 +41,14 @@ def test_compaction_keeps_every_entrys_total_gain(inheriting, feed):
 
 
 def test_consolidation_rewrites_dimensions_and_facts_alike(spark, warehouse):
-    common = dict(current_rank=1, max_rank=1, listeners=1, effective_date=day(1), expiration_date=OPEN_END, last_known="Yes")
+    common = dict(current_rank=1, listeners=1, effective_date=day(1), expiration_date=OPEN_END, last_known="Yes")
     artists = [common | dict(id=n, artist_id=n, artist_name="Twice", artist_tag=f"tag {n}") for n in (1, 2)]
     tracks = [
         common | dict(id=1, track_id=10, artist_id=1, track_name="Song", playcount=5),
         common | dict(id=2, track_id=20, artist_id=2, track_name="Song", playcount=6),
         common | dict(id=3, track_id=30, artist_id=2, track_name="Uncounted", playcount=None),
     ]
-    stored = {ARTISTS: frame(spark, ARTISTS.dimension_schema, artists), TRACKS: frame(spark, TRACKS.dimension_schema, tracks)}
+    stored = {feed: frame(spark, feed.dimension_schema, rows) for feed, rows in [(ARTISTS, artists), (TRACKS, tracks)]}
     doubled = Warehouse(spark, warehouse.root, stored)
     assert recover_facts(doubled, TRACKS).facts(TRACKS).count() == 3
 

@@ -43,7 +43,7 @@ def test_overlapping_sets_are_exact_across_tiles(spark, sets, monkeypatch, at_le
 @pytest.mark.parametrize("threshold, min_size", [(Fraction(3, 5), 1), (Fraction(1, 4), 3), (Fraction(1), 2)])
 def test_similar_sets_are_exact(spark, sets, threshold, min_size):
     large = {owner: elements for owner, elements in sets.items() if len(elements) >= min_size}
-    expected = [(a, b, shared, shared / either) for a, b, shared, either in pairs(large) if shared >= threshold * either]
+    expected = [(a, b, both, both / either) for a, b, both, either in pairs(large) if both >= threshold * either]
     assert_same_rows(overlap.similar_sets(members(spark, sets), threshold, min_size), expected)
 
 
@@ -103,6 +103,7 @@ def test_strengths_from_chart_summaries_equal_those_from_all_games(spark):
     random = Random(2)
     places = [("long", f"n{number}", random.randrange(150)) for number in range(200)]
     places += [("short", f"n{number}", number) for number in range(195, 203)]
+    places += [("long", f"m{number}", 70) for number in range(15)]
     places += [("all tied", f"t{number}", 1) for number in range(20)]
     games = {name: [] for _, name, _ in places}
     for (tag, a, rank_a), (other_tag, b, rank_b) in combinations(places, 2):
@@ -117,5 +118,5 @@ def test_strengths_from_chart_summaries_equal_those_from_all_games(spark):
             for name, own in strength.items()
         }
 
-    fitted = fit_strengths(frame(spark, "tag STRING, name STRING, rank INT", places), iterations=4, short_chart=10)
+    fitted = fit_strengths(frame(spark, "tag STRING, name STRING, rank INT", places), iterations=4, small_pool=10)
     assert_same_rows(fitted, [(name, len(games[name]), wins[name], strength[name]) for name in games])

@@ -39,5 +39,6 @@ def test_running_totals_carry_over_the_slices_of_a_huge_group(spark):
         preceding[place] = totals[group]
         totals[group] += amount
 
-    summed = running_total(frame(spark, "g STRING, place INT, amount INT", rows), ["g"], [F.desc("place")], F.col("amount"))
+    amounts = frame(spark, "g STRING, place INT, amount INT", rows)
+    summed = running_total(amounts, ["g"], [F.desc("place")], F.col("amount"))
     assert rows_of(summed) == rows_of((*row, preceding[row[1]], totals[row[0]]) for row in rows)

@@ -61,10 +61,11 @@ def test_order_of_arrival_stops_and_replays_change_nothing(spark, warehouse, awk
     table, run, statement = STREAMS[name]
     rows, arrivals = read_table(awkward_dir, table), Dataset(spark, str(tmp_path))
     Random(0).shuffle(rows)
-    (tmp_path / f"{table}.parquet").mkdir()
+    folder = tmp_path / f"{table}.parquet"
+    folder.mkdir()
 
     for part in range(3):
-        pq.write_table(arrow_table(TABLE_SCHEMAS[table], rows[part::3]), tmp_path / f"{table}.parquet" / f"{part}.parquet")
+        pq.write_table(arrow_table(TABLE_SCHEMAS[table], rows[part::3]), folder / f"{part}.parquet")
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
                 patch.setattr(responses, "drain", drain_without_committing)
