@@ -82,6 +82,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
         maintenance.compact_dimension(_warehouse(spark, args), feed)
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of dimensions and facts that the latest edition no longer reads. Nothing is removed."""
+    for folder in _warehouse(spark, args).latest().unused_folders():
+        print(folder)
+
+
 def backup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the staging tables to a vault, date by date."""
     for feed in FEEDS:
@@ -135,6 +141,7 @@ _COMMANDS: dict[Command, list[str]] = {
     audit: ["--warehouse", "--inherit"],
     mend: ["--warehouse", "--inherit"],
     compact: ["--warehouse", "--inherit"],
+    unused: ["--warehouse"],
     backup: ["--warehouse", "--vault"],
     restore: ["--warehouse", "--vault"],
     sql: ["--warehouse", "--inherit", "--output", "statement"],

@@ -16,6 +16,7 @@ from chartledger.operators.ordering import number_rows, top_n
 from chartledger.operators.parallelism import skew_join
 from chartledger.queries.inputs import Inputs
 from chartledger.reports.changes import run_to_run_changes
+from chartledger.reports.history import most_versioned_artist
 from chartledger.sources.tables import no_rows, on_days
 
 
@@ -30,6 +31,13 @@ def filter_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_as_text(Inputs(spark, data_dir).dimension(ARTISTS).where(F.col("last_known") == CURRENT))
 
 
+def filter_by_key(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The stored versions of one artist under all its tags, by default of the one with the most versions."""
+    versions = Inputs(spark, data_dir).dimension(ARTISTS)
+    chosen = most_versioned_artist(versions) if name is None else name
+    return validity_as_text(versions.where(F.col("artist_name") == chosen))
+
+
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged albums as a merge sees them: one row per album and day."""
     return Inputs(spark, data_dir).snapshots(ALBUMS)

@@ -1,6 +1,7 @@
 """What the queries of :mod:`chartledger.queries.merge_steps` return."""
 
 from chartledger.queries import inputs_sql as sql
+from chartledger.queries.dimensions_sql import ARTIST_HISTORY_LOOKUP
 from chartledger.queries.loads_sql import ALBUM_MERGE, ARTIST_MERGE, DATES_AS_TEXT, STORED_PARENTS, TRACK_MERGE
 
 _ALBUM_IDS = """album_keys AS (
@@ -22,6 +23,11 @@ FILTER_SNAPSHOT_DATE = "FROM staging_tracks_daily WHERE stats_date = (SELECT min
 
 FILTER_CURRENT = f"SELECT {DATES_AS_TEXT} FROM prior_dim_artists WHERE last_known = 'Yes'"
 
+FILTER_BY_KEY = f"""
+SELECT {DATES_AS_TEXT}
+FROM prior_dim_artists SEMI JOIN (FROM ({ARTIST_HISTORY_LOOKUP}) WHERE kind = 'artist') USING (id)
+"""
+
 DEDUP_ROWS = f"WITH {sql.KEPT_ALBUMS} FROM kept_albums"
 
 RENAME_COLUMNS = f"""

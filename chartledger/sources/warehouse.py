@@ -121,6 +121,21 @@ class Edition:
         tables = {name: read() for name, read in readers.items() if f"{{{name}}}" in statement}
         return self.warehouse.spark.sql(statement, **tables)
 
+    def unused_folders(self) -> list[str]:
+        """What earlier editions and stopped jobs wrote for this edition's tables, and this edition does not read.
+
+        The library never removes these. They can go once no job is running and nobody reads an earlier edition.
+        """
+        unused = []
+        for table, used in self.folders.items():
+            spark, base = self.warehouse.spark, f"{self.warehouse.root}/{table}"
+            loads_in_use = {folder.partition("/")[0] for folder in used}
+            for load in set(files.list_names(spark, base)) - set(used):
+                parts = files.list_names(spark, f"{base}/{load}") if load in loads_in_use else None
+                folders = {load} if parts is None else {f"{load}/{part}" for part in parts} - set(used)
+                unused += (f"{base}/{folder}" for folder in folders)
+        return sorted(unused)
+
     def holds(self, feed: Feed) -> bool:
         return feed.dimension_table in self.folders
 

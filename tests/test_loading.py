@@ -75,6 +75,10 @@ def test_four_day_history(warehouse, four_days, days_per_edition):
     assert_same_rows(edition.dimension(ARTISTS), expected)
     assert edition.live_versions(ARTISTS).count() == len(FOUR_DAYS)
 
+    stored = {file.as_uri().replace("%3D", "=") for file in Path(warehouse.root, "dim_artists").rglob("*.parquet")}
+    unused = {file for file in stored if any(f"{folder}/" in file for folder in edition.unused_folders())}
+    assert stored - unused == set(edition.dimension(ARTISTS).inputFiles())
+
 
 def test_a_backlog_that_stops_and_restarts_equals_loading_day_by_day(inheriting, data, monkeypatch):
     write_facts = Draft.replace_facts
