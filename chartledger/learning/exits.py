@@ -11,13 +11,13 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS
 from chartledger.operators.parallelism import skew_join
-from chartledger.operators.snapshots import with_presence
+from chartledger.operators.snapshots import history_of, with_presence
 from chartledger.sources.scratch import materialize
 from chartledger.sources.tables import on_days
 
 # Further from the bottom than this, the exact distance no longer matters.
 _SAFE_DISTANCE = 12
-_SITUATION = ["distance", "chart_scale", "arrival"]
+_SITUATION = ["distance", "chart_scale", "arrival", "tag_churn", "name_churn"]
 
 
 def backtest(snapshots: DataFrame, calendar: RunCalendar, model_path: str) -> DataFrame:
@@ -27,7 +27,7 @@ def backtest(snapshots: DataFrame, calendar: RunCalendar, model_path: str) -> Da
     leave nothing to learn from and give no rows.
     """
     known = RunCalendar(calendar.days[:-1] if len(calendar.days) >= 3 else ())
-    history = materialize(situations(snapshots.where(F.col("stats_date") <= F.lit(known.last)), known))
+    history = situations(snapshots.where(F.col("stats_date") <= F.lit(known.last)), known)
     train(history, known).save(model_path)
     scored = score(on_days(history, [known.last]), LogisticRegressionModel.load(model_path))
     survivors = on_days(snapshots, [calendar.last]).selectExpr("tag", "name", "true AS survived")
@@ -37,9 +37,15 @@ def backtest(snapshots: DataFrame, calendar: RunCalendar, model_path: str) -> Da
 
 
 def situations(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Every entry with its distance from the bottom, the chart's scale, how it arrived, and whether it ``exits``."""
-    bottoms = snapshots.groupBy("tag", "stats_date").agg(F.max("rank").cast("long").alias("bottom"))
-    entries = skew_join(with_presence(snapshots, ARTISTS.natural_key, calendar), bottoms, ["tag", "stats_date"])
+    """Every entry with what was known of it on its date, in coarse steps, and whether it then ``exits``.
+
+    That is its distance from the bottom, the chart's scale, how it arrived, and how often entries of the same tag and
+    of the same artist had dropped off before.
+    """
+    entries = materialize(with_presence(snapshots, ARTISTS.natural_key, calendar))
+    charts = _daily_churn(entries, "tag", F.max("rank").cast("long").alias("bottom"))
+    entries = skew_join(entries, _daily_churn(entries, "name"), ["name", "stats_date"])
+    entries = skew_join(entries, charts, ["tag", "stats_date"])
     arrival = F.when(F.col("stayed"), "stayed").when(F.col("last_seen").isNull(), "new").otherwise("returned")
     return entries.select(
         "stats_date",
@@ -49,6 +55,8 @@ def situations(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
         F.least(F.col("bottom") - F.col("rank"), F.lit(_SAFE_DISTANCE)).alias("distance"),
         F.floor(F.log2(F.greatest("bottom", F.lit(1)))).alias("chart_scale"),
         arrival.alias("arrival"),
+        "tag_churn",
+        "name_churn",
         F.col("leaves_on").isNotNull().alias("exits"),
     )
 
@@ -56,15 +64,14 @@ def situations(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
 def train(history: DataFrame, calendar: RunCalendar) -> LogisticRegressionModel:
     """Fit a logistic regression on the :func:`situations` whose outcome is known.
 
-    There are only a few hundred different situations, so they are counted first and the optimizer's many passes read
+    The number of different situations is bounded, so they are counted first and the optimizer's many passes read
     weighted counts instead of the history.
     """
     counts = history.where(F.col("stats_date") < F.lit(calendar.last)).groupBy(*_SITUATION, "exits").count()
     # Half an exit and half a stay keep the fit defined for a history that has only one of the two.
-    smoothing = history.sparkSession.range(0, 2, numPartitions=1).selectExpr(
-        "0L AS distance", "0L AS chart_scale", "'new' AS arrival", "id = 1 AS exits", "0.5D AS count"
-    )
-    examples = stack([counts, smoothing]).select(_features(), F.col("exits").cast("double").alias("label"), "count")
+    both_outcomes = history.sparkSession.range(0, 2, numPartitions=1)
+    smoothing = both_outcomes.selectExpr("'new' AS arrival", "id = 1 AS exits", "0.5D AS count")
+    examples = stack([counts, smoothing]).fillna(0).select(_features(), F.expr("double(exits) AS label"), "count")
     return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(materialize(examples))
 
 
@@ -74,8 +81,19 @@ def score(entries: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return scored.select(*entries.columns, F.round(vector_to_array("probability")[1], 6).alias("exit_probability"))
 
 
+def _daily_churn(entries: DataFrame, group: str, *figures: Column) -> DataFrame:
+    """Per group and date, the smoothed log-odds of an exit over the group's earlier dates, in steps of a half."""
+    daily = entries.groupBy(group, "stats_date").agg(
+        F.count("leaves_on").alias("exited"), F.count_if(F.col("leaves_on").isNull()).alias("remained"), *figures
+    )
+    exited, remained = (F.sum(name).over(history_of(group)) - F.col(name) for name in ("exited", "remained"))
+    churn = F.rint(2 * F.log((exited + 0.5) / (remained + 5))) / 2
+    return daily.withColumn(f"{group}_churn", churn).drop("exited", "remained")
+
+
 def _features() -> Column:
     exposure = 1 - F.col("distance") / _SAFE_DISTANCE
     arrival = F.col("arrival")
-    values = [exposure, exposure**4, exposure * F.col("chart_scale"), arrival == "new", arrival == "returned"]
-    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
+    position = [exposure, exposure**4, exposure * F.col("chart_scale")]
+    habits = [arrival == "new", arrival == "returned", F.col("tag_churn"), F.col("name_churn")]
+    return array_to_vector(F.array(*(value.cast("double") for value in position + habits))).alias("features")
