@@ -12,7 +12,7 @@ from chartledger.model import ARTISTS, Feed
 from chartledger.operators.keys import stored_ids
 from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import best_rows
-from chartledger.operators.versioning import is_listed
+from chartledger.operators.versioning import is_listed, opening_rows_of
 
 
 def with_stored_ids(feed: Feed, staging: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -34,10 +34,15 @@ def daily_facts(feed: Feed, identified: DataFrame) -> DataFrame:
     return best_rows(feed, identified.dropna(), feed.fact_key).select(*feed.fact_schema.names)
 
 
-def facts_of_gained_versions(feed: Feed, gained: DataFrame) -> DataFrame:
-    """The facts of the days just merged. The new versions already hold the ids, so no lookup is needed."""
-    listed = gained.where(is_listed(feed))
-    return daily_facts(feed, listed.withColumnsRenamed({"effective_date": "stats_date", "current_rank": "rank"}))
+def facts_of_gained_versions(feed: Feed, gained: DataFrame, line: DataFrame) -> DataFrame:
+    """The facts of the days just merged, from the merge's new versions and its timeline.
+
+    The versions already hold the ids and are one per key and day, in order of date. So they become facts without a
+    lookup or a shuffle, unless the stored dimension has given one id to several keys.
+    """
+    listed = gained.where(is_listed(feed)).withColumnsRenamed({"effective_date": "stats_date", "current_rank": "rank"})
+    shared_ids = opening_rows_of(line).groupBy(*feed.fact_key).count().where("count > 1")
+    return listed.select(*feed.fact_schema.names) if shared_ids.isEmpty() else daily_facts(feed, listed)
 
 
 def facts_of_history(feed: Feed, versions: DataFrame, calendar: RunCalendar) -> DataFrame:

@@ -74,7 +74,12 @@ def timeline(feed: Feed, stored: DataFrame, snapshots: DataFrame, calendar: RunC
     if feed.appearance_counter:
         own[feed.appearance_counter] = F.lit(1)
         derived[feed.appearance_counter] = F.sum(feed.appearance_counter).over(so_far)
-    return stack([_opening_rows(feed, stored), snapshots.withColumns(own)]).withColumns(derived)
+    return stack([_summarize_stored(feed, stored), snapshots.withColumns(own)]).withColumns(derived)
+
+
+def opening_rows_of(line: DataFrame) -> DataFrame:
+    """The rows of a :func:`timeline` that stand for the stored versions, one per key."""
+    return line.where(F.col("stats_date").isNull())
 
 
 def gained_versions(feed: Feed, line: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
 
     ``is_live`` marks what the next merge needs of the other keys: their open versions and their smallest durable id.
     """
-    openings = line.where(F.col("stats_date").isNull())
+    openings = opening_rows_of(line)
     fates = openings.select(*feed.version_key, "id_holder", F.coalesce("leaves_on", "next_seen").alias("closes_on"))
     is_open = F.col("last_known") == CURRENT
     closes = is_open & F.col("closes_on").isNotNull()
@@ -140,7 +145,7 @@ def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
     )
 
 
-def _opening_rows(feed: Feed, stored: DataFrame) -> DataFrame:
+def _summarize_stored(feed: Feed, stored: DataFrame) -> DataFrame:
     """Per named key, its smallest durable id, a version that holds it, and the values of its newest open version."""
     newest_open = F.when(F.col("last_known") == CURRENT, F.col("id"))
     carried = [name for name in (*feed.counters, "max_rank", feed.appearance_counter) if name in stored.columns]

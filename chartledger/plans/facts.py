@@ -13,6 +13,7 @@ from chartledger.model import ARTISTS, Feed
 from chartledger.operators.facts import daily_facts, facts_of_history, with_stored_ids
 from chartledger.operators.snapshots import rejected_rows
 from chartledger.session import run_together
+from chartledger.sources.tables import grouped_by_day
 from chartledger.sources.warehouse import Edition, Warehouse
 
 
@@ -27,7 +28,7 @@ def load_facts(warehouse: Warehouse, feed: Feed, staging: DataFrame, days: Seque
     run_together(
         warehouse.spark,
         [
-            partial(draft.replace_facts, feed, daily_facts(feed, rows), days),
+            partial(draft.replace_facts, feed, grouped_by_day(daily_facts(feed, rows), days), days),
             partial(warehouse.quarantine(f"{feed.kind}_facts").replace, rejected, days),
         ],
     )
@@ -39,5 +40,5 @@ def recover_facts(warehouse: Warehouse, feed: Feed) -> Edition:
     draft = warehouse.draft()
     versions = draft.base.dimension(feed)
     calendar = RunCalendar.of(versions, "effective_date")
-    draft.replace_facts(feed, facts_of_history(feed, versions, calendar), calendar.days)
+    draft.replace_facts(feed, grouped_by_day(facts_of_history(feed, versions, calendar), calendar.days), calendar.days)
     return draft.publish()

@@ -146,7 +146,10 @@ class _FeedLoad:
         gain = versioning.numbered_gain(feed, line, entity_ids, progress.last_id)
         writes = [partial(draft.add_versions, feed, gain.versions)]
         if self.with_facts and feed.is_child:
-            writes.append(partial(draft.replace_facts, feed, facts_of_gained_versions(feed, gain.versions), self.days))
+            writes.append(partial(self._write_facts, gain.versions, line))
         run_together(line.sparkSession, writes)
         draft.record(feed, replace(progress, last_id=gain.last_id, last_entity_id=gain.last_entity_id))
         log.info("%s gained %d versions", feed.dimension_table, gain.last_id - progress.last_id)
+
+    def _write_facts(self, gained: DataFrame, line: DataFrame) -> None:
+        self.draft.replace_facts(self.feed, facts_of_gained_versions(self.feed, gained, line), self.days)

@@ -12,6 +12,7 @@ from chartledger.operators.repairs import compacted_history, repaired_album_hist
 from chartledger.operators.snapshots import best_rows
 from chartledger.session import run_together
 from chartledger.sources.scratch import materialize, scratch_scope
+from chartledger.sources.tables import grouped_by_day
 from chartledger.sources.warehouse import Draft, Edition, Warehouse
 
 DROPPED_ALBUM_VERSIONS = "dropped_album_versions"
@@ -60,5 +61,5 @@ def _renumber(draft: Draft, feed: Feed, artist_map: DataFrame) -> DataFrame:
         versions, facts = (with_surviving_ids(rows, feed.entity_id, own_map) for rows in (versions, facts))
     draft.replace_dimension(feed, versions)
     if days := draft.base.fact_days(feed):
-        draft.replace_facts(feed, best_rows(feed, facts, feed.fact_key), days)
+        draft.replace_facts(feed, grouped_by_day(best_rows(feed, facts, feed.fact_key), days), days)
     return own_map

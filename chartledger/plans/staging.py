@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,7 +17,6 @@ from chartledger.operators.parallelism import spread
 from chartledger.operators.snapshots import preference
 from chartledger.session import run_together
 from chartledger.sources.responses import (
-    CHART_METHOD,
     FEED_METHODS,
     USABLE_STATUSES,
     parse_responses,
@@ -38,30 +37,30 @@ def stage_responses(
 ) -> None:
     """Write the chart of the given dates and the staging tables of ``feeds``, replacing those dates.
 
-    What cannot be used goes to these quarantine tables: ``chart_responses``, ``<kind>_responses`` and
-    ``unknown_responses``; ``track_elements`` and ``album_elements``; and ``unanswered_chart_rows``. In ``strict``
-    mode the first such row fails the job instead, before anything is written.
+    What cannot be used goes to the quarantine tables ``responses``, ``unanswered_chart_rows``, ``track_elements`` and
+    ``album_elements``. In ``strict`` mode the first such row fails the job instead, before anything is written. A job
+    for only some feeds reads only their bodies, and so has a table of its own such as ``chart_track_responses``.
     """
-    methods = {"chart": CHART_METHOD, **{feed.kind: FEED_METHODS[feed] for feed in feeds}}
-    other_feeds = [method for method in FEED_METHODS.values() if method not in methods.values()]
-    wanted = on_days(responses, days).where(~F.col("method").isin(other_feeds))
+    skipped = [method for feed, method in FEED_METHODS.items() if feed not in feeds]
+    scope = ["chart", *(feed.kind for feed in feeds)] if skipped else []
+    wanted = on_days(responses, days).where(~F.col("method").isin(skipped))
     with scratch_scope(warehouse.spark):
         parsed = materialize(without_usable_bodies(parse_responses(wanted)))
         chart = materialize(extraction.daily_charts(parsed))
-        unusable = unusable_responses(parsed)
-        set_aside = {f"{name}_responses": unusable.where(F.col("method") == method) for name, method in methods.items()}
-        set_aside["unknown_responses"] = unusable.where(~F.col("method").isin(*methods.values()))
-        results = [(warehouse.chart(), chart)]
+        results, set_aside = [], {"_".join([*scope, "responses"]): partial(unusable_responses, parsed)}
         for feed in feeds:
             if feed.is_child:
-                results.append((warehouse.staging(feed), extraction.child_snapshots(feed, chart, parsed)))
-                set_aside[f"{feed.kind}_elements"] = extraction.element_faults(feed, parsed)
+                results.append((warehouse.staging(feed), partial(extraction.child_snapshots, feed, chart, parsed)))
+                set_aside[f"{feed.kind}_elements"] = partial(extraction.element_faults, feed, parsed)
             else:
-                results.append((warehouse.staging(feed), extraction.artist_snapshots(chart, parsed)))
-                set_aside["unanswered_chart_rows"] = extraction.unanswered_chart_rows(chart, parsed)
-        if strict:
-            _refuse_any(set_aside)
-        _write_all(warehouse, results + [(warehouse.quarantine(name), rows) for name, rows in set_aside.items()], days)
+                results.append((warehouse.staging(feed), partial(extraction.artist_snapshots, chart, parsed)))
+                set_aside["unanswered_chart_rows"] = partial(extraction.unanswered_chart_rows, chart, parsed)
+        results.append((warehouse.chart(), lambda: chart))
+        for name, rows in set_aside.items():
+            if strict:
+                _refuse_any(name, rows())
+            results.append((warehouse.quarantine(name), rows))
+        run_together(warehouse.spark, [partial(_replace, table, rows, days) for table, rows in results])
 
 
 def validate_responses(
@@ -76,7 +75,7 @@ def validate_responses(
     checked = materialize(parsed.withColumn("elements", elements).drop("items", "answer"))
     unusable = unusable_responses(checked).drop("elements")
     if strict:
-        _refuse_any({"responses": unusable})
+        _refuse_any("responses", unusable)
     warehouse.quarantine("responses").replace(unusable, days)
     return checked.select("response_id", "stats_date", "method", "status", "elements")
 
@@ -99,17 +98,15 @@ def deduplicate_staging(warehouse: Warehouse, feed: Feed, raw: DataFrame, days:
     )
     report = materialize(tallies.select("stats_date", *feed.natural_key, "best.*", "copies", "rejected", "variants"))
     clean = report.where(F.col("variants") > 0).select(*feed.staging_schema.names)
-    quarantine = warehouse.quarantine(f"{feed.kind}_nulls")
-    _write_all(warehouse, [(warehouse.staging(feed), clean), (quarantine, raw.where(broken))], days)
+    results = [(warehouse.staging(feed), clean), (warehouse.quarantine(f"{feed.kind}_nulls"), raw.where(broken))]
+    run_together(warehouse.spark, [partial(table.replace, rows, days) for table, rows in results])
     return report
 
 
-def _write_all(warehouse: Warehouse, results: Sequence[tuple[DatedTable, DataFrame]], days: Sequence[date]) -> None:
-    run_together(warehouse.spark, [partial(table.replace, rows, days) for table, rows in results])
+def _replace(table: DatedTable, rows: Callable[[], DataFrame], days: Sequence[date]) -> None:
+    table.replace(rows(), days)
 
 
-def _refuse_any(set_aside: Mapping[str, DataFrame]) -> None:
-    for name, rows in set_aside.items():
-        offender = rows.drop("body").first()
-        if offender:
-            raise UnusableInputError(f"unusable input among {name}: {offender.asDict()}")
+def _refuse_any(name: str, rows: DataFrame) -> None:
+    if offender := rows.drop("body").first():
+        raise UnusableInputError(f"unusable input among {name}: {offender.asDict()}")

@@ -43,7 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scope = _scope_folder.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    # Such a table is read once or twice, so the time that dictionaries take to build would not come back.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     if not scope:
         system, location = files.resolve(spark, path)
         system.deleteOnExit(location)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -38,6 +38,12 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     return rows.select(*schema.names)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for ids and counters: they hardly repeat, and trying is slow."""
+    plain = [name for name, kind in rows.dtypes if kind == "bigint"]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
+
+
 def grouped_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """Keep each task from writing a small file for every date. A large date is still split over many tasks."""
     return rows.hint("rebalance", "stats_date") if len(days) > 1 else rows
@@ -76,19 +82,19 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if it is missing."""
-        self._admit(rows).write.parquet(self.path, mode="append", partitionBy="stats_date")
+        parquet_writer(self._admit(rows)).parquet(self.path, mode="append", partitionBy="stats_date")
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
         """Add a stream's micro-batch under ``stats_date=.../batch=...``. A replayed batch takes its own place."""
         rows = self._admit(rows).withColumn("batch", F.lit(batch)).hint("rebalance", "stats_date")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["stats_date", "batch"])
 
     def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make the given dates hold exactly their share of ``rows``, creating the table if it is missing."""
         rows = on_days(self._admit(rows), days)
         earlier = {day: files.list_names(self.spark, self._folder(day)) for day in set(days) & set(self.days())}
-        writer = grouped_by_day(rows, days).write.option("partitionOverwriteMode", "dynamic")
+        writer = parquet_writer(grouped_by_day(rows, days)).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="stats_date")
         for day, names in earlier.items():
             # Dynamic overwrite passes over a date that has no rows this time, so its empty result is written here.

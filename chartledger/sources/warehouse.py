@@ -30,7 +30,7 @@ from chartledger.errors import ConcurrentWriteError
 from chartledger.model import CHART_SCHEMA, FEEDS, Feed
 from chartledger.operators.keys import highest_ids
 from chartledger.sources import files
-from chartledger.sources.tables import DatedTable, conform, grouped_by_day, no_rows, on_days
+from chartledger.sources.tables import DatedTable, conform, no_rows, on_days, parquet_writer
 
 _LIVE_PART = "part=live"
 
@@ -197,16 +197,19 @@ class Draft:
         self.record(feed, self.base.progress(feed))
 
     def replace_facts(self, feed: Feed, facts: DataFrame, days: Sequence[date]) -> None:
-        """Put ``facts`` in place of whatever the fact table holds for the given dates."""
+        """Put ``facts`` in place of whatever the fact table holds for the given dates.
+
+        Every task writes a file for each of its dates, so the rows should come grouped by date.
+        """
         table = feed.fact_table
         facts = on_days(conform(facts, feed.fact_schema, table), days)
-        written = self._write_partitions(table, grouped_by_day(facts, days), "stats_date")
+        written = self._write_partitions(table, facts, "stats_date")
         replaced = tuple(f"stats_date={day}" for day in days)
         self._folders[table] = [name for name in self._folders.get(table, ()) if not name.endswith(replaced)] + written
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         load = self._new_folder()
-        rows.write.parquet(f"{self.warehouse.root}/{name}/{load}")
+        parquet_writer(rows).parquet(f"{self.warehouse.root}/{name}/{load}")
         self._folders[name] = [load]
 
     def record(self, feed: Feed, progress: Progress) -> None:
@@ -228,7 +231,7 @@ class Draft:
     def _write_partitions(self, table: str, rows: DataFrame, column: str) -> list[str]:
         load = self._new_folder()
         path = f"{self.warehouse.root}/{table}/{load}"
-        rows.write.parquet(path, partitionBy=column)
+        parquet_writer(rows).parquet(path, partitionBy=column)
         return [f"{load}/{name}" for name in files.list_names(self.warehouse.spark, path)]
 
     def _new_folder(self) -> str:

@@ -71,8 +71,7 @@ def test_unusable_input_is_quarantined_and_a_rerun_replaces_the_date(spark, ware
     def quarantined(name, *columns):
         return rows_of(warehouse.quarantine(name).read().select(*columns))
 
-    assert quarantined("chart_responses", "status", "body") == [("malformed", "<html>")]
-    assert quarantined("unknown_responses", "status") == [("unknown_method",)]
+    assert quarantined("responses", "status", "body") == [("malformed", "<html>"), ("unknown_method", "{}")]
     assert quarantined("unanswered_chart_rows", "name", "rank") == [("Silent", 2)]
     assert quarantined("track_elements", "position", "raw_value") == [(1, None)] * 4 + [(3, "5.0")]
     assert ("kept",) in rows_of(warehouse.staging(TRACKS).read().select("name"))
@@ -80,7 +79,7 @@ def test_unusable_input_is_quarantined_and_a_rerun_replaces_the_date(spark, ware
 
     stage_responses(warehouse, responses(spark, GOOD_DAY), [day(1)])
     assert warehouse.staging(TRACKS).read().count() == 2
-    assert quarantined("track_elements", "position") == quarantined("chart_responses", "status") == []
+    assert quarantined("track_elements", "position") == quarantined("responses", "status") == []
 
 
 @pytest.mark.parametrize(
