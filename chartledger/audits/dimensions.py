@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.rows import any_null, stack
 from chartledger.model import ARTISTS, CURRENT, Feed
 from chartledger.operators.keys import stored_ids
 from chartledger.operators.parallelism import skew_join
+from chartledger.operators.stored_history import with_neighbours
 
 
 def broken_rules(dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -20,8 +21,7 @@ def broken_rules(dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def _broken_rules(feed: Feed, versions: DataFrame, artist_ids: DataFrame) -> DataFrame:
-    history = Window.partitionBy(*feed.version_key).orderBy("effective_date", "id")
-    successor = F.lead("effective_date").over(history)
+    successor = F.col("next.effective_date")
     expires, is_open, plays = F.col("expiration_date"), F.col("last_known") == CURRENT, F.zeroifnull("playcount")
     rules = {
         "overlap": expires > successor,
@@ -29,17 +29,19 @@ def _broken_rules(feed: Feed, versions: DataFrame, artist_ids: DataFrame) -> Dat
         "stale_current": is_open & successor.isNotNull(),
         "no_current": ~is_open & successor.isNull(),
         "empty_interval": expires <= F.col("effective_date"),
-        "bad_delta": F.zeroifnull("new_plays") != plays - F.lag(plays, default=0).over(history),
+        "bad_delta": F.zeroifnull("new_plays") != plays - F.zeroifnull("previous.playcount"),
     }
+    compared = ["effective_date", "playcount"]
     if feed.ranked:
-        rules["best_rank_worse"] = F.col("max_rank") > F.lag("max_rank").over(history)
+        compared.append("max_rank")
+        rules["best_rank_worse"] = F.col("max_rank") > F.col("previous.max_rank")
     id_rules = {"second_id": F.col(feed.entity_id) != F.col("smallest_id")}
     smallest = stored_ids(feed, versions).withColumnRenamed(feed.entity_id, "smallest_id")
     if feed.is_child:
         smallest = skew_join(smallest, artist_ids.withColumn("has_parent", F.lit(True)), "artist_id", "left")
         id_rules["no_parent"] = F.col("has_parent").isNull()
     broken = (
-        versions.dropna(subset=list(feed.version_key))
+        with_neighbours(versions.dropna(subset=list(feed.version_key)), feed.version_key, compared)
         .withColumns(rules)
         .transform(skew_join, smallest, feed.entity_key)
         .withColumns(id_rules)

@@ -14,6 +14,11 @@ def any_null(columns: Iterable[str]) -> Column:
     return reduce(operator.or_, (F.col(name).isNull() for name in columns))
 
 
+def computed_once(costly: Column) -> Column:
+    """Pin a column to this place in the plan. Spark would otherwise copy it into every later filter that reads it."""
+    return F.explode(F.array(costly))
+
+
 def highest(number: Column | str) -> Column:
     """Reverse the order of a whole number for :func:`first_by`. Unlike negation this cannot overflow."""
     return F.bitwise_not(number)

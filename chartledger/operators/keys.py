@@ -5,7 +5,7 @@ Earlier loads may have given one name several ids. The smallest always wins, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.rows import stack
@@ -82,9 +82,10 @@ def natural_keys(feed: Feed, versions: DataFrame, artist_versions: DataFrame) ->
     """Every way in which stored tracks or albums pair names with ids; ``ambiguous`` where names have several."""
     items = versions.select("artist_id", F.col(feed.item).alias("item_name"), F.col(feed.entity_id).alias("item_id"))
     pairs = skew_join(items.dropna().distinct(), artist_spellings(artist_versions), "artist_id")
-    ambiguous = F.count("*").over(Window.partitionBy("artist_name", "item_name")) > 1
-    return pairs.select(
-        F.lit(feed.kind).alias("kind"), "artist_name", "item_name", "artist_id", "item_id", ambiguous.alias("ambiguous")
+    names = ["artist_name", "item_name"]
+    crowded = pairs.groupBy(names).count().where("count > 1")
+    return skew_join(pairs, crowded, names, "left").select(
+        F.lit(feed.kind).alias("kind"), *names, "artist_id", "item_id", F.col("count").isNotNull().alias("ambiguous")
     )
 
 

@@ -9,6 +9,7 @@ from chartledger.functions.dates import validity
 from chartledger.functions.numbers import gain_since_previous
 from chartledger.model import ALBUMS, Feed
 from chartledger.operators.parallelism import skew_join
+from chartledger.operators.stored_history import along, edges_together, sliced
 
 
 def repaired_album_history(versions: DataFrame) -> DataFrame:
@@ -36,19 +37,9 @@ def compacted_history(feed: Feed, versions: DataFrame) -> DataFrame:
 
     Gaps and overlaps are never bridged, and each entry's gains keep their sum.
     """
-    state = [*feed.version_key, "current_rank" if feed.ranked else "is_active", *feed.counters]
-    history = Window.partitionBy(feed.entity_id).orderBy("effective_date", "id")
-    handed_over = F.lag(F.struct(F.col("expiration_date").alias("day"), *state)).over(history)
-    continues = handed_over.eqNullSafe(F.struct(F.col("effective_date").alias("day"), *state))
-    marked = versions.withColumns({"place": F.row_number().over(history), "starts": ~continues})
-    stretches = marked.withColumn("stretch", F.count_if("starts").over(history))
-    merged = stretches.groupBy(feed.entity_id, "stretch", *state).agg(
-        *(F.min_by(name, "place").alias(name) for name in ("id", "effective_date")),
-        *(F.max_by(name, "place").alias(name) for name in ("expiration_date", "last_known")),
-        *(F.sum(F.zeroifnull(gain)).alias(gain) for gain in feed.counters.values()),
-        *([F.min("max_rank").alias("max_rank")] if feed.ranked else []),
-        F.count("*").alias("versions"),
-    )
+    singles = versions.withColumns({"versions": F.lit(1), "is_first": F.lit(True), "is_last": F.lit(True)})
+    within_slices = _merge_stretches(feed, sliced(singles))
+    merged = _merge_stretches(feed, edges_together(within_slices, F.col("is_first") | F.col("is_last")))
     return merged.select(*feed.dimension_schema.names, "versions")
 
 
@@ -73,3 +64,22 @@ def with_surviving_ids(rows: DataFrame, column: str, survivors: DataFrame) -> Da
     """Rewrite one id column by a map from :func:`surviving_ids`."""
     renumbered = skew_join(rows, survivors.select(F.col("old_id").alias(column), "new_id"), column, "left")
     return renumbered.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)
+
+
+def _merge_stretches(feed: Feed, stretches: DataFrame) -> DataFrame:
+    """One pass of the compaction. Only the last stretch of one slice and the first of another can be neighbours."""
+    state = [*feed.version_key, "current_rank" if feed.ranked else "is_active", *feed.counters]
+    history = along([feed.entity_id])
+    handed_over = F.lag(F.when(F.col("is_last"), F.struct(F.col("expiration_date").alias("day"), *state))).over(history)
+    continues = F.col("is_first") & handed_over.eqNullSafe(F.struct(F.col("effective_date").alias("day"), *state))
+    marked = stretches.withColumns(
+        {"place": F.row_number().over(history), "starts": ~continues, "is_last": F.lead("id").over(history).isNull()}
+    )
+    numbered = marked.withColumn("stretch", F.count_if("starts").over(history))
+    return numbered.groupBy(feed.entity_id, "_slice", "stretch", *state).agg(
+        *(F.min_by(name, "place").alias(name) for name in ("id", "effective_date")),
+        *(F.max_by(name, "place").alias(name) for name in ("expiration_date", "last_known", "is_last")),
+        *(F.sum(F.zeroifnull(name)).alias(name) for name in (*feed.counters.values(), "versions")),
+        *([F.min("max_rank").alias("max_rank")] if feed.ranked else []),
+        (F.min("place") == 1).alias("is_first"),
+    )

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.numbers import change_since_previous
-from chartledger.functions.rows import first_by, highest
+from chartledger.functions.rows import computed_once, first_by, highest
 from chartledger.functions.text import song_of
 from chartledger.model import TRACKS
 from chartledger.operators.ordering import running_total, top_n
-from chartledger.operators.parallelism import skew_join
+from chartledger.operators.parallelism import skew_join, spread
 from chartledger.operators.snapshots import history_of, with_presence
 
 _TRACK = TRACKS.natural_key
@@ -77,13 +77,14 @@ def concentration(snapshots: DataFrame) -> DataFrame:
 
 def title_variants(staging: DataFrame) -> DataFrame:
     """Songs that an artist has under several titles, with their combined plays and the most played title."""
-    titles = staging.dropna().groupBy(*_TRACK).agg(F.max("playcount").alias("plays"))
-    songs = titles.groupBy("artist", song_of("name").alias("song")).agg(
+    titles = spread(staging.dropna(), *_TRACK).groupBy(*_TRACK).agg(F.max("playcount").alias("plays"))
+    named = titles.withColumn("song", computed_once(song_of("name"))).where(F.col("song") != "")
+    songs = named.groupBy("artist", "song").agg(
         F.count("*").alias("variants"),
         F.sum("plays").alias("total_plays"),
         first_by([highest("plays"), "name"], "name")["name"].alias("main_title"),
     )
-    return songs.where((F.col("song") != "") & (F.col("variants") > 1))
+    return songs.where(F.col("variants") > 1)
 
 
 def rank_transitions(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.support import day, frame, read_table, rows_of
 HEADER = ",name,listeners,playcount,rank,stats_date"
 TRICKY = ['"', ",", "\\", " ", "a"]
 ONE_LINE_NAMES = ["".join(parts) for size in (1, 2, 3, 4) for parts in product(TRICKY, repeat=size)]
-ONE_LINE_NAMES += ["007", "null", "#", "\t", "\U0001d11e", "﻿x", " "]
+ONE_LINE_NAMES += ["007", "null", "#", "\t", "a\rb", "\0", "\U0001d11e", "﻿x", " "]
 
 
 def rankings(spark, names, tag="Doom", on=day(1)):

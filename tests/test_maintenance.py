@@ -1,14 +1,18 @@
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from chartledger.audits.dimensions import broken_rules
 from chartledger.model import ALBUMS, ARTISTS, OPEN_END, TRACKS
+from chartledger.operators import stored_history
 from chartledger.operators.repairs import repaired_album_history
 from chartledger.plans import maintenance
 from chartledger.plans.facts import recover_facts
+from chartledger.queries import dimensions, dimensions_sql
 from chartledger.sources.dataset import Dataset
 from chartledger.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, day, frame, rows_of
+from tests.support import assert_same_rows, day, frame, rows_of, run_sql, write_tables
 
 
 @pytest.fixture
@@ -57,3 +61,20 @@ def test_consolidation_rewrites_dimensions_and_facts_alike(spark, warehouse):
     assert rows_of(edition.dimension(ARTISTS).select("artist_id")) == [(1,), (1,)]
     assert rows_of(edition.dimension(TRACKS).select("track_id", "artist_id")) == [(10, 1), (10, 1), (30, 1)]
     assert rows_of(edition.facts(TRACKS)) == [(day(1), 10, 1, 6, 1, 1), (day(1), 30, 1, None, 1, 1)]
+
+
+@pytest.mark.parametrize("slice_bits", [0, 3, 6])
+def test_audit_and_compaction_are_exact_across_the_slices_of_one_huge_history(spark, tmp_path, monkeypatch, slice_bits):
+    random = Random(slice_bits)
+    versions = []
+    for number in random.sample(range(900), 600):
+        start = random.randrange(1, 4)
+        identity = dict(id=number, track_id=random.choice([1] * 9 + [2]), artist_id=1, track_name="Rerun")
+        values = dict(max_rank=random.randrange(3), playcount=random.choice([5, 5, 5, 5, None]), new_plays=0)
+        dates = dict(effective_date=day(start), expiration_date=day(start + (random.random() < 0.1)), last_known="No")
+        versions.append(identity | values | dates)
+    folder = write_tables(tmp_path, {"prior_dim_tracks": versions})
+    monkeypatch.setattr(stored_history, "SLICE_BITS", slice_bits)
+
+    for query in (dimensions.dimension_integrity_audit, dimensions.track_history_compaction):
+        assert_same_rows(query(spark, folder), run_sql(folder, getattr(dimensions_sql, query.__name__.upper())))
