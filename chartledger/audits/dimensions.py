@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import any_null, stack
 from chartledger.model import ARTISTS, CURRENT, Feed
 from chartledger.operators.keys import stored_ids
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.stored_history import with_neighbours
+from chartledger.runtime.parallelism import skew_join
 
 
 def broken_rules(dimensions: Mapping[Feed, DataFrame]) -> DataFrame:

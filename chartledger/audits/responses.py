@@ -12,8 +12,7 @@ from chartledger.functions.text import TITLE_LIMIT, lookup_key, short_title
 from chartledger.model import TRACKS
 from chartledger.operators import extraction
 from chartledger.operators.extraction import REQUEST_KEY
-from chartledger.operators.parallelism import skew_join
-from chartledger.sources.responses import FEED_METHODS
+from chartledger.runtime.parallelism import skew_join
 
 
 def lookup_mismatches(chart: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def lookup_mismatches(chart: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def title_collisions(parsed: DataFrame) -> DataFrame:
     """Different long titles of one artist that staging shortens to the same key, and so merges into one track."""
-    tracks = extraction.list_elements(extraction.lists_of(parsed, FEED_METHODS[TRACKS]))
+    tracks = extraction.list_elements(extraction.lists_of(parsed, TRACKS.method))
     long_titles = tracks.select("lookup_key", "element.name").where(F.length("name") > TITLE_LIMIT).distinct()
     return (
         long_titles.groupBy("lookup_key", short_title(F.col("name")).alias("short_name"))

@@ -12,7 +12,7 @@ from chartledger.functions.rows import any_null, stack
 from chartledger.functions.text import composite_key
 from chartledger.model import ARTISTS, CHILDREN, Feed
 from chartledger.operators.keys import artist_arrivals
-from chartledger.operators.parallelism import skew_join
+from chartledger.runtime.parallelism import skew_join
 
 
 def completeness(staging: Mapping[Feed, DataFrame], calendar: RunCalendar) -> DataFrame:

@@ -15,7 +15,9 @@ from chartledger.audits.dimensions import broken_rules
 from chartledger.errors import ChartLedgerError
 from chartledger.model import CHILDREN, FEEDS, Feed
 from chartledger.plans import copies, fetching, loading, maintenance
-from chartledger.session import build_session
+from chartledger.plans.staging import stage_responses
+from chartledger.runtime.session import build_session
+from chartledger.sources.database import Database
 from chartledger.sources.dataset import Dataset
 from chartledger.sources.landing import Landing
 from chartledger.sources.transport import http_transport
@@ -23,6 +25,7 @@ from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.loading import load_completed_days
 
 API_KEY_VARIABLE = "CHARTLEDGER_API_KEY"
+DATABASE_VARIABLES = {"user": "CHARTLEDGER_DB_USER", "password": "CHARTLEDGER_DB_PASSWORD"}
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +41,14 @@ def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     fetching.fetch_day(Landing(spark, args.landing), tags, args.date, transport, fetching.FetchPolicy(args.concurrency))
 
 
+def stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one landed date's chart and staging tables, and stop there."""
+    stage_responses(_warehouse(spark, args), _landed(spark, args), [args.date], strict=args.strict)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one landed date through chart, staging and dimensions to the facts."""
-    landed = Landing(spark, args.landing).responses
-    if args.date not in landed.days():
-        raise ChartLedgerError(f"nothing has landed for {args.date}")
-    loading.load_responses(_warehouse(spark, args), landed.read([args.date]), [args.date], args.strict)
+    loading.load_responses(_warehouse(spark, args), _landed(spark, args), [args.date], args.strict)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +106,12 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
         copies.restore_staging(Warehouse(spark, args.vault), _warehouse(spark, args), feed)
 
 
+def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send new and closed versions and new facts to a SQL database."""
+    credentials = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    copies.mirror_to_database(_warehouse(spark, args).latest(), Database(spark, args.url, credentials), args.since)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement in which tables are named in braces, such as {dim_tracks} or {fact_albums}."""
     _deliver(_warehouse(spark, args).latest().sql(args.statement), args.output)
@@ -127,6 +138,8 @@ _OPTIONS = {
     "--endpoint": dict(required=True, help="the base URL of the chart service"),
     "--tags": dict(nargs="+", default=fetching.DEFAULT_TAGS, help="the tags to chart, with + for a space"),
     "--concurrency": dict(type=int, default=fetching.FetchPolicy.concurrency, help="requests in flight at once"),
+    "--url": dict(required=True, help=f"the JDBC URL; credentials go in {', '.join(DATABASE_VARIABLES.values())}"),
+    "--since": dict(type=date.fromisoformat, default=date.min, help="the first run date to send; by default all"),
     "--output": dict(help="a new folder for the whole result as Parquet; without it the first rows are shown"),
     "statement": dict(help="the SQL text"),
     "name": dict(help="<topic>.<function> in chartledger.queries"),
@@ -134,6 +147,7 @@ _OPTIONS = {
 }
 _COMMANDS: dict[Command, list[str]] = {
     fetch: ["--landing", "--date", "--endpoint", "--tags", "--concurrency"],
+    stage: ["--warehouse", "--landing", "--date", "--strict"],
     load: ["--warehouse", "--inherit", "--landing", "--date", "--strict"],
     follow: ["--warehouse", "--inherit", "--landing"],
     catch_up: ["--warehouse", "--inherit", "--staging"],
@@ -144,6 +158,7 @@ _COMMANDS: dict[Command, list[str]] = {
     unused: ["--warehouse"],
     backup: ["--warehouse", "--vault"],
     restore: ["--warehouse", "--vault"],
+    mirror: ["--warehouse", "--url", "--since"],
     sql: ["--warehouse", "--inherit", "--output", "statement"],
     query: ["--output", "name", "data_dir"],
 }
@@ -174,6 +189,13 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, Dataset(spark, args.inherit).all_dimensions() if args.inherit else {})
 
 
+def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    responses = Landing(spark, args.landing).responses
+    if args.date not in responses.days():
+        raise ChartLedgerError(f"nothing has landed for {args.date}")
+    return responses.read([args.date])
+
+
 def _staging(spark: SparkSession, args: argparse.Namespace) -> dict[Feed, DataFrame]:
     if args.staging:
         return Dataset(spark, args.staging).all_staging()

@@ -17,6 +17,10 @@ class ConcurrentWriteError(ChartLedgerError):
     """Another job published to the warehouse while this one was writing."""
 
 
+class ForeignFolderError(ChartLedgerError):
+    """A folder holds files that this library did not put there, and that a rerun might replace."""
+
+
 class SchemaMismatchError(ChartLedgerError):
     """Rows do not have the columns of the table they are meant for."""
 

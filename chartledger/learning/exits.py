@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import history_of, with_presence
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 from chartledger.sources.tables import on_days
 
 # Further from the bottom than this, the exact distance no longer matters.

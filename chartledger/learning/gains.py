@@ -17,7 +17,7 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.numbers import change_since_previous
 from chartledger.functions.rows import stack
 from chartledger.operators.snapshots import history_of
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.scratch import materialize
 
 _RECENT_RUNS = 14
 _FEATURES = ["to_median", "to_mean", "backlog"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import first_by
 from chartledger.operators.graph import both_ways
 from chartledger.operators.ordering import running_total, top_n
-from chartledger.operators.parallelism import skew_join
 from chartledger.reports.network import linked_tags
+from chartledger.runtime.parallelism import skew_join
 
 # Added to each tag's size, so that two artists out of three do not outweigh twenty out of fifty.
 _CAUTION = 10

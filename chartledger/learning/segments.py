@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.sources import files
+from chartledger.runtime import files
 
 AXES = ("reach", "depth")
 SEGMENTS = 4

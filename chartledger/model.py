@@ -8,6 +8,9 @@ from datetime import date
 
 from pyspark.sql import types as T
 
+CHART_METHOD = "tag.getTopArtists"
+"""What the service is asked for a tag's chart."""
+
 OPEN_END = date(9999, 12, 31)
 """Expiration date of a version that has no successor yet."""
 
@@ -40,6 +43,8 @@ class Feed:
     """One kind of daily snapshot. Every load is written once and steered by this description."""
 
     kind: str
+    method: str
+    """What the service is asked, for each charted artist."""
     staging_schema: T.StructType
     dimension_schema: T.StructType
     fact_table: str
@@ -96,6 +101,7 @@ VALIDITY_COLUMNS = tuple(_VALIDITY)
 
 ARTISTS = Feed(
     kind="artist",
+    method="artist.getinfo",
     staging_schema=_schema(name=_TEXT, tag=_TEXT, listeners=_LONG, playcount=_LONG, rank=_INT, stats_date=_DATE),
     dimension_schema=_schema(
         id=_LONG,
@@ -121,6 +127,7 @@ ARTISTS = Feed(
 
 TRACKS = Feed(
     kind="track",
+    method="artist.gettoptracks",
     staging_schema=_schema(name=_TEXT, playcount=_LONG, listeners=_LONG, rank=_INT, stats_date=_DATE, artist=_TEXT),
     dimension_schema=_schema(
         id=_LONG, track_id=_LONG, artist_id=_LONG, track_name=_TEXT, **_RANKS, **_LISTENERS, **_PLAYS, **_VALIDITY
@@ -137,6 +144,7 @@ TRACKS = Feed(
 
 ALBUMS = Feed(
     kind="album",
+    method="artist.gettopalbums",
     staging_schema=_schema(name=_TEXT, playcount=_LONG, stats_date=_DATE, artist=_TEXT),
     dimension_schema=_schema(
         id=_LONG, album_id=_LONG, artist_id=_LONG, album_name=_TEXT, **_PLAYS, **_VALIDITY, is_active=T.BooleanType()

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.numbers import parse_counter, parse_rank
 from chartledger.functions.text import lookup_key, short_title, tag_label
-from chartledger.model import ARTISTS, TRACKS, Feed
-from chartledger.operators.parallelism import skew_join
+from chartledger.model import ARTISTS, CHART_METHOD, TRACKS, Feed
 from chartledger.operators.snapshots import best_rows
-from chartledger.sources.responses import CHART_METHOD, FEED_METHODS
+from chartledger.runtime.parallelism import skew_join
 
 REQUEST_KEY = ["lookup_key", "stats_date"]
 
@@ -91,7 +90,7 @@ def element_faults(feed: Feed, parsed: DataFrame) -> DataFrame:
         F.when(value.isNull(), F.struct(F.lit(field).alias("field"), text.alias("raw_value")))
         for field, (text, value) in _element_fields(feed).items()
     )
-    elements = list_elements(lists_of(parsed, FEED_METHODS[feed]))
+    elements = list_elements(lists_of(parsed, feed.method))
     faults = elements.withColumn("fault", F.explode(F.array(*checks))).where(F.col("fault").isNotNull())
     return faults.select("response_id", "position", "fault.field", "method", *REQUEST_KEY, "fault.raw_value")
 
@@ -99,7 +98,7 @@ def element_faults(feed: Feed, parsed: DataFrame) -> DataFrame:
 def child_snapshots(feed: Feed, chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """Track or album staging rows of every charted artist, once however many tags list the artist."""
     artists = charted_artists(chart).select(*REQUEST_KEY, F.col("name").alias("artist"))
-    lists = artists.join(latest_lists(parsed, FEED_METHODS[feed]), REQUEST_KEY)
+    lists = artists.join(latest_lists(parsed, feed.method), REQUEST_KEY)
     return best_rows(feed, usable_elements(feed, lists), feed.natural_key).select(*feed.staging_schema.names)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import RunCalendar
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.keys import stored_ids
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import best_rows
 from chartledger.operators.versioning import is_listed, opening_rows_of
+from chartledger.runtime.parallelism import skew_join
 
 
 def with_stored_ids(feed: Feed, staging: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.rows import stack
-from chartledger.operators.parallelism import skew_join
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 
 STEPS_PER_TABLE = 5
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.ordering import Numbered, number_rows
-from chartledger.operators.parallelism import skew_join
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 
 
 def artist_spellings(artist_versions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.scratch import materialize
 
 # ``monotonically_increasing_id`` counts rows in its lower 33 bits and holds the partition above them.
 _ROW_BITS = 33

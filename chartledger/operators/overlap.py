@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.operators.ordering import top_n
-from chartledger.operators.parallelism import skew_join
-from chartledger.session import shuffle_partitions
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
+from chartledger.runtime.session import shuffle_partitions
 
 OWNERS_PER_TILE = 512
 

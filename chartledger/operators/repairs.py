@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import validity
 from chartledger.functions.numbers import gain_since_previous
 from chartledger.model import ALBUMS, Feed
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.stored_history import along, edges_together, sliced
+from chartledger.runtime.parallelism import skew_join
 
 
 def repaired_album_history(versions: DataFrame) -> DataFrame:

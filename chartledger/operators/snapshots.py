@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import any_null, first_by, highest
 from chartledger.model import Feed
-from chartledger.operators.parallelism import spread
+from chartledger.runtime.parallelism import spread
 
 
 def history_of(*key: str) -> WindowSpec:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from chartledger.operators.graph import STEPS_PER_TABLE, iterate
 from chartledger.operators.ordering import running_total
-from chartledger.operators.parallelism import skew_join
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 
 # Strengths in one band lie within 9.1% of its centre, so the series below is off by less than 0.091 ** 16 < 1e-16.
 _BANDS_PER_DOUBLING = 4

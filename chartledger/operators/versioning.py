@@ -23,8 +23,8 @@ from chartledger.functions.numbers import gain_since_previous
 from chartledger.functions.rows import stack
 from chartledger.model import CURRENT, SUPERSEDED, Feed
 from chartledger.operators.ordering import Numbered, number_rows
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import best_rows, history_of
+from chartledger.runtime.parallelism import skew_join
 
 
 class Gain(NamedTuple):

@@ -12,7 +12,7 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.facts import daily_facts, facts_of_history, with_stored_ids
 from chartledger.operators.snapshots import rejected_rows
-from chartledger.session import run_together
+from chartledger.runtime.session import run_together
 from chartledger.sources.tables import grouped_by_day
 from chartledger.sources.warehouse import Edition, Warehouse
 

@@ -13,13 +13,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartledger.functions.text import encoded_key, tag_words
-from chartledger.model import RESPONSE_SCHEMA
+from chartledger.model import CHART_METHOD, FEEDS, RESPONSE_SCHEMA
 from chartledger.operators.extraction import charted_artists, daily_charts
 from chartledger.operators.ordering import number_rows
+from chartledger.runtime.scratch import scratch_scope
 from chartledger.sources.landing import Landing
-from chartledger.sources.responses import CHART_METHOD, FEED_METHODS, parse_methods
+from chartledger.sources.responses import parse_methods
 from chartledger.sources.retries import Send, attempt_request
-from chartledger.sources.scratch import scratch_scope
 from chartledger.sources.tables import DatedTable, on_days
 from chartledger.sources.transport import Transport, request_url
 
@@ -59,7 +59,7 @@ class FetchPolicy:
 
 def artist_requests(chart: DataFrame) -> DataFrame:
     """The three requests for every artist of a day's charts, once however many tags list the artist."""
-    return charted_artists(chart).withColumn("method", F.explode(F.lit(list(FEED_METHODS.values()))))
+    return charted_artists(chart).withColumn("method", F.explode(F.lit([feed.method for feed in FEEDS])))
 
 
 def plan_requests(chart: DataFrame, endpoint: str) -> DataFrame:

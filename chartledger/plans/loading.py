@@ -19,8 +19,8 @@ from chartledger.operators.facts import facts_of_gained_versions
 from chartledger.operators.ordering import Numbered
 from chartledger.operators.snapshots import rejected_rows
 from chartledger.plans.staging import stage_responses
-from chartledger.session import run_together
-from chartledger.sources.scratch import materialize, scratch_scope
+from chartledger.runtime.scratch import materialize, scratch_scope
+from chartledger.runtime.session import run_together
 from chartledger.sources.tables import on_days
 from chartledger.sources.warehouse import Draft, Edition, Warehouse
 

@@ -10,8 +10,8 @@ from chartledger.functions.rows import stack
 from chartledger.model import ALBUMS, ARTISTS, FEEDS, Feed
 from chartledger.operators.repairs import compacted_history, repaired_album_history, surviving_ids, with_surviving_ids
 from chartledger.operators.snapshots import best_rows
-from chartledger.session import run_together
-from chartledger.sources.scratch import materialize, scratch_scope
+from chartledger.runtime.scratch import materialize, scratch_scope
+from chartledger.runtime.session import run_together
 from chartledger.sources.tables import grouped_by_day
 from chartledger.sources.warehouse import Draft, Edition, Warehouse
 

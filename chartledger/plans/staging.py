@@ -13,17 +13,11 @@ from chartledger.errors import UnusableInputError
 from chartledger.functions.rows import any_null, first_by
 from chartledger.model import FEEDS, Feed
 from chartledger.operators import extraction
-from chartledger.operators.parallelism import spread
 from chartledger.operators.snapshots import preference
-from chartledger.session import run_together
-from chartledger.sources.responses import (
-    FEED_METHODS,
-    USABLE_STATUSES,
-    parse_responses,
-    unusable_responses,
-    without_usable_bodies,
-)
-from chartledger.sources.scratch import materialize, scratch_scope
+from chartledger.runtime.parallelism import spread
+from chartledger.runtime.scratch import materialize, scratch_scope
+from chartledger.runtime.session import run_together
+from chartledger.sources.responses import USABLE_STATUSES, parse_responses, unusable_responses, without_usable_bodies
 from chartledger.sources.tables import DatedTable, on_days
 from chartledger.sources.warehouse import Warehouse
 
@@ -41,7 +35,7 @@ def stage_responses(
     ``album_elements``. In ``strict`` mode the first such row fails the job instead, before anything is written. A job
     for only some feeds reads only their bodies, and so has a table of its own such as ``chart_track_responses``.
     """
-    skipped = [method for feed, method in FEED_METHODS.items() if feed not in feeds]
+    skipped = [feed.method for feed in FEEDS if feed not in feeds]
     scope = ["chart", *(feed.kind for feed in feeds)] if skipped else []
     wanted = on_days(responses, days).where(~F.col("method").isin(skipped))
     with scratch_scope(warehouse.spark):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import validity
 from chartledger.functions.rows import first_by, highest
 from chartledger.operators.ordering import number_rows
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import history_of
-from chartledger.sources.scratch import materialize, scratch_scope
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize, scratch_scope
 from chartledger.sources.warehouse import Edition, Warehouse
 
 TAG_DIMENSION = "dim_tags"

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.audits import responses, staging
 from chartledger.model import ARTISTS, FEEDS, TRACKS
 from chartledger.queries.inputs import Inputs
-from chartledger.sources.responses import FEED_METHODS
 
 
 def lookup_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charted artists that the service did not answer for, answered for under another name, or that share a key."""
     data = Inputs(spark, data_dir)
-    return responses.lookup_mismatches(data.charts(), data.parsed(FEED_METHODS[ARTISTS]))
+    return responses.lookup_mismatches(data.charts(), data.parsed(ARTISTS.method))
 
 
 def truncated_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different titles of one artist that become the same when they are shortened."""
-    return responses.title_collisions(Inputs(spark, data_dir).parsed(FEED_METHODS[TRACKS]))
+    return responses.title_collisions(Inputs(spark, data_dir).parsed(TRACKS.method))
 
 
 def composite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

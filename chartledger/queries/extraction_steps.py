@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from chartledger.functions import text
 from chartledger.functions.numbers import parse_counter, parse_rank
-from chartledger.model import ALBUMS, ARTISTS, TRACKS, Feed
+from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, TRACKS, Feed
 from chartledger.operators import extraction
 from chartledger.queries.inputs import Inputs
 from chartledger.queries.staging import EXAMPLE_ENDPOINT
 from chartledger.sources import transport
-from chartledger.sources.responses import CHART_METHOD, FEED_METHODS, USABLE_STATUSES, parse_responses
+from chartledger.sources.responses import USABLE_STATUSES, parse_responses
 
 
 def chart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def union_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_stats_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist record with a name and readable totals."""
-    return extraction.artist_answers(Inputs(spark, data_dir).parsed(FEED_METHODS[ARTISTS])).drop("fetched_at").dropna()
+    return extraction.artist_answers(Inputs(spark, data_dir).parsed(ARTISTS.method)).drop("fetched_at").dropna()
 
 
 def ranked_children_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and nested totals of every artist response, as the text that the service sent."""
-    parsed = Inputs(spark, data_dir).parsed(FEED_METHODS[ARTISTS])
+    parsed = Inputs(spark, data_dir).parsed(ARTISTS.method)
     return parsed.select("response_id", "answer.name", "answer.stats.listeners", "answer.stats.playcount")
 
 
@@ -102,11 +102,11 @@ def request_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_lists(data: Inputs, feed: Feed) -> DataFrame:
-    return extraction.latest_lists(data.parsed(FEED_METHODS[feed]), FEED_METHODS[feed])
+    return extraction.latest_lists(data.parsed(feed.method), feed.method)
 
 
 def _elements(data: Inputs, feed: Feed) -> DataFrame:
-    return extraction.list_elements(data.parsed(FEED_METHODS[feed]))
+    return extraction.list_elements(data.parsed(feed.method))
 
 
 def _tags(data: Inputs) -> DataFrame:

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from chartledger.functions.dates import RunCalendar
-from chartledger.model import ARTISTS, Feed
+from chartledger.model import ARTISTS, CHART_METHOD, Feed
 from chartledger.operators.extraction import daily_charts
 from chartledger.operators.snapshots import clean_snapshots, tag_memberships
+from chartledger.runtime.scratch import new_folder
 from chartledger.sources.dataset import Dataset
-from chartledger.sources.responses import CHART_METHOD, parse_methods
-from chartledger.sources.scratch import new_folder
+from chartledger.sources.responses import parse_methods
 from chartledger.sources.warehouse import Warehouse
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chartledger.functions.dates import validity_as_text
 from chartledger.model import ALBUMS, ARTISTS, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators.keys import artist_names
-from chartledger.operators.parallelism import skew_join
 from chartledger.plans.facts import load_facts, recover_facts
 from chartledger.plans.loading import catch_up, load_responses, load_staging, rebuild
 from chartledger.plans.tags import TAG_DIMENSION, build_tag_dimension
 from chartledger.queries.inputs import Inputs
 from chartledger.reports import loads
+from chartledger.runtime.parallelism import skew_join
 from chartledger.sources.warehouse import Draft, Warehouse
 
 

@@ -13,10 +13,10 @@ from chartledger.functions.dates import RunCalendar, validity_as_text
 from chartledger.model import ALBUMS, ARTISTS, CURRENT, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators import facts, keys, versioning
 from chartledger.operators.ordering import number_rows, top_n
-from chartledger.operators.parallelism import skew_join
 from chartledger.queries.inputs import Inputs
 from chartledger.reports.changes import run_to_run_changes
 from chartledger.reports.history import most_versioned_artist
+from chartledger.runtime.parallelism import skew_join
 from chartledger.sources.tables import no_rows, on_days
 
 

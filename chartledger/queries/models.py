@@ -8,7 +8,7 @@ from chartledger.learning import exits, gains, recommendations, segments
 from chartledger.model import ARTISTS
 from chartledger.operators.snapshots import artist_totals
 from chartledger.queries.inputs import Inputs
-from chartledger.sources.scratch import materialize, new_folder
+from chartledger.runtime.scratch import materialize, new_folder
 
 
 def chart_exit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

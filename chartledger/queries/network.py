@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.model import ARTISTS, TRACKS
+from chartledger.model import ARTISTS, CHART_METHOD, TRACKS
 from chartledger.queries.inputs import Inputs
 from chartledger.reports import network
-from chartledger.sources.responses import CHART_METHOD, FEED_METHODS
 
 
 def tag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def cross_tag_artist_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings and former names of one artist, grouped."""
-    return network.identity_clusters(Inputs(spark, data_dir).parsed(CHART_METHOD, FEED_METHODS[ARTISTS]))
+    return network.identity_clusters(Inputs(spark, data_dir).parsed(CHART_METHOD, ARTISTS.method))
 
 
 def approx_duplicate_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from chartledger.operators.extraction import element_faults
 from chartledger.plans.fetching import plan_requests
 from chartledger.plans.staging import deduplicate_staging, stage_responses, validate_responses
 from chartledger.queries.inputs import Inputs
-from chartledger.sources.responses import FEED_METHODS
 from chartledger.sources.warehouse import Warehouse
 
 EXAMPLE_ENDPOINT = "https://api.example.invalid/2.0/"
@@ -50,7 +49,7 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def element_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that makes a track or album unusable in an otherwise readable response, as quarantined."""
     data = Inputs(spark, data_dir)
-    faults = stack(element_faults(feed, data.parsed(FEED_METHODS[feed])) for feed in CHILDREN)
+    faults = stack(element_faults(feed, data.parsed(feed.method)) for feed in CHILDREN)
     quarantine = data.empty_warehouse().quarantine("elements")
     quarantine.replace(faults, data.response_days())
     return quarantine.read().drop("stats_date")

@@ -11,8 +11,8 @@ from chartledger.plans.copies import load_custom_table
 from chartledger.plans.facts import load_facts
 from chartledger.plans.loading import catch_up, load_staging
 from chartledger.queries.inputs import Inputs
+from chartledger.runtime.scratch import new_folder
 from chartledger.sources import csv_snapshots
-from chartledger.sources.scratch import new_folder
 from chartledger.sources.tables import DatedTable
 
 _CATALOGUE_SIZES = """

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import week_start
 from chartledger.functions.numbers import change_since_previous, floor_divide
 from chartledger.functions.rows import first_by, highest, stack
-from chartledger.operators.parallelism import skew_join, spread
 from chartledger.operators.snapshots import artist_totals, history_of
+from chartledger.runtime.parallelism import skew_join, spread
 
 _ARTIST_DAY = ["artist", "stats_date"]
 

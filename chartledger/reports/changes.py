@@ -9,8 +9,8 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.numbers import change_since_previous
 from chartledger.functions.rows import first_by, highest
 from chartledger.model import Feed
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.snapshots import history_of, with_presence
+from chartledger.runtime.parallelism import skew_join
 
 
 def run_to_run_changes(feed: Feed, snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:

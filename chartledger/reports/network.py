@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.rows import stack
 from chartledger.functions.text import lookup_key
+from chartledger.model import CHART_METHOD
 from chartledger.operators import extraction, graph
 from chartledger.operators.ordering import top_n
 from chartledger.operators.overlap import overlapping_sets, similar_sets
-from chartledger.operators.parallelism import skew_join
 from chartledger.operators.strength import fit_strengths
-from chartledger.sources.responses import CHART_METHOD
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 
 # Artists with up to this many tags are grouped by their exact set of tags. Any others are compared one by one.
 _PROFILE_TAGS = 64

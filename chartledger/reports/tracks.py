@@ -16,8 +16,8 @@ from chartledger.functions.rows import computed_once, first_by, highest
 from chartledger.functions.text import song_of
 from chartledger.model import TRACKS
 from chartledger.operators.ordering import running_total, top_n
-from chartledger.operators.parallelism import skew_join, spread
 from chartledger.operators.snapshots import history_of, with_presence
+from chartledger.runtime.parallelism import skew_join, spread
 
 _TRACK = TRACKS.natural_key
 

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from chartledger.errors import ForeignFolderError
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a location."""
@@ -58,3 +60,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     return not system.exists(location) and system.rename(pending, location)
+
+
+def claim(spark: SparkSession, folder: str, marker: str, text: str = "") -> None:
+    """Mark a missing or empty folder as a job's output. A folder with other files and without the mark is refused."""
+    if not exists(spark, f"{folder}/{marker}"):
+        if list_names(spark, folder):
+            raise ForeignFolderError(f"{folder} is not empty and has no {marker}")
+        create_text(spark, f"{folder}/{marker}", text)

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.sources import files
+from chartledger.runtime import files
 
 _FEW_FILES = 4
 # Below this range one core is enough. Above it Spark splits the files by itself.

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.errors import ChartLedgerError
-from chartledger.sources import files
+from chartledger.runtime import files
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 

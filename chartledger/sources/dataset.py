@@ -11,6 +11,9 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import stack
 from chartledger.model import FEEDS, RESPONSE_SCHEMA, SNAPSHOT_FILE_SCHEMA, Feed
 
+FILES_PER_BATCH = 10_000
+"""A stream works off a backlog in micro-batches of this many files, so a stop loses only that much work."""
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -51,5 +54,6 @@ class Dataset:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
     def _stream(self, table: str, schema: StructType) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
         # The file source takes a single file only when it is named by a pattern, hence the braces.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

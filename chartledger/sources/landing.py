@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.model import RESPONSE_SCHEMA
-from chartledger.sources import files
+from chartledger.runtime import files
 from chartledger.sources.tables import DatedTable
 
 

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.model import ALBUMS, ARTISTS, TRACKS
-from chartledger.operators.parallelism import spread
+from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, FEEDS, TRACKS
+from chartledger.runtime.parallelism import spread
 
-# The service's methods, and where in its answer each of the three listing methods puts its list.
-CHART_METHOD = "tag.getTopArtists"
-FEED_METHODS = {ARTISTS: "artist.getinfo", TRACKS: "artist.gettoptracks", ALBUMS: "artist.gettopalbums"}
+# Where in its answer each of the three listing methods puts its list.
 _LIST_PATHS = {
     CHART_METHOD: ("topartists", "artist"),
-    FEED_METHODS[TRACKS]: ("toptracks", "track"),
-    FEED_METHODS[ALBUMS]: ("topalbums", "album"),
+    TRACKS.method: ("toptracks", "track"),
+    ALBUMS.method: ("topalbums", "album"),
 }
 
 USABLE_STATUSES = ("ok", "empty")
@@ -35,12 +33,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``unknown_method``, ``wrong_shape``, ``empty`` and ``ok``.
     """
     lists = " ".join(f"WHEN '{method}' THEN document.{outer}.{inner}" for method, (outer, inner) in _LIST_PATHS.items())
-    answer = f"if(method = '{FEED_METHODS[ARTISTS]}', document.artist, NULL)"
+    answer = f"if(method = '{ARTISTS.method}', document.artist, NULL)"
     status = f"""
         CASE WHEN body IS NULL THEN 'no_body'
              WHEN document IS NULL THEN 'malformed'
              WHEN document.error IS NOT NULL THEN 'service_error'
-             WHEN method NOT IN {(CHART_METHOD, *FEED_METHODS.values())} THEN 'unknown_method'
+             WHEN method NOT IN {(CHART_METHOD, *(feed.method for feed in FEEDS))} THEN 'unknown_method'
              WHEN items IS NULL AND answer.stats IS NULL THEN 'wrong_shape'
              WHEN array_size(items) = 0 THEN 'empty'
              ELSE 'ok' END AS status"""

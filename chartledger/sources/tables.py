@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chartledger.errors import SchemaMismatchError
-from chartledger.sources import files
+from chartledger.runtime import files
+
+_SCHEMA_FILE = "_schema.json"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -104,12 +106,12 @@ class DatedTable:
     def _admit(self, rows: DataFrame) -> DataFrame:
         if ("stats_date", "date") not in rows.dtypes:
             raise SchemaMismatchError(f"rows for {self.path} need a stats_date column of type date")
-        files.create_text(self.spark, self._schema_file, (self.declared_schema or rows.schema).json())
+        files.claim(self.spark, self.path, _SCHEMA_FILE, (self.declared_schema or rows.schema).json())
         return conform(rows, self.schema(), self.path)
 
     @property
     def _schema_file(self) -> str:
-        return f"{self.path}/_schema.json"
+        return f"{self.path}/{_SCHEMA_FILE}"
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/stats_date={day}"

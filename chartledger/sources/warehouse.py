@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from chartledger.errors import ConcurrentWriteError
 from chartledger.model import CHART_SCHEMA, FEEDS, Feed
 from chartledger.operators.keys import highest_ids
-from chartledger.sources import files
+from chartledger.runtime import files
 from chartledger.sources.tables import DatedTable, conform, no_rows, on_days, parquet_writer
 
 _LIVE_PART = "part=live"

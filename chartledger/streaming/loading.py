@@ -16,7 +16,8 @@ def load_completed_days(warehouse: Warehouse, landing: Landing) -> Edition:
     """Load every day that the landing zone has announced as complete since the last call.
 
     The stream carries the announcements rather than the responses, because part of a day cannot show who has left.
-    Days announced together are merged in one pass, and a day that is announced again is skipped.
+    Days announced together are merged in one pass, and a day that is announced again is skipped. A day that is older
+    than a loaded one stops the stream until it has been staged and the warehouse rebuilt.
     """
 
     def load(announcements: DataFrame, number: int) -> None:

@@ -11,19 +11,12 @@ from pyspark.sql.types import StructType
 
 from chartledger.audits.responses import unanswered_in_time
 from chartledger.functions.dates import RunCalendar
-from chartledger.model import ARTISTS, Feed
+from chartledger.model import ARTISTS, CHART_METHOD, Feed
 from chartledger.operators import extraction
 from chartledger.operators.extraction import REQUEST_KEY
-from chartledger.session import run_together
-from chartledger.sources.responses import (
-    CHART_METHOD,
-    FEED_METHODS,
-    parse_methods,
-    parse_responses,
-    unusable_responses,
-    without_usable_bodies,
-)
-from chartledger.sources.scratch import materialize
+from chartledger.runtime.scratch import materialize
+from chartledger.runtime.session import run_together
+from chartledger.sources.responses import parse_methods, parse_responses, unusable_responses, without_usable_bodies
 from chartledger.sources.tables import DatedTable
 from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.running import drain
@@ -37,7 +30,7 @@ def flatten_lists(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Dat
 
     The rest goes to the quarantine tables ``landed_<kind>_responses`` and ``landed_<kind>_elements``.
     """
-    method, name = FEED_METHODS[feed], f"landed_{feed.kind}"
+    method, name = feed.method, f"landed_{feed.kind}"
     columns = ["response_id", "position", "stats_date", "lookup_key", "name", *feed.counters]
 
     def flat(parsed: DataFrame) -> DataFrame:
@@ -107,6 +100,6 @@ def watch_overdue_lookups(
         late = unanswered_in_time(entries.read(calendar.days), answers.read(calendar.days), patience)
         overdue.replace(late.drop("fetched_at"), calendar.days)
 
-    stream = parse_methods(responses, CHART_METHOD, FEED_METHODS[ARTISTS]).drop("body")
+    stream = parse_methods(responses, CHART_METHOD, ARTISTS.method).drop("body")
     drain(warehouse, "overdue_lookups", stream, reassess)
     return overdue

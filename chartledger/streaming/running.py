@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from chartledger.sources.scratch import scratch_scope
+from chartledger.runtime.scratch import scratch_scope
 from chartledger.sources.warehouse import Warehouse
 
 

@@ -12,11 +12,14 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import first_by, highest
 from chartledger.model import TRACKS, Feed
 from chartledger.operators.snapshots import preference
+from chartledger.runtime.session import overriding
 from chartledger.sources.tables import DatedTable
 from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.running import drain
 from chartledger.streaming.upserts import UpsertTable
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def keep_first_occurrences(warehouse: Warehouse, feed: Feed, staging: DataFrame) -> DatedTable:
     """Append each distinct staging row once to ``distinct_<staging table>``; nulls equal each other.
@@ -40,6 +43,7 @@ def follow_tracks(warehouse: Warehouse, track_staging: DataFrame) -> UpsertTable
     """Keep one row per track in ``track_state``: its span of dates, best rank, and the values of its latest date.
 
     Every figure is a minimum, a maximum or a set of dates, so neither repeats nor the order of arrival can change it.
+    The state has a row per track, and is therefore kept in RocksDB rather than on the executors' heaps.
     """
     latest = first_by([highest(F.unix_date("stats_date")), *preference(TRACKS)], "stats_date", *TRACKS.measures)
     state = (
@@ -56,5 +60,6 @@ def follow_tracks(warehouse: Warehouse, track_staging: DataFrame) -> UpsertTable
         )
     )
     table = UpsertTable(warehouse.spark, f"{warehouse.root}/track_state", state.schema, TRACKS.natural_key)
-    drain(warehouse, "track_state", state, table.upsert, mode="update")
+    with overriding(warehouse.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+        drain(warehouse, "track_state", state, table.upsert, mode="update")
     return table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartledger.sources import files
+from chartledger.runtime import files
 from chartledger.sources.tables import no_rows
 
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from chartledger.session import build_session
+from chartledger.runtime.session import build_session
 from chartledger.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables

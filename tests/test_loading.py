@@ -6,12 +6,14 @@ import pytest
 from chartledger.audits.dimensions import broken_rules
 from chartledger.errors import ConcurrentWriteError, OutOfOrderLoadError
 from chartledger.model import ALBUMS, ARTISTS, FEEDS, OPEN_END, TRACKS
+from chartledger.plans.copies import mirror_to_database
 from chartledger.plans.facts import load_facts
 from chartledger.plans.loading import catch_up, load_staging, rebuild
 from chartledger.queries.loads import warehouse_catch_up
 from chartledger.queries.storage_steps import dim_artists
+from chartledger.runtime.scratch import shared_folder
+from chartledger.sources.database import embedded_database
 from chartledger.sources.dataset import Dataset
-from chartledger.sources.scratch import shared_folder
 from chartledger.sources.warehouse import Draft, Warehouse
 from tests.day_by_day import PlainWarehouse, staging_in
 from tests.support import assert_same_rows, day, frame, rows_of
@@ -169,6 +171,14 @@ def test_loading_facts_again_replaces_only_that_date(inheriting, data):
     assert rows_of(emptied.facts(ALBUMS)) == [row for row in first if row[0] == day(1)]
 
 
+def test_a_mirror_follows_the_loads_by_their_changes_alone(spark, warehouse, four_days):
+    with embedded_database(spark) as database:
+        mirror_to_database(load_staging(warehouse, four_days, [day(1), day(2)]), database)
+        edition = load_staging(warehouse, four_days, [day(3), day(4)])
+        mirror_to_database(edition, database, since=day(3))
+        assert_same_rows(database.query("SELECT * FROM dim_artists"), edition.dimension(ARTISTS))
+
+
 def test_of_two_simultaneous_writers_the_second_is_refused(warehouse):
     first, second = warehouse.draft(), warehouse.draft()
     first.publish()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartledger.operators.ordering import number_rows, running_total
-from chartledger.session import overriding
+from chartledger.runtime.session import overriding
 from tests.support import frame, rows_of
 
 

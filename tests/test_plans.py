@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartledger.model import ALBUMS, TRACKS
-from chartledger.operators.parallelism import skew_join, spread
 from chartledger.queries import charts, dimensions, extraction_steps, merge_steps, tracks
-from chartledger.session import overriding
+from chartledger.runtime.parallelism import skew_join, spread
+from chartledger.runtime.session import overriding
 from chartledger.sources.dataset import Dataset
 from tests.support import day, plan_of
 

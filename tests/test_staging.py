@@ -3,12 +3,12 @@
 import pytest
 
 from chartledger.errors import UnusableInputError
-from chartledger.model import ALBUMS, ARTISTS, FEEDS, RESPONSE_SCHEMA, TRACKS
+from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, FEEDS, RESPONSE_SCHEMA, TRACKS
 from chartledger.plans.staging import deduplicate_staging, stage_responses, validate_responses
-from chartledger.sources.responses import CHART_METHOD, FEED_METHODS, parse_responses
+from chartledger.sources.responses import parse_responses
 from tests.support import albums_body, artist_body, chart_body, day, frame, response_rows, rows_of, track, tracks_body
 
-INFO, TOP_TRACKS, TOP_ALBUMS = (FEED_METHODS[feed] for feed in FEEDS)
+INFO, TOP_TRACKS, TOP_ALBUMS = (feed.method for feed in FEEDS)
 STEM = "é" * 80
 
 GOOD_DAY = [

@@ -4,12 +4,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from chartledger.errors import IncompleteCopyError, SchemaMismatchError
+from chartledger.errors import ForeignFolderError, IncompleteCopyError, SchemaMismatchError
 from chartledger.model import ALBUMS
 from chartledger.plans import copies
-from chartledger.session import run_together
+from chartledger.runtime.scratch import materialize, scratch_scope, shared_folder
+from chartledger.runtime.session import run_together
 from chartledger.sources.database import Database, embedded_database
-from chartledger.sources.scratch import materialize, scratch_scope, shared_folder
+from chartledger.sources.tables import DatedTable
 from chartledger.sources.warehouse import Warehouse
 from tests.support import day, frame, rows_of
 
@@ -41,6 +42,13 @@ def test_replacing_a_date_leaves_the_others_even_when_it_has_no_rows(warehouse,
     assert rows_of(table.read()) == rows_of(table.read([day(2)])) == ALBUM_ROWS[3:]
 
 
+def test_a_folder_with_someone_elses_files_is_left_alone(spark, albums, tmp_path):
+    albums.write.parquet(str(tmp_path / "theirs"), partitionBy="stats_date")
+    with pytest.raises(ForeignFolderError):
+        DatedTable(spark, str(tmp_path / "theirs")).replace(albums.limit(0), BOTH_DAYS)
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == len(ALBUM_ROWS)
+
+
 def test_a_custom_table_takes_its_columns_from_the_first_result(warehouse, albums):
     def load(days, *columns):
         return copies.load_custom_table(warehouse, "custom", albums, days, lambda rows: rows.selectExpr(*columns))
