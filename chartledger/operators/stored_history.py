@@ -11,12 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_BITS = 18
+
+def slice_bits(versions: DataFrame) -> int:
+    """Half the bits of the span of ids. A slice and the number of slices are then both about its square root."""
+    lowest, highest = versions.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
+    return (highest - lowest).bit_length() // 2
 
 
 def sliced(versions: DataFrame) -> DataFrame:
     """Prepare the first pass: a slice is one date and one range of ids, so it is a connected part of the history."""
-    return versions.withColumn("_slice", F.struct("effective_date", F.shiftright("id", SLICE_BITS)))
+    return versions.withColumn("_slice", F.struct("effective_date", F.shiftright("id", slice_bits(versions))))
 
 
 def edges_together(rows: DataFrame, is_edge: Column) -> DataFrame:

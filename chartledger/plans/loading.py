@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from chartledger.errors import OutOfOrderLoadError
 from chartledger.functions.dates import RunCalendar
-from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS, FEEDS, Feed
 from chartledger.operators import keys, versioning
 from chartledger.operators.facts import facts_of_gained_versions
@@ -22,7 +21,7 @@ from chartledger.plans.staging import stage_responses
 from chartledger.runtime.scratch import materialize, scratch_scope
 from chartledger.runtime.session import run_together
 from chartledger.sources.tables import on_days
-from chartledger.sources.warehouse import Draft, Edition, Warehouse
+from chartledger.sources.warehouse import Draft, Edition, Progress, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +55,11 @@ def catch_up(warehouse: Warehouse, staging: Mapping[Feed, DataFrame], days_per_e
     Dates are merged many at a time, in one pass each. A restart continues after the last published batch.
     """
     edition = warehouse.latest()
-    loaded = {feed: set(edition.loaded_days(feed)) for feed in staging}
-    backlog = [day for day in _staged_days(staging) if any(day not in days for days in loaded.values())]
+    unloaded = {feed: _staged_days(rows) - set(edition.loaded_days(feed)) for feed, rows in staging.items()}
+    backlog = sorted({day for feed, days in unloaded.items() for day in pending_days(edition, feed, days)})
     for start in range(0, len(backlog), days_per_edition):
-        batch = set(backlog[start : start + days_per_edition])
-        pending = {feed: pending_days(edition, feed, list(batch - loaded[feed])) for feed in staging}
+        batch = backlog[start : start + days_per_edition]
+        pending = {feed: [day for day in batch if day > edition.loaded_through(feed)] for feed in staging}
         edition = _load(warehouse.draft(), staging, pending, with_facts=True)
     return edition
 
@@ -73,19 +72,20 @@ def rebuild(warehouse: Warehouse, staging: Mapping[Feed, DataFrame], with_facts:
     if ARTISTS not in staging:
         raise ValueError("tracks and albums cannot be rebuilt without the artists they belong to")
     blank = Edition(replace(warehouse, inherited={}), warehouse.latest().number, folders={}, recorded_progress={})
-    return _load(Draft(blank), staging, dict.fromkeys(staging, _staged_days(staging)), with_facts)
+    days = sorted(set().union(*map(_staged_days, staging.values())))
+    return _load(Draft(blank), staging, dict.fromkeys(staging, days), with_facts)
 
 
-def pending_days(edition: Edition, feed: Feed, days: Sequence[date]) -> list[date]:
+def pending_days(edition: Edition, feed: Feed, days: Collection[date]) -> list[date]:
     """The given dates that a dimension has yet to take, ascending. Raises if one is older than its latest."""
-    latest = max(edition.loaded_days(feed), default=None)
-    if latest and days and min(days) < latest:
+    latest = edition.loaded_through(feed)
+    if min(days, default=latest) < latest:
         raise OutOfOrderLoadError(f"{feed.dimension_table} is loaded through {latest} and cannot take {min(days)}")
-    return sorted(set(days) - {latest})
+    return sorted(set(days) - set(edition.loaded_days(feed)))
 
 
-def _staged_days(staging: Mapping[Feed, DataFrame]) -> Sequence[date]:
-    return RunCalendar.of(stack(rows.select("stats_date") for rows in staging.values())).days
+def _staged_days(staging: DataFrame) -> set[date]:
+    return set(RunCalendar.of(staging).days)
 
 
 def _load(
@@ -97,8 +97,9 @@ def _load(
     base, spark = draft.base, draft.warehouse.spark
     with scratch_scope(spark):
         # Artists come first: once their ids are settled, the three feeds no longer depend on one another.
-        plans = [partial(_FeedLoad, draft, feed, rows, pending[feed], with_facts) for feed, rows in staging.items()]
-        register, *loads = run_together(spark, [partial(_artist_register, base, staging.get(ARTISTS)), *plans])
+        issue_ids = partial(_artist_register, base, staging.get(ARTISTS))
+        plans = [partial(_FeedLoad.plan, draft, feed, staging[feed], pending[feed], with_facts) for feed in staging]
+        register, *loads = run_together(spark, [issue_ids, *plans])
         run_together(spark, [partial(step, register) for load in loads for step in (load.merge, load.set_aside)])
     edition = draft.publish()
     log.info("published edition %d of %s", edition.number, draft.warehouse.root)
@@ -112,16 +113,28 @@ def _artist_register(base: Edition, artist_staging: DataFrame | None) -> Numbere
     return keys.register_artists(stored, artist_staging, base.progress(ARTISTS).last_entity_id)
 
 
+@dataclass(frozen=True)
 class _FeedLoad:
     """One feed's share of a load."""
 
-    def __init__(self, draft: Draft, feed: Feed, staging: DataFrame, days: Sequence[date], with_facts: bool):
-        self.draft, self.feed, self.staging, self.days, self.with_facts = draft, feed, staging, days, with_facts
-        self.runs = RunCalendar.of(staging)
+    draft: Draft
+    feed: Feed
+    staging: DataFrame
+    days: Sequence[date]
+    with_facts: bool
+    runs: RunCalendar
+    """Those of the ``days`` on which this feed has rows."""
+    progress: Progress
+    """The ids in use before the load, and the dates that are loaded after it."""
+
+    @classmethod
+    def plan(cls, draft: Draft, feed: Feed, staging: DataFrame, days: Sequence[date], with_facts: bool) -> _FeedLoad:
         before = draft.base.progress(feed)
-        self.progress = replace(before, days=(*before.days, *days))
+        progress = replace(before, days=(*before.days, *days))
+        return cls(draft, feed, staging, days, with_facts, RunCalendar.of(staging), progress)
 
     def merge(self, register: Numbered) -> None:
+        """Write the stored versions as the load leaves them, the versions gained, and the facts."""
         draft, feed = self.draft, self.feed
         if not self.runs.days and draft.base.holds(feed):
             draft.record(feed, self.progress)

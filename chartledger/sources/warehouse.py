@@ -142,6 +142,9 @@ class Edition:
     def loaded_days(self, feed: Feed) -> tuple[date, ...]:
         return self.recorded_progress.get(feed.kind, Progress()).days
 
+    def loaded_through(self, feed: Feed) -> date:
+        return max(self.loaded_days(feed), default=date.min)
+
     def progress(self, feed: Feed) -> Progress:
         """The recorded progress. Only an inherited dimension has to be scanned for its highest ids, once."""
         if self.holds(feed) or feed not in self.warehouse.inherited:

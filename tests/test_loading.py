@@ -136,6 +136,15 @@ def test_the_latest_date_again_changes_nothing_and_an_older_one_is_refused(wareh
         catch_up(warehouse, four_days)
 
 
+def test_a_feed_can_catch_up_later_than_the_artists_on_dates_of_its_own(spark, warehouse):
+    artists = frame(spark, ARTISTS.staging_schema, [("A", "Doom", 1, 1, 1, day(number)) for number in (1, 3)])
+    albums = frame(spark, ALBUMS.staging_schema, [("First", 5, day(2), "A")])
+    catch_up(warehouse, {ARTISTS: artists})
+    edition = catch_up(warehouse, {ARTISTS: artists, ALBUMS: albums})
+    assert edition.dimension(ARTISTS).count() == 2
+    assert rows_of(edition.facts(ALBUMS)) == [(day(2), 0, 0, 5)]
+
+
 def test_first_load_into_empty_dimensions_sets_aside_nulls_and_orphans(spark, warehouse):
     empty = Warehouse(spark, warehouse.root, {feed: frame(spark, feed.dimension_schema, []) for feed in FEEDS})
     staging = {

@@ -74,7 +74,7 @@ def test_audit_and_compaction_are_exact_across_the_slices_of_one_huge_history(sp
         dates = dict(effective_date=day(start), expiration_date=day(start + (random.random() < 0.1)), last_known="No")
         versions.append(identity | values | dates)
     folder = write_tables(tmp_path, {"prior_dim_tracks": versions})
-    monkeypatch.setattr(stored_history, "SLICE_BITS", slice_bits)
+    monkeypatch.setattr(stored_history, "slice_bits", lambda versions: slice_bits)
 
     for query in (dimensions.dimension_integrity_audit, dimensions.track_history_compaction):
         assert_same_rows(query(spark, folder), run_sql(folder, getattr(dimensions_sql, query.__name__.upper())))

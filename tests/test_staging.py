@@ -1,5 +1,8 @@
 """All response bodies here, the corrupted ones included, are made up for the tests."""
 
+import json
+from random import Random
+
 import pytest
 
 from chartledger.errors import UnusableInputError
@@ -44,6 +47,28 @@ def test_status_of_each_kind_of_body(spark):
     assert dict(parsed.select("body", "status").collect()) == expected
 
 
+def test_thousands_of_damaged_bodies_are_read_as_a_strict_json_parser_reads_them(spark):
+    random, bodies = Random(0), set()
+    while len(bodies) < 5000:
+        characters = list(tracks_body(track("a\n"), random.choice([7, None, track("b", playcount=10)]), track("c")))
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(characters))
+            characters[place : place + random.randrange(3)] = random.choices('{}[]",:\\ \t0.-ex', k=random.randrange(2))
+        bodies.add("".join(characters))
+
+    def names_in(body: str) -> list | str | None:
+        try:
+            document = json.loads(body, parse_constant=int)
+        except ValueError:
+            return "malformed"
+        elements = document.get("toptracks", {}).get("track")
+        return elements and [element.get("name") if isinstance(element, dict) else None for element in elements]
+
+    parsed = parse_responses(responses(spark, [(TOP_TRACKS, "key", body) for body in bodies]))
+    for body, status, names in parsed.select("body", "status", "items.name").collect():
+        assert (status if status == "malformed" else names) == names_in(body), body
+
+
 def test_a_good_day_is_staged_with_typed_values(spark, warehouse):
     stage_responses(warehouse, responses(spark, GOOD_DAY), [day(1)], strict=True)
 
