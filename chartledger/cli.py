@@ -23,6 +23,7 @@ from chartledger.sources.landing import Landing
 from chartledger.sources.transport import http_transport
 from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.loading import load_completed_days
+from chartledger.streaming.responses import watch_fetch_health, watch_overdue_lookups
 
 API_KEY_VARIABLE = "CHARTLEDGER_API_KEY"
 DATABASE_VARIABLES = {"user": "CHARTLEDGER_DB_USER", "password": "CHARTLEDGER_DB_PASSWORD"}
@@ -56,6 +57,13 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     load_completed_days(_warehouse(spark, args), Landing(spark, args.landing))
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the tables fetch_health and overdue_lookups with the responses landed since this command last ran."""
+    warehouse, landing = _warehouse(spark, args), Landing(spark, args.landing)
+    watch_fetch_health(warehouse, landing.response_stream())
+    watch_overdue_lookups(warehouse, landing.response_stream())
+
+
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every staged date that is not loaded yet."""
     loading.catch_up(_warehouse(spark, args), _staging(spark, args))
@@ -150,6 +158,7 @@ _COMMANDS: dict[Command, list[str]] = {
     stage: ["--warehouse", "--landing", "--date", "--strict"],
     load: ["--warehouse", "--inherit", "--landing", "--date", "--strict"],
     follow: ["--warehouse", "--inherit", "--landing"],
+    watch: ["--warehouse", "--landing"],
     catch_up: ["--warehouse", "--inherit", "--staging"],
     rebuild: ["--warehouse", "--staging"],
     audit: ["--warehouse", "--inherit"],

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def size(spark: SparkSession, path: str) -> int:
     system, location = resolve(spark, path)
     return system.getFileStatus(location).getLen()

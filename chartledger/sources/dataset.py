@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import stack
 from chartledger.model import FEEDS, RESPONSE_SCHEMA, SNAPSHOT_FILE_SCHEMA, Feed
-
-FILES_PER_BATCH = 10_000
-"""A stream works off a backlog in micro-batches of this many files, so a stop loses only that much work."""
+from chartledger.sources.tables import parquet_stream
 
 
 @dataclass(frozen=True)
@@ -45,15 +43,13 @@ class Dataset:
         return RunCalendar.of(stack(self.staging(feed).select("stats_date") for feed in feeds))
 
     def response_stream(self) -> DataFrame:
-        return self._stream("api_responses", RESPONSE_SCHEMA)
+        return parquet_stream(self.spark, self._path("api_responses"), RESPONSE_SCHEMA)
 
     def staging_stream(self, feed: Feed) -> DataFrame:
-        return self._stream(feed.staging_table, feed.staging_schema)
+        return parquet_stream(self.spark, self._path(feed.staging_table), feed.staging_schema)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
-    def _stream(self, table: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        # The file source takes a single file only when it is named by a pattern, hence the braces.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -9,9 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartledger.errors import ChartLedgerError
 from chartledger.model import RESPONSE_SCHEMA
 from chartledger.runtime import files
-from chartledger.sources.tables import DatedTable
+from chartledger.sources.tables import DatedTable, parquet_stream
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,12 @@ class Landing:
     def responses(self) -> DatedTable:
         return DatedTable(self.spark, f"{self.root}/responses", RESPONSE_SCHEMA)
 
+    def response_stream(self) -> DataFrame:
+        """The responses as they land. Something must have landed already, for Spark to learn the folders' layout."""
+        if not self.responses.days():
+            raise ChartLedgerError(f"nothing has landed in {self.root} yet")
+        return parquet_stream(self.spark, self.responses.path, RESPONSE_SCHEMA)
+
     def mark_complete(self, day: date) -> None:
         """Announce that all of a day has landed. Until then a missing artist cannot be told from one that left."""
         notice = json.dumps({"stats_date": day.isoformat()})

@@ -15,6 +15,8 @@ from chartledger.errors import SchemaMismatchError
 from chartledger.runtime import files
 
 _SCHEMA_FILE = "_schema.json"
+# A stream works off a backlog in micro-batches of this many files, so a stop loses only that much work.
+_FILES_PER_BATCH = 10_000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -46,6 +48,15 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet folder as its files arrive, or those of a single file."""
+    parent, _, name = path.rpartition("/")
+    # The file source takes a single file only when it is named by a pattern.
+    source = path if files.is_folder(spark, path) else f"{parent}/{{{name}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    return reader.parquet(source).select(*schema.names)
+
+
 def grouped_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """Keep each task from writing a small file for every date. A large date is still split over many tasks."""
     return rows.hint("rebalance", "stats_date") if len(days) > 1 else rows

@@ -43,6 +43,16 @@ def test_load_back_up_restore_and_rebuild(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("Song", 20)]
 
 
+def test_the_landing_zone_is_watched(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    watch = ["watch", "--warehouse", warehouse.root, "--landing", landing.root]
+    assert run(*watch) == 1
+    answers = [("tag.getTopArtists", "doom", chart_body("A", "B")), ("artist.getinfo", "A", artist_body("A"))]
+    landing.responses.append(frame(spark, RESPONSE_SCHEMA, response_rows(answers)))
+    assert run(*watch) == 0
+    assert rows_of(warehouse.dated_table("overdue_lookups").read()) == [(1, 2, day(1), "doom", "B")]
+
+
 def test_an_audit_fails_on_broken_dimensions(warehouse, awkward_dir, caplog):
     assert run("audit", "--warehouse", warehouse.root, "--inherit", awkward_dir) == 1
     assert "album stale_current" in caplog.text
