@@ -23,10 +23,17 @@ def preference(feed: Feed) -> list:
     return [name if name == "rank" else highest(name) for name in feed.measures]
 
 
-def best_rows(feed: Feed, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key and day, the measures of the preferred row."""
+def best_rows(feed: Feed, rows: DataFrame, key: Sequence[str], one_day: bool = False) -> DataFrame:
+    """Per key and day, the measures of the preferred row.
+
+    Rows known to be of ``one_day`` are shuffled by key alone, which spares a following step on the key its own shuffle.
+    """
     best = first_by(preference(feed), *feed.measures).alias("best")
-    return spread(rows, *key).groupBy(*key, "stats_date").agg(best).select("stats_date", *key, "best.*")
+    if one_day:
+        chosen = rows.groupBy(*key).agg(F.max("stats_date").alias("stats_date"), best)
+    else:
+        chosen = spread(rows, *key).groupBy(*key, "stats_date").agg(best)
+    return chosen.select("stats_date", *key, "best.*")
 
 
 def clean_snapshots(feed: Feed, staging: DataFrame) -> DataFrame:

@@ -40,17 +40,17 @@ def is_listed(feed: Feed) -> Column:
     return F.col("current_rank").isNotNull() if feed.ranked else F.col("is_active")
 
 
-def keyed_snapshots(feed: Feed, staging: DataFrame) -> DataFrame:
+def keyed_snapshots(feed: Feed, staging: DataFrame, one_day: bool = False) -> DataFrame:
     """One row per version key and day, without nulls. Tracks and albums must have their ``artist_id`` already."""
     names = {"name": feed.item} if feed.is_child else dict(zip(feed.natural_key, feed.version_key))
-    return best_rows(feed, staging.dropna().withColumnsRenamed(names), feed.version_key)
+    return best_rows(feed, staging.dropna().withColumnsRenamed(names), feed.version_key, one_day)
 
 
-def timeline(feed: Feed, stored: DataFrame, snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
+def timeline(feed: Feed, stored: DataFrame, staging: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each key's opening row, which has no date, and its snapshots, with all that depends on their neighbours.
 
-    ``snapshots`` are the :func:`keyed_snapshots` of all runs in ``calendar``. Of the ``stored`` versions no more are
-    needed than those that the last merge marked ``is_live``.
+    ``staging`` holds the rows of the runs in ``calendar``, as :func:`keyed_snapshots` takes them. Of the ``stored``
+    versions no more are needed than those that the last merge marked ``is_live``.
 
     ``change`` calls a snapshot ``new``, ``repeated`` or ``returning``. ``next_seen`` is the date of the key's next
     snapshot, and ``leaves_on`` the next run if the key is listed now and missing then.
@@ -74,6 +74,7 @@ def timeline(feed: Feed, stored: DataFrame, snapshots: DataFrame, calendar: RunC
     if feed.appearance_counter:
         own[feed.appearance_counter] = F.lit(1)
         derived[feed.appearance_counter] = F.sum(feed.appearance_counter).over(so_far)
+    snapshots = keyed_snapshots(feed, staging, one_day=len(calendar.days) == 1)
     return stack([_summarize_stored(feed, stored), snapshots.withColumns(own)]).withColumns(derived)
 
 
@@ -84,19 +85,19 @@ def opening_rows_of(line: DataFrame) -> DataFrame:
 
 def gained_versions(feed: Feed, line: DataFrame) -> DataFrame:
     """The versions that a :func:`timeline` calls for, with their ``change``. New keys have no ids yet."""
-    listed = line.where(F.col("stats_date").isNotNull()).withColumns(
-        {"effective_date": F.col("stats_date"), **validity(F.coalesce("leaves_on", "next_seen"))}
-    )
-    leaving = line.where(F.col("leaves_on").isNotNull()).withColumns(
-        {
-            "effective_date": F.col("leaves_on"),
-            **validity(F.col("next_seen")),
-            **{gain: F.lit(0) for gain in feed.counters.values()},
-            "change": F.lit("leaving"),
-            "listed": F.lit(False),
-        }
-    )
-    versions = stack([listed, leaving.drop("rank")]).withColumnsRenamed({"rank": "current_rank", "listed": "is_active"})
+    # Each row may give a version for the day it is listed, and another for the day it leaves.
+    listed = F.col("is_active")
+    effective_date = F.when(listed, F.col("stats_date")).otherwise(F.col("leaves_on"))
+    values = {
+        "effective_date": effective_date,
+        **validity(F.coalesce(F.when(listed, F.col("leaves_on")), "next_seen")),
+        **{gain: F.when(listed, F.col(gain)).otherwise(0) for gain in feed.counters.values()},
+        "change": F.when(listed, F.col("change")).otherwise("leaving"),
+    }
+    if feed.ranked:
+        values["current_rank"] = F.when(listed, F.col("rank"))
+    candidates = line.withColumn("is_active", F.explode(F.lit([True, False])))
+    versions = candidates.where(effective_date.isNotNull()).withColumns(values)
     return versions.select(*(name for name in feed.dimension_schema.names if name != "id"), "change")
 
 
@@ -110,14 +111,13 @@ def new_entity_ids(feed: Feed, line: DataFrame, last_entity_id: int) -> Numbered
 def numbered_gain(feed: Feed, line: DataFrame, entity_ids: Numbered, last_id: int) -> Gain:
     """:func:`gained_versions` as rows of the dimension, numbered by date and then key; the open ones are ``is_live``.
 
-    A key found in ``entity_ids`` takes its durable id from there, any other keeps its smallest stored one.
+    Artists all look up their durable id in ``entity_ids``, because it is shared between tags. Of tracks and albums only
+    the new ones do, so the bulk of a day's rows is not shuffled for it.
     """
-    issued = entity_ids.rows.select(*feed.entity_key, F.col(feed.entity_id).alias("issued_id"))
-    gained = (
-        skew_join(gained_versions(feed, line), issued, feed.entity_key, "left")
-        .withColumn(feed.entity_id, F.coalesce("issued_id", feed.entity_id))
-        .drop("issued_id", "change")
-    )
+    has_id = F.col(feed.entity_id).isNotNull() & F.lit(feed.is_child)
+    issued = entity_ids.rows.select(*feed.entity_key, feed.entity_id)
+    looked_up = skew_join(line.where(~has_id).drop(feed.entity_id), issued, feed.entity_key)
+    gained = gained_versions(feed, line.where(has_id).unionByName(looked_up)).drop("change")
     numbered = number_rows(gained, ["effective_date", *feed.version_key], "id", last_id)
     return Gain(numbered.rows.withColumn("is_live", F.col("last_known") == CURRENT), numbered.last, entity_ids.last)
 

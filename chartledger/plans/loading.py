@@ -140,8 +140,7 @@ class _FeedLoad:
             draft.record(feed, self.progress)
             return
         stored = draft.take_live_versions(feed)
-        snapshots = versioning.keyed_snapshots(feed, self._identified(register))
-        line = materialize(versioning.timeline(feed, stored, snapshots, self.runs))
+        line = materialize(versioning.timeline(feed, stored, self._identified(register), self.runs))
         carried = versioning.close_superseded(feed, stored, line)
         writes = [partial(draft.add_versions, feed, carried), partial(self._gain, line, register)]
         run_together(line.sparkSession, writes)

@@ -217,7 +217,7 @@ def _under_artist_ids(data: Inputs, feed: Feed) -> DataFrame:
 
 def _timeline(data: Inputs, feed: Feed, calendar: RunCalendar) -> DataFrame:
     staged = on_days(_under_artist_ids(data, feed) if feed.is_child else data.staging(feed), calendar.days)
-    return versioning.timeline(feed, data.dimension(feed), versioning.keyed_snapshots(feed, staged), calendar)
+    return versioning.timeline(feed, data.dimension(feed), staged, calendar)
 
 
 def _next_run(data: Inputs, feed: Feed) -> DataFrame:

@@ -61,6 +61,10 @@ def test_repeats_and_long_lists_are_cut_before_they_are_shuffled(spark, awkward_
     assert from_the_scan_up == ["partial_min_by", "Exchange", ", 50, Partial", "Exchange"]
 
 
+def test_a_daily_merge_shuffles_the_stored_and_the_staged_rows_once_each(spark, awkward_dir):
+    assert plan_of(merge_steps.scd2_repeated(spark, awkward_dir)).count("Exchange") == 2
+
+
 def test_bodies_are_parsed_in_one_place_and_only_for_the_method_asked(spark, awkward_dir):
     plan = plan_of(extraction_steps.ranked_children_scan(spark, awkward_dir))
     assert sum("from_json" in operator for operator in plan.splitlines()) == 1
