@@ -74,7 +74,7 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those track fields with their numbers typed; one that is not plain digits becomes null."""
+    """The fields of every track element with their numbers typed; one that is not plain digits becomes null."""
     counters = {counter: parse_counter(F.col(counter)) for counter in TRACKS.counters}
     return project_fields(spark, data_dir).withColumns({**counters, "rank": parse_rank(F.col("rank"))})
 

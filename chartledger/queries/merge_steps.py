@@ -107,7 +107,7 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those albums without their names, as the facts that would be written."""
+    """The staged albums under their ids and without their names, as the facts that would be written."""
     return facts.daily_facts(ALBUMS, fact_key_lookup(spark, data_dir))
 
 

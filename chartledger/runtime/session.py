@@ -24,11 +24,31 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine a job is over before the JVM has compiled Spark. A roomy start and less inlining get there sooner.
+_SHORT_RUN_JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-Xlog:disable -Xlog:all=warning:stderr",
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=20 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "-XX:MaxInlineLevel=9 -XX:FreqInlineSize=100 -XX:InlineSmallCode=800",
+]
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs. They also run, unchanged, on any other session."""
-    builder = SparkSession.builder.appName("chartledger").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("chartledger").config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def build_local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return such a session on this machine alone, for trials and tests."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_SHORT_RUN_JVM_OPTIONS),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(local | dict(settings or {}))
 
 
 @contextmanager

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from chartledger.runtime.session import build_session
+from chartledger.runtime.session import build_local_session
 from chartledger.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -10,14 +10,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_local_session(os.cpu_count(), "6g", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -73,6 +73,24 @@ def test_models_cope_with_a_short_history_in_which_nothing_happens(spark, tmp_pa
     assert len(probabilities) == len(expected) and all(0 <= probability < 0.5 for probability in probabilities)
 
 
+def test_the_observed_columns_on_awkward_tables(spark, awkward_dir):
+    rows = read_table(awkward_dir, ARTISTS.staging_table)
+    *_, before, today, target = sorted({row["stats_date"] for row in rows})
+    whole = pd.DataFrame(row for row in rows if None not in row.values())
+
+    ranks = whole.groupby(["stats_date", "tag", "name"])["rank"].min()
+    exits = [(*entry, rank, entry not in ranks[target]) for entry, rank in ranks[today].items()]
+    scored = models.chart_exit_prediction(spark, awkward_dir).where("exit_probability BETWEEN 0 AND 1")
+    assert_same_rows(scored.drop("exit_probability"), exits)
+
+    totals = whole.pivot_table("playcount", "name", "stats_date", "max")[[before, today, target]].dropna()
+    gains = totals.diff(axis=1)[[today, target]].astype(int).itertuples()
+    forecasts = models.play_gain_forecast(spark, awkward_dir).where("predicted_gain BETWEEN 0 AND 1e30")
+    assert_same_rows(forecasts.drop("predicted_gain"), gains)
+
+    assert_good_segments(models.artist_segments(spark, awkward_dir).toArrow().to_pandas())
+
+
 def assert_good_segments(segmented: pd.DataFrame) -> None:
     axes = segmented[["reach", "depth"]]
     plane = (axes - axes.mean()) / axes.std(ddof=0).where(axes.nunique() > 1, np.inf)
