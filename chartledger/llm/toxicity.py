@@ -37,6 +37,7 @@ _WORD_END = " "
 _ASCII_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _OTHER_PUNCTUATION = "«»‹›“”„‘’‚…–—¡¿· "
 _COPY_KEYS, _COPY_SHINGLE_WORDS = 4, 3
+_SCAN_SCHEMA = "words BIGINT, segments ARRAY<STRUCT<start INT, stop INT, score DOUBLE>>"
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("score", pa.float64())]))
 
 
@@ -69,12 +70,22 @@ class ChanceLaw(NamedTuple):
         return F.log1p(F.aggregate(segments, F.lit(0.0), lambda total, s: total + self.surprise(s["score"], words)))
 
 
+class Curve(NamedTuple):
+    """A logistic curve that rises from a ``floor``, the share of toxic texts among those without any evidence."""
+
+    floor: float
+    slope: float
+    intercept: float
+
+    def at(self, evidence: Column) -> Column:
+        return self.floor + (1 - self.floor) / (1 + F.exp(-self.intercept - self.slope * evidence))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
     chance: ChanceLaw
-    slope: float
-    intercept: float
+    curve: Curve
 
     def score(
         self, documents: DataFrame, text: str = "text", into: str = "toxicity", significance: float = 0.05
@@ -85,10 +96,12 @@ class ToxicityModel:
         counted in runs of letters and digits, its ``score`` and its ``p_value``. Every row is scored, on its text
         alone and without a shuffle. Null and empty texts score like any text without cues.
         """
-        scanned = _scan(documents, text_or_empty(text), self.lexicon, into)
+        lexicon, chance = documents.sparkSession.sparkContext.broadcast(self.lexicon), self.chance
+        schema = f"`{into}` STRUCT<{_SCAN_SCHEMA}>"
+        scanned = add_computed(documents, text_or_empty(text), lambda texts: [_scan(texts, lexicon.value)], schema)
         segments, words = F.col(into)["segments"], F.col(into)["words"]
-        tested = F.transform(segments, lambda s: s.withField("p_value", F.exp(-self.chance.surprise(s["score"], words))))
-        probability = 1 / (1 + F.exp(-self.intercept - self.slope * self.chance.evidence(segments, words)))
+        tested = F.transform(segments, lambda s: s.withField("p_value", F.exp(-chance.surprise(s["score"], words))))
+        probability = self.curve.at(chance.evidence(segments, words))
         passages = F.filter(tested, lambda passage: passage["p_value"] <= significance)
         return scanned.withColumn(into, F.struct(probability.alias("score"), passages.alias("passages")))
 
@@ -113,7 +126,7 @@ def train_toxicity_model(
     chance = _fit_chance_law(scans.where("label = 0"), min_log_odds)
     evidence = F.round(chance.evidence(F.col("segments"), F.col("words")), 2).alias("evidence")
     histogram = scans.groupBy(evidence, "label").agg(F.sum("weight")).collect()
-    return ToxicityModel(lexicon, chance, *_fit_logistic(np.array(sorted(histogram), float).reshape(-1, 3)))
+    return ToxicityModel(lexicon, chance, _fit_curve(np.array(sorted(histogram), float).reshape(-1, 3)))
 
 
 def maximal_segments(places: Sequence[int], scores: Sequence[float], background: float) -> list[tuple[int, int, float]]:
@@ -147,7 +160,7 @@ def _words(texts: pa.Array) -> Words:
     return words._replace(vocabulary=pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.string())), _OTHER_PUNCTUATION))
 
 
-def _segments(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
+def _scan(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     words = _words(texts)
     scores = lexicon.word_scores(words.vocabulary)[words.codes]
     hits = np.flatnonzero(scores)
@@ -157,14 +170,6 @@ def _segments(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     return pa.StructArray.from_arrays([np.diff(words.bounds), pa.array(found, _SEGMENTS)], names=["words", "segments"])
 
 
-_SCAN_SCHEMA = "words BIGINT, segments ARRAY<STRUCT<start INT, stop INT, score DOUBLE>>"
-
-
-def _scan(documents: DataFrame, text: Column, lexicon: Lexicon, into: str) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
-    return add_computed(documents, text, lambda texts: [_segments(texts, shared.value)], f"`{into}` STRUCT<{_SCAN_SCHEMA}>")
-
-
 def _by_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for fold in range(FOLDS):
@@ -177,7 +182,7 @@ def _scan_held_out(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, part in _by_fold(batches):
-            words, segments = _segments(part["text"], shared.value[fold]).flatten()
+            words, segments = _scan(part["text"], shared.value[fold]).flatten()
             yield pa.record_batch({"label": part["label"], "weight": part["weight"], "words": words, "segments": segments})
 
     return examples.mapInArrow(scan, f"label INT, weight DOUBLE, {_SCAN_SCHEMA}")
@@ -230,37 +235,52 @@ def _learn_lexicons(examples: DataFrame, prior_words: float, min_log_odds: float
 
     totals = counts.agg(sums("toxic"), sums("clean")).first()
 
-    def log_odds(index: int) -> Column:
+    def is_cue(index: int) -> Column:
         all_toxic, all_clean = totals["toxic"][index], totals["clean"][index]
         if not (all_toxic and all_clean):
-            return F.lit(None).cast("double")
+            return F.lit(False)
         toxic = F.col("toxic")[index] + prior_words * all_toxic / (all_toxic + all_clean)
         clean = F.col("clean")[index] + prior_words * all_clean / (all_toxic + all_clean)
         estimate = F.log(toxic / all_toxic) - F.log(clean / all_clean)
         clear = estimate - 2 * F.sqrt(1 / toxic + 1 / clean) >= min_log_odds
-        return F.when(clear & (F.col("toxic")[index] >= min_share * all_toxic), estimate)
+        return clear & (F.col("toxic")[index] >= min_share * all_toxic)
 
     stems = (F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS)
     forms = F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *stems))
     by_form = counts.withColumn("cue", F.explode(forms))
     rated = by_form.groupBy("cue").agg(sums("toxic"), sums("clean"))
-    rated = rated.select("cue", F.array(*map(log_odds, range(len(without)))).alias("log_odds"), "toxic", "clean")
-    found = sorted(rated.where(F.exists("log_odds", F.isnotnull)).collect())
+    rated = rated.withColumn("clear", F.array(*map(is_cue, range(len(without)))))
+    found = sorted(rated.where(F.array_contains("clear", True)).collect())
 
     def lexicon(index: int) -> Lexicon:
-        cues = {row.cue: row.log_odds[index] for row in found if row.log_odds[index] is not None}
-        outermost = [r for r in found if r.cue in cues and not any(r.cue[:n] in cues for n in range(len(r.cue)))]
-        toxic, clean = (
-            math.log1p(-sum(row[side][index] for row in outermost) / (totals[side][index] + prior_words))
-            for side in ("toxic", "clean")
-        )
-        return Lexicon(cues, toxic - clean)
+        cues = {row.cue: np.array([row.toxic[index], row.clean[index]]) for row in found if row.clear[index]}
+        return _score_cues(cues, np.array([totals.toxic[index], totals.clean[index]]), prior_words, min_log_odds)
 
     return list(map(lexicon, range(len(without))))
 
 
+def _score_cues(counts: dict[str, np.ndarray], totals: np.ndarray, prior_words: float, min_log_odds: float) -> Lexicon:
+    """Score each cue by the (toxic, clean) counts that no longer cue accounts for, with its own counts as the prior.
+
+    So a beginning that is common in toxic texts only because of one insult does not taint its other words.
+    """
+    unclaimed = {cue: own.copy() for cue, own in counts.items()}
+    for cue, own in counts.items():
+        if shorter := [cue[:length] for length in STEM_LENGTHS if length < len(cue) and cue[:length] in counts]:
+            unclaimed[shorter[-1]] -= own
+    cues, covered = {}, np.zeros(2)
+    for cue, own in counts.items():
+        prior = own + prior_words * totals / totals.sum()
+        toxic, clean = (unclaimed[cue] + prior_words * prior / prior.sum()) / totals
+        if math.log(toxic / clean) >= min_log_odds:
+            cues[cue] = min(math.log(toxic / clean), math.log(prior[0] / totals[0] * totals[1] / prior[1]))
+            covered += unclaimed[cue]
+    toxic, clean = np.log1p(-covered / (totals + prior_words))
+    return Lexicon(cues, float(toxic - clean))
+
+
 def _fit_chance_law(clean_scans: DataFrame, floor: float) -> ChanceLaw:
-    """Fit an exponential tail to the clean examples' segments above ``floor``. One made-up segment is the prior."""
+    """Fit an exponential tail to the clean examples' segments above ``floor``. One imagined segment is the prior."""
     excess = F.aggregate("segments", F.lit(0.0), lambda total, segment: total + segment["score"] - floor)
     amounts = (F.col("words"), F.size("segments"), excess)
     totals = clean_scans.agg(*(F.sum(F.col("weight") * amount) for amount in amounts)).first()
@@ -268,15 +288,20 @@ def _fit_chance_law(clean_scans: DataFrame, floor: float) -> ChanceLaw:
     return ChanceLaw(math.log(segments / words) + floor * segments / excess, segments / excess)
 
 
-def _fit_logistic(histogram: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept for rows of (evidence, label, weight), by Newton's method with a slight pull to no slope."""
-    # One made-up example without evidence, a tenth toxic, keeps the intercept finite.
+def _fit_curve(histogram: np.ndarray) -> Curve:
+    """Fit rows of (evidence, label, weight) by expectation-maximisation, with a slight pull towards no slope.
+
+    Each step divides the toxic examples between the floor and the logistic part, and takes a Newton step on the latter.
+    """
+    # One imagined example without evidence, a tenth toxic, keeps the fit finite.
     evidence, label, weight = np.vstack([histogram, [0, 1, 0.1], [0, 0, 0.9]]).T
-    inputs, ridge = np.column_stack([evidence, np.ones(len(evidence))]), np.diag([0.05, 1e-9])
-    line = np.zeros(2)
-    for _ in range(100):
+    inputs, ridge = np.column_stack([evidence, np.ones(len(evidence))]), np.diag([0.02, 1e-9])
+    floor, line = 0.05, np.zeros(2)
+    for _ in range(300):
         fitted = 0.5 + 0.5 * np.tanh(inputs @ line / 2)
+        explained = label * fitted / (floor + (1 - floor) * fitted)
+        floor = weight @ (label - explained) / (weight @ (1 - explained))
         curvature = inputs.T * (weight * fitted * (1 - fitted)) @ inputs + ridge
-        step = np.linalg.solve(curvature, inputs.T @ (weight * (fitted - label)) + ridge @ line)
+        step = np.linalg.solve(curvature, inputs.T @ (weight * (fitted - explained)) + ridge @ line)
         line -= step / max(1, np.abs(step).max())
-    return float(line[0]), float(line[1])
+    return Curve(float(floor), *line.tolist())
