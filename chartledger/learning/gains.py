@@ -19,7 +19,6 @@ from chartledger.functions.rows import stack
 from chartledger.operators.snapshots import history_of
 from chartledger.runtime.scratch import materialize
 
-_RECENT_RUNS = 14
 _FEATURES = ["to_median", "to_mean", "backlog"]
 
 
@@ -40,8 +39,11 @@ def backtest(totals: DataFrame, calendar: RunCalendar, model_path: str) -> DataF
     )
 
 
-def outlooks(totals: DataFrame, next_run: date) -> DataFrame:
-    """For each total but an artist's first, what was known then about the gain until its next total or ``next_run``."""
+def outlooks(totals: DataFrame, next_run: date, recent_runs: int = 14) -> DataFrame:
+    """For each total but an artist's first, what was known then about the gain until its next total or ``next_run``.
+
+    An artist's usual rate is taken from its ``recent_runs`` latest gains, so that it follows a lasting change.
+    """
     history = history_of("name")
     last_seen, gain = F.lag("stats_date").over(history), change_since_previous("playcount", history)
     steps = totals.withColumns(
@@ -54,7 +56,7 @@ def outlooks(totals: DataFrame, next_run: date) -> DataFrame:
         }
     )
     last_moved = F.max(F.when(~F.col("gain").eqNullSafe(0), F.col("stats_date"))).over(history)
-    recent = F.sort_array(F.collect_list("rate").over(history.rowsBetween(1 - _RECENT_RUNS, 0)))
+    recent = F.sort_array(F.collect_list("rate").over(history.rowsBetween(1 - recent_runs, 0)))
     known = steps.withColumns({"stalled_days": F.datediff("stats_date", last_moved), "rates": recent})
 
     count = F.array_size("rates")

@@ -62,21 +62,23 @@ def audience_points(artist_staging: DataFrame) -> DataFrame:
     return counters.selectExpr("name", "ln(listeners) AS reach", "ln(playcount / listeners) AS depth")
 
 
-def fit_segments(points: DataFrame, max_steps: int = 200) -> Segmentation:
-    """Learn the segments of :func:`audience_points`. There are fewer than four only if the distinct points are."""
+def fit_segments(points: DataFrame) -> Segmentation:
+    """Learn the segments of :func:`audience_points`. There are fewer than four only if the distinct points are.
+
+    The fit runs until it has settled, which it must: every step that moves an artist lowers the error.
+    """
     model = _scaling(points)
     x, y = model.coordinates()
     quadrant = (x > 0).cast("int") * 2 + (y > 0).cast("int")
     model = _centred_on(_groups(points, model, quadrant, quadrant), points, model)
     previous = None
-    for _ in range(max_steps):
+    while True:
         groups = _groups(points, model, model.segment(), (previous or model).segment())
         # ``model`` holds the means of the segments of ``previous``, so this counts who is not nearest to their own.
         if previous and sum(row.moved for row in groups) <= _RESTLESS_SHARE * sum(row.artists for row in groups):
             return previous
         previous = model if len(groups) == len(model.centres) else None
         model = _centred_on(groups, points, model)
-    return model
 
 
 def _scaling(points: DataFrame) -> Segmentation:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import any_null, first_by, highest
 from chartledger.model import Feed
-from chartledger.runtime.parallelism import spread
 
 
 def history_of(*key: str) -> WindowSpec:
@@ -28,11 +27,13 @@ def best_rows(feed: Feed, rows: DataFrame, key: Sequence[str], one_day: bool = F
 
     Rows known to be of ``one_day`` are shuffled by key alone, which spares a following step on the key its own shuffle.
     """
-    best = first_by(preference(feed), *feed.measures).alias("best")
+    # A lone counter needs no struct to choose by, which lets Spark aggregate by hashing instead of sorting.
+    lone = F.struct(F.max(feed.measures[0]).alias(feed.measures[0]))
+    best = (first_by(preference(feed), *feed.measures) if len(feed.measures) > 1 else lone).alias("best")
     if one_day:
         chosen = rows.groupBy(*key).agg(F.max("stats_date").alias("stats_date"), best)
     else:
-        chosen = spread(rows, *key).groupBy(*key, "stats_date").agg(best)
+        chosen = rows.groupBy(*key, "stats_date").agg(best)
     return chosen.select("stats_date", *key, "best.*")
 
 

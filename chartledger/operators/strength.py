@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.operators.graph import STEPS_PER_TABLE, iterate
+from chartledger.operators.graph import iterate
 from chartledger.operators.ordering import running_total
 from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize
@@ -21,7 +21,7 @@ _SERIES_TERMS = 16
 _SEAT = ["name", "sign", "own", "wins", "strength"]
 
 
-def fit_strengths(places: DataFrame, iterations: int, small_pool: int = 256) -> DataFrame:
+def fit_strengths(places: DataFrame, iterations: int) -> DataFrame:
     """From one ``rank`` per ``tag`` and ``name``, each name's ``games``, ``wins`` and ``strength``.
 
     Everyone also gets one win and one loss against an imaginary opponent of strength 1, which keeps strengths finite
@@ -32,19 +32,14 @@ def fit_strengths(places: DataFrame, iterations: int, small_pool: int = 256) ->
     ranks = ranks.selectExpr("tag", "rank", "preceding AS wins", "count AS tied", "total AS listed")
     entries = materialize(skew_join(places, ranks, ["tag", "rank"]))
     seats = materialize(_seats(entries))
-    is_small = F.col("size") <= small_pool
-    all_small = seats.where(~is_small).isEmpty()
     updated = F.expr("(sum(wins) + 1) / (2 / (max(strength) + 1) + sum(sign * pool_sum - own / (2 * strength)))")
 
     def step(strengths: DataFrame) -> DataFrame:
-        rated = skew_join(seats, strengths, "name")
-        summed = _sums_in_small_pools(rated.where(is_small))
-        if not all_small:
-            summed = summed.unionByName(_sums_in_large_pools(rated.where(~is_small)))
+        summed = _with_pool_sums(skew_join(seats, strengths, "name"))
         return summed.groupBy("name").agg(updated.alias("strength"))
 
     start = seats.select("name").distinct().withColumn("strength", F.lit(1.0))
-    strengths = iterate(start, step, iterations, steps_per_table=STEPS_PER_TABLE if all_small else 1)
+    strengths = iterate(start, step, iterations, steps_per_table=1)
     records = entries.groupBy("name").agg(F.expr("sum(listed - tied) AS games"), F.sum("wins").alias("wins"))
     return records.join(strengths, "name", "left").fillna({"strength": 1.0})
 
@@ -63,16 +58,8 @@ def _seats(entries: DataFrame) -> DataFrame:
     )
 
 
-def _sums_in_small_pools(rated: DataFrame) -> DataFrame:
-    """``pool_sum`` is the sum of 1 / (own strength + member's strength) over all members of a seat's pool."""
-    pools = rated.groupBy("pool").agg(F.expr(f"collect_list(struct({', '.join(_SEAT)})) AS members"))
-    seats = pools.selectExpr("members.strength AS others", "inline(members)")
-    pool_sum = "aggregate(others, 0D, (total, other) -> total + 1 / (strength + other))"
-    return seats.selectExpr(*_SEAT, f"{pool_sum} AS pool_sum")
-
-
-def _sums_in_large_pools(rated: DataFrame) -> DataFrame:
-    """The same sum in linear time, from narrow bands of strength.
+def _with_pool_sums(rated: DataFrame) -> DataFrame:
+    """Add ``pool_sum``, the sum of 1 / (own strength + member's strength) over a seat's pool, from bands of strength.
 
     For a member at c(1 - d) in the band around c, 1 / (s + c(1 - d)) is the geometric series in cd / (s + c), divided
     by s + c. So the power sums of the offsets d are all that needs to be known of a band, however many members it has.

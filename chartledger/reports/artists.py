@@ -9,7 +9,7 @@ from chartledger.functions.dates import week_start
 from chartledger.functions.numbers import change_since_previous, floor_divide
 from chartledger.functions.rows import first_by, highest, stack
 from chartledger.operators.snapshots import artist_totals, history_of
-from chartledger.runtime.parallelism import skew_join, spread
+from chartledger.runtime.parallelism import skew_join
 
 _ARTIST_DAY = ["artist", "stats_date"]
 
@@ -110,7 +110,7 @@ def reconcile_totals(artists: DataFrame, tracks: DataFrame, albums: DataFrame) -
     """Each artist's own play total per day beside the sums over its listed tracks and albums."""
 
     def summed(children: DataFrame, column: str) -> DataFrame:
-        rows = spread(children.dropna(), "artist", "name")
+        rows = children.dropna()
         titles = rows.groupBy(*_ARTIST_DAY, "name").agg(F.max("playcount").alias("playcount"))
         return titles.groupBy(_ARTIST_DAY).agg(F.sum("playcount").alias(column))
 

@@ -1,19 +1,12 @@
-"""Keeping work even: over the tasks of a join with a hot key, and over the cores when the input is small."""
+"""Keeping work even over the tasks of a join with a hot key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.runtime import files
-
-_FEW_FILES = 4
-# Below this range one core is enough. Above it Spark splits the files by itself.
-_UNSPLIT_BYTES = range(256 << 10, 12 << 20)
-
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join on a key of which one value, such as a catch-all artist, may hold a large share of ``rows``.
@@ -26,18 +19,3 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how:
     key = [key] if isinstance(key, str) else list(key)
     left, right = (side.withColumn("_key_hash", F.hash(*key)) for side in (rows, other))
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share out rows that come from a few small, tightly packed files, ahead of costly work on them.
-
-    Any larger input is returned as it is: it already occupies every core, and is reduced before its first shuffle.
-    """
-    if rows.isStreaming:
-        return rows
-    spark = rows.sparkSession
-    # Asked of the JVM directly, so that the paths of a table with very many files are counted without being fetched.
-    paths = rows._jdf.inputFiles()
-    if len(paths) > _FEW_FILES or sum(files.size(spark, unquote(path)) for path in paths) not in _UNSPLIT_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, *key)

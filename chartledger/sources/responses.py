@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, FEEDS, TRACKS
-from chartledger.runtime.parallelism import spread
 
 # Where in its answer each of the three listing methods puts its list.
 _LIST_PATHS = {
@@ -43,7 +42,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
              WHEN array_size(items) = 0 THEN 'empty'
              ELSE 'ok' END AS status"""
     return (
-        spread(responses, "response_id")
+        responses
         # Behind a generator the body is parsed once; as a plain column it would be parsed again in every later filter.
         .selectExpr("*", f"explode({_documents()}) AS document")
         .selectExpr("*", f"CASE method {lists} END AS items", f"{answer} AS answer")

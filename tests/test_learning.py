@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chartledger.learning import recommendations, segments
+from chartledger.learning import gains, recommendations, segments
 from chartledger.model import ARTISTS
 from chartledger.queries import charts_sql, models
 from tests.support import assert_same_rows, day, frame, read_table, rows_of, run_sql, write_tables
@@ -63,6 +63,14 @@ def test_gain_forecasts_beat_the_latest_rate_without_seeing_the_outcome(spark, s
     assert np.allclose(again.predicted_gain, forecasts.predicted_gain[again.index], rtol=1e-9)
 
 
+def test_the_usual_rate_of_a_long_history_comes_from_its_recent_runs(spark):
+    totals = np.cumsum([1000] * 40 + [10] * 20).tolist()
+    rows = [("A", day(number), total) for number, total in enumerate(totals, start=1)]
+    history = frame(spark, "name STRING, stats_date DATE, playcount BIGINT", rows)
+    pulls = [gains.outlooks(history, day(61), runs).orderBy("stats_date").tail(1)[0].to_median for runs in (14, 60)]
+    assert pulls == pytest.approx([0, np.log(1001 / 11)])
+
+
 @pytest.mark.parametrize("days", [2, 3])
 def test_models_cope_with_a_short_history_in_which_nothing_happens(spark, tmp_path, days):
     rows = [(name, "Doom", 1, 10 * number, 1, day(number)) for name in "AB" for number in range(1, days + 1)]

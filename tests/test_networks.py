@@ -118,5 +118,5 @@ def test_strengths_from_chart_summaries_equal_those_from_all_games(spark):
             for name, own in strength.items()
         }
 
-    fitted = fit_strengths(frame(spark, "tag STRING, name STRING, rank INT", places), iterations=4, small_pool=10)
+    fitted = fit_strengths(frame(spark, "tag STRING, name STRING, rank INT", places), iterations=4)
     assert_same_rows(fitted, [(name, len(games[name]), wins[name], strength[name]) for name in games])

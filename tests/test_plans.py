@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartledger.model import ALBUMS, TRACKS
 from chartledger.queries import charts, dimensions, extraction_steps, merge_steps, tracks
-from chartledger.runtime.parallelism import skew_join, spread
+from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.session import overriding
 from chartledger.sources.dataset import Dataset
 from tests.support import day, plan_of
@@ -83,9 +83,12 @@ def test_one_date_is_read_without_the_files_of_others(spark, warehouse, awkward_
     assert {file.split("/")[-2] for file in table.read([day(2)]).inputFiles()} == {f"stats_date={day(2)}"}
 
 
-def test_only_a_small_unsplit_input_is_spread(spark, data_root, tmp_path):
-    packed = Dataset(spark, f"{data_root}/sf0.01").staging(TRACKS)
-    assert spread(packed, "name").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    packed.repartition(16).write.parquet(str(tmp_path / "split"))
-    split = spark.read.parquet(str(tmp_path / "split"))
-    assert spread(split, "name") is split
+@pytest.mark.parametrize("query", [tracks.track_snapshot_diff, tracks.track_title_variants], ids=lambda q: q.__name__)
+def test_one_small_file_and_many_files_get_the_same_plan(spark, data_root, tmp_path, query):
+    packed = Dataset(spark, f"{data_root}/sf0.01")
+    packed.staging(TRACKS).repartition(16).write.parquet(str(tmp_path / f"{TRACKS.staging_table}.parquet"))
+
+    def operators(folder) -> list[str]:
+        return re.findall(r"- (\w+)", plan_of(query(spark, str(folder))))
+
+    assert operators(packed.folder) == operators(tmp_path)
