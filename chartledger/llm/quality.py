@@ -33,8 +33,10 @@ BUCKET_BITS = 20
 NGRAM_LENGTHS = (2, 3, 4)
 # Every text has one end mark, so an empty text has a vector too and short texts can be told from long ones.
 _END_BUCKET = 0
-# All pairs of a word with itself share a vector, so stuttering is recognised in words never seen before.
+# A word that repeats the one before has this vector alone, so stuttering is recognised in words never seen before.
 _STUTTER_BUCKET = 1
+# The softmax layer learns far more slowly than the vectors, or it would shrink to nothing while they are still noise.
+_OUTPUT_PACE = 0.001
 
 
 class _Features(NamedTuple):
@@ -65,9 +67,10 @@ class QualityModel:
         def compute(texts: pa.Array) -> list[pa.Array]:
             words, subwords, owners, pairs = _features(texts)
             margin, texts_of_words = shared.value, owners_of(words.bounds)
-            per_word = np.bincount(owners, margin[subwords])[words.codes] + margin[pairs]
+            is_new = pairs != _STUTTER_BUCKET
+            per_word = np.bincount(owners, margin[subwords])[words.codes] * is_new + margin[pairs]
             total = np.bincount(texts_of_words, per_word, len(texts)) + margin[_END_BUCKET]
-            count = np.bincount(texts_of_words, np.bincount(owners)[words.codes] + 1, len(texts)) + 1
+            count = np.bincount(texts_of_words, np.bincount(owners)[words.codes] * is_new + 1, len(texts)) + 1
             return [pa.array(0.5 + 0.5 * np.tanh(total / count / 2), pa.float64())]
 
         return add_computed(documents, text_or_empty(text), compute, f"`{into}` DOUBLE")
@@ -79,7 +82,7 @@ def train_quality_model(
     max_bytes: int = 32 << 20,
     dimensions: int = 8,
     steps: int = 25_000,
-    learning_rate: float = 0.5,
+    learning_rate: float = 2.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from ``text`` and ``label`` (1 is good, 0 is junk) by stochastic gradient descent.
@@ -105,8 +108,8 @@ def train_quality_model(
         # The step is scaled so that a document's mean moves equally far however many features it has.
         vectors -= np.outer(shares, output @ error * (rate / (shares @ shares)))
         embeddings[buckets] = vectors
-        output -= np.outer(hidden, error * (rate / (1 + hidden @ hidden)))
-        bias -= 0.1 * rate * error
+        output -= np.outer(hidden, error * (_OUTPUT_PACE * rate / (1 + hidden @ hidden)))
+        bias -= _OUTPUT_PACE * rate * error
     return QualityModel(embeddings, output, bias)
 
 
@@ -132,7 +135,7 @@ def _sample_bags(
 
 def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, subwords, owners, pairs = _features(text)
-    uses = np.bincount(words.codes, minlength=len(words.vocabulary))[owners]
+    uses = np.bincount(words.codes[pairs != _STUTTER_BUCKET], minlength=len(words.vocabulary))[owners]
     buckets, places = np.unique(np.concatenate([subwords, pairs, [_END_BUCKET]]), return_inverse=True)
     counts = np.bincount(places, np.concatenate([uses, np.ones(len(pairs) + 1)]))
     return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
