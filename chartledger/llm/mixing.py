@@ -148,20 +148,26 @@ def _source_table(sized: DataFrame, weights: Weights, share: float, max_repeats:
 def _lay_tapes(documents: DataFrame, seed: int) -> DataFrame:
     """One row for each use of a document, with its ``repeat`` and the ``offset`` of its first word on the tape.
 
-    The last, partial pass takes documents while they fit, and then the one that best fills the gap, if any helps.
+    The last, partial pass takes documents while they fit. If a long one then leaves a gap, the short ones among the
+    rest move forward, and finally the one that best fills what remains is taken, if any helps.
     """
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    placed = running_total(documents, ["tape"], order, F.col("size"))
-    placed = materialize(placed.withColumn("fits", F.expr("preceding + size <= remainder")))
-    spare = placed.where("NOT fits")
-    # Both aggregates have one row per source, and the sources have been counted.
-    gaps = spare.groupBy("tape").agg(F.max(F.col("remainder") - F.col("preceding")).alias("gap"))
-    misfit = F.struct(F.abs(F.col("size") - F.col("gap")), "preceding")
-    fillers = spare.join(F.broadcast(gaps), "tape").where("size < 2 * gap").groupBy("tape", "gap")
-    placed = placed.join(F.broadcast(fillers.agg(F.min_by("preceding", misfit).alias("filler"))), "tape", "left")
+    shuffled, fits = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], F.expr("preceding + size <= remainder")
+
+    def beyond_the_end(tapes: DataFrame) -> DataFrame:
+        gaps = tapes.where(~fits).groupBy("tape").agg(F.max(F.col("remainder") - F.col("preceding")).alias("gap"))
+        # An aggregate by tape has one row per source, and the sources have been counted.
+        return tapes.where(~fits).join(F.broadcast(gaps), "tape")
+
+    first = materialize(running_total(documents, ["tape"], shuffled, F.col("size")).drop("total"))
+    rest = beyond_the_end(first).withColumn("is_long", 4 * F.col("size") > F.col("gap"))
+    rest = running_total(rest.drop("preceding"), ["tape"], ["is_long", *shuffled], F.col("size"))
+    rest = materialize(rest.withColumn("preceding", F.expr("remainder - gap + preceding")).select(*first.columns))
+    best_fit = F.min_by("preceding", F.struct(F.abs(F.col("size") - F.col("gap")), "preceding")).alias("filler")
+    fillers = beyond_the_end(rest).where("size < 2 * gap").groupBy("tape", "gap").agg(best_fit)
+    placed = first.unionByName(rest).join(F.broadcast(fillers), "tape", "left")
 
     fills = F.col("preceding").eqNullSafe(F.col("filler"))
-    times = F.col("passes") + (F.col("fits") | fills).cast("int")
+    times = F.col("passes") + (fits | fills).cast("int")
     uses = placed.where(times > 0).withColumn("repeat", F.explode(F.sequence(F.lit(0), times - 1)))
     in_gap = fills & (F.col("repeat") == F.col("passes"))
     within = F.when(in_gap, F.col("remainder") - F.col("gap")).otherwise(F.col("preceding"))
