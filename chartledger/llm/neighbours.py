@@ -2,8 +2,8 @@
 
 Every vector is projected on random lines, and each line keeps its projections as one sorted array. A query opens a
 window around its own projection on every line. Vectors that fall into enough of the windows are verified exactly.
-While the answer is not yet certain the windows widen, which stands in for rehashing at a larger radius, and only the
-newly covered entries are counted (Huang et al., "Query-Aware Locality-Sensitive Hashing for Approximate Nearest
+While the answer is not yet certain the windows widen, which stands in for rehashing at a larger radius without
+building another index (Huang et al., "Query-Aware Locality-Sensitive Hashing for Approximate Nearest
 Neighbor Search", 2015). One extra coordinate gives all vectors the same length, so that the largest inner product
 becomes the smallest distance (Neyshabur and Srebro, 2015).
 
@@ -26,7 +26,7 @@ from chartledger.operators.ordering import top_n
 
 # Half the width of a window, in standard deviations of the projected distance of a vector at the search radius.
 _WINDOW = 1.25
-_SMALLEST_RADIUS = 1e-3
+_FIRST_RADIUS, _GROWTH = 1 / 32, 1.3
 
 
 @dataclass(frozen=True)
@@ -59,22 +59,20 @@ class CollisionIndex:
         # Projections lie within 1 of zero and windows within 5, so the lines can follow each other in one array.
         self._origins = 10.0 * np.arange(hashing.lines)
         self._sorted = (np.take_along_axis(projections, order, axis=1) + self._origins[:, None]).ravel()
-        self._owners = order.ravel()
+        # A window is a range of a sorted array, so a vector's place there tells whether it collides.
+        self._places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(vectors)))
 
     def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and inner products of the best ``k`` vectors found, other than the ``excluded`` ones (a mask)."""
         direction = _within_unit_ball(query[None])[0]
         centres = self._lines[:, :-1] @ direction + self._origins
         reach = _WINDOW / math.sqrt(self._lines.shape[1])
-        left = right = np.searchsorted(self._sorted, centres)
-        counts, unseen = np.zeros(len(self._vectors), np.int64), ~excluded
+        line_starts, unseen = len(self._vectors) * np.arange(len(centres)), ~excluded
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        k, radius = min(k, np.count_nonzero(unseen)), _SMALLEST_RADIUS
+        k, radius = min(k, np.count_nonzero(unseen)), _FIRST_RADIUS
         while k:
-            wider = np.searchsorted(self._sorted, [centres - reach * radius, centres + reach * radius])
-            ends = zip(np.append(wider[0], right).tolist(), np.append(left, wider[1]).tolist())
-            counts += np.bincount(np.concatenate([self._owners[a:b] for a, b in ends]), minlength=len(counts))
-            left, right = wider
+            ends = np.searchsorted(self._sorted, [centres - reach * radius, centres + reach * radius]) - line_starts
+            counts = self._collisions(*ends.astype(self._places.dtype)[:, :, None])
 
             fresh = np.flatnonzero((counts >= self._threshold) & unseen)
             unseen[fresh] = False
@@ -85,11 +83,16 @@ class CollisionIndex:
             needed = self._distance(rows[-1], direction) if len(rows) == k else math.inf
             if needed <= radius:
                 break
-            # Counts grow no faster than the windows, so a smaller step could not bring k vectors to the threshold.
-            kth_count = np.partition(counts, -k)[-k]
-            radius = min(needed, 4 / reach, radius * max(1.1, self._threshold / (kth_count + 1)))
+            # Counts grow no faster than the windows, so low counts allow a long step.
+            kth_count = int(np.partition(counts.astype(np.int32), -k)[-k])
+            radius = min(needed, 4 / reach, radius * _GROWTH * max(1, self._threshold / (kth_count + 1)))
         return rows, scores
 
+    def _collisions(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """In how many of the windows each vector lies. A place before its window wraps round to a large offset."""
+        inside = (self._places - starts < stops - starts).view(np.uint8)
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside)))
+
     def _distance(self, row: int, direction: np.ndarray) -> float:
         return math.sqrt(max(0, 2 - 2 * self._scaled[row] @ direction))
 
@@ -102,7 +105,7 @@ def nearest_neighbours(
     shard_rows: int = 8192,
     block_rows: int = 512,
 ) -> DataFrame:
-    """For each query the ``k`` vectors found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` vectors found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id. Scores are
     exact in double precision, and ties go to the smaller id. Every vector is indexed and no candidate list is capped.
