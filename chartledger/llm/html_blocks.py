@@ -15,6 +15,7 @@ _BLOCK_TAGS = frozenset(
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html label legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
+_PAGE_TAGS = ("page", "html", "body")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not page text, each with the pattern of its end.
 _SKIPPED = {
@@ -43,7 +44,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_NEAREST_ANCESTORS = 3
+_NEAREST_ANCESTORS = 4
 
 
 @dataclass(eq=False, slots=True)
@@ -57,18 +58,27 @@ class Element:
     surrounding_names: int = 0
     articles: int = 0
     article_names: int = 0
+    article: Element | None = None
+    """The innermost ``article`` element that this one is, or is in."""
 
     def child(self, tag: str, attributes: str) -> Element:
         hints = _hints(attributes)
-        return Element(
+        child = Element(
             tag,
             self,
             self.tags if tag in self.tags else self.tags | {tag},
             self.surrounding_tags + (tag in _SURROUNDING_TAGS),
-            self.surrounding_names + (hints.surrounding and tag not in ("html", "body")),
+            self.surrounding_names + (hints.surrounding and tag not in _PAGE_TAGS),
             self.articles + (tag == "article"),
             self.article_names + (hints.article or tag == "main"),
         )
+        child.article = child if tag == "article" else self.article
+        return child
+
+    @property
+    def marks(self) -> int:
+        """How many signs there are that this belongs to the surroundings of an article."""
+        return self.surrounding_tags + self.surrounding_names + (self.articles > 1)
 
     def container(self) -> Element:
         """The nearest element that stands for a section of the page."""
@@ -146,7 +156,7 @@ def leaf_blocks(html: str) -> list[Block]:
         if hidden_depth:
             hidden_depth += (tag == hidden_tag and tag not in _BLOCK_TAGS) * (-1 if is_end else 1)
         elif attributes and not is_end and tag not in _VOID_TAGS and _hints(attributes).hidden:
-            hidden_tag, hidden_depth, hidden_in = tag, int(tag not in ("html", "body")), element
+            hidden_tag, hidden_depth, hidden_in = tag, int(tag not in _PAGE_TAGS), element
     end_block()
     return blocks
 
@@ -168,43 +178,61 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     for text, element, linked in blocks:
         distance = min(_steps_to_common_ancestor(element, steps_up), 3)
         side = "after" if distance == 0 else side
-        place = f"{side}{distance}" if distance else "inside"
         by_tag = element.surrounding_tags > focus.surrounding_tags
         by_name = element.surrounding_names > focus.surrounding_names
-        nested = element.articles > max(focus.articles, 1)
-        marked = by_tag or by_name or nested
-        article = f"{bool(element.articles)}/{bool(focus.articles)}"
-        links = min(3 * linked // len(text), 2) + (linked > 0)
-        length = min(len(text).bit_length(), 9)
-        described.append(
-            [
-                "bias",
-                *(f"in:{tag}" for tag in element.tags - focus.tags),
-                f"tag:{element.tag}",
-                f"marks:{by_tag}/{by_name}/{nested}",
-                f"place:{place}/{marked}",
-                f"article:{article}/{marked}",
-                f"named:{bool(element.article_names)}/{bool(focus.article_names)}/{marked}",
-                f"title:{element.tag == 'h1'}/{place}/{article}/{links == 3}",
-                f"links:{links}/{element.tag}/{distance == 0}",
-                f"length:{length}/{distance == 0}",
-                f"ending:{text[-1] in '.!?'}/{'©' in text}/{distance == 0}",
+        elsewhere = bool(element.article and focus.article) and element.article is not focus.article
+        zone = "marked" if by_tag or by_name or elsewhere else "away" if distance else "inside"
+        features = [
+            f"zone:{zone}",
+            *(f"in:{tag}/{zone}" for tag in element.tags - focus.tags),
+            f"tag:{element.tag}/{zone}/{distance == 0}",
+            f"marks:{by_tag}/{by_name}/{elsewhere}",
+            f"place:{side}{distance}/{zone}",
+            f"links:{min(3 * linked // len(text), 2) + (linked > 0)}/{zone}",
+        ]
+        # An article's own blocks can have any shape, so that is looked at only for the others.
+        if zone != "inside":
+            features += [
+                f"article:{bool(element.article)}/{bool(focus.article)}/{zone}",
+                f"named:{bool(element.article_names)}/{bool(focus.article_names)}/{zone}",
+                f"length:{min(len(text).bit_length(), 9)}/{zone}",
+                f"ending:{text[-1] in '.!?'}/{'©' in text}/{zone}",
             ]
-        )
+        described.append(features)
     return described
 
 
 def _focus(blocks: list[Block]) -> Element:
-    """The container with the most unlinked text, where text counts less under each mark of surroundings."""
-    weights: Counter[Element] = Counter()
+    """The container with the most unlinked text, widened to the section with its headline or to its article.
+
+    Text counts more near a headline and in what is called an article, and far less under each mark of surroundings.
+    """
+    titled = set()
     for text, element, linked in blocks:
-        marks = element.surrounding_tags + element.surrounding_names + (element.articles > 1)
-        boost = (4 if element.articles else 1) * (2 if element.article_names else 1)
-        weight = (len(text) - linked + 200 * (element.tag == "h1" and not linked)) * boost / 1000 ** min(marks, 3)
-        container = element.container()
+        if element.tag == "h1" and not linked:
+            section = element.container()
+            titled.add(section.parent if section.parent and section.marks > section.parent.marks else section)
+
+    def titled_section(element: Element) -> Element | None:
+        for _ in range(_NEAREST_ANCESTORS):
+            if element.tag in _PAGE_TAGS:
+                break
+            if element in titled:
+                return element
+            element = element.parent
+        return None
+
+    lengths: Counter[Element] = Counter()
+    for text, element, linked in blocks:
+        lengths[element.container()] += (len(text) - linked) / 1000 ** min(element.marks, 3)
+    weights: Counter[Element] = Counter()
+    for container, length in lengths.items():
+        weight = length * 4 ** bool(container.article) * 2 ** bool(container.article_names)
+        weight *= 16 ** bool(titled_section(container))
         weights[container] += weight
-        weights[container.parent or container] += 0.7 * weight
-    return max(weights, key=weights.get)
+        weights[container.parent or container] += 0.6 * weight * (container.tag != "article")
+    densest = max(weights, key=weights.get)
+    return densest.article or titled_section(densest) or densest
 
 
 def _steps_to_common_ancestor(element: Element, known: dict[Element, int]) -> int:

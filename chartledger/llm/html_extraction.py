@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartledger.llm.batches import add_computed, bounds_of, owners_of, text_or_empty
 from chartledger.llm.html_blocks import Block, block_features, leaf_blocks
@@ -71,7 +70,10 @@ def train_main_text_model(
     pages = bounded_sample(rows, "html", max_examples, max_bytes, seed).mapInArrow(_describe, schema).toArrow()
     if not len(pages):
         raise ValueError("no example has any text")
-    pages = pages.sort_by("lot")
+    return _fit(pages.sort_by("lot"), regularization, iterations)
+
+
+def _fit(pages: pa.Table, regularization: float, iterations: int) -> MainTextModel:
     features, joints, labels = (pages[name].combine_chunks().flatten() for name in ("features", "joints", "labels"))
     names = features.flatten().unique().sort()
     chains = Chains(
@@ -83,9 +85,11 @@ def train_main_text_model(
     )
 
     parameters = np.zeros(len(names) + 8)
+    # Strong transitions would let a paragraph live on its neighbours, and be lost where adverts cut it off from them.
+    penalties = regularization * np.append(np.ones(len(names)), np.full(8, len(pages)))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, iterations + 1):
-        gradient = chains.gradient(parameters) - regularization * parameters
+        gradient = chains.gradient(parameters) - penalties * parameters
         # Adam, with a step that shrinks to nothing.
         mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
         rate = 0.3 * (1 - step / (iterations + 1))
