@@ -28,7 +28,7 @@ class Winnowing:
     window: int = 16
 
     def hashes(self, text: str) -> np.ndarray:
-        """The Karp-Rabin hash of each gram, as a difference of prefix sums. A shorter text is one gram, unless empty."""
+        """The Karp-Rabin hash of each gram, from prefix sums. A shorter text is one gram, unless it is empty."""
         letters = code_points(text) + np.uint64(1)
         gram = min(self.gram, len(letters)) or 1
         sums = np.zeros(len(letters) + 1, np.uint64)

@@ -97,7 +97,8 @@ def plan_mix(
     sources = F.broadcast(_source_table(sized, weights, share, max_repeats))
     sized = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
-    uses = materialize(_lay_tapes(sized.where("size > 0"), seed).withColumn("block", F.expr(f"offset DIV {block_words}")))
+    uses = _lay_tapes(sized.where("size > 0"), seed)
+    uses = materialize(uses.withColumn("block", F.expr(f"offset DIV {block_words}")))
     quotas = dict(uses.groupBy("tape").agg(F.max("block") + 1).collect())
     dealt = _deal_blocks(spark, [quotas.get(tape, 0) for tape in range(max(quotas, default=0) + 1)], shard_blocks, seed)
     identity = ["tape", "doc_id", "repeat"]
@@ -176,7 +177,7 @@ def _lay_tapes(documents: DataFrame, seed: int) -> DataFrame:
 
 
 def _deal_blocks(spark: SparkSession, block_counts: list[int], shard_blocks: int, seed: int) -> DataFrame:
-    """The ``shard`` of each ``tape``'s every ``block``. Shards take disjoint stretches of a permutation of each tape."""
+    """The ``shard`` of each ``tape``'s every ``block``. Shards take disjoint stretches of each permuted tape."""
     quotas = np.array(block_counts, np.int64)
     if quotas.sum() >= _MAX_BLOCKS:
         raise ValueError(f"the mix has {quotas.sum()} blocks; choose larger ones")

@@ -172,7 +172,8 @@ def _rare_shingle_candidates(documents: DataFrame, likeness: Likeness) -> DataFr
         skew_join(held, shared, "shingle")
         .withColumn("remaining", F.row_number().over(from_common))
         .where(f"100L * remaining >= {likeness.percent} * size")
-        .select("shingle", "size", "doc_id", reach.alias("reach"), F.struct("component_size", "component_id").alias("rank"))
+        .withColumns({"reach": reach, "rank": F.struct("component_size", "component_id")})
+        .select("shingle", "size", "doc_id", "reach", "rank")
     )
     seekers = entries.selectExpr("shingle", "doc_id AS a", "size AS a_size", "reach AS a_reach", "rank AS a_rank")
     shelves = entries.groupBy("shingle", "size").agg(F.max("reach").alias("reach"), F.max("rank").alias("rank"))

@@ -24,7 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.llm.batches import Words, add_computed, bytes_of, list_array, owners_of, slices, text_or_empty, texts_of
+from chartledger.llm.batches import (
+    Words,
+    add_computed,
+    bytes_of,
+    list_array,
+    owners_of,
+    slices,
+    text_or_empty,
+    texts_of,
+)
 from chartledger.llm.minhash import band_keys, signatures
 from chartledger.llm.shipping import broadcast_if_few
 from chartledger.runtime.parallelism import skew_join
@@ -157,7 +166,8 @@ def _words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters and digits."""
     data, bounds = bytes_of(texts)
     words = Words.of(texts_of(data.tobytes().translate(_ASCII_WORD_BYTES), bounds))
-    return words._replace(vocabulary=pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.string())), _OTHER_PUNCTUATION))
+    lowered = pc.utf8_lower(words.vocabulary.cast(pa.string()))
+    return words._replace(vocabulary=pc.utf8_trim(lowered, _OTHER_PUNCTUATION))
 
 
 def _scan(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
@@ -183,7 +193,7 @@ def _scan_held_out(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, part in _by_fold(batches):
             words, segments = _scan(part["text"], shared.value[fold]).flatten()
-            yield pa.record_batch({"label": part["label"], "weight": part["weight"], "words": words, "segments": segments})
+            yield part.select(["label", "weight"]).append_column("words", words).append_column("segments", segments)
 
     return examples.mapInArrow(scan, f"label INT, weight DOUBLE, {_SCAN_SCHEMA}")
 
@@ -217,8 +227,9 @@ def _count_words(examples: DataFrame) -> DataFrame:
             sightings = np.sort(owners_of(words.bounds) * size + distinct.indices.to_numpy()[words.codes])
             texts, codes = np.divmod(sightings[np.diff(sightings, prepend=-1) > 0], size)
             weight, label = part["weight"].to_numpy(), part["label"].to_numpy()
-            toxic, clean = (np.bincount(codes, (weight * (label == side))[texts], size).astype(float) for side in (1, 0))
-            yield pa.record_batch({"word": distinct.dictionary, "fold": np.full(size, fold), "toxic": toxic, "clean": clean})
+            toxic, clean = (np.bincount(codes, (weight * (label == y))[texts], size).astype(float) for y in (1, 0))
+            folds = np.full(size, fold)
+            yield pa.record_batch({"word": distinct.dictionary, "fold": folds, "toxic": toxic, "clean": clean})
 
     counts = examples.mapInArrow(count, "word STRING, fold BIGINT, toxic DOUBLE, clean DOUBLE")
     return counts.groupBy("word", "fold").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

@@ -36,7 +36,9 @@ class Rule(NamedTuple):
 class UrlClassifier:
     regression: LogisticRegressionModel
 
-    def judge(self, pages: DataFrame, rules: Iterable[Rule] = (), threshold: float = 0.5, url: str = "url") -> DataFrame:
+    def judge(
+        self, pages: DataFrame, rules: Iterable[Rule] = (), threshold: float = 0.5, url: str = "url"
+    ) -> DataFrame:
         """Add or replace ``host``, ``path``, ``risk``, ``rule`` and ``verdict``, without a shuffle.
 
         The longest rule that fits decides; of equally long ones a block wins. Without one ``rule`` is null, and a

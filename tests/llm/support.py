@@ -14,7 +14,8 @@ from tests.support import frame
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 ODD_TEXTS = [
-    *[None, "", " ", "\n\t\r\n", "a", "a a", "\0", "same", "same", "  padded  ", "x\x0by\x0cz\x1c\x85\u00a0w\u3000 \n v"],
+    *[None, "", " ", "\n\t\r\n", "a", "a a", "\0", "same", "same", "  padded  "],
+    "x\x0by\x0cz\x1c\x85 w　 \n v",
     *["It's I'LL they've 's'", "Cafe\u0301 J\u030c \u0301 <\u0338 İstanbul ΟΔΟΣ Straße ǅ ×÷ é.", "日本語のテキスト 🎉👩‍👩‍👧"],
     *["3.14159 1,000,000 ٣½", "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|> </w> x</w>", "wait...?! (yes) a.b,c"],
 ]
@@ -24,7 +25,7 @@ def prose(random: Random, words: int) -> str:
     """Pseudo-words, some common and most rare, in sentences."""
 
     def word() -> str:
-        syllables = random.choices(["ta", "ri", "mon", "ke", "lu", "sa", "en", "di", "po", "ve"], k=random.randint(1, 4))
+        syllables = random.choices("ta ri mon ke lu sa en di po ve".split(), k=random.randint(1, 4))
         return random.choice(["the", "of", "and"]) if random.random() < 0.3 else "".join(syllables)
 
     return " ".join(word() + random.choice([""] * 9 + ["."]) for _ in range(words))

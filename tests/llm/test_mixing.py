@@ -39,7 +39,8 @@ def corpus(spark):
     sources = random.choices(["hot", "small", None, "unweighted"], [10, 1, 4, 2], k=900)
     rows = [(number, source, "w\t" * random.randrange(60)) for number, source in enumerate(sources)]
     rows += [(None, "small", "no id"), (-1, "small", "twice"), (-1, "small", "twice"), (-2, "small", "w " * 3000)]
-    return frame(spark, SCHEMA, [*rows, (-3, "blank", None), (-4, "blank", " \n")]).withColumn("size", F.lit("caller's"))
+    rows += [(-3, "blank", None), (-4, "blank", " \n")]
+    return frame(spark, SCHEMA, rows).withColumn("size", F.lit("caller's"))
 
 
 def planned(rows):
