@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.rows import first_by
-from chartledger.operators.graph import both_ways
 from chartledger.operators.ordering import running_total, top_n
-from chartledger.reports.network import linked_tags
+from chartledger.operators.overlap import overlaps_beyond_hubs
 from chartledger.runtime.parallelism import skew_join
 
 # Added to each tag's size, so that two artists out of three do not outweigh twenty out of fifty.
@@ -19,10 +18,12 @@ def learn_rules(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
     """Association rules "artists of ``source`` also chart under ``tag``".
 
     ``score`` is the cautious share of the source's artists for which that holds, and ``place`` numbers each source's
-    ``rules`` from 0, best first.
+    ``rules`` from 0, best first. Catch-all artists count in a score but cannot give rise to a rule on their own: they
+    say little about a tag, and this keeps the number of rules in proportion to the memberships.
     """
     sizes = memberships.groupBy("tag").count().toDF("a", "artists")
-    rules = skew_join(both_ways(linked_tags(memberships, min_shared)), sizes, "a")
+    linked = overlaps_beyond_hubs(memberships.selectExpr("tag AS owner", "name AS element"), min_shared)
+    rules = skew_join(linked, sizes, "a")
     rules = rules.selectExpr("a AS source", "b AS tag", f"shared / (artists + {_CAUTION}) AS score")
     placed = running_total(rules, ["source"], [F.desc("score"), "tag"], F.lit(1))
     return placed.withColumnsRenamed({"preceding": "place", "total": "rules"})

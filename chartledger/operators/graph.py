@@ -12,6 +12,7 @@ from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize
 
 STEPS_PER_TABLE = 5
+_TABLES_PER_UNION = 64
 
 
 def iterate(
@@ -48,26 +49,26 @@ def component_roots(links: DataFrame) -> DataFrame:
     return edges
 
 
-def distances_to_roots(links: DataFrame) -> DataFrame:
-    """For links (``a``, ``b``), each linked ``node`` with its component's ``root`` and the fewest ``hops`` to it.
+def hops_from(starts: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``node`` that can be reached from the ``starts``, with the fewest ``hops`` from any of them.
 
-    Every node offers its best (root, hops) to its neighbours until nothing improves, one link further on each step.
+    ``neighbours`` takes nodes and returns the nodes linked to them; links must hold both ways. Only the nodes found
+    last are passed on, so the whole search follows each link twice.
     """
-    crossings = both_ways(links.select("a", "b")).withColumn("length", F.lit(1))
-    stays = crossings.select("a", F.col("a").alias("b"), F.lit(0).alias("length")).distinct()
-    edges = materialize(stack([crossings, stays]))
-
-    def step(state: DataFrame) -> DataFrame:
-        offer = F.struct("root", (F.col("hops") + F.col("length")).alias("hops"))
-        offers = skew_join(edges, state.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node"))
-        best = offers.agg(F.min(offer).alias("best"), F.min(F.when(F.col("length") == 0, offer)).alias("held"))
-        return best.select("node", "best.*", (F.col("best") < F.col("held")).alias("improved"))
-
-    state = edges.where("length = 0").selectExpr("a AS node", "a AS root", "0 AS hops")
-    while True:
-        state = iterate(state, step, STEPS_PER_TABLE)
-        if state.where("improved").isEmpty():
-            return state.drop("improved")
+    found = [materialize(starts.select("node").distinct().withColumn("hops", F.lit(0)))]
+    while not found[-1].isEmpty():
+        # Where links hold both ways, a neighbour is either new or among the nodes of the last two steps.
+        fresh = neighbours(found[-1].select("node")).distinct().join(stack(found[-2:]), "node", "left_anti")
+        found.append(materialize(fresh.withColumn("hops", F.lit(len(found)))))
+    while len(found) > _TABLES_PER_UNION:
+        batches = (found[start : start + _TABLES_PER_UNION] for start in range(0, len(found), _TABLES_PER_UNION))
+        found = [materialize(stack(batch)) for batch in batches]
+    return stack(found)
+
+
+def follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct ``node`` values that directed links (``a``, ``b``) lead to from some nodes."""
+    return skew_join(links, nodes.toDF("a"), "a", "left_semi").select(F.col("b").alias("node")).distinct()
 
 
 def page_rank(edges: DataFrame, nodes: int, damping: float, iterations: int) -> DataFrame:

@@ -1,33 +1,124 @@
-"""Finding sets that overlap, exactly, without pairing everything that has one common element.
+"""Finding sets that overlap without pairing everything that has a common element.
 
-A family of sets is a table of distinct (``owner``, ``element``) rows. Both joins use prefix filtering (Chaudhuri et
-al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): with elements ordered from rare to common,
+A family of sets is a table of distinct (``owner``, ``element``) rows. The exact joins use prefix filtering (Chaudhuri
+et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): with elements ordered from rare to common,
 two sets that overlap enough already meet among their rarer elements. A set's most common elements, such as a catch-all
-artist or the title "Intro", therefore never produce pairs; they are only looked up for pairs found through the others.
+artist, therefore never produce pairs; they are only looked up for pairs found through the others.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartledger.operators.graph import both_ways
 from chartledger.operators.ordering import top_n
 from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize
 from chartledger.runtime.session import shuffle_partitions
 
 OWNERS_PER_TILE = 512
+HUB_OWNERS = 64
+"""An element with more owners is a *hub*. The bound decides how overlaps are written down, never which there are."""
+
+
+class Overlaps(NamedTuple):
+    """All overlaps of a family, in a form that does not grow with the square of a hub's owners."""
+
+    pairs: DataFrame
+    """Owners ``a`` and ``b``, both ways round, that have more than hubs in common, with all they have ``shared``."""
+    groups: DataFrame
+    """Each ``owner`` of enough hubs with its ``group``: the smallest owner that has exactly the same hubs."""
+    group_pairs: DataFrame
+    """Groups ``a`` and ``b``, both ways round and each with itself, with the hubs that they have ``shared``."""
 
 
 def overlapping_sets(members: DataFrame, at_least: int) -> DataFrame:
     """Owners ``a`` < ``b`` that have ``shared`` >= ``at_least`` elements in common, for a bound of two or more."""
+    return _overlaps_beyond(_shared_elements(members), at_least, is_hub=F.lit(False))
+
+
+def condensed_overlaps(members: DataFrame, at_least: int) -> Overlaps:
+    """The same overlaps as :func:`overlapping_sets`, with those that consist of hubs alone stated group by group."""
+    common, is_hub = _shared_elements(members), F.col("frequency") > HUB_OWNERS
+    hubs = common.where(is_hub)
+    # A set of hubs is recognised by its size and a 128-bit digest, so that no set has to be gathered.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2))).alias("digest")
+    signed = hubs.groupBy("owner").agg(F.count("*").alias("shared"), digest).where(F.col("shared") >= at_least)
+    firsts = signed.groupBy("shared", "digest").agg(F.min("owner").alias("group"))
+    groups = materialize(skew_join(signed, firsts, ["shared", "digest"]).drop("digest"))
+    leaders = groups.where("owner = `group`")
+    between = both_ways(overlapping_sets(skew_join(hubs.drop("frequency"), leaders, "owner", "left_semi"), at_least))
+    return Overlaps(
+        both_ways(_overlaps_beyond(common, at_least, is_hub)),
+        groups.select("owner", "group"),
+        between.unionByName(leaders.selectExpr("owner AS a", "owner AS b", "shared")),
+    )
+
+
+def overlaps_beyond_hubs(members: DataFrame, at_least: int) -> DataFrame:
+    """The ``pairs`` of :func:`condensed_overlaps` alone: fewer than ``HUB_OWNERS`` for each row of ``members``."""
+    return both_ways(_overlaps_beyond(_shared_elements(members), at_least, F.col("frequency") > HUB_OWNERS))
+
+
+def similar_sets(
+    members: DataFrame, threshold: Fraction, min_size: int = 1, bands: int = 64, rows_per_band: int = 5
+) -> DataFrame:
+    """Owners ``a`` < ``b`` whose Jaccard ``similarity`` reaches a positive threshold, with their ``shared`` count.
+
+    Candidates agree in a whole band of MinHash values, and are then counted exactly. So no pair is wrong and equal sets
+    are always found. A pair of similarity s is missed with probability ``(1 - s ** rows_per_band) ** bands``, which
+    by default is under 0.6% at s = 0.6. A band can consist of very common elements alone, so within its bucket owners
+    must also meet among their rarer elements, as similar sets always do.
+    """
+    weighted = materialize(_with_frequency(members))
+    # Prefixes are cut between frequencies rather than elements, so this window holds one row per distinct frequency:
+    # at most about the square root of the table's size, however large the set.
+    whole = Window.partitionBy("owner")
+    totals = {"size": F.sum("count").over(whole), "rest": F.sum("count").over(whole.orderBy(F.desc("frequency")))}
+    levels = weighted.groupBy("owner", "frequency").count().withColumns(totals)
+    levels = levels.where((F.col("size") >= min_size) & _reaches(F.col("rest"), F.col("size"), threshold))
+    prefixes = materialize(skew_join(weighted.where("frequency > 1"), levels, ["owner", "frequency"]))
+    held = materialize(skew_join(weighted, prefixes.select("owner", "size").distinct(), "owner"))
+    least = (F.min(F.xxhash64("element", "band", F.lit(row))) for row in range(rows_per_band))
+    banded = held.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).groupBy("owner", "size", "band")
+    crowded = _shared_elements(banded.agg(F.xxhash64(*least).alias("element"))).selectExpr("owner", "element AS bucket")
+    meeting_place = F.xxhash64("bucket", "element").alias("element")
+    narrowed = skew_join(prefixes, crowded, "owner").select("owner", "size", meeting_place)
+    buckets = _shared_elements(narrowed)
+    candidates = (
+        _meetings(_as_side(buckets, "a", "size"), _as_side(buckets, "b", "size"))
+        .where(F.col("a") < F.col("b"))
+        .where(_reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold))
+        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .distinct()
+    )
+    counted = (
+        skew_join(candidates, held.select(F.col("owner").alias("a"), "element"), "a")
+        .join(held.select(F.col("owner").alias("b"), "element"), ["b", "element"], "left_semi")
+        .groupBy("a", "b", "sizes")
+        .agg(F.count("*").alias("shared"))
+    )
+    either = F.col("sizes") - F.col("shared")
+    return counted.where(_reaches(F.col("shared"), either, threshold)).select(
+        "a", "b", "shared", (F.col("shared") / either).alias("similarity")
+    )
+
+
+def _shared_elements(members: DataFrame) -> DataFrame:
+    return materialize(_with_frequency(members).where("frequency > 1"))
+
+
+def _overlaps_beyond(common: DataFrame, at_least: int, is_hub: Column) -> DataFrame:
+    """The overlapping owners ``a`` < ``b`` that share an element which is not a hub."""
     if at_least < 2:
         raise ValueError("a single common element would pair all of its owners")
-    common = materialize(_with_frequency(members).where("frequency > 1"))
-    commonest = top_n(common, ["owner"], [F.desc("frequency"), "element"], at_least - 1)
-    hubs = materialize(commonest.groupBy("owner").agg(F.collect_list("element").alias("hubs")))
+    commonest = top_n(common, ["owner"], [F.desc("frequency"), "element"], at_least - 1).drop("position")
+    looked_up = commonest.unionByName(common.where(is_hub))
+    hubs = materialize(looked_up.groupBy("owner").agg(F.sort_array(F.collect_set("element")).alias("hubs")))
     prefixes = skew_join(common, hubs, "owner").where(~F.array_contains("hubs", F.col("element")))
     candidates = (
         _meetings(_as_side(prefixes, "a", "hubs"), _as_side(prefixes, "b", "hubs"))
@@ -49,43 +140,6 @@ def overlapping_sets(members: DataFrame, at_least: int) -> DataFrame:
     )
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """Owners ``a`` < ``b`` whose Jaccard ``similarity`` reaches a positive threshold, with their ``shared`` count."""
-    weighted = materialize(_with_frequency(members))
-    # Prefixes are cut between frequencies rather than elements, so this window holds one row per distinct frequency:
-    # at most about the square root of the table's size, however large the set.
-    levels = weighted.groupBy("owner", "frequency").count()
-    whole = Window.partitionBy("owner")
-    levels = levels.withColumns(
-        {"size": F.sum("count").over(whole), "rest": F.sum("count").over(whole.orderBy(F.desc("frequency")))}
-    )
-    common = weighted.where("frequency > 1")
-    in_prefix = (F.col("size") >= min_size) & _reaches(F.col("rest"), F.col("size"), threshold)
-    prefixes = materialize(skew_join(common, levels.where(in_prefix), ["owner", "frequency"]))
-    # The smaller set of a pair must share a larger part of itself, so a shorter prefix is enough on its side.
-    short_prefixes = prefixes.where(_reaches(F.col("rest"), F.col("size"), 2 * threshold / (1 + threshold)))
-    candidates = (
-        _meetings(_as_side(short_prefixes, "a", "size"), _as_side(prefixes, "b", "size"))
-        .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(_reaches(F.col("size_a"), F.col("size_b"), threshold))
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
-        .distinct()
-    )
-    counted = (
-        skew_join(candidates, common.select(F.col("owner").alias("a"), "element"), "a")
-        .join(common.select(F.col("owner").alias("b"), "element"), ["b", "element"], "left_semi")
-        .groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("shared"))
-    )
-    either = F.col("sizes") - F.col("shared")
-    return counted.where(_reaches(F.col("shared"), either, threshold)).select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        "shared",
-        (F.col("shared") / either).alias("similarity"),
-    )
-
-
 def _with_frequency(members: DataFrame) -> DataFrame:
     return skew_join(members, members.groupBy("element").agg(F.count("*").alias("frequency")), "element")
 

@@ -4,7 +4,11 @@ from chartledger.queries.network_sql import TAG_PAIRS
 
 TAG_RECOMMENDATION = f"""
 WITH {TAG_PAIRS},
-rules AS (SELECT a, b, shared / (artists + 10) AS score FROM tag_pairs JOIN sizes ON tag = a WHERE shared >= 2),
+ordinary AS (SELECT * FROM memberships QUALIFY count(*) OVER (PARTITION BY name) <= 64),
+witnessed AS (SELECT DISTINCT x.tag AS a, y.tag AS b FROM ordinary x JOIN ordinary y USING (name)),
+rules AS (
+    SELECT a, b, shared / (artists + 10) AS score
+    FROM tag_pairs JOIN witnessed USING (a, b) JOIN sizes ON tag = a WHERE shared >= 2),
 candidates AS (
     SELECT name, b AS tag, max(score) AS score, first(a ORDER BY score DESC, a) AS because_of
     FROM memberships JOIN rules ON a = tag GROUP BY name, b)

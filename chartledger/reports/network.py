@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +14,18 @@ from chartledger.functions.text import lookup_key
 from chartledger.model import CHART_METHOD
 from chartledger.operators import extraction, graph
 from chartledger.operators.ordering import top_n
-from chartledger.operators.overlap import overlapping_sets, similar_sets
+from chartledger.operators.overlap import condensed_overlaps, overlapping_sets, similar_sets
 from chartledger.operators.strength import fit_strengths
 from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize
 
-# Artists with up to this many tags are grouped by their exact set of tags. Any others are compared one by one.
-_PROFILE_TAGS = 64
-
-
-def linked_tags(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Tags ``a`` < ``b`` with the number of artists they have ``shared``."""
-    return overlapping_sets(memberships.selectExpr("tag AS owner", "name AS element"), min_shared)
-
 
 def tag_overlaps(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
     """Pairs of tags whose charts share artists, with both sizes and their Jaccard index."""
     memberships = materialize(memberships)
     sizes = memberships.groupBy("tag").count()
     return (
-        linked_tags(memberships, min_shared)
+        overlapping_sets(memberships.selectExpr("tag AS owner", "name AS element"), min_shared)
         .transform(skew_join, sizes.toDF("a", "artists_a"), "a")
         .transform(skew_join, sizes.toDF("b", "artists_b"), "b")
         .selectExpr(
@@ -47,50 +40,58 @@ def tag_overlaps(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
 
 
 def families_of_tags(memberships: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Tags connected by chains of shared artists. A family is named after its smallest tag, ``hops`` links away."""
+    """Tags connected by chains of shared artists. A family is named after its smallest tag, ``hops`` links away.
+
+    Tags that are linked through catch-all artists alone are not paired. The search passes through their groups instead,
+    from tag to group to group to tag, and counts that as one hop.
+    """
     memberships = materialize(memberships)
-    reached = graph.distances_to_roots(materialize(linked_tags(memberships, min_shared)))
-    sizes = reached.groupBy("root").count()
-    linked = skew_join(reached, sizes, "root").withColumnRenamed("node", "tag")
-    tags = memberships.select("tag").distinct().join(linked, "tag", "left")
-    return tags.selectExpr(
-        "tag", "coalesce(root, tag) AS family", "coalesce(count, 1) AS family_size", "zeroifnull(hops) AS hops"
+    overlaps = condensed_overlaps(memberships.selectExpr("tag AS owner", "name AS element"), min_shared)
+    pairs, group_pairs = (materialize(links.select("a", "b")) for links in (overlaps.pairs, overlaps.group_pairs))
+    into_group, out_of_group = overlaps.groups.toDF("a", "b"), overlaps.groups.toDF("b", "a")
+
+    def linked_to(tags: DataFrame) -> DataFrame:
+        return graph.follow(tags, pairs).union(reduce(graph.follow, [into_group, group_pairs, out_of_group], tags))
+
+    roots = graph.component_roots(stack([pairs, into_group, group_pairs]))
+    hops = graph.hops_from(roots.selectExpr("root AS node"), linked_to)
+    tags = memberships.selectExpr("tag AS node").distinct().join(roots, "node", "left").join(hops, "node", "left")
+    tags = tags.withColumn("root", F.coalesce("root", "node"))
+    return skew_join(tags, roots.groupBy("root").count(), "root", "left").selectExpr(
+        "node AS tag", "root AS family", "zeroifnull(count) + 1 AS family_size", "zeroifnull(hops) AS hops"
     )
 
 
 def nearest_artists(memberships: DataFrame, n: int = 5) -> DataFrame:
     """For each artist, exactly the ``n`` others whose sets of tags are most alike, without pairing up whole charts.
 
-    * Artists with the same tags are interchangeable. Only the first ``n + 1`` of them by name can be on anyone's
-      list, and all further ones have the same list as the last of those.
-    * Among artists that share just one tag, those with the fewest tags are the most alike. So each tag puts forward
-      only its ``n + 1`` such members.
-    * Artists that share two tags or more come from an overlap join.
+    Of artists that share equally many tags with someone, those with the fewest tags are the most alike. So only the
+    ``n + 1`` such members of each tag are put forward for sharing one tag, and only the ``n + 1`` such artists for
+    each number of big tags shared. Pairs are listed only where artists share a small tag and another.
     """
-    profiles = materialize(_tag_profiles(materialize(memberships)))
-    delegates = materialize(top_n(profiles.select("name", "tags", "profile").distinct(), ["profile"], ["name"], n + 1))
-    members = materialize(skew_join(profiles, delegates, "name", "left_semi").drop("profile"))
-
-    leaders = top_n(members, ["tag"], ["tags", "name"], n + 1).selectExpr("tag", "name AS b")
-    through_one = skew_join(members, leaders, "tag").selectExpr("name AS a", "b", "1L AS shared")
-    through_more = graph.both_ways(overlapping_sets(members.selectExpr("name AS owner", "tag AS element"), 2))
+    memberships = materialize(memberships)
+    sizes = materialize(memberships.groupBy("name").agg(F.count("*").alias("tags")))
+    overlaps = condensed_overlaps(memberships.selectExpr("name AS owner", "tag AS element"), 2)
+
+    def with_fewest_tags(artists: DataFrame, *group: str) -> DataFrame:
+        return top_n(artists, group, ["tags", "name"], n + 1).select(*group, "name", "tags")
+
+    leaders = with_fewest_tags(skew_join(memberships, sizes, "name"), "tag")
+    through_one = skew_join(memberships.withColumnRenamed("name", "a"), leaders, "tag").withColumn("shared", F.lit(1))
+    delegates = with_fewest_tags(skew_join(overlaps.groups.toDF("name", "other"), sizes, "name"), "other")
+    offered = skew_join(overlaps.group_pairs.toDF("group", "other", "shared"), delegates, "other")
+    through_big = skew_join(overlaps.groups.toDF("a", "group"), with_fewest_tags(offered, "group", "shared"), "group")
+    put_forward = stack([through_one, through_big]).selectExpr("a", "name AS b", "shared").where("a != b")
     candidates = (
-        stack([through_one.where("a != b"), through_more])
+        stack([put_forward, overlaps.pairs])
         .groupBy("a", "b")
         .agg(F.max("shared").alias("shared"))
-        .transform(skew_join, delegates.selectExpr("name AS b", "tags AS tags_b"), "b")
-        .transform(skew_join, delegates.selectExpr("name AS a", "tags AS tags_a"), "a")
+        .transform(skew_join, sizes.toDF("b", "tags_b"), "b")
+        .transform(skew_join, sizes.toDF("a", "tags_a"), "a")
         .selectExpr("a", "b", "shared", "shared / (tags_a + tags_b - shared) AS similarity")
     )
     lists = top_n(candidates, ["a"], [F.desc("similarity"), F.desc("shared"), "b"], n)
-
-    last_delegates = delegates.groupBy("profile").agg(F.max("name").alias("last_delegate"))
-    artists = skew_join(profiles.select("name", "profile").distinct(), last_delegates, "profile")
-    return (
-        artists.select("name", F.least("name", "last_delegate").alias("a"))
-        .transform(skew_join, lists, "a")
-        .selectExpr("name", "position", "b AS similar_name", "shared AS shared_tags", "similarity")
-    )
+    return lists.selectExpr("a AS name", "position", "b AS similar_name", "shared AS shared_tags", "similarity")
 
 
 def influence(artist_staging: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -144,15 +145,6 @@ def identity_clusters(parsed: DataFrame) -> DataFrame:
 def duplicate_catalogues(
     track_staging: DataFrame, threshold: Fraction = Fraction(3, 5), min_titles: int = 5
 ) -> DataFrame:
-    """All pairs of artists whose sets of track titles nearly coincide, and who are therefore probably one act."""
+    """Pairs of artists whose sets of track titles nearly coincide, and who are therefore probably one act."""
     catalogues = track_staging.selectExpr("artist AS owner", "name AS element").dropna().distinct()
     return similar_sets(catalogues, threshold, min_titles).withColumnsRenamed({"a": "artist_a", "b": "artist_b"})
-
-
-def _tag_profiles(memberships: DataFrame) -> DataFrame:
-    """Memberships with the artist's number of ``tags`` and a ``profile`` that only artists with the same tags share."""
-    counted = skew_join(memberships, memberships.groupBy("name").agg(F.count("*").alias("tags")), "name")
-    few = counted.where(F.col("tags") <= _PROFILE_TAGS)
-    sets = few.groupBy("name").agg(F.sort_array(F.collect_list("tag")).alias("tag_set"))
-    profile = F.to_json(F.struct("tag_set", F.when(F.col("tag_set").isNull(), F.col("name")).alias("name")))
-    return skew_join(counted, sets, "name", "left").select("name", "tag", "tags", profile.alias("profile"))

@@ -1,12 +1,13 @@
 """The graph and overlap operators against brute force, on inputs with hubs, copies and long chains."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 
+from chartledger.learning.recommendations import learn_rules
 from chartledger.operators import graph, overlap
 from chartledger.operators.strength import fit_strengths
 from chartledger.reports import network
@@ -40,11 +41,20 @@ def test_overlapping_sets_are_exact_across_tiles(spark, sets, monkeypatch, at_le
     assert_same_rows(overlap.overlapping_sets(members(spark, sets), at_least), expected)
 
 
-@pytest.mark.parametrize("threshold, min_size", [(Fraction(3, 5), 1), (Fraction(1, 4), 3), (Fraction(1), 2)])
-def test_similar_sets_are_exact(spark, sets, threshold, min_size):
+@pytest.mark.parametrize(
+    "threshold, min_size, rows_per_band", [(Fraction(3, 5), 1, 3), (Fraction(1, 4), 3, 1), (Fraction(1), 2, 5)]
+)
+def test_similar_sets_are_all_found_with_bands_to_spare(spark, sets, threshold, min_size, rows_per_band):
     large = {owner: elements for owner, elements in sets.items() if len(elements) >= min_size}
     expected = [(a, b, both, both / either) for a, b, both, either in pairs(large) if both >= threshold * either]
-    assert_same_rows(overlap.similar_sets(members(spark, sets), threshold, min_size), expected)
+    found = overlap.similar_sets(members(spark, sets), threshold, min_size, rows_per_band=rows_per_band)
+    assert_same_rows(found, expected)
+
+
+def test_the_default_bands_find_nearly_all_pairs_right_at_the_threshold(spark):
+    family = spark.range(2000).selectExpr("id AS owner", "explode(sequence(id % 2, id % 2 + 3)) AS offset")
+    family = family.selectExpr("owner", "owner div 2 * 10 + offset AS element")
+    assert overlap.similar_sets(family, Fraction(3, 5)).where("similarity = 0.6").count() >= 980
 
 
 def test_an_element_of_every_set_does_not_pair_them_all(spark):
@@ -54,8 +64,9 @@ def test_an_element_of_every_set_does_not_pair_them_all(spark):
     assert overlap.similar_sets(family, Fraction(3, 5)).count() == 50_000
 
 
-def test_nearest_artists_are_exact(spark, sets, monkeypatch):
-    monkeypatch.setattr(network, "_PROFILE_TAGS", 4)
+@pytest.mark.parametrize("hub_owners", [13, 64])
+def test_nearest_artists_are_exact(spark, sets, monkeypatch, hub_owners):
+    monkeypatch.setattr(overlap, "HUB_OWNERS", hub_owners)
     candidates = defaultdict(list)
     for a, b, shared, either in pairs(sets):
         for name, other in ((a, b), (b, a)) if shared else ():
@@ -93,10 +104,39 @@ def test_components_of_a_long_chain(spark):
     assert_same_rows(graph.component_roots(frame(spark, "a INT, b INT", links)), expected)
 
 
-def test_hops_are_the_fewest_links_to_the_root(spark):
+def test_hops_are_the_fewest_links_to_the_root(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_TABLES_PER_UNION", 4)
     links = tangled_links(17)
-    expected = [(node, *place) for node, place in distances(links).items()]
-    assert_same_rows(graph.distances_to_roots(frame(spark, "a INT, b INT", links)), expected)
+    reached, edges = distances(links), graph.both_ways(frame(spark, "a INT, b INT", links))
+    roots = frame(spark, "node INT", [(root,) for root, _ in reached.values()])
+    hops = graph.hops_from(roots, lambda nodes: graph.follow(nodes, edges))
+    assert_same_rows(hops, [(node, hops) for node, (_, hops) in reached.items()])
+
+
+def test_families_are_exact_where_hubs_link_tags(spark, sets, monkeypatch):
+    monkeypatch.setattr(overlap, "HUB_OWNERS", 12)
+    charts = {tag: names for tag, names in sets.items() if "all" not in tag}
+    reached = distances([(tag, tag) for tag in charts] + [(a, b) for a, b, shared, _ in pairs(charts) if shared >= 3])
+    sizes = Counter(root for root, _ in reached.values())
+    expected = [(tag, root, sizes[root], hops) for tag, (root, hops) in reached.items()]
+    assert_same_rows(network.families_of_tags(members(spark, charts, "tag STRING, name STRING")), expected)
+
+
+def test_two_huge_tags_do_not_pair_their_artists(spark):
+    """Each artist also has a tag that it shares with nine others. Pairing all would mean 400 million rows."""
+    tags = "explode(array('big', 'huge', string(id div 10))) AS tag"
+    memberships = spark.range(20_000).selectExpr("string(id) AS name", tags)
+    overlaps = overlap.condensed_overlaps(memberships.toDF("owner", "element"), 2)
+    assert [part.count() for part in overlaps] == [9 * 20_000, 20_000, 1]
+    assert network.nearest_artists(memberships).where("similarity = 1").count() == 5 * 20_000
+
+
+def test_three_catch_all_artists_do_not_pair_their_tags(spark):
+    names = "explode(array('x', 'y', 'z', string(id div 2))) AS name"
+    memberships = spark.range(20_000).selectExpr("string(id) AS tag", names)
+    families = network.families_of_tags(memberships).groupBy("family", "family_size", "hops").count()
+    assert_same_rows(families, [("0", 20_000, 0, 1), ("0", 20_000, 1, 19_999)])
+    assert learn_rules(memberships).count() == 20_000
 
 
 def test_strengths_from_chart_summaries_equal_those_from_all_games(spark):
