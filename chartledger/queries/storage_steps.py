@@ -1,7 +1,12 @@
-"""Single tables of the warehouse, each written on its own and read back."""
+"""Single tables of the warehouse, each written on its own and read back.
+
+Those that concern one run take its date as ``day``, which is by default the latest staged one.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.audits.staging import daily_profile
@@ -15,10 +20,11 @@ from chartledger.runtime.scratch import new_folder
 from chartledger.sources import csv_snapshots
 from chartledger.sources.tables import DatedTable
 
+# Counting by track first spreads even the largest artist, and leaves one row per artist for the join.
 _CATALOGUE_SIZES = """
-SELECT artist_id, count(DISTINCT track_id) AS tracks, count(*) AS versions
-FROM {dim_tracks} SEMI JOIN {dim_artists} USING (artist_id)
-GROUP BY artist_id
+WITH tracks AS (SELECT artist_id, count(*) AS versions FROM {dim_tracks} GROUP BY artist_id, track_id),
+     catalogues AS (SELECT artist_id, count(*) AS tracks, sum(versions) AS versions FROM tracks GROUP BY artist_id)
+SELECT * FROM catalogues SEMI JOIN (SELECT DISTINCT artist_id FROM {dim_artists}) USING (artist_id)
 """
 
 
@@ -30,10 +36,10 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest date of a dated album staging table, read from that date's folder alone."""
+def parquet_scan(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """One date of a dated album staging table, read from that date's folder alone."""
     table = _dated_copy(Inputs(spark, data_dir), ALBUMS)
-    return table.read(table.days()[-1:])
+    return table.read([day] if day else table.days()[-1:])
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +62,22 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_as_text(draft.publish().dimension(ALBUMS))
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest run's rankings written as CSV, as a table of the files' contents."""
+def csv_sink(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """One run's rankings written as CSV, as the lines that stand below the files' headers."""
     data, folder = Inputs(spark, data_dir), new_folder(spark, "snapshots")
-    csv_snapshots.write_snapshots(data.snapshots(ARTISTS), folder, data.calendar(ARTISTS).days[-1:])
-    return csv_snapshots.read_files(spark, folder).drop("file_path")
+    csv_snapshots.write_snapshots(data.snapshots(ARTISTS), folder, _run(data, ARTISTS, day))
+    return csv_snapshots.read_lines(spark, folder).where("line_number > 1").select("tag", "file_date", "line")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the archived CSV snapshots, damaged ones too, with whatever could be read from it."""
-    return csv_snapshots.parse_lines(Inputs(spark, data_dir).snapshot_files())
+    return csv_snapshots.parse_lines(csv_snapshots.split_lines(Inputs(spark, data_dir).snapshot_files()))
 
 
-def table_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run of a caller-defined table: the row counts of the latest day's track staging."""
+def table_transform(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """One run of a caller-defined table: the row counts of that day's track staging."""
     data = Inputs(spark, data_dir)
-    days = data.calendar(TRACKS).days[-1:]
+    days = _run(data, TRACKS, day)
     return load_custom_table(data.empty_warehouse(), "track_profile", data.staging(TRACKS), days, daily_profile).read()
 
 
@@ -98,14 +104,14 @@ def dim_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     return _child_dimension(Inputs(spark, data_dir), ALBUMS)
 
 
-def fact_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The track facts of the latest staged day, published on their own."""
-    return _latest_facts(Inputs(spark, data_dir), TRACKS)
+def fact_tracks(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The track facts of one staged day, published on their own."""
+    return _facts(Inputs(spark, data_dir), TRACKS, day)
 
 
-def fact_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The album facts of the latest staged day, published on their own."""
-    return _latest_facts(Inputs(spark, data_dir), ALBUMS)
+def fact_albums(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The album facts of one staged day, published on their own."""
+    return _facts(Inputs(spark, data_dir), ALBUMS, day)
 
 
 def _dated_copy(data: Inputs, feed: Feed) -> DatedTable:
@@ -120,5 +126,9 @@ def _child_dimension(data: Inputs, feed: Feed) -> DataFrame:
     return validity_as_text(edition.dimension(feed))
 
 
-def _latest_facts(data: Inputs, feed: Feed) -> DataFrame:
-    return load_facts(data.stored_warehouse(), feed, data.staging(feed), data.calendar(feed).days[-1:]).facts(feed)
+def _facts(data: Inputs, feed: Feed, day: date | None) -> DataFrame:
+    return load_facts(data.stored_warehouse(), feed, data.staging(feed), _run(data, feed, day)).facts(feed)
+
+
+def _run(data: Inputs, feed: Feed, day: date | None) -> tuple[date, ...]:
+    return (day,) if day else data.calendar(feed).days[-1:]

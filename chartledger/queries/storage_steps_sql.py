@@ -22,11 +22,9 @@ ENSURE_TABLE = f"SELECT {loads.DATES_AS_TEXT} FROM prior_dim_albums"
 
 CSV_SINK = f"""
 SELECT tag, stats_date AS file_date,
-       ',name,listeners,playcount,rank,stats_date' || chr(10) || string_agg(
-           concat_ws(',', row_index,
-                     if(regexp_matches(name, '[,"\\r\\n]'), '"' || replace(name, '"', '""') || '"', name),
-                     listeners, playcount, rank, stats_date) || chr(10), '' ORDER BY row_index) AS content
-FROM ({CSV_SNAPSHOT_EXPORT}) WHERE {_ON_LATEST_DAY.format("artists")} GROUP BY tag, stats_date
+       concat_ws(',', row_index, if(regexp_matches(name, '[,"\\r\\n]'), '"' || replace(name, '"', '""') || '"', name),
+                 listeners, playcount, rank, stats_date) AS line
+FROM ({CSV_SNAPSHOT_EXPORT}) WHERE {_ON_LATEST_DAY.format("artists")}
 """
 
 TABLE_TRANSFORM = f"""

@@ -4,9 +4,12 @@ import csv
 import io
 from itertools import product
 
+import pytest
+
 from chartledger.model import ARTISTS, SNAPSHOT_FILE_SCHEMA
 from chartledger.plans.copies import import_csv_snapshots
 from chartledger.queries.storage_steps import csv_scan
+from chartledger.runtime.session import overriding
 from chartledger.sources import csv_snapshots
 from tests.support import day, frame, read_table, rows_of
 
@@ -39,14 +42,41 @@ def test_any_tag_can_name_a_folder(spark, tmp_path):
     assert rows_of(csv_snapshots.read_snapshots(spark, str(tmp_path)).select("tag")) == [(tag,) for tag in sorted(tags)]
 
 
-def test_a_rerun_replaces_all_snapshots_of_its_date_and_a_long_ranking_runs_on(spark, tmp_path):
+def test_a_rerun_replaces_all_snapshots_of_its_date(spark, tmp_path):
     first = rankings(spark, "ab").union(rankings(spark, "c", "Folk")).union(rankings(spark, "d", on=day(2)))
     csv_snapshots.write_snapshots(first, str(tmp_path), [day(1), day(2)])
-    csv_snapshots.write_snapshots(rankings(spark, "uvwxyz"), str(tmp_path), [day(1)], rows_per_file=2)
+    csv_snapshots.write_snapshots(rankings(spark, "uvwxyz"), str(tmp_path), [day(1)])
 
     records = csv_snapshots.read_snapshots(spark, str(tmp_path)).select("name", "row_index")
     assert rows_of(records) == [("d", 0), *zip("uvwxyz", range(6))]
-    assert len(list(tmp_path.glob(f"file_date={day(1)}/*/*.csv"))) == 3
+
+
+def test_the_files_of_a_snapshot_written_by_many_tasks_hold_its_lines_in_order(spark, tmp_path):
+    names = [f"artist {number}" for number in range(3000)]
+    with (
+        overriding(spark, "spark.sql.shuffle.partitions", 12),
+        overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        csv_snapshots.write_snapshots(rankings(spark, names), str(tmp_path), [day(1)])
+
+    files = [file.read_text().splitlines() for file in sorted(tmp_path.rglob("*.csv"))]
+    assert len(files) == 12 and all(lines[0] == HEADER and len(lines) < 500 for lines in files)
+    expected = [f"{index},{name},1,{2**40},{index},{day(1)}" for index, name in enumerate(names)]
+    assert [line for lines in files for line in lines[1:]] == expected
+
+
+@pytest.mark.parametrize("start, ending", [("", "\r\n"), ("", "\r"), ("\ufeff", "\r"), ("", "")])
+def test_a_large_file_is_read_by_several_tasks_with_its_lines_numbered(spark, tmp_path, start, ending):
+    lines = [HEADER, *(f"{number},Zoë {number},1,2,3,2025-03-01" for number in range(2000))]
+    file = tmp_path / f"file_date={day(1)}" / "tag=doom" / "snapshot.csv"
+    file.parent.mkdir(parents=True)
+    file.write_bytes((start + "\r\n".join(lines) + ending).encode())
+    with overriding(spark, "spark.sql.files.maxPartitionBytes", 8192):
+        read = csv_snapshots.read_lines(spark, str(tmp_path))
+
+    assert len(read.inputFiles()) >= 7
+    lines[-1] += ending.removesuffix("\r\n")
+    assert rows_of(read.select("line_number", "line")) == list(enumerate(lines, start=1))
 
 
 def test_an_import_keeps_good_lines_and_quarantines_the_rest_with_their_file(spark, warehouse, tmp_path):
@@ -57,6 +87,7 @@ def test_an_import_keeps_good_lines_and_quarantines_the_rest_with_their_file(spa
     archive = [
         ("one.csv", "doom", day(1), "\n".join([HEADER, *bad, good.getvalue() + '0,12" Mix,1,2,3,2025-03-01'])),
         ("same tag and date.csv", "doom", day(1), "0,Looks Good But Is The Header,1,2,3,2025-03-01"),
+        ("cut between CR and LF.csv", "folk", day(1), f"{HEADER}\r\n0,Cut Short,1,2,3,2025-03-01\r"),
         ("empty.csv", "folk", day(2), ""),
     ]
     folder = str(tmp_path / "snapshots")

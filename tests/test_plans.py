@@ -2,12 +2,13 @@
 
 import re
 from contextlib import ExitStack
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartledger.model import ALBUMS, TRACKS
-from chartledger.queries import charts, dimensions, extraction_steps, merge_steps, tracks
+from chartledger.queries import charts, dimensions, extraction_steps, merge_steps, storage_steps, tracks
 from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.session import overriding
 from chartledger.sources.dataset import Dataset
@@ -55,6 +56,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_if_lar
     assert "skew=true" in plan_of(result)
 
 
+def test_catalogue_sizes_reach_one_row_per_artist_before_they_meet_by_artist(spark, awkward_dir, as_if_large):
+    plan = plan_of(storage_steps.warehouse_scan(spark, awkward_dir)).splitlines()
+    by_artist = re.compile(r"hashpartitioning\(artist_id#\w+, \d")
+    below_shuffles = [below for step, below in pairwise(plan) if by_artist.search(step)]
+    assert len(below_shuffles) == 2
+    assert all(re.search(r"HashAggregate\(keys=\[artist_id#\w+\]", step) for step in below_shuffles)
+
+
 def test_repeats_and_long_lists_are_cut_before_they_are_shuffled(spark, awkward_dir):
     plan = plan_of(tracks.top_tracks_per_artist(spark, awkward_dir))
     from_the_scan_up = re.findall(r"Exchange|partial_min_by|, 50, Partial", plan)[::-1]
