@@ -1,4 +1,4 @@
-"""The rules that every stored version must keep."""
+"""The rules that every stored version must keep, and how facts must agree with the versions."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import any_null, stack
 from chartledger.model import ARTISTS, CURRENT, Feed
 from chartledger.operators.keys import stored_ids
 from chartledger.operators.stored_history import with_neighbours
+from chartledger.operators.versioning import is_listed
 from chartledger.runtime.parallelism import skew_join
 
 
@@ -20,6 +22,37 @@ def broken_rules(dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
     return stack(_broken_rules(feed, versions, artist_ids) for feed, versions in dimensions.items())
 
 
+def unreconciled_facts(feed: Feed, facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each date and pair of ids on which track or album facts disagree with the newest version valid then.
+
+    The ``problem`` is the first that applies of ``no_version``, ``not_listed`` (the version records an absence),
+    ``no_fact`` (on a run date of the dimension), ``values_differ`` and ``repeated``. Versions are laid out over the
+    dates and both sides reduced to one row per date and ids, so the interval join is a plain one-to-one join.
+    """
+    runs = RunCalendar.of(versions, "effective_date")
+    dates = RunCalendar(tuple(sorted({*runs.days, *RunCalendar.of(facts).days})))
+    key, values = ["stats_date", "artist_id", feed.entity_id], F.struct(*feed.measures)
+    valid = versions.withColumns({"stats_date": F.explode(dates.while_valid()), "listed": is_listed(feed)})
+    backing = (
+        valid.withColumnRenamed("current_rank", "rank")
+        .groupBy(key)
+        .agg(F.expr("max(id) AS version_id"), *(F.max_by(c, "id").alias(c) for c in ("listed", *feed.measures)))
+    )
+    extremes = F.min(values).alias("low"), F.max(values).alias("high")
+    recorded = facts.groupBy(key).agg(F.count("*").alias("rows"), *extremes)
+    problem = (
+        F.when(F.col("rows").isNull(), F.when(F.col("listed") & (runs.number("stats_date") > 0), "no_fact"))
+        .when(F.col("version_id").isNull(), "no_version")
+        .when(~F.col("listed"), "not_listed")
+        .when((F.col("low") != values) | (F.col("high") != values), "values_differ")
+        .when(F.col("rows") > 1, "repeated")
+    )
+    compared = recorded.join(backing, key, "full").withColumns({"kind": F.lit(feed.kind), "problem": problem})
+    return compared.dropna(subset="problem").selectExpr(
+        "kind", *key[:2], f"{feed.entity_id} AS item_id", "problem", "version_id", "zeroifnull(rows) AS fact_rows"
+    )
+
+
 def _broken_rules(feed: Feed, versions: DataFrame, artist_ids: DataFrame) -> DataFrame:
     successor = F.col("next.effective_date")
     expires, is_open, plays = F.col("expiration_date"), F.col("last_known") == CURRENT, F.zeroifnull("playcount")

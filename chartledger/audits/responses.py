@@ -49,8 +49,8 @@ def title_collisions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_in_time(entries: DataFrame, answers: DataFrame, patience: timedelta) -> DataFrame:
-    """The chart entries without an answer fetched between their own ``fetched_at`` and ``patience`` later.
+def with_timely_answer(entries: DataFrame, answers: DataFrame, patience: timedelta, column: str) -> DataFrame:
+    """Add whether each chart entry has an answer fetched between its own ``fetched_at`` and ``patience`` later.
 
     Time is cut into slots as long as the patience. An entry is answered if the last answer of its own slot is not
     before it, or the first of the next slot is not too late. That is an equi-join with one row per key and slot, so
@@ -70,4 +70,4 @@ def unanswered_in_time(entries: DataFrame, answers: DataFrame, patience: timedel
     asked = entries.withColumns({"lookup_key": lookup_key("name"), "slot": own_slot})
     answered = (F.col("last_within") >= moment) | (F.col("first_after") <= moment + span)
     matched = skew_join(asked, bounds, [*REQUEST_KEY, "slot"], "left")
-    return matched.where(~F.coalesce(answered, F.lit(False))).select(*entries.columns)
+    return matched.select(*entries.columns, F.coalesce(answered, F.lit(False)).alias(column))

@@ -11,16 +11,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.audits.dimensions import broken_rules
+from chartledger.audits.dimensions import broken_rules, unreconciled_facts
 from chartledger.errors import ChartLedgerError
+from chartledger.functions.rows import stack
 from chartledger.model import CHILDREN, FEEDS, Feed
-from chartledger.plans import copies, fetching, loading, maintenance
+from chartledger.plans import copies, daily, fetching, loading, maintenance, restating
 from chartledger.plans.staging import stage_responses
 from chartledger.runtime.session import build_session
 from chartledger.sources.database import Database
 from chartledger.sources.dataset import Dataset
 from chartledger.sources.landing import Landing
-from chartledger.sources.transport import http_transport
+from chartledger.sources.transport import Transport, http_transport
 from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.loading import load_completed_days
 from chartledger.streaming.responses import watch_fetch_health, watch_overdue_lookups
@@ -35,21 +36,27 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch a day's charts, and their artists' totals, tracks and albums, into the landing zone."""
-    if not os.environ.get(API_KEY_VARIABLE):
-        raise ChartLedgerError(f"set {API_KEY_VARIABLE} to the key of the chart service")
-    transport = http_transport(args.endpoint, os.environ[API_KEY_VARIABLE])
-    tags = spark.createDataFrame([(tag,) for tag in args.tags], "tag STRING")
-    fetching.fetch_day(Landing(spark, args.landing), tags, args.date, transport, fetching.FetchPolicy(args.concurrency))
+    policy = fetching.FetchPolicy(args.concurrency, refetch_failed=args.refetch_failed)
+    fetching.fetch_day(Landing(spark, args.landing), _tags(spark, args), args.date, _transport(args), policy)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write one landed date's chart and staging tables, and stop there."""
-    stage_responses(_warehouse(spark, args), _landed(spark, args), [args.date], strict=args.strict)
+    """Write one completely fetched date's chart and staging tables, and stop there."""
+    answers = daily.complete_answers(Landing(spark, args.landing), args.date)
+    stage_responses(_warehouse(spark, args), answers, [args.date], strict=args.strict)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take one landed date through chart, staging and dimensions to the facts."""
-    loading.load_responses(_warehouse(spark, args), _landed(spark, args), [args.date], args.strict)
+    """Take one completely fetched date through chart, staging and dimensions to the facts."""
+    answers = daily.complete_answers(Landing(spark, args.landing), args.date)
+    daily.load_checked_day(_warehouse(spark, args), answers, args.date, args.allow_failures, args.strict)
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch a day, its failed requests again, and then load it."""
+    landing, policy = Landing(spark, args.landing), fetching.FetchPolicy(args.concurrency)
+    warehouse, tags = _warehouse(spark, args), _tags(spark, args)
+    daily.run_day(warehouse, landing, tags, args.date, _transport(args), policy, args.allow_failures)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +81,29 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.rebuild(_warehouse(spark, args), _staging(spark, args))
 
 
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put corrected days in place of the staged ones, and restate all that follows from them. Durable ids are kept."""
+    delivered = Dataset(spark, args.corrections)
+    restating.correct_days(_warehouse(spark, args), {feed: delivered.corrections(feed) for feed in FEEDS})
+
+
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load quarantined tracks and albums under the name with which the service answered for their artist."""
+    landing = Landing(spark, args.landing)
+    restating.recover_orphans(_warehouse(spark, args), landing.answers(landing.responses.days()))
+
+
+def roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo all loads after a date. The undone rows are set aside, and their dates can be loaded again."""
+    restating.roll_back(_warehouse(spark, args), args.date)
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the facts that no valid version backs, and the listed versions that have no fact."""
+    edition = _warehouse(spark, args).latest()
+    _deliver(stack(unreconciled_facts(f, edition.facts(f), edition.dimension(f)) for f in CHILDREN), args.output)
+
+
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the dimensions, and fail with a count per rule if any version breaks one."""
     edition = _warehouse(spark, args).latest()
@@ -116,23 +146,29 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send new and closed versions and new facts to a SQL database."""
-    credentials = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
-    copies.mirror_to_database(_warehouse(spark, args).latest(), Database(spark, args.url, credentials), args.since)
+    copies.mirror_to_database(_warehouse(spark, args).latest(), _database(spark, args), args.since)
+
+
+def take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse from the dimensions in a SQL database, with their history and ids."""
+    copies.take_over_database(_warehouse(spark, args), _database(spark, args), dict(zip(FEEDS, args.tables)))
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement in which tables are named in braces, such as {dim_tracks} or {fact_albums}."""
-    _deliver(_warehouse(spark, args).latest().sql(args.statement), args.output)
+    """Run a SQL statement over the dimensions and facts, such as dim_tracks or fact_albums."""
+    edition = _warehouse(spark, args).latest()
+    edition.register_views()
+    _deliver(edition.sql(args.statement), args.output)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, such as charts.current_chart, over a folder of input tables."""
     topic, _, name = args.name.partition(".")
     try:
-        run = getattr(importlib.import_module(f"chartledger.queries.{topic}"), name)
+        job = getattr(importlib.import_module(f"chartledger.queries.{topic}"), name)
     except (ModuleNotFoundError, AttributeError) as missing:
         raise ChartLedgerError(f"there is no query {args.name}") from missing
-    _deliver(run(spark, args.data_dir), args.output)
+    _deliver(job(spark, args.data_dir), args.output)
 
 
 _OPTIONS = {
@@ -143,6 +179,10 @@ _OPTIONS = {
     "--vault": dict(required=True, help="the folder of backups"),
     "--date": dict(required=True, type=date.fromisoformat, help="the run date, yyyy-MM-dd"),
     "--strict": dict(action="store_true", help="fail on unusable input instead of quarantining it"),
+    "--allow-failures": dict(action="store_true", help="load despite failed requests, holding back what they cover"),
+    "--refetch-failed": dict(action="store_true", help="send the requests that have no usable answer again"),
+    "--corrections": dict(required=True, help="a folder of corrected_* tables that hold whole days"),
+    "--tables": dict(nargs=3, default=[], metavar="TABLE", help="the database's artist, track and album dimension"),
     "--endpoint": dict(required=True, help="the base URL of the chart service"),
     "--tags": dict(nargs="+", default=fetching.DEFAULT_TAGS, help="the tags to chart, with + for a space"),
     "--concurrency": dict(type=int, default=fetching.FetchPolicy.concurrency, help="requests in flight at once"),
@@ -154,13 +194,18 @@ _OPTIONS = {
     "data_dir": dict(help="the folder of input tables"),
 }
 _COMMANDS: dict[Command, list[str]] = {
-    fetch: ["--landing", "--date", "--endpoint", "--tags", "--concurrency"],
+    fetch: ["--landing", "--date", "--endpoint", "--tags", "--concurrency", "--refetch-failed"],
     stage: ["--warehouse", "--landing", "--date", "--strict"],
-    load: ["--warehouse", "--inherit", "--landing", "--date", "--strict"],
+    load: ["--warehouse", "--inherit", "--landing", "--date", "--strict", "--allow-failures"],
+    run: "--warehouse --inherit --landing --date --endpoint --tags --concurrency --allow-failures".split(),
     follow: ["--warehouse", "--inherit", "--landing"],
     watch: ["--warehouse", "--landing"],
     catch_up: ["--warehouse", "--inherit", "--staging"],
     rebuild: ["--warehouse", "--staging"],
+    correct: ["--warehouse", "--corrections"],
+    recover: ["--warehouse", "--landing"],
+    roll_back: ["--warehouse", "--inherit", "--date"],
+    reconcile: ["--warehouse", "--output"],
     audit: ["--warehouse", "--inherit"],
     mend: ["--warehouse", "--inherit"],
     compact: ["--warehouse", "--inherit"],
@@ -168,6 +213,7 @@ _COMMANDS: dict[Command, list[str]] = {
     backup: ["--warehouse", "--vault"],
     restore: ["--warehouse", "--vault"],
     mirror: ["--warehouse", "--url", "--since"],
+    take_over: ["--warehouse", "--url", "--tables"],
     sql: ["--warehouse", "--inherit", "--output", "statement"],
     query: ["--output", "name", "data_dir"],
 }
@@ -198,11 +244,19 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, Dataset(spark, args.inherit).all_dimensions() if args.inherit else {})
 
 
-def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    responses = Landing(spark, args.landing).responses
-    if args.date not in responses.days():
-        raise ChartLedgerError(f"nothing has landed for {args.date}")
-    return responses.read([args.date])
+def _transport(args: argparse.Namespace) -> Transport:
+    if not os.environ.get(API_KEY_VARIABLE):
+        raise ChartLedgerError(f"set {API_KEY_VARIABLE} to the key of the chart service")
+    return http_transport(args.endpoint, os.environ[API_KEY_VARIABLE])
+
+
+def _tags(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.createDataFrame([(tag,) for tag in args.tags], "tag STRING")
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    credentials = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    return Database(spark, args.url, credentials)
 
 
 def _staging(spark: SparkSession, args: argparse.Namespace) -> dict[Feed, DataFrame]:

@@ -13,6 +13,10 @@ class OutOfOrderLoadError(ChartLedgerError):
     """A date is older than one that is already loaded, so its versions would not fit the history."""
 
 
+class IncompleteDayError(ChartLedgerError):
+    """A day is still being fetched or has failed requests, so a missing entry cannot be told from one that left."""
+
+
 class ConcurrentWriteError(ChartLedgerError):
     """Another job published to the warehouse while this one was writing."""
 

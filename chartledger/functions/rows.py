@@ -35,3 +35,9 @@ def first_by(order: Sequence[Column | str], *values: Column | str) -> Column:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames below one another by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def differing_rows(original: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two frames do not hold equally often, with the ``surplus`` of the second."""
+    ledger = stack([original.withColumn("surplus", F.lit(-1)), other.withColumn("surplus", F.lit(1))])
+    return ledger.groupBy(*original.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

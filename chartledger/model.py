@@ -34,6 +34,10 @@ RESPONSE_SCHEMA = _schema(
     body=_TEXT,
     error=_TEXT,
 )
+LANDED_SCHEMA = T.StructType([*RESPONSE_SCHEMA, *_schema(asked_name=_TEXT, attempts=_INT, succeeded=T.BooleanType())])
+"""A response with what the fetch job knows of it: the exact name asked for, which a lookup key may have lost, and how
+the request went. These are null on responses that were landed by other means."""
+
 CHART_SCHEMA = _schema(stats_date=_DATE, tag=_TEXT, rank=_INT, name=_TEXT, url=_TEXT, mbid=_TEXT)
 SNAPSHOT_FILE_SCHEMA = _schema(file_path=_TEXT, tag=_TEXT, file_date=_DATE, content=_TEXT)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +66,48 @@ def artist_answers(parsed: DataFrame) -> DataFrame:
     return named.select("response_id", *REQUEST_KEY, "fetched_at", answer["name"].alias("name"), *counters)
 
 
+def is_usable() -> Column:
+    """Whether staging can use a parsed response: it holds its list, or an artist with a name and readable totals."""
+    answer = F.col("answer")
+    fields = [answer["name"], *(parse_counter(answer["stats"][counter]) for counter in ARTISTS.counters)]
+    return F.col("items").isNotNull() | reduce(operator.and_, map(F.isnotnull, fields))
+
+
+def with_answers(artists: DataFrame, parsed: DataFrame, method: str, answer: Column, how: str = "inner") -> DataFrame:
+    """Add to rows with ``stats_date`` and ``name`` the ``answer`` from their latest usable response of a method.
+
+    A response that was asked for under that very name comes first. One that records no name serves every name with
+    its lookup key.
+    """
+    asked_name = F.col("asked_name") if "asked_name" in parsed.columns else F.lit(None).cast("string")
+    usable = parsed.where((F.col("method") == method) & is_usable())
+    rows = artists.withColumn("lookup_key", lookup_key("name"))
+    for column, key, value, responses in [
+        ("own", "name", asked_name, usable.where(asked_name.isNotNull())),
+        ("shared", "lookup_key", F.col("lookup_key"), usable.where(asked_name.isNull())),
+    ]:
+        latest = responses.groupBy("stats_date", value.alias(key)).agg(F.max_by(answer, "response_id").alias(column))
+        rows = skew_join(rows, latest, ["stats_date", key], "left")
+    rows = rows.withColumn("answer", F.coalesce("own", "shared")).drop("own", "shared")
+    return rows.where(F.col("answer").isNotNull()) if how == "inner" else rows
+
+
+def without_answers(artists: DataFrame, parsed: DataFrame, method: str) -> DataFrame:
+    """The rows for which :func:`with_answers` finds nothing, with their ``lookup_key``."""
+    return with_answers(artists, parsed, method, F.lit(True), "left").where(F.col("answer").isNull()).drop("answer")
+
+
 def artist_snapshots(chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """Artist staging rows: rank and tag from the chart, name and totals from the service's latest whole answer."""
-    latest = F.max_by(F.struct("name", *ARTISTS.counters), "response_id").alias("latest")
-    totals = artist_answers(parsed).dropna().groupBy(*REQUEST_KEY).agg(latest).select(*REQUEST_KEY, "latest.*")
-    places = chart.select("stats_date", "rank", tag_label("tag").alias("tag"), lookup_key("name").alias("lookup_key"))
-    return skew_join(places, totals, REQUEST_KEY).select(*ARTISTS.staging_schema.names)
+    totals = {counter: parse_counter(F.col("answer.stats")[counter]) for counter in ARTISTS.counters}
+    places = with_answers(chart.select("stats_date", "rank", "tag", "name"), parsed, ARTISTS.method, F.col("answer"))
+    staged = places.withColumns({"name": F.col("answer.name"), "tag": tag_label("tag"), **totals})
+    return staged.select(*ARTISTS.staging_schema.names)
 
 
 def unanswered_chart_rows(chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """The chart rows that :func:`artist_snapshots` cannot stage."""
-    answered = artist_answers(parsed).dropna().select(*REQUEST_KEY).distinct()
-    return skew_join(chart.withColumn("lookup_key", lookup_key("name")), answered, REQUEST_KEY, "left_anti")
+    return without_answers(chart, parsed, ARTISTS.method)
 
 
 def usable_elements(feed: Feed, lists: DataFrame) -> DataFrame:
@@ -97,8 +130,8 @@ def element_faults(feed: Feed, parsed: DataFrame) -> DataFrame:
 
 def child_snapshots(feed: Feed, chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """Track or album staging rows of every charted artist, once however many tags list the artist."""
-    artists = charted_artists(chart).select(*REQUEST_KEY, F.col("name").alias("artist"))
-    lists = artists.join(latest_lists(parsed, feed.method), REQUEST_KEY)
+    answered = with_answers(chart.select("stats_date", "name").distinct(), parsed, feed.method, F.col("items"))
+    lists = answered.withColumnsRenamed({"name": "artist", "answer": "items"})
     return best_rows(feed, usable_elements(feed, lists), feed.natural_key).select(*feed.staging_schema.names)
 
 

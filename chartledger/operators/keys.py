@@ -59,10 +59,20 @@ def artist_arrivals(artist_versions: DataFrame, artist_staging: DataFrame) -> Da
     )
 
 
-def register_artists(artist_versions: DataFrame, artist_staging: DataFrame, last_artist_id: int) -> Numbered:
-    """:func:`artist_arrivals` with ids for the new names, issued in order of arrival and then by name."""
-    arrivals = materialize(artist_arrivals(artist_versions, artist_staging))
-    return fill_ids(arrivals, "artist_id", ["known_from", "artist_name"], last_artist_id)
+def register_artists(
+    artist_versions: DataFrame, artist_staging: DataFrame, last_artist_id: int, reserved: DataFrame | None = None
+) -> Numbered:
+    """:func:`artist_arrivals` with ids for the new names: ``reserved`` ones, else new in order of arrival and name."""
+    arrivals = artist_arrivals(artist_versions, artist_staging)
+    if reserved is not None:
+        arrivals = with_reserved_ids(ARTISTS, arrivals, reserved)
+    return fill_ids(materialize(arrivals), "artist_id", ["known_from", "artist_name"], last_artist_id)
+
+
+def with_reserved_ids(feed: Feed, entities: DataFrame, reserved: DataFrame) -> DataFrame:
+    """Give distinct entities that lack a durable id the one that is reserved for them, if any."""
+    joined = entities.join(reserved.withColumnRenamed(feed.entity_id, "reserved"), list(feed.entity_key), "left")
+    return joined.withColumn(feed.entity_id, F.coalesce(feed.entity_id, "reserved")).drop("reserved")
 
 
 def fill_ids(entities: DataFrame, column: str, order: list[str], last_id: int) -> Numbered:

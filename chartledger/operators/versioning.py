@@ -22,6 +22,7 @@ from chartledger.functions.dates import RunCalendar, validity
 from chartledger.functions.numbers import gain_since_previous
 from chartledger.functions.rows import stack
 from chartledger.model import CURRENT, SUPERSEDED, Feed
+from chartledger.operators.keys import fill_ids, with_reserved_ids
 from chartledger.operators.ordering import Numbered, number_rows
 from chartledger.operators.snapshots import best_rows, history_of
 from chartledger.runtime.parallelism import skew_join
@@ -101,11 +102,12 @@ def gained_versions(feed: Feed, line: DataFrame) -> DataFrame:
     return versions.select(*(name for name in feed.dimension_schema.names if name != "id"), "change")
 
 
-def new_entity_ids(feed: Feed, line: DataFrame, last_entity_id: int) -> Numbered:
-    """Durable ids for the tracks or albums of a :func:`timeline` that have none, by date of arrival and then key."""
+def new_entity_ids(feed: Feed, line: DataFrame, last_entity_id: int, reserved: DataFrame) -> Numbered:
+    """Durable ids for a :func:`timeline`'s tracks or albums that have none: ``reserved``, else by arrival and key."""
     order = ["stats_date", *feed.entity_key]
     arrivals = line.where((F.col("change") == "new") & F.col(feed.entity_id).isNull())
-    return number_rows(arrivals.select(*order), order, feed.entity_id, last_entity_id)
+    arrivals = arrivals.select(*order, F.lit(None).cast("long").alias(feed.entity_id))
+    return fill_ids(with_reserved_ids(feed, arrivals, reserved), feed.entity_id, order, last_entity_id)
 
 
 def numbered_gain(feed: Feed, line: DataFrame, entity_ids: Numbered, last_id: int) -> Gain:
@@ -145,6 +147,12 @@ def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
     )
 
 
+def undo(versions: DataFrame, removed: Column, reopened: Column) -> DataFrame:
+    """The versions without those that are ``removed``, and with those that are ``reopened`` open again."""
+    opened = {name: F.when(reopened, value).otherwise(F.col(name)) for name, value in validity(F.lit(None)).items()}
+    return versions.where(~removed).withColumns(opened)
+
+
 def _summarize_stored(feed: Feed, stored: DataFrame) -> DataFrame:
     """Per named key, its smallest durable id, a version that holds it, and the values of its newest open version."""
     newest_open = F.when(F.col("last_known") == CURRENT, F.col("id"))

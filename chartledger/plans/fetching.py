@@ -9,18 +9,17 @@ from datetime import date, datetime, timezone
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartledger.functions.text import encoded_key, tag_words
-from chartledger.model import CHART_METHOD, FEEDS, RESPONSE_SCHEMA
-from chartledger.operators.extraction import charted_artists, daily_charts
+from chartledger.model import CHART_METHOD, FEEDS, LANDED_SCHEMA
+from chartledger.operators.extraction import charted_artists, daily_charts, is_usable
 from chartledger.operators.ordering import number_rows
-from chartledger.runtime.scratch import scratch_scope
+from chartledger.runtime.scratch import materialize, scratch_scope
 from chartledger.sources.landing import Landing
-from chartledger.sources.responses import parse_methods
+from chartledger.sources.responses import parse_methods, parse_responses
 from chartledger.sources.retries import Send, attempt_request
-from chartledger.sources.tables import DatedTable, on_days
+from chartledger.sources.tables import on_days
 from chartledger.sources.transport import Transport, request_url
 
 # The genre tags that are charted unless the caller names others.
@@ -40,9 +39,6 @@ DEFAULT_TAGS = (
 )
 
 REQUEST = ["stats_date", "method", "lookup_key"]
-OUTCOME_SCHEMA = T.StructType(
-    [*RESPONSE_SCHEMA, T.StructField("attempts", T.IntegerType()), T.StructField("succeeded", T.BooleanType())]
-)
 _BODIES_PER_BATCH = 500
 
 
@@ -55,6 +51,8 @@ class FetchPolicy:
     """Seconds before the first retry."""
     wave_size: int = 1_000_000
     """Requests that are landed together; a stop loses the answers of one wave at most."""
+    refetch_failed: bool = False
+    """Whether a request that has landed without a usable answer is sent again."""
 
 
 def artist_requests(chart: DataFrame) -> DataFrame:
@@ -75,11 +73,6 @@ def plan_requests(chart: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
-def fetch_outcomes(landing: Landing) -> DatedTable:
-    """The landed responses together with the ``attempts`` each took and whether it ``succeeded``."""
-    return DatedTable(landing.spark, landing.responses.path, OUTCOME_SCHEMA)
-
-
 def fetch_requests(
     landing: Landing,
     requests: DataFrame,
@@ -89,19 +82,27 @@ def fetch_requests(
 ) -> int:
     """Fetch each distinct request of the given dates that has not landed yet, and return how many there were.
 
-    A request lands once, with the raw outcome of its last attempt, whether or not that succeeded.
+    A request lands with the raw outcome of its last attempt, whether or not that succeeded. If requests have a
+    ``name``, those that share a lookup key stay apart, and each lands with its ``asked_name``.
     """
-    landed = fetch_outcomes(landing)
-    done = landed.read(days).select(REQUEST).distinct()
-    wanted = on_days(requests, days).dropDuplicates(REQUEST).join(done, REQUEST, "left_anti")
-    (last_id,) = landed.read().agg(F.coalesce(F.max("response_id"), F.lit(0))).first()
+    asked_name = F.col("name") if "name" in requests.columns else F.lit(None).cast("string")
+    wanted = on_days(requests, days).withColumn("asked_name", asked_name).dropDuplicates([*REQUEST, "asked_name"])
+    landed = landing.answers(days)
+    done = parse_responses(landed).where(is_usable()) if policy.refetch_failed else landed
+    done = done.select(F.struct(*REQUEST).alias("done"), F.col("asked_name").alias("done_for"))
+    is_done = (F.struct(*REQUEST) == F.col("done")) & F.coalesce(F.col("asked_name") == F.col("done_for"), F.lit(True))
+    last_id = landing.last_response_id()
     with scratch_scope(landing.spark):
-        queue = number_rows(transport.prepare(wanted), REQUEST, "response_id", last_id)
-        for first in range(last_id + 1, queue.last + 1, policy.wave_size):
-            wave = queue.rows.where(F.col("response_id").between(first, first + policy.wave_size - 1))
+        unsent = transport.prepare(wanted.join(done, is_done, "left_anti"))
+        queue = number_rows(unsent, [*REQUEST, "asked_name"], "response_id", last_id)
+        wave_number = F.expr(f"(response_id - {last_id + 1}) DIV {policy.wave_size}")
+        waves = materialize(queue.rows.withColumn("wave", wave_number), "wave")
+        for wave, before in enumerate(range(last_id, queue.last, policy.wave_size)):
+            landing.reserve_ids(min(before + policy.wave_size, queue.last))
             # A task sends one request at a time, so the number of partitions is the limit on concurrency.
-            lanes = wave.repartition(policy.concurrency, "response_id")
-            landed.append(lanes.mapInArrow(_sender(transport.send, policy.retries, policy.pause), OUTCOME_SCHEMA))
+            lanes = waves.where(F.col("wave") == wave).repartition(policy.concurrency, "response_id")
+            sender = _sender(transport.send, policy.retries, policy.pause)
+            landing.outcomes.append(lanes.mapInArrow(sender, LANDED_SCHEMA))
     return queue.last - last_id
 
 
@@ -115,15 +116,15 @@ def fetch_day(
         F.col("tag").alias("lookup_key"),
         tag_words("tag").alias("name"),
     )
+    run = landing.mark_started(day)
     fetch_requests(landing, chart_requests, [day], transport, policy)
-    chart = daily_charts(parse_methods(landing.responses.read([day]), CHART_METHOD))
-    requests = artist_requests(chart).groupBy(REQUEST).agg(F.min("name").alias("name"))
-    fetch_requests(landing, requests, [day], transport, policy)
-    landing.mark_complete(day)
+    chart = daily_charts(parse_methods(landing.answers([day]), CHART_METHOD))
+    fetch_requests(landing, artist_requests(chart), [day], transport, policy)
+    landing.mark_complete(day, run)
 
 
 def _sender(send: Send, retries: int, pause: float):
-    schema = to_arrow_schema(OUTCOME_SCHEMA)
+    schema = to_arrow_schema(LANDED_SCHEMA)
 
     def outcome(request: dict) -> dict:
         reply, attempts, succeeded = attempt_request(send, request, retries, pause)

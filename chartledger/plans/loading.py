@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartledger.errors import OutOfOrderLoadError
 from chartledger.functions.dates import RunCalendar
@@ -16,6 +17,7 @@ from chartledger.model import ARTISTS, FEEDS, Feed
 from chartledger.operators import keys, versioning
 from chartledger.operators.facts import facts_of_gained_versions
 from chartledger.operators.ordering import Numbered
+from chartledger.operators.outages import Outage, held_keys
 from chartledger.operators.snapshots import rejected_rows
 from chartledger.plans.staging import stage_responses
 from chartledger.runtime.scratch import materialize, scratch_scope
@@ -29,7 +31,7 @@ log = logging.getLogger(__name__)
 def load_responses(warehouse: Warehouse, responses: DataFrame, days: Sequence[date], strict: bool = False) -> Edition:
     """Take run dates from landed responses through chart, staging and dimensions to the facts."""
     published = warehouse.latest()
-    days = sorted({day for feed in FEEDS for day in pending_days(published, feed, days)})
+    days = unseen_days(published, days)
     if not days:
         return published
     stage_responses(warehouse, responses, days, strict=strict)
@@ -37,30 +39,38 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, days: Sequence[da
 
 
 def load_staging(
-    warehouse: Warehouse, staging: Mapping[Feed, DataFrame], days: Sequence[date], with_facts: bool = True
+    warehouse: Warehouse,
+    staging: Mapping[Feed, DataFrame],
+    days: Sequence[date],
+    with_facts: bool = True,
+    outage: Outage | None = None,
 ) -> Edition:
     """Merge the given dates of some feeds into their dimensions, write their facts, and publish it all at once.
 
     Loading the latest date again changes nothing, and an older date is refused. A date on which a feed has no rows is
-    no run for that feed, so nothing leaves. Rows that hold a null, and children of artists not known by their date,
-    go to the quarantine table ``<kind>_rows``.
+    no run for that feed, so nothing leaves, and its rows can still be loaded when they come. Rows that hold a null, and
+    children of artists not known by their date, go to the quarantine table ``<kind>_rows``. Entries that are missing
+    only because of a single date's ``outage`` do not leave; they are recorded in the table ``held_<kind>s``.
     """
     draft = warehouse.draft()
-    return _load(draft, staging, {feed: pending_days(draft.base, feed, days) for feed in staging}, with_facts)
+    pending = {feed: own for feed in staging if (own := pending_days(draft.base, feed, days))}
+    return load_into(draft, staging, pending, with_facts, outage)
 
 
 def catch_up(warehouse: Warehouse, staging: Mapping[Feed, DataFrame], days_per_edition: int = 31) -> Edition:
     """Load every staged date that is not loaded yet, as if each had been loaded in turn.
 
-    Dates are merged many at a time, in one pass each. A restart continues after the last published batch.
+    Dates are merged ``days_per_edition`` at a time, in one pass each; a restart continues after the last published
+    batch. Each feed keeps its own calendar, so one may be staged later than the others. A date that turns up behind
+    the feed's last run is refused: it needs :func:`chartledger.plans.restating.correct_days`.
     """
     edition = warehouse.latest()
-    unloaded = {feed: _staged_days(rows) - set(edition.loaded_days(feed)) for feed, rows in staging.items()}
+    unloaded = {feed: staged_days(rows) - set(edition.loaded_days(feed)) for feed, rows in staging.items()}
     backlog = sorted({day for feed, days in unloaded.items() for day in pending_days(edition, feed, days)})
     for start in range(0, len(backlog), days_per_edition):
         batch = backlog[start : start + days_per_edition]
         pending = {feed: [day for day in batch if day > edition.loaded_through(feed)] for feed in staging}
-        edition = _load(warehouse.draft(), staging, pending, with_facts=True)
+        edition = load_into(warehouse.draft(), staging, pending)
     return edition
 
 
@@ -72,8 +82,8 @@ def rebuild(warehouse: Warehouse, staging: Mapping[Feed, DataFrame], with_facts:
     if ARTISTS not in staging:
         raise ValueError("tracks and albums cannot be rebuilt without the artists they belong to")
     blank = Edition(replace(warehouse, inherited={}), warehouse.latest().number, folders={}, recorded_progress={})
-    days = sorted(set().union(*map(_staged_days, staging.values())))
-    return _load(Draft(blank), staging, dict.fromkeys(staging, days), with_facts)
+    days = sorted(set().union(*map(staged_days, staging.values())))
+    return load_into(Draft(blank), staging, dict.fromkeys(staging, days), with_facts)
 
 
 def pending_days(edition: Edition, feed: Feed, days: Collection[date]) -> list[date]:
@@ -84,23 +94,36 @@ def pending_days(edition: Edition, feed: Feed, days: Collection[date]) -> list[d
     return sorted(set(days) - set(edition.loaded_days(feed)))
 
 
-def _staged_days(staging: DataFrame) -> set[date]:
+def unseen_days(edition: Edition, days: Collection[date]) -> list[date]:
+    """The given dates that have not been through a load of all feeds, ascending. Raises if one comes too late."""
+    pending = {day for feed in FEEDS for day in pending_days(edition, feed, days)}
+    return sorted(day for day in pending if not edition.has_seen(day))
+
+
+def staged_days(staging: DataFrame) -> set[date]:
     return set(RunCalendar.of(staging).days)
 
 
-def _load(
-    draft: Draft, staging: Mapping[Feed, DataFrame], pending: Mapping[Feed, Sequence[date]], with_facts: bool
+def load_into(
+    draft: Draft,
+    staging: Mapping[Feed, DataFrame],
+    pending: Mapping[Feed, Sequence[date]],
+    with_facts: bool = True,
+    outage: Outage | None = None,
 ) -> Edition:
-    staging = {feed: on_days(rows, pending[feed]) for feed, rows in staging.items() if pending[feed]}
-    if not staging:
-        return draft.base
+    """Merge each feed's ``pending`` dates, without checking their order, and publish the draft if anything changed."""
+    staging = {feed: on_days(staging[feed], days) for feed, days in pending.items()}
     base, spark = draft.base, draft.warehouse.spark
     with scratch_scope(spark):
         # Artists come first: once their ids are settled, the three feeds no longer depend on one another.
         issue_ids = partial(_artist_register, base, staging.get(ARTISTS))
-        plans = [partial(_FeedLoad.plan, draft, feed, staging[feed], pending[feed], with_facts) for feed in staging]
+        plans = [partial(_FeedLoad.plan, draft, f, staging[f], pending[f], with_facts, outage) for f in staging]
         register, *loads = run_together(spark, [issue_ids, *plans])
+        if any(day < base.loaded_through(ARTISTS) for load in loads for day in load.runs.days):
+            register = _with_arrival_dates(register, base)
         run_together(spark, [partial(step, register) for load in loads for step in (load.merge, load.set_aside)])
+    if draft.preview().folders == base.folders and draft.preview().recorded_progress == base.recorded_progress:
+        return base
     edition = draft.publish()
     log.info("published edition %d of %s", edition.number, draft.warehouse.root)
     return edition
@@ -110,7 +133,16 @@ def _artist_register(base: Edition, artist_staging: DataFrame | None) -> Numbere
     stored = base.live_versions(ARTISTS)
     if artist_staging is None:
         return Numbered(keys.stored_artist_register(stored), last=-1)
-    return keys.register_artists(stored, artist_staging, base.progress(ARTISTS).last_entity_id)
+    last_id = base.progress(ARTISTS).last_entity_id
+    return keys.register_artists(stored, artist_staging, last_id, base.reserved_ids(ARTISTS))
+
+
+def _with_arrival_dates(register: Numbered, base: Edition) -> Numbered:
+    """For a feed that lags behind the artists: those that earlier loads added count as known only from their date."""
+    loaded = F.col("id") > base.progress(ARTISTS).last_inherited_id
+    arrived = F.when(F.every(loaded), F.min("effective_date")).alias("arrived")
+    rows = register.rows.join(base.dimension(ARTISTS).groupBy("artist_name").agg(arrived), "artist_name", "left")
+    return Numbered(rows.withColumn("known_from", F.coalesce("known_from", "arrived")).drop("arrived"), register.last)
 
 
 @dataclass(frozen=True)
@@ -122,16 +154,20 @@ class _FeedLoad:
     staging: DataFrame
     days: Sequence[date]
     with_facts: bool
+    outage: Outage | None
     runs: RunCalendar
     """Those of the ``days`` on which this feed has rows."""
     progress: Progress
     """The ids in use before the load, and the dates that are loaded after it."""
 
     @classmethod
-    def plan(cls, draft: Draft, feed: Feed, staging: DataFrame, days: Sequence[date], with_facts: bool) -> _FeedLoad:
-        before = draft.base.progress(feed)
-        progress = replace(before, days=(*before.days, *days))
-        return cls(draft, feed, staging, days, with_facts, RunCalendar.of(staging), progress)
+    def plan(
+        cls, draft: Draft, feed: Feed, staging: DataFrame, days: Sequence[date], with_facts: bool, outage: Outage | None
+    ) -> _FeedLoad:
+        before, runs = draft.base.progress(feed), RunCalendar.of(staging)
+        empty_days = tuple(sorted({*before.empty_days, *days} - set(runs.days)))
+        progress = replace(before, days=(*before.days, *runs.days), empty_days=empty_days)
+        return cls(draft, feed, staging, days, with_facts, outage, runs, progress)
 
     def merge(self, register: Numbered) -> None:
         """Write the stored versions as the load leaves them, the versions gained, and the facts."""
@@ -140,9 +176,12 @@ class _FeedLoad:
             draft.record(feed, self.progress)
             return
         stored = draft.take_live_versions(feed)
-        line = materialize(versioning.timeline(feed, stored, self._identified(register), self.runs))
+        line = versioning.timeline(feed, stored, self._identified(register), self.runs)
+        line = materialize(self.outage.hold(feed, line, register.rows) if self.outage else line)
         carried = versioning.close_superseded(feed, stored, line)
         writes = [partial(draft.add_versions, feed, carried), partial(self._gain, line, register)]
+        if self.outage:
+            writes.append(partial(draft.warehouse.held(feed).replace, held_keys(feed, line), self.days))
         run_together(line.sparkSession, writes)
 
     def set_aside(self, register: Numbered) -> None:
@@ -154,7 +193,9 @@ class _FeedLoad:
 
     def _gain(self, line: DataFrame, register: Numbered) -> None:
         draft, feed, progress = self.draft, self.feed, self.progress
-        entity_ids = versioning.new_entity_ids(feed, line, progress.last_entity_id) if feed.is_child else register
+        entity_ids = register
+        if feed.is_child:
+            entity_ids = versioning.new_entity_ids(feed, line, progress.last_entity_id, draft.base.reserved_ids(feed))
         gain = versioning.numbered_gain(feed, line, entity_ids, progress.last_id)
         writes = [partial(draft.add_versions, feed, gain.versions)]
         if self.with_facts and feed.is_child:

@@ -35,25 +35,36 @@ def stage_responses(
     for only some feeds reads only their bodies, and so has a table of its own such as ``chart_track_responses``.
     """
     skipped = [feed.method for feed in FEEDS if feed not in feeds]
-    scope = ["chart", *(feed.kind for feed in feeds)] if skipped else []
-    wanted = on_days(responses, days).where(~F.col("method").isin(skipped))
     with scratch_scope(warehouse.spark):
-        parsed = materialize(without_usable_bodies(parse_responses(wanted)))
-        chart = materialize(extraction.daily_charts(parsed))
-        results, set_aside = [], {"_".join([*scope, "responses"]): partial(unusable_responses, parsed)}
-        for feed in feeds:
-            if feed.is_child:
-                results.append((warehouse.staging(feed), partial(extraction.child_snapshots, feed, chart, parsed)))
-                set_aside[f"{feed.kind}_elements"] = partial(extraction.element_faults, feed, parsed)
-            else:
-                results.append((warehouse.staging(feed), partial(extraction.artist_snapshots, chart, parsed)))
-                set_aside["unanswered_chart_rows"] = partial(extraction.unanswered_chart_rows, chart, parsed)
-        results.append((warehouse.chart(), lambda: chart))
-        for name, rows in set_aside.items():
-            if strict:
-                _refuse_any(name, rows())
-            results.append((warehouse.quarantine(name), rows))
-        run_together(warehouse.spark, [partial(_replace, table, rows, days) for table, rows in results])
+        parsed, chart = read_responses(responses.where(~F.col("method").isin(skipped)), days)
+        stage_parsed(warehouse, parsed, chart, days, feeds, strict)
+
+
+def read_responses(responses: DataFrame, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+    """The parsed responses of some dates and their charts, both stored, since every later step starts from them."""
+    parsed = materialize(without_usable_bodies(parse_responses(on_days(responses, days))))
+    return parsed, materialize(extraction.daily_charts(parsed))
+
+
+def stage_parsed(
+    warehouse: Warehouse, parsed: DataFrame, chart: DataFrame, days: Sequence[date], feeds: Sequence[Feed], strict: bool
+) -> None:
+    """:func:`stage_responses` from the result of :func:`read_responses`."""
+    scope = ["chart", *(feed.kind for feed in feeds)] if len(feeds) < len(FEEDS) else []
+    results, set_aside = [], {"_".join([*scope, "responses"]): partial(unusable_responses, parsed)}
+    for feed in feeds:
+        if feed.is_child:
+            results.append((warehouse.staging(feed), partial(extraction.child_snapshots, feed, chart, parsed)))
+            set_aside[f"{feed.kind}_elements"] = partial(extraction.element_faults, feed, parsed)
+        else:
+            results.append((warehouse.staging(feed), partial(extraction.artist_snapshots, chart, parsed)))
+            set_aside["unanswered_chart_rows"] = partial(extraction.unanswered_chart_rows, chart, parsed)
+    results.append((warehouse.chart(), lambda: chart))
+    for name, rows in set_aside.items():
+        if strict:
+            _refuse_any(name, rows())
+        results.append((warehouse.quarantine(name), rows))
+    run_together(warehouse.spark, [partial(_replace, table, rows, days) for table, rows in results])
 
 
 def validate_responses(
@@ -66,7 +77,7 @@ def validate_responses(
     parsed = without_usable_bodies(parse_responses(on_days(responses, days)))
     elements = F.when(F.col("status").isin(*USABLE_STATUSES), F.coalesce(F.array_size("items"), F.lit(1)))
     checked = materialize(parsed.withColumn("elements", elements).drop("items", "answer"))
-    unusable = unusable_responses(checked).drop("elements")
+    unusable = unusable_responses(checked)
     if strict:
         _refuse_any("responses", unusable)
     warehouse.quarantine("responses").replace(unusable, days)

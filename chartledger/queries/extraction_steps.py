@@ -12,7 +12,7 @@ from chartledger.operators import extraction
 from chartledger.queries.inputs import Inputs
 from chartledger.queries.staging import EXAMPLE_ENDPOINT
 from chartledger.sources import transport
-from chartledger.sources.responses import USABLE_STATUSES, parse_responses
+from chartledger.sources.responses import parse_responses
 
 
 def chart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def unranked_children_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and method, how many responses a tolerant load can use and how many it skips."""
-    usable = F.col("status").isin(*USABLE_STATUSES)
+    usable = extraction.is_usable()
     groups = parse_responses(Inputs(spark, data_dir).responses()).groupBy("stats_date", "method")
     return groups.agg(F.count_if(usable).alias("usable"), F.count_if(~usable).alias("skipped"))
 

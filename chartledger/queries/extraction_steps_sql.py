@@ -1,7 +1,6 @@
 """What the queries of :mod:`chartledger.queries.extraction_steps` return."""
 
 from chartledger.queries import inputs_sql as sql
-from chartledger.queries.staging_sql import RESPONSE_VALIDATION
 
 _TRACKS = f"WITH {sql.DOCUMENTS}, {sql.TRACK_ELEMENTS}"
 _ALBUMS = f"WITH {sql.DOCUMENTS}, {sql.ALBUM_ELEMENTS}"
@@ -39,8 +38,10 @@ FROM album_elements WHERE is_latest AND {sql.USABLE_ALBUM}
 """
 
 TOLERANT_SCAN = f"""
-SELECT stats_date, method, count(elements) AS usable, count(*) - usable AS skipped
-FROM ({RESPONSE_VALIDATION}) GROUP BY stats_date, method
+WITH {sql.DOCUMENTS}, {sql.ANSWERS}, {sql.USABLE_RESPONSES}
+SELECT stats_date, method, count(used.response_id) AS usable, count(*) - usable AS skipped
+FROM documents LEFT JOIN (SELECT response_id FROM usable_responses) used USING (response_id)
+GROUP BY stats_date, method
 """
 
 JSON_FIELDS = f"""

@@ -86,6 +86,14 @@ ALBUM_ELEMENTS = _elements("album_elements", "artist.gettopalbums", "$.topalbums
 USABLE_TRACK = f"name IS NOT NULL AND {is_number('playcount')} AND {is_number('listeners')} AND {is_number('rank', 9)}"
 USABLE_ALBUM = f"name IS NOT NULL AND {is_number('playcount')}"
 
+USABLE_RESPONSES = f"""usable_responses AS (
+    SELECT response_id, stats_date, method, lookup_key FROM documents
+    WHERE method = 'tag.getTopArtists' AND json_type(doc, '$.topartists.artist') = 'ARRAY'
+       OR method = 'artist.gettoptracks' AND json_type(doc, '$.toptracks.track') = 'ARRAY'
+       OR method = 'artist.gettopalbums' AND json_type(doc, '$.topalbums.album') = 'ARRAY'
+       OR response_id IN (
+           SELECT response_id FROM answers WHERE {is_number("listeners")} AND {is_number("playcount")}))"""
+
 CHART = f"""{DOCUMENTS}, {CHART_ELEMENTS},
 chart AS (
     SELECT stats_date, lookup_key AS tag, position AS rank, name, url, mbid

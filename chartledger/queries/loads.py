@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.dates import validity_as_text
-from chartledger.model import ALBUMS, ARTISTS, TRACKS, VALIDITY_COLUMNS, Feed
+from chartledger.functions.rows import stack
+from chartledger.model import ALBUMS, ARTISTS, CHILDREN, FEEDS, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators.keys import artist_names
+from chartledger.plans.daily import load_checked_day
 from chartledger.plans.facts import load_facts, recover_facts
 from chartledger.plans.loading import catch_up, load_responses, load_staging, rebuild
 from chartledger.plans.tags import TAG_DIMENSION, build_tag_dimension
@@ -19,6 +21,24 @@ from chartledger.reports import loads
 from chartledger.runtime.parallelism import skew_join
 from chartledger.sources.warehouse import Draft, Warehouse
 
+# A fact is one row per date and ids, so grouping by those counts its versions without multiplying its own figures.
+_DAILY_SUMS = """
+WITH paired AS (
+    SELECT f.stats_date, f.artist_id, f.playcount, count(v.id) AS versions, sum(zeroifnull(v.new_plays)) AS new_plays
+    FROM fact_{kind}s f LEFT JOIN dim_{kind}s v
+      ON v.artist_id = f.artist_id AND v.{kind}_id = f.{kind}_id
+     AND v.effective_date <= f.stats_date AND f.stats_date < v.expiration_date
+    GROUP BY f.stats_date, f.artist_id, f.{kind}_id, f.playcount),
+by_artist AS (
+    SELECT stats_date, artist_id, count(*) AS facts, sum(versions) AS versions,
+           sum(zeroifnull(playcount)) AS playcount, sum(new_plays) AS new_plays
+    FROM paired GROUP BY ALL),
+names AS (SELECT artist_id, min(artist_name) AS artist_name FROM dim_artists GROUP BY ALL)
+SELECT '{kind}' AS kind, stats_date, artist_name, sum(facts) AS fact_rows, sum(versions) AS version_rows,
+       sum(playcount) AS playcount, sum(new_plays) AS new_plays
+FROM by_artist LEFT JOIN names USING (artist_id) GROUP BY stats_date, artist_name
+"""
+
 
 def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artist dimension with the earliest staged day merged in."""
@@ -82,7 +102,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earliest day of responses end to end, and return the versions gained beside their facts."""
     data = Inputs(spark, data_dir)
     edition = load_responses(data.stored_warehouse(), data.responses(), data.response_days()[:1])
-    return loads.loaded_versions_with_facts(edition)
+    return loads.loaded_versions_with_facts(edition).select(*loads.VERSION_SUMMARY, "fact_playcount")
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +121,25 @@ def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.current_entries(catch_up(data.stored_warehouse(), data.all_staging()))
 
 
+def outage_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day of responses despite failed requests, and return who was listed, who left and who was held."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.stored_warehouse()
+    for day in data.response_days():
+        load_checked_day(warehouse, data.responses(), day, allow_failures=True)
+    values = ["outcome", "current_rank", "playcount", "new_plays", "fact_playcount"]
+    return loads.outcomes_by_day(warehouse.latest()).select("stats_date", "kind", "artist_name", "item", *values)
+
+
+def star_schema_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog and then its last day, and sum up each artist's daily facts and versions in plain SQL."""
+    data = Inputs(spark, data_dir)
+    warehouse, days = data.stored_warehouse().open_to_sql(), data.calendar(*FEEDS).days
+    for load in (days[:-1], days[-1:]):
+        load_staging(warehouse, data.all_staging(), load)
+    return stack(spark.sql(_DAILY_SUMS.format(kind=feed.kind)) for feed in CHILDREN)
+
+
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load between its writes, restart it, run it once more, and return the control totals."""
     data = Inputs(spark, data_dir)

@@ -45,7 +45,8 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged artists as a merge sees them: under the dimension's column names."""
-    return versioning.keyed_snapshots(ARTISTS, Inputs(spark, data_dir).staging(ARTISTS))
+    snapshots = versioning.keyed_snapshots(ARTISTS, Inputs(spark, data_dir).staging(ARTISTS))
+    return snapshots.withColumnsRenamed({"stats_date": "effective_date", "rank": "current_rank"})
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

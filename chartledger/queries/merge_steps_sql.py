@@ -32,7 +32,8 @@ DEDUP_ROWS = f"WITH {sql.KEPT_ALBUMS} FROM kept_albums"
 
 RENAME_COLUMNS = f"""
 WITH {sql.KEPT_ARTISTS}
-SELECT stats_date, name AS artist_name, tag AS artist_tag, rank, playcount, listeners FROM kept_artists
+SELECT stats_date AS effective_date, name AS artist_name, tag AS artist_tag, rank AS current_rank, playcount, listeners
+FROM kept_artists
 """
 
 COMPOSITE_KEY = """

@@ -24,7 +24,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart entries whose artist was not answered within seven minutes."""
     data = Inputs(spark, data_dir)
-    return responses.watch_overdue_lookups(data.empty_warehouse(), data.response_stream()).read()
+    return responses.watch_overdue_lookups(data.empty_warehouse(), data.response_stream()).read().drop("fetched_at")
 
 
 def stream_track_state(spark: SparkSession, data_dir: str) -> DataFrame:

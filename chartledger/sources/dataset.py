@@ -15,7 +15,7 @@ from chartledger.sources.tables import parquet_stream
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads landed responses, staging history, earlier dimensions and archived CSV files with declared schemas."""
+    """Reads landed responses, staging history, an earlier warehouse and CSV archives with declared schemas."""
 
     spark: SparkSession
     folder: str
@@ -29,6 +29,13 @@ class Dataset:
     def dimension(self, feed: Feed) -> DataFrame:
         return self._read(f"prior_{feed.dimension_table}", feed.dimension_schema)
 
+    def facts(self, feed: Feed) -> DataFrame:
+        return self._read(f"prior_{feed.fact_table}", feed.fact_schema)
+
+    def corrections(self, feed: Feed) -> DataFrame:
+        """Whole staged days that were delivered again."""
+        return self._read(f"corrected_{feed.kind}s_daily", feed.staging_schema)
+
     def snapshot_files(self) -> DataFrame:
         return self._read("snapshot_files", SNAPSHOT_FILE_SCHEMA)
 

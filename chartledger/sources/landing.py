@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartledger.errors import ChartLedgerError
-from chartledger.model import RESPONSE_SCHEMA
+from chartledger.model import LANDED_SCHEMA, RESPONSE_SCHEMA
 from chartledger.runtime import files
 from chartledger.sources.tables import DatedTable, parquet_stream
 
@@ -26,18 +28,53 @@ class Landing:
     def responses(self) -> DatedTable:
         return DatedTable(self.spark, f"{self.root}/responses", RESPONSE_SCHEMA)
 
+    @property
+    def outcomes(self) -> DatedTable:
+        """The same table with the columns that the fetch job adds."""
+        return DatedTable(self.spark, self.responses.path, LANDED_SCHEMA)
+
+    def answers(self, days: Sequence[date]) -> DataFrame:
+        """The responses of some dates as a load should see them: a failed request is there, but without its body."""
+        landed = self.outcomes.read(days)
+        body = F.when(~F.col("succeeded").eqNullSafe(False), F.col("body"))
+        return landed.withColumn("body", body).drop("attempts", "succeeded")
+
+    def last_response_id(self) -> int:
+        """The highest id given out. The responses are searched for it only as long as no ids have been reserved."""
+        if reserved := files.list_names(self.spark, f"{self.root}/reserved_ids"):
+            return int(reserved[-1])
+        return self.responses.read().agg(F.zeroifnull(F.max("response_id"))).first()[0]
+
+    def reserve_ids(self, through: int) -> None:
+        files.create_text(self.spark, f"{self.root}/reserved_ids/{through:019d}", "")
+
     def response_stream(self) -> DataFrame:
         """The responses as they land. Something must have landed already, for Spark to learn the folders' layout."""
         if not self.responses.days():
             raise ChartLedgerError(f"nothing has landed in {self.root} yet")
         return parquet_stream(self.spark, self.responses.path, RESPONSE_SCHEMA)
 
-    def mark_complete(self, day: date) -> None:
+    def mark_started(self, day: date) -> str:
+        """Note that a day is being fetched, which suspends any earlier announcement. Returns this run's name."""
+        run = f"{len(self._runs(day)):06d}-{uuid4().hex}"
+        files.create_text(self.spark, f"{self.root}/started/{day}/{run}", "")
+        return run
+
+    def mark_complete(self, day: date, run: str | None = None) -> None:
         """Announce that all of a day has landed. Until then a missing artist cannot be told from one that left."""
         notice = json.dumps({"stats_date": day.isoformat()})
-        files.create_text(self.spark, f"{self.root}/complete/{day}-{uuid4().hex}.json", notice)
+        files.create_text(self.spark, f"{self.root}/complete/{day}-{run or self.mark_started(day)}.json", notice)
+
+    def is_complete(self, day: date) -> bool:
+        """Whether the day has been announced, and not fetched again without finishing since."""
+        latest_run = "".join(self._runs(day)[-1:])
+        notices = files.list_names(self.spark, f"{self.root}/complete")
+        return any(notice.startswith(f"{day}-{latest_run}") for notice in notices)
 
     def completions(self) -> DataFrame:
         """A stream with the ``stats_date`` of every announcement."""
         files.make_folder(self.spark, f"{self.root}/complete")
         return self.spark.readStream.schema("stats_date DATE").json(f"{self.root}/complete")
+
+    def _runs(self, day: date) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/started/{day}")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, FEEDS, TRACKS
+from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, FEEDS, RESPONSE_SCHEMA, TRACKS
 
 # Where in its answer each of the three listing methods puts its list.
 _LIST_PATHS = {
@@ -22,6 +24,10 @@ _ELEMENT = """STRUCT<
 _ARTIST = "STRUCT<name: STRING, stats: STRUCT<listeners: STRING, playcount: STRING>>"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
+# A bare number other than plain digits, which the parser would rewrite: 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0.
+_ODD_NUMBER = r'("(?:name|playcount|listeners|rank)"\s*:\s*)(?=-|\d+[.eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# Names the members that enclose a body. It is drawn at random, so that no body can supply them itself.
+_MARK = f"mark_{uuid4().hex}"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -42,11 +48,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
              WHEN array_size(items) = 0 THEN 'empty'
              ELSE 'ok' END AS status"""
     return (
-        responses
+        responses.withColumn("json", F.regexp_replace("body", _ODD_NUMBER, '$1"$2"'))
         # Behind a generator the body is parsed once; as a plain column it would be parsed again in every later filter.
         .selectExpr("*", f"explode({_documents()}) AS document")
         .selectExpr("*", f"CASE method {lists} END AS items", f"{answer} AS answer")
-        .selectExpr("* EXCEPT (document)", status)
+        .selectExpr("* EXCEPT (document, json)", status)
     )
 
 
@@ -57,7 +63,7 @@ def parse_methods(responses: DataFrame, *methods: str) -> DataFrame:
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The responses that are neither ``ok`` nor ``empty``, with their status and raw body."""
-    return parsed.where(~F.col("status").isin(*USABLE_STATUSES)).drop("items", "answer")
+    return parsed.where(~F.col("status").isin(*USABLE_STATUSES)).select(*RESPONSE_SCHEMA.names, "status")
 
 
 def without_usable_bodies(parsed: DataFrame) -> DataFrame:
@@ -71,16 +77,23 @@ def _documents() -> str:
     Nearly every body fits the declared schema and is read in one pass. One that does not is checked for syntax alone
     and then read element by element, so that a stray value in a list does not take its neighbours with it.
     """
-    lists = ", ".join(
-        f"struct(transform(loose.{outer}.{inner}, text -> from_json(text, '{_ELEMENT}')) AS {inner}) AS {outer}"
-        for outer, inner in _LIST_PATHS.values()
-    )
-    piecewise = f"struct(loose.end_of_body AS end_of_body, loose.error AS error, loose.artist AS artist, {lists})"
+
+
+    def elements(outer: str, inner: str) -> str:
+        # As text, an object cannot be told from a string that holds one. Only a body with escapes can have the latter.
+        typed = f"if(contains(json, chr(92)), get({_enclosed(_members('VARIANT'))}.{_MARK}, 0).{outer}.{inner}, NULL)"
+        is_string = "schema_of_variant(get(typed, place)) = 'STRING'"
+        element = f"from_json(if({is_string}, NULL, text), '{_ELEMENT}')"
+        each = f"transform(loose.{outer}.{inner}, (text, place) -> {element})"
+        return f"CASE WHEN loose.{outer}.{inner} IS NOT NULL THEN transform(array({typed}), typed -> {each})[0] END"
+
+    lists = ", ".join(f"struct({elements(*path)} AS {path[1]}) AS {path[0]}" for path in _LIST_PATHS.values())
+    piecewise = f"struct(loose.{_MARK} AS {_MARK}, loose.error AS error, loose.artist AS artist, {lists})"
     return f"""
         transform(array({_enclosed(_members(_ELEMENT))}), declared -> CASE
-            WHEN {_is_whole("declared")} THEN declared.documents[0]
+            WHEN {_is_whole("declared")} THEN declared.{_MARK}[0]
             WHEN exists(array({_enclosed([])}), bare -> {_is_whole("bare")})
-                THEN transform({_enclosed(_members("STRING"))}.documents, loose -> {piecewise})[0]
+                THEN transform({_enclosed(_members("STRING"))}.{_MARK}, loose -> {piecewise})[0]
         END)"""
 
 
@@ -91,10 +104,10 @@ def _members(element: str) -> list[str]:
 
 def _enclosed(members: list[str]) -> str:
     """SQL that parses the body followed by an end mark. By itself ``from_json`` ignores text after the first value."""
-    text = """concat('{"documents":[', body, ',{"end_of_body":""}]}')"""
-    fields = ", ".join(["end_of_body: STRING", *members])
-    return f"from_json({text}, 'documents ARRAY<STRUCT<{fields}>>, misfit STRING', {_STRICT_JSON})"
+    text = f"""concat('{{"{_MARK}":[', json, ',{{"{_MARK}":""}}]}}')"""
+    fields = ", ".join([f"{_MARK}: STRING", *members])
+    return f"from_json({text}, '{_MARK} ARRAY<STRUCT<{fields}>>, misfit STRING', {_STRICT_JSON})"
 
 
 def _is_whole(enclosed: str) -> str:
-    return f"{enclosed}.misfit IS NULL AND get({enclosed}.documents, 1).end_of_body IS NOT NULL"
+    return f"{enclosed}.misfit IS NULL AND get({enclosed}.{_MARK}, 1).{_MARK} IS NOT NULL"

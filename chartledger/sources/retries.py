@@ -1,4 +1,4 @@
-"""Trying one request until it succeeds. This is the only Python that runs on executors."""
+"""Trying one request until it succeeds. This runs on executors."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -44,6 +44,9 @@ class Progress:
     last_inherited_id: int = 0
     """Versions with a higher id were written by this warehouse's own loads."""
     days: tuple[date, ...] = ()
+    """The dates that were runs for this feed."""
+    empty_days: tuple[date, ...] = ()
+    """The dates that a load was asked for while this feed had no rows for them. They can still be loaded."""
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,18 @@ class Warehouse:
     """A star schema under one folder. One job may write to it at a time; any number may read.
 
     ``inherited`` names dimensions that were kept elsewhere so far. Each is read, never changed, until the first load
-    of its feed has taken it over.
+    of its feed has taken it over. With ``in_sql``, the session's SQL views follow every edition that is published.
     """
 
     spark: SparkSession
     root: str
     inherited: Mapping[Feed, DataFrame] = field(default_factory=dict)
+    in_sql: bool = False
+
+    def open_to_sql(self) -> Warehouse:
+        """Let plain SQL name the dimensions and facts: as they are, and as the returned warehouse publishes them."""
+        self.latest().register_views()
+        return replace(self, in_sql=True)
 
     def chart(self) -> DatedTable:
         return self.dated_table("chart", CHART_SCHEMA)
@@ -67,6 +76,11 @@ class Warehouse:
     def quarantine(self, name: str) -> DatedTable:
         return self.dated_table(f"quarantine/{name}")
 
+    def held(self, feed: Feed) -> DatedTable:
+        """The keys that a load left untouched because their requests had failed."""
+        key = [feed.dimension_schema[name] for name in feed.version_key]
+        return self.dated_table(f"held_{feed.kind}s", StructType([feed.staging_schema["stats_date"], *key]))
+
     def dated_table(self, name: str, schema: StructType | None = None) -> DatedTable:
         return DatedTable(self.spark, f"{self.root}/{name}", schema)
 
@@ -77,7 +91,7 @@ class Warehouse:
             return Edition(self, 0, {}, {})
         record = json.loads(files.read_text(self.spark, f"{self.root}/editions/{names[-1]}"))
         progress = {
-            kind: Progress(**{**values, "days": tuple(map(date.fromisoformat, values["days"]))})
+            kind: Progress(**{name: _dates(value) if "days" in name else value for name, value in values.items()})
             for kind, values in record["progress"].items()
         }
         return Edition(self, record["number"], record["folders"], progress)
@@ -114,6 +128,17 @@ class Edition:
         (folder,) = self.folders[name]
         return self.warehouse.spark.read.parquet(f"{self.warehouse.root}/{name}/{folder}")
 
+    def reserved_ids(self, feed: Feed) -> DataFrame:
+        """Durable ids whose versions were undone. An artist, track or album that comes back gets its id again."""
+        schema = StructType([feed.dimension_schema[name] for name in (*feed.entity_key, feed.entity_id)])
+        return self._read(reserved_ids_table(feed), self.folders.get(reserved_ids_table(feed), ()), schema)
+
+    def register_views(self) -> None:
+        """Make this edition's dimensions and facts the session's views of the same names."""
+        for feed in FEEDS:
+            self.dimension(feed).createOrReplaceTempView(feed.dimension_table)
+            self.facts(feed).createOrReplaceTempView(feed.fact_table)
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which dimensions and facts are named in braces, such as ``{dim_tracks}``."""
         readers = {feed.dimension_table: partial(self.dimension, feed) for feed in FEEDS}
@@ -142,12 +167,17 @@ class Edition:
     def loaded_days(self, feed: Feed) -> tuple[date, ...]:
         return self.recorded_progress.get(feed.kind, Progress()).days
 
+    def has_seen(self, day: date) -> bool:
+        """Whether all feeds have been through a load of this date, with or without rows."""
+        each = (self.recorded_progress.get(feed.kind, Progress()) for feed in FEEDS)
+        return all(day in (*progress.days, *progress.empty_days) for progress in each)
+
     def loaded_through(self, feed: Feed) -> date:
         return max(self.loaded_days(feed), default=date.min)
 
     def progress(self, feed: Feed) -> Progress:
         """The recorded progress. Only an inherited dimension has to be scanned for its highest ids, once."""
-        if self.holds(feed) or feed not in self.warehouse.inherited:
+        if feed.kind in self.recorded_progress or feed not in self.warehouse.inherited:
             return self.recorded_progress.get(feed.kind, Progress())
         last_id, last_entity_id = highest_ids(feed, self.dimension(feed)).first()
         return Progress(last_id, last_entity_id, last_inherited_id=last_id)
@@ -229,6 +259,8 @@ class Draft:
         path = f"{self.warehouse.root}/editions/{edition.number:08d}.json"
         if not files.create_text(self.warehouse.spark, path, record):
             raise ConcurrentWriteError(f"{path} was published by another job; run this one again")
+        if self.warehouse.in_sql:
+            edition.register_views()
         return edition
 
     def _write_partitions(self, table: str, rows: DataFrame, column: str) -> list[str]:
@@ -239,3 +271,11 @@ class Draft:
 
     def _new_folder(self) -> str:
         return f"load={self.base.number + 1:08d}-{uuid4().hex[:12]}"
+
+
+def reserved_ids_table(feed: Feed) -> str:
+    return f"reserved_{feed.kind}_ids"
+
+
+def _dates(texts: Sequence[str]) -> tuple[date, ...]:
+    return tuple(map(date.fromisoformat, texts))

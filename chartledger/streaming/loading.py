@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chartledger.functions.dates import RunCalendar
-from chartledger.model import FEEDS
 from chartledger.plans.loading import load_responses
 from chartledger.sources.landing import Landing
 from chartledger.sources.warehouse import Edition, Warehouse
@@ -22,9 +21,8 @@ def load_completed_days(warehouse: Warehouse, landing: Landing) -> Edition:
 
     def load(announcements: DataFrame, number: int) -> None:
         published = warehouse.latest()
-        announced = RunCalendar.of(announcements).days
-        days = [day for day in announced if any(day not in published.loaded_days(feed) for feed in FEEDS)]
-        load_responses(warehouse, landing.responses.read(days), days)
+        days = [day for day in RunCalendar.of(announcements).days if not published.has_seen(day)]
+        load_responses(warehouse, landing.answers(days), days)
 
     drain(warehouse, "completed_days", landing.completions(), load)
     return warehouse.latest()

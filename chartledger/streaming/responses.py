@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartledger.audits.responses import unanswered_in_time
+from chartledger.audits.responses import with_timely_answer
 from chartledger.functions.dates import RunCalendar
+from chartledger.functions.rows import stack
+from chartledger.functions.text import lookup_key
 from chartledger.model import ARTISTS, CHART_METHOD, Feed
 from chartledger.operators import extraction
 from chartledger.operators.extraction import REQUEST_KEY
+from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize
 from chartledger.runtime.session import run_together
 from chartledger.sources.responses import parse_methods, parse_responses, unusable_responses, without_usable_bodies
@@ -22,7 +25,7 @@ from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.running import drain
 from chartledger.streaming.upserts import UpsertTable
 
-_OVERDUE_COLUMNS = "response_id BIGINT, rank INT, stats_date DATE, tag STRING, name STRING"
+_OVERDUE_COLUMNS = "response_id BIGINT, rank INT, stats_date DATE, tag STRING, name STRING, fetched_at TIMESTAMP"
 
 
 def flatten_lists(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DatedTable:
@@ -74,31 +77,34 @@ def watch_fetch_health(warehouse: Warehouse, responses: DataFrame, window: str =
     return table
 
 
+def overdue_lookups(warehouse: Warehouse) -> UpsertTable:
+    """The table that :func:`watch_overdue_lookups` keeps."""
+    schema = StructType.fromDDL(f"{_OVERDUE_COLUMNS}, cleared BOOLEAN")
+    path = f"{warehouse.root}/overdue_lookups"
+    return UpsertTable(warehouse.spark, path, schema, ["response_id", "rank"], removed_if="cleared")
+
+
 def watch_overdue_lookups(
     warehouse: Warehouse, responses: DataFrame, patience: timedelta = timedelta(minutes=7)
-) -> DatedTable:
+) -> UpsertTable:
     """Keep in ``overdue_lookups`` the chart entries whose artist was not answered within ``patience``.
 
-    An answer that lands late can still clear an entry, which an outer stream join could not take back. So entries and
-    answers are stored by date, and the dates that a batch touches are assessed again.
+    An answer that lands late can still clear an entry, which an outer stream join could not take back. So a batch's
+    entries are checked against the stored answers for their artists, and its answers against the overdue entries.
+    Only the entries that it adds or clears are written.
     """
-    overdue = warehouse.dated_table("overdue_lookups", StructType.fromDDL(_OVERDUE_COLUMNS))
-    entries, answers = warehouse.dated_table("lookup_entries"), warehouse.dated_table("lookup_answers")
+    overdue, answers = overdue_lookups(warehouse), warehouse.dated_table("lookup_answers")
 
     def reassess(batch: DataFrame, number: int) -> None:
         parsed = materialize(batch)
         asked = extraction.chart_entries(extraction.lists_of(parsed, CHART_METHOD), "response_id", "fetched_at")
         answered = extraction.artist_answers(parsed).select(*REQUEST_KEY, "fetched_at")
-        calendar, *_ = run_together(
-            warehouse.spark,
-            [
-                partial(RunCalendar.of, parsed),
-                partial(entries.append_batch, asked.drop("url", "mbid"), number),
-                partial(answers.append_batch, answered, number),
-            ],
-        )
-        late = unanswered_in_time(entries.read(calendar.days), answers.read(calendar.days), patience)
-        overdue.replace(late.drop("fetched_at"), calendar.days)
+        answers.append_batch(answered, number)
+        wanted = asked.select("stats_date", lookup_key("name").alias("lookup_key")).distinct()
+        relevant = skew_join(answers.read(RunCalendar.of(asked).days), wanted, REQUEST_KEY, "left_semi")
+        added = with_timely_answer(asked, relevant, patience, "cleared").where("NOT cleared")
+        cleared = with_timely_answer(overdue.read(before_batch=number), answered, patience, "cleared").where("cleared")
+        overdue.upsert(stack([added, cleared]).select(*overdue.schema.names), number)
 
     stream = parse_methods(responses, CHART_METHOD, ARTISTS.method).drop("body")
     drain(warehouse, "overdue_lookups", stream, reassess)

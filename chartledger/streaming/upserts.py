@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,8 @@ from chartledger.sources.tables import no_rows
 class UpsertTable:
     """Each micro-batch writes only the rows it changed, to ``batch=<n>``, and a reader takes each key's newest row.
 
-    Every ``fold_every``-th batch writes all rows instead, so a reader never needs the batches before it.
+    Every ``fold_every``-th batch writes all rows instead, so a reader never needs the batches before it. A row
+    whose boolean column ``removed_if`` is true takes its key out of the table.
     """
 
     spark: SparkSession
@@ -25,19 +27,24 @@ class UpsertTable:
     schema: StructType
     key: Sequence[str]
     fold_every: int = 16
+    removed_if: str | None = None
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         earlier = self._needed([number for number in self._batches() if number < batch])
         if batch % self.fold_every == 0 and earlier:
-            changed = self._newest(changed.withColumn("batch", F.lit(batch)).unionByName(self._read(earlier)))
+            changed = changed.withColumn("batch", F.lit(batch)).unionByName(self._read(earlier))
+            changed = self._present(self._newest(changed))
         changed.write.parquet(self._folder(batch), mode="overwrite")
         files.create_text(self.spark, f"{self._folder(batch)}/_complete", "")
 
-    def read(self) -> DataFrame:
-        batches = self._needed(self._batches())
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        return self._newest(self._read(batches)) if len(batches) > 1 else self._read(batches).drop("batch")
+    def read(self, before_batch: float = math.inf) -> DataFrame:
+        batches = self._needed([number for number in self._batches() if number < before_batch])
+        rows = self._read(batches) if batches else no_rows(self.spark, self.schema)
+        rows = self._present(self._newest(rows) if len(batches) > 1 else rows)
+        return rows.select(*(name for name in self.schema.names if name != self.removed_if))
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(self.removed_if)) if self.removed_if else rows
 
     def _batches(self) -> list[int]:
         numbers = sorted(int(name.partition("=")[2]) for name in files.list_names(self.spark, self.path))

@@ -34,7 +34,8 @@ UNREADABLE_NUMBERS = ["", "n/a", "-7", "+7", " 7", "7\n", "1,204", "1.5", 1.5, 5
 def awkward_tables(seed: int) -> dict[str, list]:
     random = Random(seed)
     tables = _staging(random) | _dimensions(random)
-    return tables | {"api_responses": _responses(random), "snapshot_files": _files(random)}
+    tables |= {"api_responses": _responses(random), "snapshot_files": _files(random)}
+    return tables | _facts(random, tables) | _corrections(random, tables)
 
 
 def _sometimes_null(random: Random, value):
@@ -105,6 +106,32 @@ def _dimensions(random: Random) -> dict[str, list]:
     return tables
 
 
+def _facts(random: Random, tables: dict[str, list]) -> dict[str, list]:
+    def facts_of(version: dict) -> list[dict]:
+        slips = [{}] * 6 + [dict(playcount=None), dict(rank=7), dict(artist_id=5), dict(stats_date=day(-8))]
+        fact = version | dict(stats_date=version["effective_date"], rank=version["current_rank"] or 1)
+        return [fact | random.choice(slips) for _ in range(random.choice([0, 1, 1, 1, 2]))]
+
+    return {
+        f"prior_fact_{kind}s": [fact for version in tables[f"prior_dim_{kind}s"] for fact in facts_of(version)]
+        for kind in ("track", "album")
+    }
+
+
+def _corrections(random: Random, tables: dict[str, list]) -> dict[str, list]:
+    """Day 3 again, with rows withdrawn, changed and added, and the albums of day 5 for the first time."""
+
+    def again(kind: str, counter: int) -> list[tuple]:
+        rows = [row for row in tables[f"staging_{kind}s_daily"] if day(3) in row and random.random() < 0.7]
+        return [(*row[:counter], random.choice([row[counter], 77]), *row[counter + 1 :]) for row in rows]
+
+    return {
+        "corrected_artists_daily": [*again("artist", 3), (NAMES[17], TAGS[0], 1, 1, 1, day(3))],
+        "corrected_tracks_daily": [*again("track", 1), ("Found Late", 1, 1, 1, day(3), NAMES[0])],
+        "corrected_albums_daily": [*again("album", 1), *((title, 9, day(5), NAMES[0]) for title in TITLES)],
+    }
+
+
 def _responses(random: Random) -> list[tuple]:
     rows = []
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
 
-from chartledger.model import ARTISTS, CHILDREN, FEEDS, OPEN_END, Feed
+from chartledger.model import ARTISTS, CHART_METHOD, CHILDREN, FEEDS, OPEN_END, Feed
+from chartledger.queries import inputs_sql as sql
+from chartledger.queries import staging_sql
 from chartledger.sources.warehouse import Edition
-from tests.support import assert_same_rows, read_table
+from tests.support import assert_same_rows, read_table, rows_of, run_sql
 
 
 class PlainWarehouse:
@@ -16,12 +19,14 @@ class PlainWarehouse:
             feed: read_table(stored_in, f"prior_{feed.dimension_table}") if stored_in else [] for feed in FEEDS
         }
         self.facts = {feed: [] for feed in CHILDREN}
+        self.inherited = {feed: len(versions) for feed, versions in self.versions.items()}
+        self.held = {feed: [] for feed in FEEDS}
 
-    def load(self, staging: dict[Feed, list[dict]]) -> PlainWarehouse:
+    def load(self, staging: dict[Feed, list[dict]], is_excused: Callable = lambda *version: False) -> PlainWarehouse:
         for today in sorted({row["stats_date"] for rows in staging.values() for row in rows}):
             for feed in FEEDS:
                 if rows := [row for row in staging.get(feed, []) if row["stats_date"] == today]:
-                    self._merge(feed, today, [row for row in rows if None not in row.values()])
+                    self._merge(feed, today, [row for row in rows if None not in row.values()], is_excused)
         return self
 
     def histories(self, feed: Feed) -> dict[tuple, list[dict]]:
@@ -39,6 +44,17 @@ class PlainWarehouse:
         values = (version.get(column) for column in (feed.item, "current_rank", "max_rank", "playcount", "new_plays"))
         return feed.kind, name, *values
 
+    def gained(self, feed: Feed) -> list[dict]:
+        return self.versions[feed][self.inherited[feed] :]
+
+    def fact_playcount(self, feed: Feed, version: dict) -> int | None:
+        """What the fact of a listed track or album version's own day holds."""
+        if not feed.is_child or not is_listed(version):
+            return None
+        wanted = version["effective_date"], version["artist_id"], version[feed.entity_id]
+        (fact,) = (f for f in self.facts[feed] if (f["stats_date"], f["artist_id"], f[feed.entity_id]) == wanted)
+        return fact["playcount"]
+
     def rows(self, feed: Feed) -> list[tuple]:
         return _tuples(self.versions[feed], feed.dimension_schema.names)
 
@@ -48,11 +64,14 @@ class PlainWarehouse:
         for feed in CHILDREN:
             assert_same_rows(edition.facts(feed), _tuples(self.facts[feed], feed.fact_schema.names))
 
+    def by_falling_id(self, feed: Feed) -> list[dict]:
+        """The versions in an order in which, read into a dict, each key ends up with its smallest durable id."""
+        return sorted(self.versions[feed], key=lambda version: -version[feed.entity_id])
+
     def _smallest_ids(self, feed: Feed) -> dict[tuple, int]:
-        descending = sorted(self.versions[feed], key=lambda version: -version[feed.entity_id])
-        return {tuple(version[name] for name in feed.entity_key): version[feed.entity_id] for version in descending}
+        return {tuple(map(row.get, feed.entity_key)): row[feed.entity_id] for row in self.by_falling_id(feed)}
 
-    def _merge(self, feed: Feed, today: date, rows: list[dict]) -> None:
+    def _merge(self, feed: Feed, today: date, rows: list[dict], is_excused: Callable) -> None:
         parents, ids, histories = self._smallest_ids(ARTISTS), self._smallest_ids(feed), self.histories(feed)
         listed = {}
         for row in sorted(rows, key=lambda row: (row.get("rank"), -row["playcount"], -row.get("listeners", 0))):
@@ -67,7 +86,10 @@ class PlainWarehouse:
             before = open_versions[-1] if open_versions else {}
             if key in listed:
                 values = _listed_values(listed[key], before)
-            elif before.get("current_rank") is not None or before.get("is_active"):
+            elif is_listed(before):
+                if is_excused(feed, before):
+                    self.held[feed].append((today, before))
+                    continue
                 values = before | dict(current_rank=None, is_active=False, new_plays=0, new_listeners=0)
             else:
                 continue
@@ -92,6 +114,43 @@ def staging_in(folder: str) -> dict[Feed, list[dict]]:
     return {feed: read_table(folder, feed.staging_table) for feed in FEEDS}
 
 
+def staged_from_responses(folder: str) -> dict[Feed, list[dict]]:
+    statements = staging_sql.STAGE_ARTISTS, staging_sql.STAGE_TRACKS, staging_sql.STAGE_ALBUMS
+    return {feed: run_sql(folder, statement).to_pylist() for feed, statement in zip(FEEDS, statements)}
+
+
+def loaded_despite_failures(folder: str) -> PlainWarehouse:
+    """The folder's responses, loaded day by day while holding back what went unanswered."""
+
+    def found(statement: str) -> list[tuple]:
+        return rows_of(run_sql(folder, f"WITH {sql.CHART}, {sql.ANSWERS}, {sql.USABLE_RESPONSES} {statement}"))
+
+    usable = set(found("SELECT stats_date, method, lookup_key FROM usable_responses"))
+    tags = found(f"SELECT stats_date, method, lookup_key, {sql.label_of('lookup_key')} FROM documents")
+    names = found("SELECT stats_date, artist, lookup_key FROM charted")
+    plain, staged = PlainWarehouse(folder), staged_from_responses(folder)
+    for today in sorted({row[0] for row in tags}):
+        labels = {row[3] for row in tags if row[:2] == (today, CHART_METHOD) and row[:3] not in usable}
+        keys = {name: key for on, name, key in names if on == today}
+        hidden = set()
+        for (name, tag), history in plain.histories(ARTISTS).items():
+            for head in [version for version in history if version["last_known"] == "Yes"][-1:]:
+                hidden |= {name} if tag in labels and is_listed(head) and name not in keys else set()
+
+        def is_excused(feed: Feed, version: dict) -> bool:
+            name = plain.summary(feed, version)[1]
+            failed = name in keys and (today, feed.method, keys[name]) not in usable
+            return failed or (name in hidden if feed.is_child else version["artist_tag"] in labels)
+
+        todays = {feed: [row for row in rows if row["stats_date"] == today] for feed, rows in staged.items()}
+        plain.load(todays, is_excused)
+    return plain
+
+
+def is_listed(version: dict) -> bool:
+    return version.get("current_rank") is not None or bool(version.get("is_active"))
+
+
 def _listed_values(row: dict, before: dict) -> dict:
     new_plays = row["playcount"] - (before.get("playcount") or 0)
     values = dict(playcount=row["playcount"], new_plays=new_plays, is_active=True)

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartledger.model import FEEDS, RESPONSE_SCHEMA, SNAPSHOT_FILE_SCHEMA
+from chartledger.model import CHILDREN, FEEDS, RESPONSE_SCHEMA, SNAPSHOT_FILE_SCHEMA
 
 TABLE_SCHEMAS = {
     "api_responses": RESPONSE_SCHEMA,
     "snapshot_files": SNAPSHOT_FILE_SCHEMA,
     **{feed.staging_table: feed.staging_schema for feed in FEEDS},
     **{f"prior_{feed.dimension_table}": feed.dimension_schema for feed in FEEDS},
+    **{f"prior_{feed.fact_table}": feed.fact_schema for feed in CHILDREN},
+    **{f"corrected_{feed.kind}s_daily": feed.staging_schema for feed in FEEDS},
 }
 
 

@@ -2,6 +2,7 @@ from chartledger.cli import API_KEY_VARIABLE, main
 from chartledger.model import FEEDS, RESPONSE_SCHEMA
 from chartledger.sources.landing import Landing
 from chartledger.sources.warehouse import Warehouse
+from chartledger.streaming.responses import overdue_lookups
 from tests.support import (
     artist_body,
     assert_same_rows,
@@ -29,8 +30,12 @@ def test_load_back_up_restore_and_rebuild(spark, warehouse, tmp_path):
     landing.responses.append(frame(spark, RESPONSE_SCHEMA, response_rows(answers) + response_rows(answers, day(2), 4)))
     load = ["load", "--warehouse", warehouse.root, "--landing", landing.root, "--date"]
 
-    assert run(*load, day(2), "--strict") == run(*load, day(2)) == 0
-    assert run(*load, day(1)) == run(*load, day(3)) == 1
+    assert run(*load, day(2), "--allow-failures") == 1
+    landing.mark_complete(day(1))
+    landing.mark_complete(day(2))
+    assert run(*load, day(2)) == 1 and warehouse.latest().number == 0
+    assert run(*load, day(2), "--strict", "--allow-failures") == run(*load, day(2)) == 0
+    assert run(*load, day(1), "--allow-failures") == run(*load, day(3)) == 1
     assert run("audit", "--warehouse", warehouse.root) == 0
 
     assert run("backup", "--warehouse", warehouse.root, "--vault", vault) == 0
@@ -38,7 +43,7 @@ def test_load_back_up_restore_and_rebuild(spark, warehouse, tmp_path):
     for feed in FEEDS:
         assert_same_rows(Warehouse(spark, str(second)).latest().dimension(feed), warehouse.latest().dimension(feed))
 
-    statement = "SELECT track_name, f.playcount FROM {fact_tracks} f JOIN {dim_tracks} USING (track_id)"
+    statement = "SELECT track_name, f.playcount FROM fact_tracks f JOIN dim_tracks USING (track_id)"
     assert run("sql", "--warehouse", second, "--output", tmp_path / "result", statement) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("Song", 20)]
 
@@ -50,7 +55,7 @@ def test_the_landing_zone_is_watched(spark, warehouse, tmp_path):
     answers = [("tag.getTopArtists", "doom", chart_body("A", "B")), ("artist.getinfo", "A", artist_body("A"))]
     landing.responses.append(frame(spark, RESPONSE_SCHEMA, response_rows(answers)))
     assert run(*watch) == 0
-    assert rows_of(warehouse.dated_table("overdue_lookups").read()) == [(1, 2, day(1), "doom", "B")]
+    assert rows_of(overdue_lookups(warehouse).read().drop("fetched_at")) == [(1, 2, day(1), "doom", "B")]
 
 
 def test_an_audit_fails_on_broken_dimensions(warehouse, awkward_dir, caplog):

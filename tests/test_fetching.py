@@ -2,18 +2,25 @@
 
 import io
 import json
+import re
 import time
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from chartledger.plans.fetching import FetchPolicy, fetch_day, fetch_outcomes, fetch_requests
+from chartledger.errors import IncompleteDayError
+from chartledger.model import FEEDS, TRACKS
+from chartledger.plans.daily import FAILED_REQUESTS, complete_answers, run_day
+from chartledger.plans.fetching import FetchPolicy, fetch_day, fetch_requests
+from chartledger.queries.loads import outage_safe_load
+from chartledger.reports.loads import outcomes_by_day
 from chartledger.sources.landing import Landing
 from chartledger.sources.retries import Reply, attempt_request
 from chartledger.sources.tables import DatedTable
 from chartledger.sources.transport import Transport, http_transport
-from tests.support import day, frame, rows_of
+from tests.day_by_day import is_listed, loaded_despite_failures
+from tests.support import assert_same_rows, day, frame, plan_of, rows_of
 
 MADE_UP_KEY = "made-up/key"
 
@@ -56,6 +63,7 @@ def test_a_restart_fetches_only_what_has_not_landed(spark, landing, monkeypatch)
         return Transport(lambda request, attempt: Reply(body))
 
     def land_one_wave(table, rows):
+        assert re.search(r"PartitionFilters: \[.*wave#\w+ = 0", plan_of(rows))
         append(table, rows)
         raise OSError("stopped")
 
@@ -97,9 +105,68 @@ def test_a_day_is_fetched_in_two_steps_and_no_row_holds_the_key(spark, landing):
     tags = frame(spark, "tag STRING", [("nu+metal",), ("folk",), ("gone",)])
     fetch_day(landing, tags, day(1), transport, FetchPolicy(retries=1, pause=0))
 
-    outcomes = fetch_outcomes(landing).read()
+    outcomes = landing.outcomes.read()
     failed = outcomes.where("NOT succeeded")
     assert rows_of(failed.select("lookup_key", "attempts", "error")) == [("gone", 2, "http 503")]
     assert rows_of(outcomes.where("lookup_key = 'A++B'").select("body")) == [('{"asked": "A & B"}',)] * 3
     assert "made-up" not in str(outcomes.collect())
     assert rows_of(spark.read.json(f"{landing.root}/complete")) == [(str(day(1)),)]
+
+
+def service(down: str | None = None) -> Transport:
+    """Charts two artists whose names share a lookup key, each under its own tag. Requests for ``down`` fail."""
+
+    def send(request, attempt):
+        name = request["name"]
+        item = {"name": f"by {name}", "playcount": 1, "listeners": 1, "@attr": {"rank": 1}}
+        body = {
+            "topartists": {"artist": [{"name": "A & B" if name == "doom" else "A  B"}]},
+            "artist": {"name": name, "stats": item},
+            "toptracks": {"track": [item]},
+            "topalbums": {"album": []},
+        }
+        return Reply(json.dumps(body), "http 503" if name == down else None)
+
+    return Transport(send)
+
+
+def test_an_outage_holds_the_load_back_and_a_recovery_leaves_no_false_departure(spark, warehouse, landing):
+    def run(number, transport):
+        tags = frame(spark, "tag STRING", [("doom",), ("folk",)])
+        return run_day(warehouse, landing, tags, day(number), transport, FetchPolicy(2, retries=0))
+
+    first = run(1, service())
+    staged = warehouse.staging(TRACKS).read().select("artist", "name")
+    assert rows_of(staged) == [("A  B", "by A  B"), ("A & B", "by A & B")]
+
+    with pytest.raises(IncompleteDayError):
+        run(2, service(down="doom"))
+    assert warehouse.latest() == first and warehouse.chart().days() == [day(1)]
+    assert rows_of(warehouse.dated_table(FAILED_REQUESTS).read().select("name")) == [("doom",)]
+
+    recovered = run(2, service())
+    assert rows_of(outcomes_by_day(recovered).groupBy("outcome").count()) == [("listed", 8)]
+    assert rows_of(landing.responses.read().select("response_id")) == [(number,) for number in range(1, 18)]
+    assert run(2, service(down="folk")) == recovered
+
+
+def test_a_day_that_is_being_fetched_again_cannot_be_loaded(landing):
+    landing.mark_complete(day(1))
+    run = landing.mark_started(day(1))
+    for unfinished in (day(1), day(2)):
+        with pytest.raises(IncompleteDayError):
+            complete_answers(landing, unfinished)
+    landing.mark_complete(day(1), run)
+    assert complete_answers(landing, day(1)).isEmpty()
+
+
+def test_a_load_despite_failures_holds_what_went_unanswered(spark, awkward_dir):
+    plain, expected = loaded_despite_failures(awkward_dir), []
+    for feed in FEEDS:
+        assert plain.held[feed]
+        expected += [(today, *plain.summary(feed, last)[:3], "held", *[None] * 4) for today, last in plain.held[feed]]
+        for version in plain.gained(feed):
+            kind, name, item, rank, _, *plays = plain.summary(feed, version)
+            outcome, fact = "listed" if is_listed(version) else "left", plain.fact_playcount(feed, version)
+            expected.append((version["effective_date"], kind, name, item, outcome, rank, *plays, fact))
+    assert_same_rows(outage_safe_load(spark, awkward_dir), expected)

@@ -1,19 +1,22 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartledger.audits.dimensions import broken_rules
 from chartledger.errors import ConcurrentWriteError, OutOfOrderLoadError
-from chartledger.model import ALBUMS, ARTISTS, FEEDS, OPEN_END, TRACKS
-from chartledger.plans.copies import mirror_to_database
+from chartledger.functions.dates import validity_as_text
+from chartledger.model import ALBUMS, ARTISTS, CHILDREN, FEEDS, OPEN_END, TRACKS
+from chartledger.plans.copies import mirror_to_database, take_over_database
 from chartledger.plans.facts import load_facts
 from chartledger.plans.loading import catch_up, load_staging, rebuild
-from chartledger.queries.loads import warehouse_catch_up
+from chartledger.queries.loads import star_schema_sql, warehouse_catch_up
 from chartledger.queries.storage_steps import dim_artists
 from chartledger.runtime.scratch import shared_folder
 from chartledger.sources.database import embedded_database
 from chartledger.sources.dataset import Dataset
+from chartledger.sources.tables import on_days
 from chartledger.sources.warehouse import Draft, Warehouse
 from tests.day_by_day import PlainWarehouse, staging_in
 from tests.support import assert_same_rows, day, frame, rows_of
@@ -145,6 +148,57 @@ def test_a_feed_can_catch_up_later_than_the_artists_on_dates_of_its_own(spark, w
     assert rows_of(edition.facts(ALBUMS)) == [(day(2), 0, 0, 5)]
 
 
+def test_a_feed_that_is_staged_late_is_loaded_when_it_comes(inheriting, data):
+    staging = {feed: data.staging(feed).where(F.col("stats_date") <= day(6)) for feed in (ARTISTS, ALBUMS)}
+    catch_up(inheriting, staging | {ALBUMS: on_days(staging[ALBUMS], [day(1)])})
+    edition = catch_up(inheriting, staging)
+
+    staged = {feed: [row for row in staging_in(data.folder)[feed] if row["stats_date"] <= day(6)] for feed in staging}
+    PlainWarehouse(data.folder).load(staged).assert_equals(edition)
+    too_late = {ALBUMS: frame(data.spark, ALBUMS.staging_schema, [("Late", 1, day(5), "c")])}
+    with pytest.raises(OutOfOrderLoadError):
+        catch_up(inheriting, too_late)
+    with pytest.raises(OutOfOrderLoadError):
+        load_staging(inheriting, too_late, [day(5)])
+
+
+def test_plain_sql_names_what_was_last_published_and_nothing_else(spark, warehouse, four_days):
+    named = warehouse.open_to_sql()
+    assert spark.table("dim_artists").isEmpty()
+    load_staging(named, four_days, [day(1), day(2)])
+    load_staging(named, four_days, [day(3), day(4)])
+    named.draft().replace_dimension(ARTISTS, named.latest().dimension(ARTISTS).limit(1))
+
+    other = spark.newSession()
+    Warehouse(other, warehouse.root).open_to_sql()
+    for session in (spark, other):
+        assert rows_of(session.sql("SELECT id FROM dim_artists")) == [(number,) for number in range(1, 16)]
+
+
+def test_facts_joined_to_versions_by_table_name_are_not_multiplied(spark, awkward_dir):
+    plain, sums = PlainWarehouse(awkward_dir).load(staging_in(awkward_dir)), defaultdict(lambda: [0, 0, 0, 0])
+    for feed in CHILDREN:
+        for fact in plain.facts[feed]:
+            own = [v for v in plain.versions[feed] if all(v[name] == fact[name] for name in feed.fact_key)]
+            valid = [v for v in own if v["effective_date"] <= fact["stats_date"] < v["expiration_date"]]
+            figures = 1, len(valid), fact["playcount"], sum(version["new_plays"] or 0 for version in valid)
+            key = feed.kind, fact["stats_date"], plain.summary(feed, fact)[1]
+            sums[key] = list(map(sum, zip(sums[key], figures)))
+    assert_same_rows(star_schema_sql(spark, awkward_dir), [(*key, *figures) for key, figures in sums.items()])
+
+
+def test_loads_carry_on_from_dimensions_taken_over_from_a_database(spark, warehouse, data):
+    tables = {feed: f"old_{feed.kind}s" for feed in FEEDS}
+    with embedded_database(spark) as database:
+        for feed, table in tables.items():
+            as_text = validity_as_text(data.dimension(feed))
+            database.upsert(table, as_text.toDF(*map(str.upper, as_text.columns)), "ID")
+        assert database.read_in_ranges("old_tracks", TRACKS.dimension_schema).rdd.getNumPartitions() == 8
+        taken = take_over_database(warehouse, database, tables)
+        assert take_over_database(warehouse, database, tables) == taken
+    PlainWarehouse(data.folder).load(staging_in(data.folder)).assert_equals(catch_up(warehouse, data.all_staging()))
+
+
 def test_first_load_into_empty_dimensions_sets_aside_nulls_and_orphans(spark, warehouse):
     empty = Warehouse(spark, warehouse.root, {feed: frame(spark, feed.dimension_schema, []) for feed in FEEDS})
     staging = {
@@ -168,7 +222,7 @@ def test_first_load_into_empty_dimensions_sets_aside_nulls_and_orphans(spark, wa
     assert set(Path(shared_folder(spark)).iterdir()) == scratch_before
 
     quiet_day = load_staging(empty, {TRACKS: frame(spark, TRACKS.staging_schema, [])}, [day(3)])
-    assert quiet_day.folders == edition.folders and day(3) in quiet_day.loaded_days(TRACKS)
+    assert quiet_day.folders == edition.folders and quiet_day.progress(TRACKS).empty_days == (day(3),)
 
 
 def test_loading_facts_again_replaces_only_that_date(inheriting, data):

@@ -7,9 +7,23 @@ import pytest
 
 from chartledger.errors import UnusableInputError
 from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, FEEDS, RESPONSE_SCHEMA, TRACKS
+from chartledger.operators.extraction import element_faults
 from chartledger.plans.staging import deduplicate_staging, stage_responses, validate_responses
+from chartledger.queries.extraction_steps import tolerant_scan
+from chartledger.queries.merge_steps import rename_columns
 from chartledger.sources.responses import parse_responses
-from tests.support import albums_body, artist_body, chart_body, day, frame, response_rows, rows_of, track, tracks_body
+from tests.support import (
+    albums_body,
+    artist_body,
+    chart_body,
+    day,
+    frame,
+    response_rows,
+    rows_of,
+    track,
+    tracks_body,
+    write_tables,
+)
 
 INFO, TOP_TRACKS, TOP_ALBUMS = (feed.method for feed in FEEDS)
 STEM = "é" * 80
@@ -36,6 +50,7 @@ def test_status_of_each_kind_of_body(spark):
         **dict.fromkeys(["", " ", "<html>", "null", '""', "7", f"[{good}]", good[:-1], good + "x"], "malformed"),
         **dict.fromkeys([good + good, f"{good},{good}", good + "]}", good.replace('"', "'")], "malformed"),
         **dict.fromkeys((good.replace('"a"', bad) for bad in ["NaN", "a", r'"\q"', '"\t"', "01", '"a",']), "malformed"),
+        **dict.fromkeys([good + ',{"end_of_body":1}', f'1],"documents":[{good}', good + '],"x":[1'], "malformed"),
         '{"error": 6, "message": "no such artist"}': "service_error",
         '{"toptracks": {"track": [7]}, "error": false}': "service_error",
         **dict.fromkeys(["{}", '{"toptracks": []}', '{"toptracks": {"track": {"name": "a"}}}'], "wrong_shape"),
@@ -135,3 +150,29 @@ def test_deduplication_writes_the_chosen_rows_and_quarantines_nulls(spark, wareh
     deduplicate_staging(warehouse, TRACKS, raw, [day(1)])
     assert rows_of(warehouse.staging(TRACKS).read()) == [best]
     assert rows_of(warehouse.quarantine("track_nulls").read()) == [broken]
+
+
+def test_an_offending_number_keeps_its_text_and_a_string_is_no_object(spark):
+    tokens = ["1.50", "1e3", "12345678.5", "-0"]
+    elements = [*(f'{{"name": "a", "playcount": {token}}}' for token in tokens), '{"name": "\\"", "playcount": 0}']
+    elements.append(json.dumps(json.dumps({"name": "a", "playcount": 1})))
+    body = f'{{"topalbums": {{"album": [{", ".join(elements)}]}}}}'
+    faults = element_faults(ALBUMS, parse_responses(responses(spark, [(TOP_ALBUMS, "key", body)])))
+    expected = [(place, "playcount", token) for place, token in enumerate(tokens, start=1)]
+    expected += [(6, "name", None), (6, "playcount", None)]
+    assert rows_of(faults.select("position", "field", "raw_value")) == expected
+
+
+def test_a_response_counts_as_usable_only_if_staging_can_use_it(spark, tmp_path):
+    bodies = [artist_body("A"), artist_body(None), artist_body("A", listeners="n/a"), None]
+    answers = [*((INFO, "A", body) for body in bodies), (TOP_TRACKS, "A", tracks_body()), (TOP_TRACKS, "A", "{}")]
+    folder = write_tables(tmp_path, {"api_responses": response_rows(answers)})
+    assert rows_of(tolerant_scan(spark, folder)) == [(day(1), INFO, 1, 3), (day(1), TOP_TRACKS, 1, 1)]
+
+
+def test_staged_columns_take_the_names_of_the_dimension(spark, tmp_path):
+    folder = write_tables(tmp_path, {ARTISTS.staging_table: [("A", "Doom", 5, 6, 7, day(1))]})
+    renamed = rename_columns(spark, folder).first().asDict()
+    assert set(renamed) <= set(ARTISTS.dimension_schema.names)
+    names = dict(artist_name="A", artist_tag="Doom")
+    assert renamed == dict(**names, listeners=5, playcount=6, current_rank=7, effective_date=day(1))

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chartledger.model import ALBUMS, FEEDS, TRACKS
-from chartledger.queries import staging_sql, streams_sql
+from chartledger.model import ALBUMS, ARTISTS, CHART_METHOD, RESPONSE_SCHEMA, TRACKS
+from chartledger.queries import streams_sql
 from chartledger.sources.dataset import Dataset
 from chartledger.sources.landing import Landing
 from chartledger.sources.warehouse import Warehouse
@@ -16,8 +16,19 @@ from chartledger.streaming import responses, running, staging
 from chartledger.streaming.loading import load_completed_days
 from chartledger.streaming.upserts import UpsertTable
 from tests.awkward_tables import LANDED_DAYS
-from tests.day_by_day import PlainWarehouse
-from tests.support import TABLE_SCHEMAS, arrow_table, assert_same_rows, frame, read_table, rows_of, run_sql
+from tests.day_by_day import PlainWarehouse, staged_from_responses
+from tests.support import (
+    TABLE_SCHEMAS,
+    arrow_table,
+    artist_body,
+    assert_same_rows,
+    chart_body,
+    frame,
+    read_table,
+    response_rows,
+    rows_of,
+    run_sql,
+)
 
 STREAMS = {
     "flatten": (
@@ -73,7 +84,7 @@ def test_order_of_arrival_stops_and_replays_change_nothing(spark, warehouse, awk
                 run(warehouse, arrivals)
         else:
             result = run(warehouse, arrivals)
-    assert_same_rows(result.read(), run_sql(awkward_dir, statement))
+    assert_same_rows(result.read().drop("fetched_at"), run_sql(awkward_dir, statement))
 
 
 def test_only_complete_days_are_loaded_and_each_only_once(spark, warehouse, awkward_dir, tmp_path):
@@ -91,9 +102,17 @@ def test_only_complete_days_are_loaded_and_each_only_once(spark, warehouse, awkw
     edition = deliver(LANDED_DAYS)
     assert deliver(LANDED_DAYS[:2]).number == edition.number == 2
 
-    statements = staging_sql.STAGE_ARTISTS, staging_sql.STAGE_TRACKS, staging_sql.STAGE_ALBUMS
-    staged = {feed: run_sql(awkward_dir, statement).to_pylist() for feed, statement in zip(FEEDS, statements)}
-    PlainWarehouse(awkward_dir).load(staged).assert_equals(edition)
+    PlainWarehouse(awkward_dir).load(staged_from_responses(awkward_dir)).assert_equals(edition)
+
+
+def test_a_later_batch_writes_only_the_overdue_entries_that_it_changes(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    batches = [(CHART_METHOD, "doom", chart_body(*"ABC")), (ARTISTS.method, "B", artist_body("B"))]
+    for row in response_rows(batches):
+        landing.responses.append(frame(spark, RESPONSE_SCHEMA, [row]))
+        overdue = responses.watch_overdue_lookups(warehouse, landing.response_stream())
+    assert rows_of(overdue.read().select("name")) == [("A",), ("C",)]
+    assert rows_of(spark.read.parquet(f"{overdue.path}/batch=1").select("name", "cleared")) == [("B", True)]
 
 
 def test_an_upsert_table_is_read_from_its_last_fold_and_skips_an_unfinished_batch(spark, tmp_path):
