@@ -31,7 +31,11 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def add_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for each slice of ``source``, replacing namesakes.
 
@@ -42,7 +46,7 @@ def add_computed(
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield pa.StructArray.from_arrays(compute(batch[part]), names=fields.names)
 
     # The function is deterministic, but unless told otherwise Spark runs it again for each filter on its results.
@@ -51,15 +55,15 @@ def add_computed(
     return rows.withColumn(result, computed).withColumns({n: F.col(result)[n] for n in fields.names}).drop(result)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts, lists or structs of them into runs of about ``SLICE_BYTES`` bytes or elements. No value is cut."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts, lists or structs of them into runs of about ``size`` bytes or elements. No value is cut."""
 
     def lengths(column: pa.Array) -> np.ndarray:
         if pa.types.is_struct(column.type):
             return sum(map(lengths, column.flatten()))
         return (pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length)(column).to_numpy()
 
-    starts = bounds_of(lengths(values))[:-1] // SLICE_BYTES
+    starts = bounds_of(lengths(values))[:-1] // size
     cuts = [*np.flatnonzero(np.diff(starts, prepend=-1)).tolist(), len(values)]
     return map(slice, cuts, cuts[1:])
 

@@ -19,10 +19,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chartledger.llm.batches import add_computed, bounds_of, list_array, text_or_empty
-from chartledger.llm.tokenizing import TokenIds, read_tokenizer, text_encoder
+from chartledger.llm.tokenizing import ENCODED_AT_ONCE, TokenIds, WordSplitter, read_tokenizer, text_encoder
 
 # A word's last symbol differs from the same symbol elsewhere. It is moved up by this much, into a private-use plane.
 _WORD_END_SHIFT = 0xF0000
@@ -38,9 +37,7 @@ class PrefixTableModel:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._split_at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        without_model = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalizer, self._splitter = without_model.normalizer, without_model.pre_tokenizer
-        self._decoder = without_model.decoder
+        self._splitter = WordSplitter(settings)
         names = {token: name for name, token in (model["vocab"] | self._added).items()}
         self._names = pa.array([names.get(token) for token in range(max(names) + 1)], pa.string())
         self._index_merges(model)
@@ -52,9 +49,8 @@ class PrefixTableModel:
             if part in self._added:
                 ids.append(self._added[part])
             elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                for word, _ in self._splitter.pre_tokenize_str(normal):
-                    ids += self._encode_word(_ended(word) if self._word_end else word)
+                for word in self._splitter.words(part):
+                    ids += self.encode_word(word)
         return ids
 
     def decode(self, tokens: TokenIds) -> pa.Array:
@@ -62,12 +58,14 @@ class PrefixTableModel:
         names = self._names.take(pa.array(tokens.ids, mask=(tokens.ids < 0) | (tokens.ids >= len(self._names))))
         unknown = np.flatnonzero(names.is_null().to_numpy(zero_copy_only=False))
         lists = list_array(names.drop_null(), tokens.bounds - np.searchsorted(unknown, tokens.bounds))
-        if self._decoder is None:
+        if self._splitter.decoder is None:
             return pc.binary_join(lists, " ")
         each = lists.to_numpy(zero_copy_only=False)
-        return pa.array([self._decoder.decode(text.tolist()) for text in each], pa.string())
+        return pa.array([self._splitter.decoder.decode(text.tolist()) for text in each], pa.string())
 
-    def _encode_word(self, symbols: str) -> list[int]:
+    def encode_word(self, word: str) -> list[int]:
+        """Fill in the last (token, length) of every prefix, then follow the lengths back from the end."""
+        symbols = _ended(word) if self._word_end else word
         last: list[tuple[int, int] | None] = [None] * len(symbols)
         compatible = self._compatible
         for end, match in self._suffixes.iter(symbols):
@@ -132,7 +130,7 @@ def encode(rows: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
         tokens = text_encoder(PrefixTableModel, definition.value).encode(texts)
         return [list_array(tokens.ids.view(np.int32), tokens.bounds)]
 
-    return add_computed(rows, text_or_empty(text), compute, "token_ids ARRAY<INT>")
+    return add_computed(rows, text_or_empty(text), compute, "token_ids ARRAY<INT>", ENCODED_AT_ONCE)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -158,7 +156,8 @@ def round_trip(rows: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         tokens = encoder.encode(texts)
         return [pa.array(np.diff(tokens.bounds)), tokens.packed(), encoder.model.decode(tokens)]
 
-    return add_computed(rows, text_or_empty(text), compute, "n_tokens BIGINT, id_bytes BINARY, decoded STRING")
+    schema = "n_tokens BIGINT, id_bytes BINARY, decoded STRING"
+    return add_computed(rows, text_or_empty(text), compute, schema, ENCODED_AT_ONCE)
 
 
 def _broadcast_tokenizer(rows: DataFrame, tokenizer_file: str) -> Broadcast[str]:

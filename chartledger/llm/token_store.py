@@ -4,7 +4,7 @@ A store is a folder. ``segments/`` holds one file per run of whole documents, in
 ``manifest/`` is a Parquet table with each file's place in the corpus. The manifest is written last.
 
 A segment is a header (see ``_HEADER``), the documents' ids and token bounds as 64-bit integers, the tokens as
-:mod:`~chartledger.llm.addressable_codes`, and a line feed. Spark's text sink is its one writer that passes bytes through
+:mod:`~chartledger.llm.addressable_codes`, and a line feed. Of Spark's writers only the text sink passes bytes through
 unchanged, which explains that line feed and the files' ``.txt`` ending. In return a store can be on any file system
 that Spark knows, and a task that is lost or runs twice leaves no stray file.
 """
@@ -19,19 +19,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.llm.addressable_codes import AddressableCodes, encode_numbers
 from chartledger.llm.batches import bounds_of, slices, text_or_empty
 from chartledger.llm.shipping import ship_library
-from chartledger.llm.tokenizing import LibraryModel, TokenIds, read_tokenizer, text_encoder
+from chartledger.llm.tokenizing import ENCODED_AT_ONCE, LibraryModel, TokenIds, read_tokenizer, text_encoder
 from chartledger.operators.ordering import running_total
 from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 
 _MAGIC = b"TOKDAC01"
-# The mark, the segment's sort key, its documents, how many of the first have no id, and the CRC-32 of the rest.
-_HEADER = struct.Struct("<8sqqqq")
+# The mark, the segment's sort key, its tokens, its documents, how many of the first have no id, and the rest's CRC-32.
+_HEADER = struct.Struct(">8sqqqqq")
 _READ_TOKENS = 1 << 16
 _LOOKUP_STRIDE = 1 << 20
 
@@ -40,7 +41,7 @@ class Segment:
     """One file of a store. ``tokens.take`` reads any of its tokens, counted from the segment's first."""
 
     def __init__(self, buffer):
-        magic, self.number, count, self._unnamed, self._checksum = _HEADER.unpack_from(buffer)
+        magic, _, _, count, self._unnamed, self._checksum = _HEADER.unpack_from(buffer)
         if magic != _MAGIC:
             raise ValueError("not a token segment")
         self._buffer = buffer
@@ -125,11 +126,11 @@ class TokenStore:
         return stored.select(F.substring_index("path", "/", -1).alias("segment"), "content")
 
     def _write_manifest(self) -> None:
-        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, segment in _segments(batches):
-                yield pa.record_batch({"segment": [name], "number": [segment.number], "size": [len(segment.tokens)]})
+        def header_field(index: int) -> Column:
+            return F.conv(F.hex(F.substring("content", 8 * index + 1, 8)), 16, 10).cast("long")
 
-        sizes = self._files().mapInArrow(describe, "segment STRING, number BIGINT, size BIGINT").repartition("segment")
+        headers = self._files().select("segment", header_field(1).alias("number"), header_field(2).alias("size"))
+        sizes = materialize(headers)
         placed = running_total(sizes.withColumn("corpus", F.lit(0)), ["corpus"], ["number"], F.col("size"))
         manifest = placed.selectExpr("segment", "preceding AS segment_start", "size AS segment_tokens")
         manifest.write.parquet(f"{self.folder}/manifest")
@@ -151,7 +152,7 @@ def write_token_store(
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[pa.Array, TokenIds]]]:
         held = []
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], ENCODED_AT_ONCE):
                 ids, bounds = text_encoder(LibraryModel, definition.value).encode(batch["text"][part])
                 if end_id is not None:
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -180,7 +181,7 @@ def _segment_bytes(number: int, run: list[tuple[pa.Array, TokenIds]]) -> bytes:
     bounds = bounds_of(np.concatenate([np.diff(tokens.bounds) for _, tokens in run]))
     codes = encode_numbers(np.concatenate([tokens.ids for _, tokens in run]))
     body = doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes() + bounds.astype("<i8").tobytes() + codes
-    return _HEADER.pack(_MAGIC, number, len(doc_ids), doc_ids.null_count, zlib.crc32(body)) + body
+    return _HEADER.pack(_MAGIC, number, bounds[-1], len(doc_ids), doc_ids.null_count, zlib.crc32(body)) + body
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Segment]]:

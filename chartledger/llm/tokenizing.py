@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -11,21 +12,27 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from chartledger.llm.batches import bytes_of, texts_of
 from chartledger.runtime import files
 
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
 LONGEST_REMEMBERED = 32
+ENCODED_AT_ONCE = 1 << 23
+"""Bytes of text per call of the encoder. The more, the smaller the share of distinct words."""
 
 # The split pattern of the tokenizers that mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_FIRST_UNLISTED = 0x500
+_SPACES = " \t\r\n"
 
 # A byte's role in finding cuts: a text may be cut where a byte's ``_ENDS`` and the next one's ``_BEGINS`` share a bit.
 _BEFORE_SPACE, _BEFORE_MARK = 1, 2
-_BEGINS = bytes(_BEFORE_SPACE * (byte in b" \t\r\n") + _BEFORE_MARK * (byte in b".,;:!?)#$%&*") for byte in range(256))
+_MARKS = b".,;:!?)#$%&*"
+_BEGINS = bytes(_BEFORE_SPACE * (chr(byte) in _SPACES) + _BEFORE_MARK * (byte in _MARKS) for byte in range(256))
 _ENDS = bytes(_BEFORE_SPACE * (0x20 < byte < 0x7F) + _BEFORE_MARK * bytes([byte]).isalpha() for byte in range(256))
 
 
@@ -51,8 +58,25 @@ class TokenIds(NamedTuple):
         return texts_of(self.ids.astype("<u4", copy=False), 4 * self.bounds, pa.large_binary()).cast(pa.binary())
 
 
+class WordSplitter:
+    """The steps of a tokenizer that come before its model: normalising a text and splitting it into words."""
+
+    def __init__(self, settings: dict):
+        steps = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        self._normalizer, self._splitter, self.decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
+
+    def words(self, text: str) -> list[str]:
+        """The text's words, spelled as the model expects them."""
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+
+
 class Model(Protocol):
-    def encode(self, text: str) -> Sequence[int]: ...
+    def encode(self, text: str) -> Sequence[int]:
+        """The ids of any text."""
+
+    def encode_word(self, word: str) -> Sequence[int]:
+        """The ids of one of the :meth:`WordSplitter.words`."""
 
 
 class LibraryModel:
@@ -62,32 +86,66 @@ class LibraryModel:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenize = self._tokenizer.model.tokenize
 
     def encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_word(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenize(word)]
+
 
 class TextEncoder:
-    """Cuts texts where the tokenizer would cut them anyway, and asks the model only for words not seen lately."""
+    """Cuts texts where the tokenizer would cut them anyway, and asks the model only for words not seen lately.
+
+    Normalising a word takes longer than encoding it. So a word of plain letters is respelled letter by letter, from a
+    table of what the tokenizer makes of each. A tokenizer for which either short cut is not known to hold gets whole
+    texts.
+    """
 
     def __init__(self, model: Model, definition: str):
+        settings = json.loads(definition)
         self.model = model
-        self._may_cut = _splits_between_words(json.loads(definition))
-        self._remembered = lru_cache(REMEMBERED_WORDS)(self._id_bytes)
+        self._may_cut = _splits_between_words(settings)
+        self._spellings = _plain_spellings(settings) if self._may_cut else {}
+        letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
+        lead = " ?" if self._spellings.get(ord(" ")) else f"[{_SPACES}]*"
+        self._is_plain = re.compile(f"{lead}[{letters}]+" if letters else "(?!)").fullmatch
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._last_use, self._calls = np.zeros(0, np.int32), 0
 
     def encode(self, texts: pa.Array) -> TokenIds:
         data, bounds = bytes_of(texts)
         cuts = _word_cuts(data, bounds) if self._may_cut else np.unique(bounds)
         words = texts_of(data, cuts).dictionary_encode()
-        remembered, fresh = self._remembered, self._id_bytes
-        encoded = [
-            remembered(word) if len(word) <= LONGEST_REMEMBERED else fresh(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        id_bytes, word_bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        id_bytes, word_bounds = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return TokenIds(id_bytes.view(np.uint32), word_bounds[np.searchsorted(cuts, bounds)] // 4)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. New ones are remembered; the longest unused make room for them."""
+        self._calls += 1
+        found_at = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        used = np.flatnonzero(found_at >= 0)
+        places = np.full(len(words), -1)
+        places[found_at[used]] = used
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        new_ids = pa.array(list(map(self._id_bytes, new.to_numpy(zero_copy_only=False))), pa.large_binary())
+        known, known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, new_ids])
+        ids = known_ids.take(places)
+
+        last_use = np.append(self._last_use, self._calls * (pc.binary_length(new).to_numpy() <= LONGEST_REMEMBERED))
+        last_use[used] = self._calls
+        if len(known) > REMEMBERED_WORDS or known.nbytes > REMEMBERED_WORDS * LONGEST_REMEMBERED:
+            kept = np.sort(np.argsort(last_use)[REMEMBERED_WORDS // 4 - REMEMBERED_WORDS :])
+            kept = kept[last_use[kept] > 0]
+            known, known_ids, last_use = known.take(kept), known_ids.take(kept), last_use[kept]
+        self._known, self._known_ids, self._last_use = known, known_ids, last_use
+        return ids
+
     def _id_bytes(self, word: str) -> bytes:
+        if self._is_plain(word):
+            return array("I", self.model.encode_word(word.translate(self._spellings))).tobytes()
         return array("I", self.model.encode(word)).tobytes()
 
 
@@ -109,6 +167,15 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _plain_spellings(settings: dict) -> dict[int, str]:
+    """How the tokenizer spells white space, and each Latin, Greek and Cyrillic letter that stays within its word."""
+    if any(token["content"].strip().isalpha() or token["content"] == " " for token in settings["added_tokens"]):
+        return {}
+    words = WordSplitter(settings).words
+    letters = [point for point in range(_FIRST_UNLISTED) if chr(point).isalpha() and len(words(f"a{point:c}a")) == 1]
+    return {point: "".join(words(chr(point))) for point in [*map(ord, _SPACES), *letters]}
+
+
 def _splits_between_words(settings: dict) -> bool:
     """Whether the tokenizer is known to give the same ids for a text and for its parts between word cuts."""
 
