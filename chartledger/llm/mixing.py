@@ -165,7 +165,7 @@ def _lay_tapes(documents: DataFrame, seed: int) -> DataFrame:
     rest = materialize(rest.withColumn("preceding", F.expr("remainder - gap + preceding")).select(*first.columns))
     best_fit = F.min_by("preceding", F.struct(F.abs(F.col("size") - F.col("gap")), "preceding")).alias("filler")
     fillers = beyond_the_end(rest).where("size < 2 * gap").groupBy("tape", "gap").agg(best_fit)
-    placed = first.unionByName(rest).join(F.broadcast(fillers), "tape", "left")
+    placed = first.where(fits).unionByName(rest).join(F.broadcast(fillers), "tape", "left")
 
     fills = F.col("preceding").eqNullSafe(F.col("filler"))
     times = F.col("passes") + (fits | fills).cast("int")
