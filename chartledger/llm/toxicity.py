@@ -116,7 +116,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    examples: DataFrame, prior_words: float = 3.0, min_log_odds: float = 1.5, min_share: float = 1e-5
+    examples: DataFrame, prior_words: float = 3.0, min_log_odds: float = math.log(3), min_share: float = 1e-5
 ) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 is toxic, 0 is clean), counting all examples.
 
