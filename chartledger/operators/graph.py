@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.rows import stack
 from chartledger.runtime.parallelism import skew_join
-from chartledger.runtime.scratch import materialize
+from chartledger.runtime.scratch import materialize, supersede
 
 STEPS_PER_TABLE = 5
 _TABLES_PER_UNION = 64
@@ -19,10 +19,11 @@ def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, steps_per_table: int = STEPS_PER_TABLE
 ) -> DataFrame:
     """Apply ``step`` a number of times, storing the state now and then so that plans and recovery stay short."""
+    stored = None
     for done in range(1, times + 1):
         state = step(state)
         if done % steps_per_table == 0 or done == times:
-            state = materialize(state)
+            state = stored = materialize(state) if stored is None else supersede(stored, state)
     return state
 
 
@@ -45,7 +46,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         lifted = skew_join(edges, above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
         gathered = skew_join(lifted, _lowest_neighbours(lifted), "node")
-        edges = materialize(gathered.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
+        edges = supersede(edges, gathered.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
     return edges
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from chartledger.errors import OutOfOrderLoadError
 from chartledger.functions.dates import RunCalendar
+from chartledger.functions.rows import any_null
 from chartledger.model import ARTISTS, FEEDS, Feed
 from chartledger.operators import keys, versioning
 from chartledger.operators.facts import facts_of_gained_versions
 from chartledger.operators.ordering import Numbered
 from chartledger.operators.outages import Outage, held_keys
-from chartledger.operators.snapshots import rejected_rows
 from chartledger.plans.staging import stage_responses
+from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize, scratch_scope
 from chartledger.runtime.session import run_together
 from chartledger.sources.tables import on_days
@@ -185,7 +186,14 @@ class _FeedLoad:
         run_together(line.sparkSession, writes)
 
     def set_aside(self, register: Numbered) -> None:
-        rejected = rejected_rows(self._identified(register), self.staging.columns, "unknown_artist")
+        """Quarantine what the merge leaves out. Only the unknown artists are joined back to the staged rows."""
+        rejected = self.staging.where(any_null(self.staging.columns)).withColumn("reason", F.lit("null_value"))
+        if self.feed.is_child:
+            key = ["artist", "stats_date"]
+            looked_up = keys.with_artist_ids(self.staging.select(key).distinct(), register.rows)
+            unknown = materialize(looked_up.where(F.col("artist_id").isNull()))
+            orphans = skew_join(self.staging.dropna(), unknown, key, "left_semi")
+            rejected = rejected.unionByName(orphans.withColumn("reason", F.lit("unknown_artist")))
         self.draft.warehouse.quarantine(f"{self.feed.kind}_rows").replace(rejected, self.days)
 
     def _identified(self, register: Numbered) -> DataFrame:

@@ -1,10 +1,13 @@
 """The steps of a merge, one at a time, for seeing what a load will do before it is run.
 
-Steps that concern one run take the earliest staged day against the stored dimensions. None of them publishes anything.
+Steps that concern one run take its ``day``, by default the earliest staged one, against the stored dimensions. None of
+them publishes anything.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +23,10 @@ from chartledger.runtime.parallelism import skew_join
 from chartledger.sources.tables import no_rows, on_days
 
 
-def filter_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_snapshot_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The staged tracks that the next run reads."""
     data = Inputs(spark, data_dir)
-    return on_days(data.staging(TRACKS), data.calendar(TRACKS).days[:1])
+    return on_days(data.staging(TRACKS), _run_date(data, TRACKS, day).days)
 
 
 def filter_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,81 +115,81 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.daily_facts(ALBUMS, fact_key_lookup(spark, data_dir))
 
 
-def anti_join_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def anti_join_new(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The tracks of the next run that have no open version."""
-    unknown = _next_run(Inputs(spark, data_dir), TRACKS).where("change = 'new'")
+    unknown = _next_run(Inputs(spark, data_dir), TRACKS, day).where("change = 'new'")
     return unknown.select(*TRACKS.version_key, *TRACKS.measures)
 
 
-def inner_join_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+def inner_join_repeated(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The tracks of the next run that have an open version, with the new playcount beside the old."""
-    known = _next_run(Inputs(spark, data_dir), TRACKS).where("change != 'new'")
+    known = _next_run(Inputs(spark, data_dir), TRACKS, day).where("change != 'new'")
     return known.selectExpr(*TRACKS.version_key, "change", "playcount", "playcount - new_plays AS old_playcount")
 
 
-def anti_join_leaving(spark: SparkSession, data_dir: str) -> DataFrame:
+def anti_join_leaving(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The ranked tracks that are missing from the next run."""
-    return _next_run(Inputs(spark, data_dir), TRACKS).select(*TRACKS.version_key, "track_id", "leaves_on").dropna()
+    return _next_run(Inputs(spark, data_dir), TRACKS, day).select(*TRACKS.version_key, "track_id", "leaves_on").dropna()
 
 
-def filter_null_logic(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_null_logic(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The albums of the next run that have no id yet."""
-    line = _next_run(Inputs(spark, data_dir), ALBUMS)
+    line = _next_run(Inputs(spark, data_dir), ALBUMS, day)
     return line.where("stats_date IS NOT NULL AND album_id IS NULL").select(*ALBUMS.version_key)
 
 
-def semi_join_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
+def semi_join_expiring(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The open track versions that the next run closes."""
     data = Inputs(spark, data_dir)
     open_versions = data.dimension(TRACKS).where(F.col("last_known") == CURRENT)
-    after = versioning.close_superseded(TRACKS, open_versions, _next_run(data, TRACKS))
+    after = versioning.close_superseded(TRACKS, open_versions, _next_run(data, TRACKS, day))
     return after.where(F.col("last_known") != CURRENT).select("id", "track_id", *TRACKS.version_key)
 
 
-def scd2_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_new(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The first versions that the next run gives to artists entering a tag's chart."""
-    return _artist_changes(Inputs(spark, data_dir), "new")
+    return _artist_changes(Inputs(spark, data_dir), day, "new")
 
 
-def scd2_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_repeated(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The versions that the next run gives to artists that stay on or return to a chart."""
-    return _artist_changes(Inputs(spark, data_dir), "repeated", "returning")
+    return _artist_changes(Inputs(spark, data_dir), day, "repeated", "returning")
 
 
-def scd2_leaving(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_leaving(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The versions that the next run gives to artists leaving a chart."""
-    return _artist_changes(Inputs(spark, data_dir), "leaving")
+    return _artist_changes(Inputs(spark, data_dir), day, "leaving")
 
 
-def scd2_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_expire(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The stored artist versions as the next run leaves them."""
     data = Inputs(spark, data_dir)
-    stored = versioning.close_superseded(ARTISTS, data.dimension(ARTISTS), _next_run(data, ARTISTS))
+    stored = versioning.close_superseded(ARTISTS, data.dimension(ARTISTS), _next_run(data, ARTISTS, day))
     return validity_as_text(stored.drop("is_live"))
 
 
-def union_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_changes(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """All album versions that the next run adds, each with the kind of change."""
-    gained = versioning.gained_versions(ALBUMS, _next_run(Inputs(spark, data_dir), ALBUMS))
+    gained = versioning.gained_versions(ALBUMS, _next_run(Inputs(spark, data_dir), ALBUMS, day))
     return gained.select(*ALBUMS.version_key, "playcount", "new_plays", "is_active", "change")
 
 
-def stamp_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_columns(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The dates and the flag that the next run stamps on the track versions it adds."""
-    gained = versioning.gained_versions(TRACKS, _next_run(Inputs(spark, data_dir), TRACKS))
+    gained = versioning.gained_versions(TRACKS, _next_run(Inputs(spark, data_dir), TRACKS, day))
     return validity_as_text(gained.select(*TRACKS.version_key, *VALIDITY_COLUMNS))
 
 
-def version_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_row_ids(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The ids of the album versions that the next run adds."""
     last_id = Inputs(spark, data_dir).stored_warehouse().latest().progress(ALBUMS).last_id
-    changed = union_changes(spark, data_dir).select(*ALBUMS.version_key)
+    changed = union_changes(spark, data_dir, day).select(*ALBUMS.version_key)
     return number_rows(changed, ALBUMS.version_key, "id", last_id).rows
 
 
-def fill_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_null(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The playcount from which the next run measures each album's gain: 0 where the stored one is missing or null."""
-    listed = _next_run(Inputs(spark, data_dir), ALBUMS).dropna(subset="stats_date")
+    listed = _next_run(Inputs(spark, data_dir), ALBUMS, day).dropna(subset="stats_date")
     return listed.selectExpr(*ALBUMS.version_key, "playcount - new_plays AS baseline")
 
 
@@ -221,12 +224,16 @@ def _timeline(data: Inputs, feed: Feed, calendar: RunCalendar) -> DataFrame:
     return versioning.timeline(feed, data.dimension(feed), staged, calendar)
 
 
-def _next_run(data: Inputs, feed: Feed) -> DataFrame:
-    return _timeline(data, feed, RunCalendar(data.calendar(feed).days[:1]))
+def _run_date(data: Inputs, feed: Feed, day: date | None) -> RunCalendar:
+    return RunCalendar((day,) if day else data.calendar(feed).days[:1])
+
+
+def _next_run(data: Inputs, feed: Feed, day: date | None) -> DataFrame:
+    return _timeline(data, feed, _run_date(data, feed, day))
 
 
-def _artist_changes(data: Inputs, *changes: str) -> DataFrame:
-    gained = versioning.gained_versions(ARTISTS, _next_run(data, ARTISTS))
+def _artist_changes(data: Inputs, day: date | None, *changes: str) -> DataFrame:
+    gained = versioning.gained_versions(ARTISTS, _next_run(data, ARTISTS, day))
     return gained.where(F.col("change").isin(*changes)).drop("artist_id", *VALIDITY_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from chartledger.errors import ChartLedgerError
 from chartledger.runtime import files
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,17 @@ def materialize(rows: DataFrame, *partitioning: str) -> DataFrame:
     if not scope:
         system, location = files.resolve(spark, path)
         system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a loop's next state, and remove the table that :func:`materialize` made for the state before it."""
+    successor = materialize(rows)
+    system, location = files.resolve(rows.sparkSession, _stored_at.pop(stored))
+    system.delete(location, True)
+    return successor
 
 
 @contextmanager

@@ -44,6 +44,9 @@ def build_local_session(cores: int, memory: str = "8g", settings: Mapping[str, s
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # Sample tables are a few small files. Their row groups and shuffles should still be shared among the cores.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(_SHORT_RUN_JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",

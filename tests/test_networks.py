@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -11,6 +13,7 @@ from chartledger.learning.recommendations import learn_rules
 from chartledger.operators import graph, overlap
 from chartledger.operators.strength import fit_strengths
 from chartledger.reports import network
+from chartledger.runtime.scratch import scratch_scope
 from tests.support import assert_same_rows, frame
 
 
@@ -101,7 +104,10 @@ def distances(links) -> dict[int, tuple[int, int]]:
 def test_components_of_a_long_chain(spark):
     links = tangled_links(300)
     expected = [(node, root) for node, (root, hops) in distances(links).items() if hops]
-    assert_same_rows(graph.component_roots(frame(spark, "a INT, b INT", links)), expected)
+    with scratch_scope(spark):
+        roots = graph.component_roots(frame(spark, "a INT, b INT", links))
+        assert_same_rows(roots, expected)
+        assert len(list(Path(urlsplit(roots.inputFiles()[0]).path).parents[1].iterdir())) == 1
 
 
 def test_hops_are_the_fewest_links_to_the_root(spark, monkeypatch):
