@@ -60,8 +60,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load every day that has landed completely since this command last ran."""
-    load_completed_days(_warehouse(spark, args), Landing(spark, args.landing))
+    """Load every day that has landed completely since this command last ran, holding back what went unanswered."""
+    load_completed_days(_warehouse(spark, args), Landing(spark, args.landing), hold_unanswered=True)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:

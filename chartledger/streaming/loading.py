@@ -5,24 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chartledger.functions.dates import RunCalendar
+from chartledger.plans.daily import load_checked_day
 from chartledger.plans.loading import load_responses
 from chartledger.sources.landing import Landing
 from chartledger.sources.warehouse import Edition, Warehouse
 from chartledger.streaming.running import drain
 
 
-def load_completed_days(warehouse: Warehouse, landing: Landing) -> Edition:
+def load_completed_days(warehouse: Warehouse, landing: Landing, hold_unanswered: bool = False) -> Edition:
     """Load every day that the landing zone has announced as complete since the last call.
 
     The stream carries the announcements rather than the responses, because part of a day cannot show who has left.
     Days announced together are merged in one pass, and a day that is announced again is skipped. A day that is older
     than a loaded one stops the stream until it has been staged and the warehouse rebuilt.
+
+    With ``hold_unanswered`` the days are loaded one by one, and entries whose requests failed do not leave.
     """
 
     def load(announcements: DataFrame, number: int) -> None:
         published = warehouse.latest()
         days = [day for day in RunCalendar.of(announcements).days if not published.has_seen(day)]
-        load_responses(warehouse, landing.answers(days), days)
+        if hold_unanswered:
+            for day in days:
+                load_checked_day(warehouse, landing.answers([day]), day, allow_failures=True)
+        else:
+            load_responses(warehouse, landing.answers(days), days)
 
     drain(warehouse, "completed_days", landing.completions(), load)
     return warehouse.latest()

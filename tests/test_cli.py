@@ -1,5 +1,5 @@
 from chartledger.cli import API_KEY_VARIABLE, main
-from chartledger.model import FEEDS, RESPONSE_SCHEMA
+from chartledger.model import ARTISTS, FEEDS, RESPONSE_SCHEMA
 from chartledger.sources.landing import Landing
 from chartledger.sources.warehouse import Warehouse
 from chartledger.streaming.responses import overdue_lookups
@@ -48,6 +48,24 @@ def test_load_back_up_restore_and_rebuild(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("Song", 20)]
 
 
+def test_following_holds_back_a_failed_lookup_and_a_rollback_undoes_the_day(spark, warehouse, tmp_path):
+    landing, chart = Landing(spark, str(tmp_path / "landing")), ("tag.getTopArtists", "doom", chart_body("A", "B"))
+    totals = [("artist.getinfo", name, artist_body(name)) for name in "AB"]
+    for number, answers in enumerate([totals, totals[:1]], start=1):
+        rows = response_rows([chart, *answers], day(number), 10 * number)
+        landing.responses.append(frame(spark, RESPONSE_SCHEMA, rows))
+        landing.mark_complete(day(number))
+
+    def open_versions() -> list[tuple]:
+        versions = warehouse.latest().dimension(ARTISTS).where("last_known = 'Yes'")
+        return rows_of(versions.select("artist_name", "current_rank", "effective_date"))
+
+    assert run("follow", "--warehouse", warehouse.root, "--landing", landing.root) == 0
+    assert open_versions() == [("A", 1, day(2)), ("B", 2, day(1))]
+    assert run("roll-back", "--warehouse", warehouse.root, "--date", day(1)) == 0
+    assert open_versions() == [("A", 1, day(1)), ("B", 2, day(1))]
+
+
 def test_the_landing_zone_is_watched(spark, warehouse, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
     watch = ["watch", "--warehouse", warehouse.root, "--landing", landing.root]
