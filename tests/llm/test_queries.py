@@ -4,12 +4,13 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from chartledger.llm import queries
+from chartledger.llm import queries, queries_sql
 from chartledger.llm.corpus import Corpus
 from chartledger.runtime.scratch import materialize
 from tests.llm.support import ODD_TEXTS, WORD_TOKENIZER, library_tokenizer
@@ -51,6 +52,13 @@ def test_held_out_documents_are_judged_right(spark, sample_dir, sample, query, l
     assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= accuracy
 
 
+def test_near_duplicates_are_those_of_an_exact_join(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        expected = database.sql(queries_sql.NEAR_DUPLICATES).to_arrow_table()
+    assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
+
+
 def test_the_standard_mix_takes_half_as_much_again(spark, sample_dir, sample):
     mixed = queries.source_mix(spark, sample_dir).toArrow().sort_by("doc_id").to_pandas()
     assert list(mixed["size"]) == [len(row["text"].encode().split()) for row in sample]
