@@ -23,7 +23,6 @@ from chartledger.llm.batches import (
     bounds_of,
     bytes_of,
     code_points,
-    list_array,
     owners_of,
     text_or_empty,
 )
@@ -118,19 +117,9 @@ def _sample_bags(
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """For each sampled example its label, its distinct buckets and each one's share of all its features."""
     rows = examples.select(text_or_empty("text").alias("text"), F.col("label").cast("int")).where("label IN (0, 1)")
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        buckets, shares = zip(*(_bag(texts[index : index + 1]) for index in range(len(texts))))
-        bounds = bounds_of(list(map(len, buckets)))
-        return [list_array(np.concatenate(buckets), bounds), list_array(np.concatenate(shares), bounds)]
-
-    drawn = bounded_sample(rows, "text", max_examples, max_bytes, seed)
-    bags = add_computed(drawn, F.col("text"), compute, "buckets ARRAY<INT>, shares ARRAY<FLOAT>")
-    bags = bags.select("lot", "label", "buckets", "shares").toArrow()
-    return [
-        (bags["label"][row].as_py(), bags["buckets"][row].values.to_numpy(), bags["shares"][row].values.to_numpy())
-        for row in np.argsort(bags["lot"].to_numpy())
-    ]
+    drawn = bounded_sample(rows, "text", max_examples, max_bytes, seed).toArrow().sort_by("lot")
+    texts = drawn["text"].combine_chunks()
+    return [(label, *_bag(texts[row : row + 1])) for row, label in enumerate(drawn["label"].to_pylist())]
 
 
 def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
