@@ -56,7 +56,10 @@ def add_computed(
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts, lists or structs of them into runs of about ``size`` bytes or elements. No value is cut."""
+    """Cut texts, lists or structs of them into runs of about ``size`` bytes or elements. No value is cut.
+
+    After the last run, freed memory goes back to the system: an executor keeps its Python workers between tasks.
+    """
 
     def lengths(column: pa.Array) -> np.ndarray:
         if pa.types.is_struct(column.type):
@@ -65,7 +68,13 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
     starts = bounds_of(lengths(values))[:-1] // size
     cuts = [*np.flatnonzero(np.diff(starts, prepend=-1)).tolist(), len(values)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    release_memory()
+
+
+def release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+import weakref
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -41,7 +42,8 @@ class PrefixTableModel:
         names = {token: name for name, token in (model["vocab"] | self._added).items()}
         self._names = pa.array([names.get(token) for token in range(max(names) + 1)], pa.string())
         self._index_merges(model)
-        self._compatible = lru_cache(1 << 17)(self._stay_apart)
+        # Without a cycle through the cache, the tables are freed as soon as their job is over.
+        self._compatible = lru_cache(1 << 16)(partial(PrefixTableModel._stay_apart, weakref.proxy(self)))
 
     def encode(self, text: str) -> list[int]:
         ids = []
@@ -127,7 +129,7 @@ def encode(rows: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     definition = _broadcast_tokenizer(rows, tokenizer_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        tokens = text_encoder(PrefixTableModel, definition.value).encode(texts)
+        tokens = text_encoder(PrefixTableModel, definition).encode(texts)
         return [list_array(tokens.ids.view(np.int32), tokens.bounds)]
 
     return add_computed(rows, text_or_empty(text), compute, "token_ids ARRAY<INT>", ENCODED_AT_ONCE)
@@ -139,7 +141,7 @@ def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -
 
     def compute(lists: pa.Array) -> list[pa.Array]:
         tokens = TokenIds(lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
-        return [text_encoder(PrefixTableModel, definition.value).model.decode(tokens)]
+        return [text_encoder(PrefixTableModel, definition).model.decode(tokens)]
 
     return add_computed(rows, F.coalesce(token_ids, F.array()), compute, "decoded STRING")
 
@@ -152,7 +154,7 @@ def round_trip(rows: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     definition = _broadcast_tokenizer(rows, tokenizer_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoder = text_encoder(PrefixTableModel, definition.value)
+        encoder = text_encoder(PrefixTableModel, definition)
         tokens = encoder.encode(texts)
         return [pa.array(np.diff(tokens.bounds)), tokens.packed(), encoder.model.decode(tokens)]
 

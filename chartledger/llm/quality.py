@@ -24,6 +24,7 @@ from chartledger.llm.batches import (
     bytes_of,
     code_points,
     owners_of,
+    release_memory,
     text_or_empty,
 )
 from chartledger.llm.sampling import bounded_sample
@@ -97,7 +98,8 @@ def train_quality_model(
     sample = _sample_bags(examples, max_examples, max_bytes, seed)
     steps = min(steps, 40 * len(sample))
     for step, index in enumerate(random.permutation(steps) % max(len(sample), 1)):
-        label, buckets, shares = sample[index]
+        label, buckets, counts = sample[index]
+        shares = (counts / counts.sum()).astype(np.float32)
         rate = learning_rate * (1 - step / steps)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
@@ -109,13 +111,15 @@ def train_quality_model(
         embeddings[buckets] = vectors
         output -= np.outer(hidden, error * (_OUTPUT_PACE * rate / (1 + hidden @ hidden)))
         bias -= _OUTPUT_PACE * rate * error
+    sample.clear()
+    release_memory()
     return QualityModel(embeddings, output, bias)
 
 
 def _sample_bags(
     examples: DataFrame, max_examples: int, max_bytes: int, seed: int
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """For each sampled example its label, its distinct buckets and each one's share of all its features."""
+    """For each sampled example its label, its distinct buckets and how often each occurs."""
     rows = examples.select(text_or_empty("text").alias("text"), F.col("label").cast("int")).where("label IN (0, 1)")
     drawn = bounded_sample(rows, "text", max_examples, max_bytes, seed).toArrow().sort_by("lot")
     texts = drawn["text"].combine_chunks()
@@ -127,7 +131,7 @@ def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     uses = np.bincount(words.codes[pairs != _STUTTER_BUCKET], minlength=len(words.vocabulary))[owners]
     buckets, places = np.unique(np.concatenate([subwords, pairs, [_END_BUCKET]]), return_inverse=True)
     counts = np.bincount(places, np.concatenate([uses, np.ones(len(pairs) + 1)]))
-    return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
+    return buckets.astype(np.int32), counts.astype(np.min_scalar_type(int(counts.max())))
 
 
 def _features(texts: pa.Array) -> _Features:

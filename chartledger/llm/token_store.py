@@ -153,7 +153,7 @@ def write_token_store(
         held = []
         for batch in batches:
             for part in slices(batch["text"], ENCODED_AT_ONCE):
-                ids, bounds = text_encoder(LibraryModel, definition.value).encode(batch["text"][part])
+                ids, bounds = text_encoder(LibraryModel, definition).encode(batch["text"][part])
                 if end_id is not None:
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 held.append((batch["doc_id"].take(np.arange(part.start, part.stop)), TokenIds(ids, bounds)))

@@ -7,12 +7,13 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from typing import NamedTuple, Protocol
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -149,10 +150,14 @@ class TextEncoder:
         return array("I", self.model.encode(word)).tobytes()
 
 
-@lru_cache(maxsize=1)
-def text_encoder(model: Callable[[str], Model], definition: str) -> TextEncoder:
-    """The process's one encoder. It outlives a task, so the next task starts with the common words known."""
-    return TextEncoder(model(definition), definition)
+_encoders: WeakKeyDictionary[Broadcast, TextEncoder] = WeakKeyDictionary()
+
+
+def text_encoder(model: Callable[[str], Model], definition: Broadcast[str]) -> TextEncoder:
+    """This worker's encoder for one job. Its tasks share the words known, and it goes when its broadcast does."""
+    if definition not in _encoders:
+        _encoders[definition] = TextEncoder(model(definition.value), definition.value)
+    return _encoders[definition]
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
