@@ -26,7 +26,7 @@ from chartledger.operators.ordering import top_n
 
 # Half the width of a window, in standard deviations of the projected distance of a vector at the search radius.
 _WINDOW = 1.25
-_FIRST_RADIUS, _GROWTH = 1 / 32, 1.3
+_FIRST_RADIUS, _GROWTH = 0.5, 1.3
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class CollisionIndex:
         self._sorted = (np.take_along_axis(projections, order, axis=1) + self._origins[:, None]).ravel()
         # A window is a range of a sorted array, so a vector's place there tells whether it collides.
         self._places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(vectors)))
+        self._offsets, self._terms = np.empty_like(self._places), np.empty_like(vectors)
 
     def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and inner products of the best ``k`` vectors found, other than the ``excluded`` ones (a mask)."""
@@ -76,7 +77,12 @@ class CollisionIndex:
 
             fresh = np.flatnonzero((counts >= self._threshold) & unseen)
             unseen[fresh] = False
-            rows, scores = np.append(rows, fresh), np.append(scores, (self._vectors[fresh] * query).sum(axis=1))
+            terms = self._vectors.take(fresh, axis=0, out=self._terms[: len(fresh)], mode="clip")
+            terms *= query
+            rows, scores = np.append(rows, fresh), np.append(scores, terms.sum(axis=1))
+            if len(rows) > k:
+                contenders = ~(scores < np.partition(scores, -k)[-k])
+                rows, scores = rows[contenders], scores[contenders]
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
 
@@ -90,7 +96,7 @@ class CollisionIndex:
 
     def _collisions(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """In how many of the windows each vector lies. A place before its window wraps round to a large offset."""
-        inside = (self._places - starts < stops - starts).view(np.uint8)
+        inside = (np.subtract(self._places, starts, out=self._offsets) < stops - starts).view(np.uint8)
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
     def _distance(self, row: int, direction: np.ndarray) -> float:
