@@ -2,49 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.functions.rows import first_by
+from chartledger.functions.rows import first_by, stack
 from chartledger.operators.ordering import running_total, top_n
-from chartledger.operators.overlap import overlaps_beyond_hubs
+from chartledger.operators.overlap import condensed_overlaps
 from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
+from chartledger.runtime.session import run_together
 
 # Added to each tag's size, so that two artists out of three do not outweigh twenty out of fifty.
 _CAUTION = 10
 
 
-def learn_rules(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Association rules "artists of ``source`` also chart under ``tag``".
+class Rules(NamedTuple):
+    """All association rules, in a form that does not grow with the square of a catch-all artist's tags.
 
-    ``score`` is the cautious share of the source's artists for which that holds, and ``place`` numbers each source's
-    ``rules`` from 0, best first. Catch-all artists count in a score but cannot give rise to a rule on their own: they
-    say little about a tag, and this keeps the number of rules in proportion to the memberships.
+    Each table holds lists, best first, with every entry's ``place`` from 0 and the ``length`` of its list.
+    """
+
+    pairs: DataFrame
+    """For each ``source``, every ``tag`` with which it has more than hubs in common, and that rule's ``score``."""
+    groups: DataFrame
+    """For each ``group`` of tags with the same hubs, every ``tag`` in name order, and its number of ``artists``."""
+    group_pairs: DataFrame
+    """For each ``group``, every ``target`` group that its tags have rules for, and how many hubs are ``shared``."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        run_together(spark, [partial(rows.write.parquet, f"{path}/{name}") for name, rows in self._asdict().items()])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Rules:
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
+
+
+def learn_rules(memberships: DataFrame, min_shared: int = 2) -> Rules:
+    """Association rules "artists of ``source`` also chart under ``tag``", for all tags that share enough artists.
+
+    A rule's score is the cautious share of the source's artists for which that holds. Rules that rest on hubs alone,
+    the artists with very many tags, are stated group by group.
     """
     sizes = memberships.groupBy("tag").count().toDF("a", "artists")
-    linked = overlaps_beyond_hubs(memberships.selectExpr("tag AS owner", "name AS element"), min_shared)
-    rules = skew_join(linked, sizes, "a")
-    rules = rules.selectExpr("a AS source", "b AS tag", f"shared / (artists + {_CAUTION}) AS score")
-    placed = running_total(rules, ["source"], [F.desc("score"), "tag"], F.lit(1))
-    return placed.withColumnsRenamed({"preceding": "place", "total": "rules"})
+    overlaps = condensed_overlaps(memberships.selectExpr("tag AS owner", "name AS element"), min_shared)
+    pairs = skew_join(overlaps.pairs, sizes, "a").select("a", "b", _score()).toDF("source", "tag", "score")
+    groups = skew_join(overlaps.groups.toDF("a", "group"), sizes, "a").withColumnRenamed("a", "tag")
+    group_pairs = overlaps.group_pairs.toDF("group", "target", "shared")
+    lists = [
+        partial(_as_lists, pairs, "source", [F.desc("score"), "tag"]),
+        partial(_as_lists, groups, "group", ["tag"]),
+        partial(_as_lists, group_pairs, "group", [F.desc("shared"), "target"]),
+    ]
+    return Rules(*run_together(memberships.sparkSession, lists))
 
 
-def recommend(memberships: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
+def recommend(memberships: DataFrame, rules: Rules, n: int = 5) -> DataFrame:
     """Each artist's ``n`` best new tags by their strongest rule, and the tag that the rule is ``because_of``.
 
     At most as many of a source's rules as the artist has tags can point to a tag it has already. Reading that many
-    more than ``n`` from the top of each list therefore gives the same result as reading them all.
+    more than ``n`` from the top of each list therefore gives the same result as reading them all. Groups understate
+    the score of two tags that share more than hubs, and so lose to the rule of that pair.
     """
-    tags = memberships.groupBy("name").agg(F.count("*").alias("tags"))
-    lengths = rules.where(F.col("place") == 0).select("source", "rules")
-    places = F.explode(F.sequence(F.lit(0), F.least(F.col("tags") + n, "rules") - 1))
-    wanted = skew_join(skew_join(memberships.withColumnRenamed("tag", "source"), tags, "name"), lengths, "source")
+    sources = _with_depth(memberships.select("name", F.col("tag").alias("source")), n)
     strongest = first_by([-F.col("score"), "source"], "score", F.col("source").alias("because_of"))
     candidates = (
-        wanted.select("name", "source", places.alias("place"))
-        .transform(skew_join, rules, ["source", "place"])
+        stack([_read_lists(sources, rules.pairs, "source"), _through_hubs(memberships, rules, n)])
         .groupBy("name", "tag")
         .agg(strongest.alias("rule"))
         .join(memberships, ["name", "tag"], "left_anti")
     )
     return top_n(candidates, ["name"], [F.desc("rule.score"), "tag"], n).select("name", "position", "tag", "rule.*")
+
+
+def _through_hubs(memberships: DataFrame, rules: Rules, n: int) -> DataFrame:
+    """Rows of ``name``, ``source``, ``tag`` and ``score`` that hold each artist's ``n`` best new tags by hubs alone.
+
+    The tags of a group share the same hubs with any other, so of those that an artist has, the one with the fewest
+    artists gives the strongest rules. A group is named after its first tag, so of the target groups in which the artist
+    has no tag, only the first ``n`` by score and name can matter.
+    """
+    smallest = first_by(["artists", "tag"], "artists", F.col("tag").alias("source")).alias("smallest")
+    own = skew_join(memberships, rules.groups, "tag").groupBy("name", "group").agg(smallest, F.count("*").alias("held"))
+    own = materialize(own.select("name", "group", "held", "smallest.*"))
+    targets = materialize(
+        _read_lists(_with_depth(own, n), rules.group_pairs, "group")
+        .select("name", F.col("target").alias("group"), "source", _score())
+        .groupBy("name", "group")
+        .agg(first_by([-F.col("score"), "source"], "score", "source").alias("rule"))
+        .join(own, ["name", "group"], "left")
+        .select("name", "group", "rule.*", F.zeroifnull("held").alias("held"))
+    )
+    unfamiliar = top_n(targets.where("held = 0"), ["name"], [F.desc("score"), "group"], n)
+    wanted = stack([targets.where("held > 0"), unfamiliar]).withColumn("depth", F.col("held") + n)
+    return _read_lists(wanted, rules.groups, "group").select("name", "source", "tag", "score")
+
+
+def _score() -> Column:
+    return (F.col("shared") / (F.col("artists") + _CAUTION)).alias("score")
+
+
+def _as_lists(entries: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    return running_total(entries, [key], order, F.lit(1)).withColumnsRenamed({"preceding": "place", "total": "length"})
+
+
+def _with_depth(held: DataFrame, n: int) -> DataFrame:
+    """Add ``depth``, which is ``n`` more than the artist has rows."""
+    return skew_join(held, held.groupBy("name").agg((F.count("*") + n).alias("depth")), "name")
+
+
+def _read_lists(readers: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """Join each reader to the first ``depth`` entries of its list, without meeting the others."""
+    lengths = lists.where(F.col("place") == 0).select(key, "length")
+    places = F.explode(F.sequence(F.lit(0), F.least("depth", "length") - 1))
+    wanted = skew_join(readers, lengths, key).withColumn("place", places).drop("depth", "length")
+    return skew_join(wanted, lists, [key, "place"]).drop("place", "length")

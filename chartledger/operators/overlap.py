@@ -59,11 +59,6 @@ def condensed_overlaps(members: DataFrame, at_least: int) -> Overlaps:
     )
 
 
-def overlaps_beyond_hubs(members: DataFrame, at_least: int) -> DataFrame:
-    """The ``pairs`` of :func:`condensed_overlaps` alone: fewer than ``HUB_OWNERS`` for each row of ``members``."""
-    return both_ways(_overlaps_beyond(_shared_elements(members), at_least, F.col("frequency") > HUB_OWNERS))
-
-
 def similar_sets(
     members: DataFrame, threshold: Fraction, min_size: int = 1, bands: int = 64, rows_per_band: int = 5
 ) -> DataFrame:

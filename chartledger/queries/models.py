@@ -34,5 +34,5 @@ def artist_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_recommendation(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The further tags that each artist is most likely to chart under, each with the tag that suggests it."""
     memberships, path = materialize(Inputs(spark, data_dir).memberships()), new_folder(spark, "model")
-    recommendations.learn_rules(memberships).write.parquet(path)
-    return recommendations.recommend(memberships, spark.read.parquet(path), n)
+    recommendations.learn_rules(memberships).save(spark, path)
+    return recommendations.recommend(memberships, recommendations.Rules.load(spark, path), n)

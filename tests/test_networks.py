@@ -9,12 +9,14 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from chartledger.learning.recommendations import learn_rules
+from chartledger.learning.recommendations import learn_rules, recommend
+from chartledger.model import ARTISTS
 from chartledger.operators import graph, overlap
 from chartledger.operators.strength import fit_strengths
+from chartledger.queries import models, models_sql
 from chartledger.reports import network
 from chartledger.runtime.scratch import scratch_scope
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, day, frame, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,15 @@ def test_nearest_artists_are_exact(spark, sets, monkeypatch, hub_owners):
     assert_same_rows(network.nearest_artists(members(spark, sets, "name STRING, tag STRING")), expected)
 
 
+@pytest.mark.parametrize("hub_owners", [1, 13])
+def test_recommendations_are_exact_where_hubs_link_tags(spark, sets, monkeypatch, tmp_path, hub_owners):
+    monkeypatch.setattr(overlap, "HUB_OWNERS", hub_owners)
+    charts = {tag: names | {f"only in {tag}"} for tag, names in sets.items()}
+    rows = [{"name": name, "tag": tag, "rank": 1, "stats_date": day(1)} for tag in charts for name in charts[tag]]
+    folder = write_tables(tmp_path, {ARTISTS.staging_table: rows})
+    assert_same_rows(models.tag_recommendation(spark, folder), run_sql(folder, models_sql.TAG_RECOMMENDATION))
+
+
 def tangled_links(chain_length: int) -> list[tuple[int, int]]:
     random = Random(1)
     chain = random.sample(range(1000, 2000), chain_length)
@@ -142,7 +153,9 @@ def test_three_catch_all_artists_do_not_pair_their_tags(spark):
     memberships = spark.range(20_000).selectExpr("string(id) AS tag", names)
     families = network.families_of_tags(memberships).groupBy("family", "family_size", "hops").count()
     assert_same_rows(families, [("0", 20_000, 0, 1), ("0", 20_000, 1, 19_999)])
-    assert learn_rules(memberships).count() == 20_000
+    rules = learn_rules(memberships)
+    assert [part.count() for part in rules] == [20_000, 20_000, 1]
+    assert_same_rows(recommend(memberships, rules).groupBy("score").count(), [(3 / 14, 5 * 10_000)])
 
 
 def test_strengths_from_chart_summaries_equal_those_from_all_games(spark):
