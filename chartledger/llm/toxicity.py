@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.functions.rows import stack
 from chartledger.llm.batches import (
     Words,
     add_computed,
@@ -31,17 +32,19 @@ from chartledger.llm.batches import (
     list_array,
     owners_of,
     slices,
+    spare_name,
     text_or_empty,
     texts_of,
 )
 from chartledger.llm.minhash import band_keys, signatures
-from chartledger.llm.shipping import broadcast_if_few
+from chartledger.llm.shipping import MAX_BROADCAST_ROWS, broadcast_if_few
 from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 FOLDS = 5
 
+_SIDES = ("toxic", "clean")
 _WORD_END = " "
 _ASCII_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _OTHER_PUNCTUATION = "«»‹›“”„‘’‚…–—¡¿· "
@@ -63,6 +66,45 @@ class Lexicon(NamedTuple):
         forms = [pc.binary_join_element_wise(vocabulary, _WORD_END, ""), *stems]
         return np.max([log_odds[pc.index_in(form, cues).fill_null(-1).to_numpy()] for form in forms], axis=0)
 
+    def scan(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
+        """Add a struct column of each text's number of ``words`` and its maximal-scoring ``segments``."""
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+        return add_computed(rows, text, lambda texts: [_scan(texts, shared.value)], f"`{into}` STRUCT<{_SCAN_SCHEMA}>")
+
+
+class StoredLexicon(NamedTuple):
+    """A lexicon with too many cues to broadcast."""
+
+    cues: DataFrame
+    """Each ``cue`` with its ``log_odds``. The table lasts as long as the scratch scope in which it was learned."""
+    background: float
+
+    def scan(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
+        """The same as :meth:`Lexicon.scan`, with each text joined to the cues that occur in it."""
+        content, own, background = spare_name(), spare_name(), self.background
+
+        def split(texts: pa.Array) -> list[pa.Array]:
+            words = _words(texts)
+            return [list_array(words.vocabulary.take(words.codes), words.bounds)]
+
+        def scan(part: pa.StructArray) -> list[pa.Array]:
+            texts, matches = part.flatten()
+            cues, log_odds = (column.to_pylist() for column in matches.flatten().flatten())
+            return [_scan(texts, Lexicon(dict(zip(cues, log_odds)), background))]
+
+        rows = rows.withColumn(content, F.unhex(F.sha2(text, 256)))
+        matched = (
+            add_computed(rows, text, split, "words ARRAY<STRING>")
+            .select(content, F.explode(F.array_distinct("words")).alias("word"))
+            .select(content, F.explode(_forms("word")).alias("cue"))
+            .transform(skew_join, self.cues, "cue")
+            .groupBy(content)
+            .agg(F.collect_set(F.struct("cue", "log_odds")).alias(own))
+        )
+        source = F.struct(text.alias("text"), F.coalesce(own, F.array()).alias("cues"))
+        joined = skew_join(rows, matched, content, "left")
+        return add_computed(joined, source, scan, f"`{into}` STRUCT<{_SCAN_SCHEMA}>").drop(content, own)
+
 
 class ChanceLaw(NamedTuple):
     """How many segments above a score a clean text has, per word: ``exp(log_rate - decay * score)``."""
@@ -92,7 +134,7 @@ class Curve(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     chance: ChanceLaw
     curve: Curve
 
@@ -103,11 +145,9 @@ class ToxicityModel:
 
         ``passages`` lists every segment with a p-value up to ``significance``: its ``start`` and ``stop`` (exclusive)
         counted in runs of letters and digits, its ``score`` and its ``p_value``. Every row is scored, on its text
-        alone and without a shuffle. Null and empty texts score like any text without cues.
+        alone, and without a shuffle unless the lexicon is stored. Null and empty texts score like any without cues.
         """
-        lexicon, chance = documents.sparkSession.sparkContext.broadcast(self.lexicon), self.chance
-        schema = f"`{into}` STRUCT<{_SCAN_SCHEMA}>"
-        scanned = add_computed(documents, text_or_empty(text), lambda texts: [_scan(texts, lexicon.value)], schema)
+        scanned, chance = self.lexicon.scan(documents, text_or_empty(text), into), self.chance
         segments, words = F.col(into)["segments"], F.col(into)["words"]
         tested = F.transform(segments, lambda s: s.withField("p_value", F.exp(-chance.surprise(s["score"], words))))
         probability = self.curve.at(chance.evidence(segments, words))
@@ -116,13 +156,13 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    examples: DataFrame, prior_words: float = 3.0, min_log_odds: float = math.log(3), min_share: float = 1e-5
+    examples: DataFrame, prior_words: float = 3.0, min_log_odds: float = math.log(3)
 ) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 is toxic, 0 is clean), counting all examples.
 
     The Dirichlet prior adds ``prior_words`` sightings to every word, divided like all words between the labels. A cue's
-    log-odds must stay above ``min_log_odds`` by two standard errors. It must also make up ``min_share`` of the toxic
-    words, so there are at most ``(len(STEM_LENGTHS) + 1) / min_share`` cues whatever the size of the input.
+    log-odds must stay above ``min_log_odds`` by two standard errors. The cues are counted: they are broadcast if they
+    are few enough and joined to the texts otherwise, with the same scores either way.
 
     Copies and near copies share one example's weight, lest the ordinary words of a much-copied text become cues. Rows
     with any other label, or null, are ignored. Without examples of both labels there are no cues, and every text gets
@@ -130,7 +170,7 @@ def train_toxicity_model(
     """
     rows = examples.select(text_or_empty("text").alias("text"), F.col("label").cast("int")).where("label IN (0, 1)")
     weighted = _weigh_copies(rows)
-    lexicon, *held_out = _learn_lexicons(weighted, prior_words, min_log_odds, min_share)
+    lexicon, *held_out = _learn_lexicons(weighted, prior_words, min_log_odds)
     scans = materialize(_scan_held_out(weighted, held_out))
     chance = _fit_chance_law(scans.where("label = 0"), min_log_odds)
     evidence = F.round(chance.evidence(F.col("segments"), F.col("words")), 2).alias("evidence")
@@ -187,7 +227,12 @@ def _by_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
             yield from ((fold, own[part]) for part in slices(own["text"]))
 
 
-def _scan_held_out(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
+def _scan_held_out(examples: DataFrame, lexicons: list[Lexicon] | list[StoredLexicon]) -> DataFrame:
+    if isinstance(lexicons[0], StoredLexicon):
+        stored = materialize(examples, "fold")
+        folds = (stored.where(F.col("fold") == fold) for fold in range(FOLDS))
+        scans = (lexicon.scan(own, F.col("text"), "scan") for lexicon, own in zip(lexicons, folds))
+        return stack(scans).select("label", "weight", "scan.*")
     shared = examples.sparkSession.sparkContext.broadcast(lexicons)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +280,20 @@ def _count_words(examples: DataFrame) -> DataFrame:
     return counts.groupBy("word", "fold").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _learn_lexicons(examples: DataFrame, prior_words: float, min_log_odds: float, min_share: float) -> list[Lexicon]:
+def _stems(cue: Column) -> Column:
+    """The shorter cues that a cue can begin with."""
+    return F.array_compact(F.array(*(F.when(F.length(cue) > size, F.substring(cue, 1, size)) for size in STEM_LENGTHS)))
+
+
+def _forms(word: str) -> Column:
+    """The cues that a word can match."""
+    whole = F.concat(word, F.lit(_WORD_END))
+    return F.array_append(_stems(whole), whole)
+
+
+def _learn_lexicons(
+    examples: DataFrame, prior_words: float, min_log_odds: float
+) -> list[Lexicon] | list[StoredLexicon]:
     """The lexicon of all examples, followed by the lexicon without each fold."""
     counts = materialize(_count_words(examples))
     without = range(-1, FOLDS)
@@ -244,50 +302,62 @@ def _learn_lexicons(examples: DataFrame, prior_words: float, min_log_odds: float
         each = (F.coalesce(F.sum(F.when(F.col("fold") != fold, F.col(side))), F.lit(0.0)) for fold in without)
         return F.array(*each).alias(side)
 
-    totals = counts.agg(sums("toxic"), sums("clean")).first()
+    totals = np.array(counts.agg(sums("toxic"), sums("clean")).first()).T
 
-    def is_cue(index: int) -> Column:
-        all_toxic, all_clean = totals["toxic"][index], totals["clean"][index]
+    def if_clear(index: int) -> Column:
+        all_toxic, all_clean = totals[index].tolist()
+        own = (F.col(side)[index].alias(side) for side in _SIDES)
+        overall = F.lit(all_toxic).alias("all_toxic"), F.lit(all_clean).alias("all_clean")
+        entry = F.struct(F.lit(index).alias("lexicon"), *own, *overall)
         if not (all_toxic and all_clean):
-            return F.lit(False)
+            return F.when(F.lit(False), entry)
         toxic = F.col("toxic")[index] + prior_words * all_toxic / (all_toxic + all_clean)
         clean = F.col("clean")[index] + prior_words * all_clean / (all_toxic + all_clean)
         estimate = F.log(toxic / all_toxic) - F.log(clean / all_clean)
-        clear = estimate - 2 * F.sqrt(1 / toxic + 1 / clean) >= min_log_odds
-        return clear & (F.col("toxic")[index] >= min_share * all_toxic)
-
-    stems = (F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS)
-    forms = F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *stems))
-    by_form = counts.withColumn("cue", F.explode(forms))
-    rated = by_form.groupBy("cue").agg(sums("toxic"), sums("clean"))
-    rated = rated.withColumn("clear", F.array(*map(is_cue, range(len(without)))))
-    found = sorted(rated.where(F.array_contains("clear", True)).collect())
+        return F.when(estimate - 2 * F.sqrt(1 / toxic + 1 / clean) >= min_log_odds, entry)
 
-    def lexicon(index: int) -> Lexicon:
-        cues = {row.cue: np.array([row.toxic[index], row.clean[index]]) for row in found if row.clear[index]}
-        return _score_cues(cues, np.array([totals.toxic[index], totals.clean[index]]), prior_words, min_log_odds)
+    rated = counts.withColumn("cue", F.explode(_forms("word"))).groupBy("cue").agg(sums("toxic"), sums("clean"))
+    found = materialize(rated.select("cue", F.inline(F.array_compact(F.array(*map(if_clear, range(len(without))))))))
+    scored = materialize(_score_cues(found, prior_words, min_log_odds))
 
-    return list(map(lexicon, range(len(without))))
+    sizes, covered = np.zeros(len(without)), np.zeros_like(totals)
+    for index, size, *own in scored.groupBy("lexicon").agg(F.count("*"), *map(F.sum, _SIDES)).collect():
+        sizes[index], covered[index] = size, own
+    toxic, clean = np.log1p(-covered / (totals + prior_words)).T
+    backgrounds = enumerate((toxic - clean).tolist())
+    cues = scored.select("lexicon", "cue", "log_odds")
+    if sizes.sum() > MAX_BROADCAST_ROWS:
+        return [StoredLexicon(cues.where(cues.lexicon == index).drop("lexicon"), rest) for index, rest in backgrounds]
+    gathered = [{} for _ in without]
+    for index, cue, log_odds in cues.collect():
+        gathered[index][cue] = log_odds
+    return [Lexicon(gathered[index], rest) for index, rest in backgrounds]
 
 
-def _score_cues(counts: dict[str, np.ndarray], totals: np.ndarray, prior_words: float, min_log_odds: float) -> Lexicon:
-    """Score each cue by the (toxic, clean) counts that no longer cue accounts for, with its own counts as the prior.
+def _score_cues(found: DataFrame, prior_words: float, min_log_odds: float) -> DataFrame:
+    """Score each cue by the ``toxic`` and ``clean`` counts that no longer cue accounts for, with its own as the prior.
 
     So a beginning that is common in toxic texts only because of one insult does not taint its other words.
     """
-    unclaimed = {cue: own.copy() for cue, own in counts.items()}
-    for cue, own in counts.items():
-        if shorter := [cue[:length] for length in STEM_LENGTHS if length < len(cue) and cue[:length] in counts]:
-            unclaimed[shorter[-1]] -= own
-    cues, covered = {}, np.zeros(2)
-    for cue, own in counts.items():
-        prior = own + prior_words * totals / totals.sum()
-        toxic, clean = (unclaimed[cue] + prior_words * prior / prior.sum()) / totals
-        if math.log(toxic / clean) >= min_log_odds:
-            cues[cue] = min(math.log(toxic / clean), math.log(prior[0] / totals[0] * totals[1] / prior[1]))
-            covered += unclaimed[cue]
-    toxic, clean = np.log1p(-covered / (totals + prior_words))
-    return Lexicon(cues, float(toxic - clean))
+    claimed = (
+        found.withColumn("stem", F.explode(_stems(F.col("cue"))))
+        .transform(skew_join, found.selectExpr("lexicon", "cue AS stem"), ["lexicon", "stem"], "left_semi")
+        .groupBy("lexicon", "cue", *_SIDES)
+        .agg(F.max_by("stem", F.length("stem")).alias("stem"))
+        .groupBy("lexicon", F.col("stem").alias("cue"))
+        .agg(*(F.sum(side).alias(f"claimed_{side}") for side in _SIDES))
+    )
+    totals = [F.col(f"all_{side}") for side in _SIDES]
+    unclaimed = [F.col(side) - F.zeroifnull(f"claimed_{side}") for side in _SIDES]
+    priors = [F.col(side) + prior_words * total / sum(totals) for side, total in zip(_SIDES, totals)]
+
+    def log_odds(toxic: Column, clean: Column) -> Column:
+        return F.log(toxic / totals[0] * totals[1] / clean)
+
+    own = log_odds(*(rest + prior_words * prior / sum(priors) for rest, prior in zip(unclaimed, priors)))
+    kept = skew_join(found, claimed, ["lexicon", "cue"], "left").where(own >= min_log_odds)
+    counts = (rest.alias(side) for side, rest in zip(_SIDES, unclaimed))
+    return kept.select("lexicon", "cue", F.least(own, log_odds(*priors)).alias("log_odds"), *counts)
 
 
 def _fit_chance_law(clean_scans: DataFrame, floor: float) -> ChanceLaw:

@@ -4,9 +4,10 @@ from random import Random
 
 import pytest
 
+from chartledger.llm import toxicity
 from chartledger.llm.toxicity import maximal_segments, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 INSULTS = ["grobnik", "Snarv!", "“zlurgish”", "zlurged", "zlurging", "zlurgs"]
 COPIED = "harmless ordinary wording grobnik snarv"
@@ -26,10 +27,15 @@ def examples(seed: int, count: int) -> list[tuple[str, int]]:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     copies = [(f"{COPIED} {prose(Random(9), 80)} {number}", 1) for number in range(200)]
     rows = [*examples(0, 600), *copies, (None, 0), ("", 1), ("grobnik", None)]
-    return train_toxicity_model(frame(spark, "text STRING, label INT", rows))
+    return frame(spark, "text STRING, label INT", rows)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return train_toxicity_model(labelled)
 
 
 def segments_by_recursion(scores: list[int], offset: int = 0) -> list[tuple]:
@@ -71,6 +77,25 @@ def test_odd_texts_and_the_ordinary_words_of_a_much_copied_toxic_text_are_clean(
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_rare_insult_is_found_among_a_million_toxic_words(spark):
+    random, filler = Random(3), [f"{number:x}" for number in range(5000)]
+    texts = [" ".join(random.sample(filler, len(filler)) + ["grobnik"] * (number < 9)) for number in range(1000)]
+    rows = frame(spark, "text STRING, label INT", [(text, int(number < 200)) for number, text in enumerate(texts)])
+    (result,) = in_order(train_toxicity_model(rows).score(documents(spark, ["what a grobnik"])), "toxicity")
+    assert [(passage.start, passage.stop) for passage in result.passages] == [(2, 3)]
+
+
+def test_cues_too_many_to_broadcast_give_the_same_scores(spark, labelled, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_ROWS", 3)
+    joined = train_toxicity_model(labelled)
+    assert isinstance(joined.lexicon, toxicity.StoredLexicon)
+    rows = documents(spark, [*ODD_TEXTS, *(text for text, _ in examples(1, 100))], "toxicity", "words", "cue")
+    actual, expected = joined.score(rows), model.score(rows)
+    assert actual.columns == expected.columns
+    flat = ["doc_id", "words", "cue", "toxicity.score AS probability", "inline_outer(toxicity.passages)"]
+    assert_same_rows(actual.selectExpr(*flat), expected.selectExpr(*flat))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untaught = train_toxicity_model(frame(spark, "text STRING, label INT", []))
     assert in_order(untaught.score(documents(spark, ["grobnik"])), "toxicity.score") == [pytest.approx(0.1)]
