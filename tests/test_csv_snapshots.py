@@ -5,12 +5,14 @@ import io
 from itertools import product
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from chartledger.model import ARTISTS, SNAPSHOT_FILE_SCHEMA
 from chartledger.plans.copies import import_csv_snapshots
 from chartledger.queries.storage_steps import csv_scan
 from chartledger.runtime.session import overriding
-from chartledger.sources import csv_snapshots
+from chartledger.sources import csv_snapshots, mounted_csv
 from tests.support import day, frame, read_table, rows_of
 
 HEADER = ",name,listeners,playcount,rank,stats_date"
@@ -65,6 +67,28 @@ def test_the_files_of_a_snapshot_written_by_many_tasks_hold_its_lines_in_order(s
     assert [line for lines in files for line in lines[1:]] == expected
 
 
+def test_on_a_mounted_disk_tasks_write_and_read_the_files_that_spark_would(spark, tmp_path, monkeypatch):
+    names, tags = ["", " a ", 'b,"c"', "d\r\ne", "\\", "\uffff"], ["", "[x]*", "Жук"]
+    rows = [(name, tag, 1, 2, 3, day(number)) for name in names for tag in tags for number in (1, 2)]
+
+    def exported(folder):
+        csv_snapshots.write_snapshots(frame(spark, ARTISTS.staging_schema, rows), str(folder), [day(1), day(2)])
+        contents = {file.parent.relative_to(folder): file.read_bytes() for file in folder.rglob("*.csv")}
+        return contents, rows_of(csv_snapshots.read_snapshots(spark, str(folder)))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(mounted_csv, "mount_path", lambda spark, folder: None)
+        expected = exported(tmp_path / "remote")
+    monkeypatch.delattr(DataFrameWriter, "csv")
+    monkeypatch.delattr(DataFrameReader, "csv")
+    assert exported(tmp_path / "mounted disk") == expected
+    assert len(expected[0]) == 6 and len(expected[1]) == len(rows)
+
+    next((tmp_path / "mounted disk").rglob("*.csv")).write_text(f"{HEADER}\n0,a,many,2,3,2025-03-01\n")
+    with pytest.raises(PythonException):
+        csv_snapshots.read_snapshots(spark, str(tmp_path / "mounted disk")).collect()
+
+
 @pytest.mark.parametrize("start, ending", [("", "\r\n"), ("", "\r"), ("\ufeff", "\r"), ("", "")])
 def test_a_large_file_is_read_by_several_tasks_with_its_lines_numbered(spark, tmp_path, start, ending):
     lines = [HEADER, *(f"{number},Zoë {number},1,2,3,2025-03-01" for number in range(2000))]
