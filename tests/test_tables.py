@@ -72,6 +72,32 @@ def test_a_restore_returns_every_row_or_fails(spark, warehouse, albums, tmp_path
         copies.restore_staging(vault, warehouse, ALBUMS, source=albums)
 
 
+def test_a_sound_backup_is_made_restored_and_verified_without_shuffling_its_rows(
+    spark, warehouse, albums, tmp_path, written_plans, monkeypatch
+):
+    vault, split = Warehouse(spark, str(tmp_path / "vault")), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.delattr(copies, "differing_rows")
+    copies.back_up_staging(vault, ALBUMS, albums, BOTH_DAYS)
+    assert rows_of(copies.restore_staging(vault, warehouse, ALBUMS, source=albums)) == rows_of(ALBUM_ROWS)
+    assert len(written_plans) == 2 and "Exchange" not in "".join(written_plans)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+@pytest.mark.parametrize(
+    "source, copy",
+    [
+        ([("a", None)], [(None, "a")]),
+        ([("a", None)], [("a", "")]),
+        ([("ab", "c")], [("a", "bc")]),
+        ([("a", "b")] * 2, [("c", "d")] * 2),
+        ([("a", "b"), ("c", "d")], [("a", "d"), ("c", "b")]),
+    ],
+)
+def test_a_copy_with_as_many_but_other_rows_is_refused(spark, source, copy):
+    with pytest.raises(IncompleteCopyError):
+        copies.require_same_rows(*(frame(spark, "name STRING, artist STRING", rows) for rows in (source, copy)))
+
+
 def test_a_database_table_keeps_every_value_and_replaces_by_date(spark, albums):
     with embedded_database(spark) as database:
         database.replace("albums", albums, BOTH_DAYS)
