@@ -11,7 +11,7 @@ from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import any_null, stack
 from chartledger.functions.text import composite_key
 from chartledger.model import ARTISTS, CHILDREN, Feed
-from chartledger.operators.keys import artist_arrivals
+from chartledger.operators.keys import artist_arrivals, of_unknown_artists
 from chartledger.runtime.parallelism import skew_join
 
 
@@ -36,10 +36,8 @@ def completeness(staging: Mapping[Feed, DataFrame], calendar: RunCalendar) -> Da
 
 def orphans(staging: Mapping[Feed, DataFrame], artist_versions: DataFrame) -> DataFrame:
     """Tracks and albums whose artist is not known by their date, with the date from which it is, if ever."""
-    arrivals = artist_arrivals(artist_versions, staging[ARTISTS]).withColumnRenamed("artist_name", "artist")
     children = stack(staging[feed].dropna().withColumn("kind", F.lit(feed.kind)) for feed in CHILDREN)
-    is_known = F.col("artist_id").isNotNull() | (F.col("known_from") <= F.col("stats_date"))
-    lost = skew_join(children, arrivals, "artist", "left").where(~F.coalesce(is_known, F.lit(False)))
+    lost = of_unknown_artists(children, artist_arrivals(artist_versions, staging[ARTISTS]))
     return lost.groupBy("kind", "stats_date", "artist", "name").agg(
         F.max("playcount").alias("playcount"), F.min("known_from").alias("known_from")
     )

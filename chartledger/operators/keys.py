@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from chartledger.functions.rows import stack
 from chartledger.model import ARTISTS, Feed
 from chartledger.operators.ordering import Numbered, number_rows
-from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.parallelism import are_few, skew_join
 from chartledger.runtime.scratch import materialize
 
+# Over how many tasks one artist's titles are spread when they are looked up.
+_LANES = 256
+
 
 def artist_spellings(artist_versions: DataFrame) -> DataFrame:
     """The distinct (``artist_id``, ``artist_name``) pairs, without null names."""
@@ -88,6 +91,25 @@ def with_artist_ids(child_staging: DataFrame, register: DataFrame) -> DataFrame:
     return joined.withColumn("artist_id", F.when(too_early, None).otherwise(F.col("artist_id"))).drop("known_from")
 
 
+def of_unknown_artists(child_staging: DataFrame, artists: DataFrame) -> DataFrame:
+    """The staged rows whose artist is not among the :func:`artist_arrivals` by their date, with its ``known_from``.
+
+    Only the artists that have such rows are joined back. They are counted, and broadcast if few. Otherwise titles are
+    dealt to lanes that are part of the join's key, so that not even the largest artist falls to one task.
+    """
+    firsts = child_staging.groupBy("artist").agg(F.min("stats_date").alias("stats_date"))
+    arrivals = artists.select(F.col("artist_name").alias("artist"), "known_from", F.lit(True).alias("arrives"))
+    too_early = F.col("stats_date") < F.col("known_from")
+    unknown = firsts.join(arrivals, "artist", "left").where(F.col("arrives").isNull() | too_early)
+    unknown = materialize(unknown.select("artist", "known_from"))
+    if are_few(unknown):
+        joined = child_staging.join(F.broadcast(unknown), "artist")
+    else:
+        rows = child_staging.withColumn("lane", F.pmod(F.xxhash64("name"), F.lit(_LANES)))
+        joined = rows.join(rows.select("artist", "lane").distinct().join(unknown, "artist"), ["artist", "lane"])
+    return joined.where(F.col("known_from").isNull() | too_early).select(*child_staging.columns, "known_from")
+
+
 def natural_keys(feed: Feed, versions: DataFrame, artist_versions: DataFrame) -> DataFrame:
     """Every way in which stored tracks or albums pair names with ids; ``ambiguous`` where names have several."""
     items = versions.select("artist_id", F.col(feed.item).alias("item_name"), F.col(feed.entity_id).alias("item_id"))
