@@ -22,6 +22,11 @@ class Numbered(NamedTuple):
     """The highest number in use afterwards."""
 
 
+def partition_of(place: str) -> Column:
+    """The partition in which ``monotonically_increasing_id`` gave out a value."""
+    return F.shiftright(place, _ROW_BITS).cast("int")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, after: int) -> Numbered:
     """Number rows ``after + 1``, ``after + 2``, ... without gaps, in an order that must have no ties.
 
@@ -29,8 +34,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, aft
     numbers. The sort is stored first because its boundaries are sampled and would move if it ran twice; the numbers
     themselves depend on the rows alone.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(column, F.monotonically_increasing_id()))
-    partition = F.shiftright(column, _ROW_BITS).cast("int")
+    placed = materialize(rows.orderBy(*order).withColumn(column, F.monotonically_increasing_id()), compact=True)
+    partition = partition_of(column)
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "ARRAY<BIGINT>"), partition)

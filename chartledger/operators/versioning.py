@@ -25,7 +25,8 @@ from chartledger.model import CURRENT, SUPERSEDED, Feed
 from chartledger.operators.keys import fill_ids, with_reserved_ids
 from chartledger.operators.ordering import Numbered, number_rows
 from chartledger.operators.snapshots import best_rows, history_of
-from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.parallelism import are_few, skew_join
+from chartledger.runtime.scratch import materialize
 
 
 class Gain(NamedTuple):
@@ -56,6 +57,12 @@ def timeline(feed: Feed, stored: DataFrame, staging: DataFrame, calendar: RunCal
     ``change`` calls a snapshot ``new``, ``repeated`` or ``returning``. ``next_seen`` is the date of the key's next
     snapshot, and ``leaves_on`` the next run if the key is listed now and missing then.
     """
+    snapshots = keyed_snapshots(feed, staging, one_day=len(calendar.days) == 1)
+    return follow_histories(feed, stack([summarize_stored(feed, stored), snapshots]), calendar)
+
+
+def follow_histories(feed: Feed, rows: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """The :func:`timeline` of opening rows and of snapshots that are one per key and day."""
     history = history_of(*feed.version_key)
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     next_run, next_seen = calendar.after("stats_date"), F.lead("stats_date").over(history)
@@ -75,8 +82,8 @@ def timeline(feed: Feed, stored: DataFrame, staging: DataFrame, calendar: RunCal
     if feed.appearance_counter:
         own[feed.appearance_counter] = F.lit(1)
         derived[feed.appearance_counter] = F.sum(feed.appearance_counter).over(so_far)
-    snapshots = keyed_snapshots(feed, staging, one_day=len(calendar.days) == 1)
-    return stack([_summarize_stored(feed, stored), snapshots.withColumns(own)]).withColumns(derived)
+    own = {name: F.when(F.col("stats_date").isNull(), F.col(name)).otherwise(value) for name, value in own.items()}
+    return rows.withColumns(own).withColumns(derived)
 
 
 def opening_rows_of(line: DataFrame) -> DataFrame:
@@ -86,7 +93,12 @@ def opening_rows_of(line: DataFrame) -> DataFrame:
 
 def gained_versions(feed: Feed, line: DataFrame) -> DataFrame:
     """The versions that a :func:`timeline` calls for, with their ``change``. New keys have no ids yet."""
-    # Each row may give a version for the day it is listed, and another for the day it leaves.
+    versions = candidate_versions(feed, line).where(F.col("effective_date").isNotNull())
+    return versions.select(*(name for name in feed.dimension_schema.names if name != "id"), "change")
+
+
+def candidate_versions(feed: Feed, line: DataFrame) -> DataFrame:
+    """Each row's version for the day it is listed and for the day it leaves, with an ``effective_date`` if due."""
     listed = F.col("is_active")
     effective_date = F.when(listed, F.col("stats_date")).otherwise(F.col("leaves_on"))
     values = {
@@ -97,9 +109,7 @@ def gained_versions(feed: Feed, line: DataFrame) -> DataFrame:
     }
     if feed.ranked:
         values["current_rank"] = F.when(listed, F.col("rank"))
-    candidates = line.withColumn("is_active", F.explode(F.lit([True, False])))
-    versions = candidates.where(effective_date.isNotNull()).withColumns(values)
-    return versions.select(*(name for name in feed.dimension_schema.names if name != "id"), "change")
+    return line.withColumn("is_active", F.explode(F.lit([True, False]))).withColumns(values)
 
 
 def new_entity_ids(feed: Feed, line: DataFrame, last_entity_id: int, reserved: DataFrame) -> Numbered:
@@ -147,13 +157,26 @@ def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
     )
 
 
+def close_in_history(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFrame:
+    """:func:`close_superseded` for a whole history, whose closed versions are the bulk and need not meet the timeline.
+
+    They are only searched for the few that hold the smallest durable id of a key that gains nothing.
+    """
+    is_open = F.col("last_known").eqNullSafe(CURRENT)
+    untouched = opening_rows_of(line).where(F.coalesce("leaves_on", "next_seen").isNull())
+    holders = untouched.select(F.col("id_holder").alias("id")).subtract(stored.where(is_open).select("id"))
+    holders = materialize(holders.withColumn("is_live", F.lit(True)))
+    closed = stored.where(~is_open).join(F.broadcast(holders) if are_few(holders) else holders, "id", "left")
+    return close_superseded(feed, stored.where(is_open), line).unionByName(closed.fillna({"is_live": False}))
+
+
 def undo(versions: DataFrame, removed: Column, reopened: Column) -> DataFrame:
     """The versions without those that are ``removed``, and with those that are ``reopened`` open again."""
     opened = {name: F.when(reopened, value).otherwise(F.col(name)) for name, value in validity(F.lit(None)).items()}
     return versions.where(~removed).withColumns(opened)
 
 
-def _summarize_stored(feed: Feed, stored: DataFrame) -> DataFrame:
+def summarize_stored(feed: Feed, stored: DataFrame) -> DataFrame:
     """Per named key, its smallest durable id, a version that holds it, and the values of its newest open version."""
     newest_open = F.when(F.col("last_known") == CURRENT, F.col("id"))
     carried = [name for name in (*feed.counters, "max_rank", feed.appearance_counter) if name in stored.columns]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -15,12 +15,12 @@ from chartledger.errors import OutOfOrderLoadError
 from chartledger.functions.dates import RunCalendar
 from chartledger.functions.rows import any_null
 from chartledger.model import ARTISTS, FEEDS, Feed
-from chartledger.operators import keys, versioning
+from chartledger.operators import backlog, keys, versioning
 from chartledger.operators.facts import facts_of_gained_versions
 from chartledger.operators.ordering import Numbered
 from chartledger.operators.outages import Outage, held_keys
 from chartledger.plans.staging import stage_responses
-from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.parallelism import small_splits
 from chartledger.runtime.scratch import materialize, scratch_scope
 from chartledger.runtime.session import run_together
 from chartledger.sources.tables import on_days
@@ -67,9 +67,9 @@ def catch_up(warehouse: Warehouse, staging: Mapping[Feed, DataFrame], days_per_e
     """
     edition = warehouse.latest()
     unloaded = {feed: staged_days(rows) - set(edition.loaded_days(feed)) for feed, rows in staging.items()}
-    backlog = sorted({day for feed, days in unloaded.items() for day in pending_days(edition, feed, days)})
-    for start in range(0, len(backlog), days_per_edition):
-        batch = backlog[start : start + days_per_edition]
+    waiting = sorted({day for feed, days in unloaded.items() for day in pending_days(edition, feed, days)})
+    for start in range(0, len(waiting), days_per_edition):
+        batch = waiting[start : start + days_per_edition]
         pending = {feed: [day for day in batch if day > edition.loaded_through(feed)] for feed in staging}
         edition = load_into(warehouse.draft(), staging, pending)
     return edition
@@ -115,7 +115,7 @@ def load_into(
     """Merge each feed's ``pending`` dates, without checking their order, and publish the draft if anything changed."""
     staging = {feed: on_days(staging[feed], days) for feed, days in pending.items()}
     base, spark = draft.base, draft.warehouse.spark
-    with scratch_scope(spark):
+    with scratch_scope(spark), small_splits(spark):
         # Artists come first: once their ids are settled, the three feeds no longer depend on one another.
         issue_ids = partial(_artist_register, base, staging.get(ARTISTS))
         plans = [partial(_FeedLoad.plan, draft, f, staging[f], pending[f], with_facts, outage) for f in staging]
@@ -177,10 +177,17 @@ class _FeedLoad:
             draft.record(feed, self.progress)
             return
         stored = draft.take_live_versions(feed)
-        line = versioning.timeline(feed, stored, self._identified(register), self.runs)
-        line = materialize(self.outage.hold(feed, line, register.rows) if self.outage else line)
-        carried = versioning.close_superseded(feed, stored, line)
-        writes = [partial(draft.add_versions, feed, carried), partial(self._gain, line, register)]
+        if len(self.runs.days) > 1 and not self.outage:
+            reserved = draft.base.reserved_ids(feed)
+            last_entity_id = self.progress.last_entity_id if feed.is_child else register.last
+            placed = backlog.placed_versions(feed, stored, self.staging, register.rows, reserved, self.runs)
+            line = backlog.opening_rows(placed)
+            number = partial(backlog.numbered_gain, feed, placed, self.runs, self.progress.last_id, last_entity_id)
+        else:
+            line = materialize(versioning.timeline(feed, stored, self._identified(register), self.runs), compact=True)
+            line = self.outage.hold(feed, line, register.rows) if self.outage else line
+            number = partial(self._numbered_gain, line, register)
+        writes = [partial(self._carry, stored, line), partial(self._gain, line, number)]
         if self.outage:
             writes.append(partial(draft.warehouse.held(feed).replace, held_keys(feed, line), self.days))
         run_together(line.sparkSession, writes)
@@ -189,22 +196,26 @@ class _FeedLoad:
         """Quarantine what the merge leaves out. Only the unknown artists are joined back to the staged rows."""
         rejected = self.staging.where(any_null(self.staging.columns)).withColumn("reason", F.lit("null_value"))
         if self.feed.is_child:
-            key = ["artist", "stats_date"]
-            looked_up = keys.with_artist_ids(self.staging.select(key).distinct(), register.rows)
-            unknown = materialize(looked_up.where(F.col("artist_id").isNull()))
-            orphans = skew_join(self.staging.dropna(), unknown, key, "left_semi")
+            orphans = keys.of_unknown_artists(self.staging.dropna(), register.rows).drop("known_from")
             rejected = rejected.unionByName(orphans.withColumn("reason", F.lit("unknown_artist")))
         self.draft.warehouse.quarantine(f"{self.feed.kind}_rows").replace(rejected, self.days)
 
     def _identified(self, register: Numbered) -> DataFrame:
         return keys.with_artist_ids(self.staging, register.rows) if self.feed.is_child else self.staging
 
-    def _gain(self, line: DataFrame, register: Numbered) -> None:
+    def _carry(self, stored: DataFrame, line: DataFrame) -> None:
+        close = versioning.close_superseded if self.draft.base.holds(self.feed) else versioning.close_in_history
+        self.draft.add_versions(self.feed, close(self.feed, stored, line))
+
+    def _numbered_gain(self, line: DataFrame, register: Numbered) -> versioning.Gain:
         draft, feed, progress = self.draft, self.feed, self.progress
         entity_ids = register
         if feed.is_child:
             entity_ids = versioning.new_entity_ids(feed, line, progress.last_entity_id, draft.base.reserved_ids(feed))
-        gain = versioning.numbered_gain(feed, line, entity_ids, progress.last_id)
+        return versioning.numbered_gain(feed, line, entity_ids, progress.last_id)
+
+    def _gain(self, line: DataFrame, number: Callable[[], versioning.Gain]) -> None:
+        draft, feed, progress, gain = self.draft, self.feed, self.progress, number()
         writes = [partial(draft.add_versions, feed, gain.versions)]
         if self.with_facts and feed.is_child:
             writes.append(partial(self._write_facts, gain.versions, line))
