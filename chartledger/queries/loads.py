@@ -174,12 +174,12 @@ def _merged(data: Inputs, feed: Feed) -> DataFrame:
 
 def _rebuilt(data: Inputs, feed: Feed) -> DataFrame:
     edition = rebuild(data.empty_warehouse(), {each: data.staging(each) for each in (ARTISTS, feed)}, with_facts=False)
-    versions = validity_as_text(edition.dimension(feed))
+    versions = edition.dimension(feed)
     if not feed.is_child:
-        return versions
+        return validity_as_text(versions)
     named = skew_join(versions, artist_names(edition.live_versions(ARTISTS)), "artist_id")
     ids = ["id", feed.entity_id, "artist_id"]
-    return named.select(*ids, "artist_name", *versions.drop(*ids).columns)
+    return validity_as_text(named.select(*ids, "artist_name", *versions.drop(*ids).columns))
 
 
 def _facts(data: Inputs, feed: Feed) -> DataFrame:
