@@ -14,6 +14,7 @@ from chartledger.functions.rows import any_null, first_by
 from chartledger.model import FEEDS, Feed
 from chartledger.operators import extraction
 from chartledger.operators.snapshots import preference
+from chartledger.runtime.parallelism import slice_count
 from chartledger.runtime.scratch import materialize, scratch_scope
 from chartledger.runtime.session import run_together
 from chartledger.sources.responses import USABLE_STATUSES, parse_responses, unusable_responses, without_usable_bodies
@@ -92,7 +93,9 @@ def deduplicate_staging(warehouse: Warehouse, feed: Feed, raw: DataFrame, days:
     """
     key = [*feed.natural_key, "stats_date"]
     broken = any_null(feed.staging_schema.names)
-    readings = on_days(raw, days).groupBy(*key, *feed.measures).count()
+    rows = on_days(raw, days)
+    # One shuffle by entry serves both aggregations, and leaves an entry's days side by side, where they compress well.
+    readings = rows.repartition(slice_count(rows), *feed.natural_key).groupBy(*key, *feed.measures).count()
     best = first_by([broken, *preference(feed)], *(F.when(~broken, F.col(name)).alias(name) for name in feed.measures))
     tallies = readings.groupBy(*key).agg(
         best.alias("best"),
@@ -100,7 +103,8 @@ def deduplicate_staging(warehouse: Warehouse, feed: Feed, raw: DataFrame, days:
         F.sum(F.when(broken, F.col("count")).otherwise(0)).alias("rejected"),
         F.count_if(~broken).alias("variants"),
     )
-    report = materialize(tallies.select("stats_date", *feed.natural_key, "best.*", "copies", "rejected", "variants"))
+    tallies = tallies.select("stats_date", *feed.natural_key, "best.*", "copies", "rejected", "variants")
+    report = materialize(tallies, compact=True)
     clean = report.where(F.col("variants") > 0).select(*feed.staging_schema.names)
     results = [(warehouse.staging(feed), clean), (warehouse.quarantine(f"{feed.kind}_nulls"), raw.where(broken))]
     run_together(warehouse.spark, [partial(table.replace, rows, days) for table, rows in results])

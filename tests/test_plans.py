@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartledger.model import ALBUMS, TRACKS
+from chartledger.plans.staging import deduplicate_staging
 from chartledger.queries import charts, dimensions, extraction_steps, merge_steps, storage_steps, tracks
 from chartledger.runtime.parallelism import skew_join
 from chartledger.runtime.session import overriding
@@ -74,6 +75,12 @@ def test_a_daily_merge_shuffles_the_stored_and_the_staged_rows_once_each(spark,
     assert plan_of(merge_steps.scd2_repeated(spark, awkward_dir)).count("Exchange") == 2
 
 
+def test_deduplicating_and_storing_staging_shuffles_it_once(spark, warehouse, awkward_dir, written_plans):
+    data = Dataset(spark, awkward_dir)
+    deduplicate_staging(warehouse, TRACKS, data.staging(TRACKS), data.calendar(TRACKS).days)
+    assert [plan.count("Exchange") for plan in written_plans if "min_by" in plan or "variants" in plan] == [1, 0]
+
+
 def test_bodies_are_parsed_in_one_place_and_only_for_the_method_asked(spark, awkward_dir):
     plan = plan_of(extraction_steps.ranked_children_scan(spark, awkward_dir))
     assert sum("from_json" in operator for operator in plan.splitlines()) == 1
