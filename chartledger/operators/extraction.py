@@ -73,11 +73,13 @@ def is_usable() -> Column:
     return F.col("items").isNotNull() | reduce(operator.and_, map(F.isnotnull, fields))
 
 
-def with_answers(artists: DataFrame, parsed: DataFrame, method: str, answer: Column, how: str = "inner") -> DataFrame:
+def with_answers(
+    artists: DataFrame, parsed: DataFrame, method: str, answer: Column, how: str = "inner", distinct: bool = False
+) -> DataFrame:
     """Add to rows with ``stats_date`` and ``name`` the ``answer`` from their latest usable response of a method.
 
     A response that was asked for under that very name comes first. One that records no name serves every name with
-    its lookup key.
+    its lookup key. Rows that are ``distinct`` have no hot key, so they are joined where the answers were chosen.
     """
     asked_name = F.col("asked_name") if "asked_name" in parsed.columns else F.lit(None).cast("string")
     usable = parsed.where((F.col("method") == method) & is_usable())
@@ -87,7 +89,8 @@ def with_answers(artists: DataFrame, parsed: DataFrame, method: str, answer: Col
         ("shared", "lookup_key", F.col("lookup_key"), usable.where(asked_name.isNull())),
     ]:
         latest = responses.groupBy("stats_date", value.alias(key)).agg(F.max_by(answer, "response_id").alias(column))
-        rows = skew_join(rows, latest, ["stats_date", key], "left")
+        request = ["stats_date", key]
+        rows = rows.join(latest, request, "left") if distinct else skew_join(rows, latest, request, "left")
     rows = rows.withColumn("answer", F.coalesce("own", "shared")).drop("own", "shared")
     return rows.where(F.col("answer").isNotNull()) if how == "inner" else rows
 
@@ -130,9 +133,12 @@ def element_faults(feed: Feed, parsed: DataFrame) -> DataFrame:
 
 def child_snapshots(feed: Feed, chart: DataFrame, parsed: DataFrame) -> DataFrame:
     """Track or album staging rows of every charted artist, once however many tags list the artist."""
-    answered = with_answers(chart.select("stats_date", "name").distinct(), parsed, feed.method, F.col("items"))
+    artists = chart.select("stats_date", "name").distinct()
+    answered = with_answers(artists, parsed, feed.method, F.col("items"), distinct=True)
     lists = answered.withColumnsRenamed({"name": "artist", "answer": "items"})
-    return best_rows(feed, usable_elements(feed, lists), feed.natural_key).select(*feed.staging_schema.names)
+    # The lookup key follows from the artist. Naming it lets Spark choose among a list's elements where they are.
+    chosen = best_rows(feed, usable_elements(feed, lists), ["lookup_key", *feed.natural_key])
+    return chosen.select(*feed.staging_schema.names)
 
 
 def _element_fields(feed: Feed) -> dict[str, tuple[Column, Column]]:
