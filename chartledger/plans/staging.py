@@ -43,8 +43,8 @@ def stage_responses(
 
 def read_responses(responses: DataFrame, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
     """The parsed responses of some dates and their charts, both stored, since every later step starts from them."""
-    parsed = materialize(without_usable_bodies(parse_responses(on_days(responses, days))))
-    return parsed, materialize(extraction.daily_charts(parsed))
+    parsed = materialize(without_usable_bodies(parse_responses(on_days(responses, days))), compact=True)
+    return parsed, materialize(extraction.daily_charts(parsed), compact=True)
 
 
 def stage_parsed(
