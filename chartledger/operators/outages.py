@@ -13,6 +13,7 @@ from chartledger.model import ARTISTS, CHART_METHOD, CURRENT, FEEDS, Feed
 from chartledger.operators.extraction import REQUEST_KEY, is_usable, without_answers
 from chartledger.operators.keys import artist_names
 from chartledger.runtime.parallelism import skew_join
+from chartledger.runtime.scratch import materialize
 
 
 def failed_requests(chart: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ class Outage:
         """Take from a timeline the departures that a failure explains, moving their date to ``held_on``.
 
         An artist is held under a tag whose chart failed, and under all tags if its totals failed. Tracks or albums are
-        held if their list failed, or if it was never asked for because their artist's chart failed.
+        held if their list failed, or if it was never asked for because their artist's chart failed. Only departures
+        are looked up. The timeline is read twice for that, so it should be a stored one.
         """
         names = self._failed(feed.method).select(F.col("name").alias("artist_name"))
         tags = self._failed(CHART_METHOD).select(tag_label("lookup_key").alias("artist_tag"))
@@ -48,12 +50,14 @@ class Outage:
         if feed.is_child:
             known = artist_names(stack([self.artist_versions, artist_register]))
             excuses = [known.join(names.union(self._hidden_by(tags)), "artist_name", "left_semi").select("artist_id")]
-        marked = line.withColumn("held_on", F.lit(None).cast("date"))
+        leaves = F.col("leaves_on").isNotNull()
+        marked = line.where(leaves).withColumn("held_on", F.lit(None).cast("date"))
         for excused in excuses:
             marked = skew_join(marked, excused.distinct().withColumn("excused", F.lit(True)), excused.columns, "left")
             held_on = F.coalesce("held_on", F.when(F.col("excused"), F.col("leaves_on")))
             marked = marked.withColumn("held_on", held_on).drop("excused")
-        return marked.withColumn("leaves_on", F.when(F.col("held_on").isNull(), F.col("leaves_on")))
+        marked = marked.withColumn("leaves_on", F.when(F.col("held_on").isNull(), F.col("leaves_on")))
+        return stack([line.where(~leaves), materialize(marked, compact=True)])
 
     def _failed(self, method: str) -> DataFrame:
         return self.failures.where(F.col("method") == method)
