@@ -96,7 +96,7 @@ def fetch_requests(
         unsent = transport.prepare(wanted.join(done, is_done, "left_anti"))
         queue = number_rows(unsent, [*REQUEST, "asked_name"], "response_id", last_id)
         wave_number = F.expr(f"(response_id - {last_id + 1}) DIV {policy.wave_size}")
-        waves = materialize(queue.rows.withColumn("wave", wave_number), "wave")
+        waves = materialize(queue.rows.withColumn("wave", wave_number), "wave", compact=True)
         for wave, before in enumerate(range(last_id, queue.last, policy.wave_size)):
             landing.reserve_ids(min(before + policy.wave_size, queue.last))
             # A task sends one request at a time, so the number of partitions is the limit on concurrency.
