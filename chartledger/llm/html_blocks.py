@@ -165,7 +165,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block, the names of its features: its ancestors' tags, its text's shape, and its place on the page.
 
     The place is measured from the page's *focus*, the container that looks most like holding the article. Marks of
-    surroundings count only where the focus lacks them, since whole pages are often wrapped in such an element.
+    surroundings count only where the focus lacks them, since whole pages are often wrapped in such an element. Text
+    that stands directly in a ``nav`` element is always marked, even if the page has nothing else.
     """
     if not blocks:
         return []
@@ -178,7 +179,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     for text, element, linked in blocks:
         distance = min(_steps_to_common_ancestor(element, steps_up), 3)
         side = "after" if distance == 0 else side
-        by_tag = element.surrounding_tags > focus.surrounding_tags
+        by_tag = element.surrounding_tags > focus.surrounding_tags or element.tag == "nav"
         by_name = element.surrounding_names > focus.surrounding_names
         elsewhere = bool(element.article and focus.article) and element.article is not focus.article
         zone = "marked" if by_tag or by_name or elsewhere else "away" if distance else "inside"
