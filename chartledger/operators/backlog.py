@@ -1,9 +1,10 @@
-"""Versioning many days at once, while moving little data.
+"""Versioning one day or many at once, while moving little data.
 
 The rules and the ids are those of :mod:`chartledger.operators.versioning`. Each entry travels as one row that lists
 its readings, so its names are not repeated for every day. These rows are cut into slices along the version key, and
 each slice derives and counts its own versions. One count per slice and date then turns those into global ids, so the
-versions themselves are never shuffled.
+versions themselves are never shuffled. The stored versions that may close travel to the same slices, once, and are
+summarized and closed there.
 """
 
 from __future__ import annotations
@@ -14,38 +15,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.functions.dates import RunCalendar
-from chartledger.functions.rows import stack
+from chartledger.functions.rows import any_null, stack
 from chartledger.model import CURRENT, Feed
 from chartledger.operators import versioning
 from chartledger.operators.ordering import partition_of
 from chartledger.operators.snapshots import preference
-from chartledger.runtime.parallelism import skew_join, slice_count
+from chartledger.runtime.parallelism import gather_locally, skew_join, slice_count
 from chartledger.runtime.scratch import materialize
 
 
 def placed_versions(
-    feed: Feed, stored: DataFrame, staging: DataFrame, register: DataFrame, reserved: DataFrame, calendar: RunCalendar
+    feed: Feed,
+    stored: DataFrame,
+    staging: DataFrame,
+    register: DataFrame,
+    reserved: DataFrame,
+    calendar: RunCalendar,
+    whole_history: bool = False,
 ) -> DataFrame:
     """The versions that the staged runs call for, and the opening rows, which have no ``effective_date``.
 
     ``place`` counts a slice's rows by date and key. A key that needs a new durable id has the date it ``arrived_on``
-    and its ``arrival``, which counts such keys of the slice in the same way.
+    and its ``arrival``, which counts such keys of the slice in the same way. An opening row lists its key's stored
+    ``versions``; of a ``whole_history``, whose closed versions are the bulk, only the open ones.
     """
     key = list(feed.version_key)
-    openings, entries = versioning.summarize_stored(feed, stored), _readings_by_entry(feed, staging)
+    versions, entries = stored.where(_travels(feed, whole_history)), _readings_by_entry(feed, staging)
+    if whole_history:
+        versions = stack([versions, _closed_id_holders(feed, stored)])
     if feed.is_child:
         entries = skew_join(entries, register.withColumnRenamed("artist_name", "artist"), "artist")
         entries = entries.drop("artist").withColumnRenamed("name", feed.item)
-        rows = stack([openings, entries, reserved.withColumnRenamed(feed.entity_id, "reserved")])
+        rows = stack([versions, entries, reserved.withColumnRenamed(feed.entity_id, "reserved")])
     else:
-        rows = stack([openings.drop(feed.entity_id), entries.withColumnsRenamed(dict(zip(feed.natural_key, key)))])
-        rows = skew_join(rows, register.select(*feed.entity_key, feed.entity_id), feed.entity_key)
+        rows = stack([versions, entries.withColumnsRenamed(dict(zip(feed.natural_key, key)))])
+        ids = register.select(*feed.entity_key, F.col(feed.entity_id).alias("registered"))
+        rows = skew_join(rows, ids, feed.entity_key, "left")
         rows = rows.withColumns({"known_from": F.lit(None).cast("date"), "reserved": F.lit(None).cast("long")})
-    slices = rows.repartitionByRange(slice_count(stored, staging), *key)
+    slices = _with_openings(feed, rows.repartitionByRange(slice_count(stored, staging), *key), whole_history)
     line = _with_arrivals(feed, versioning.follow_histories(feed, _best_readings(feed, slices), calendar))
-    kept = versioning.candidate_versions(feed, line).where(F.col("effective_date").isNotNull() | F.col("is_active"))
-    closing = (F.when(F.col("effective_date").isNull(), F.col(name)).alias(name) for name in ("leaves_on", "next_seen"))
-    kept = kept.select(*feed.dimension_schema.names[1:], "id_holder", *closing, "arrived_on", "arrival")
+    gained, has_id = F.col("effective_date").isNotNull(), F.coalesce(feed.entity_id, "arrival").isNotNull()
+    kept = versioning.candidate_versions(feed, line).where(F.when(gained, has_id).otherwise(F.col("is_active")))
+    identity, columns = [*key, feed.entity_id], feed.dimension_schema.names[1:]
+    values = (F.when(gained, F.col(name)).alias(name) for name in columns if name not in identity)
+    closing = F.when(~gained, versioning.first_gain()).alias("closes_on")
+    kept = kept.select(*identity, *values, "versions", "id_holder", closing, "arrived_on", "arrival")
     placed = kept.sortWithinPartitions("effective_date", *key).withColumn("place", F.monotonically_increasing_id())
     # A key's versions differ little, so side by side they take less room.
     return materialize(placed.sortWithinPartitions(*key, "effective_date"), compact=True)
@@ -56,6 +70,18 @@ def opening_rows(placed: DataFrame) -> DataFrame:
     return placed.where(F.col("effective_date").isNull()).withColumnRenamed("effective_date", "stats_date")
 
 
+def carried_versions(feed: Feed, stored: DataFrame, placed: DataFrame, whole_history: bool = False) -> DataFrame:
+    """Every stored version as :func:`placed_versions` leaves it, with whether it ``is_live`` for the next merge."""
+    openings, others = opening_rows(placed), stored.where(~_travels(feed, whole_history))
+    travelled = openings.select(*feed.version_key, "id_holder", "closes_on", F.inline("versions"))
+    if whole_history:
+        holders = openings.where(F.col("closes_on").isNull() & ~F.array_contains("versions.id", F.col("id_holder")))
+        others = versioning.mark_live(others, holders.select(F.col("id_holder").alias("id")).distinct())
+    else:
+        others = others.withColumn("is_live", F.lit(False))
+    return versioning.close_versions(feed, travelled).unionByName(others)
+
+
 def numbered_gain(
     feed: Feed, placed: DataFrame, calendar: RunCalendar, last_id: int, last_entity_id: int
 ) -> versioning.Gain:
@@ -85,12 +111,40 @@ def numbered_gain(
     return versioning.Gain(numbered.withColumn("is_live", F.col("last_known") == CURRENT), last_id, last_entity_id)
 
 
+def _travels(feed: Feed, whole_history: bool) -> Column:
+    """Whether a stored version goes whole to its key's slice."""
+    named = ~any_null(feed.version_key)
+    return named & F.col("last_known").eqNullSafe(CURRENT) if whole_history else named
+
+
+def _closed_id_holders(feed: Feed, stored: DataFrame) -> DataFrame:
+    """Key and ids of the closed versions that may hold a smaller durable id than their key's open ones."""
+    claims = stored.withColumn("closed", ~F.col("last_known").eqNullSafe(CURRENT))
+    order = [feed.entity_id, "closed", "id"]
+    claims = gather_locally(claims.select(*feed.version_key, *order).dropna(), feed.version_key)
+    best = claims.select(*feed.version_key, F.array_min(F.arrays_zip(*order)).alias("best"))
+    return best.select(*feed.version_key, "best.*").where("closed").drop("closed")
+
+
 def _readings_by_entry(feed: Feed, staging: DataFrame) -> DataFrame:
-    """One row per entry with its distinct ``readings``, as an array for each field. Repeats go before the shuffle."""
+    """Entries with their distinct ``readings``, as an array for each field. An entry may have a row from each task."""
     fields = ["stats_date", *feed.measures]
-    distinct = F.sort_array(F.collect_set(F.struct(fields)))
-    entries = staging.dropna().groupBy(*feed.natural_key).agg(distinct.alias("all"))
-    return entries.select(*feed.natural_key, F.struct(*(F.col("all")[f].alias(f) for f in fields)).alias("readings"))
+    entries = gather_locally(staging.dropna().select(*feed.natural_key, *fields), feed.natural_key)
+    return entries.select(*feed.natural_key, F.struct(fields).alias("readings"))
+
+
+def _with_openings(feed: Feed, slices: DataFrame, whole_history: bool) -> DataFrame:
+    """Reduce each key's stored versions to its opening row, within the slice. Entries and reserved ids stay rows."""
+    version = F.struct([name for name in feed.dimension_schema.names if name not in feed.version_key])
+    is_stored = F.col("readings").isNull() & F.col("reserved").isNull()
+    open_first = F.struct(feed.entity_id, ~F.col("last_known").eqNullSafe(CURRENT))
+    rows = slices.groupBy(*feed.version_key, "known_from", "reserved", "readings").agg(
+        F.min(feed.entity_id if feed.is_child else "registered").alias(feed.entity_id),
+        F.min_by("id", F.when(F.col(feed.entity_id).isNotNull(), open_first)).alias("id_holder"),
+        *versioning.newest_open_values(feed, slices),
+        F.collect_list(F.when(is_stored & _travels(feed, whole_history), version)).alias("versions"),
+    )
+    return rows.withColumn("versions", F.when(is_stored, F.col("versions")))
 
 
 def _best_readings(feed: Feed, slices: DataFrame) -> DataFrame:
@@ -123,4 +177,4 @@ def _with_arrivals(feed: Feed, line: DataFrame) -> DataFrame:
         "arrived_on": F.min("arrived_on").over(history),
         "arrival": F.min(F.when(F.col("arrived_on").isNotNull(), F.col("turn"))).over(history),
     }
-    return line.withColumns(found).where(F.coalesce(feed.entity_id, "arrival").isNotNull())
+    return line.withColumns(found)

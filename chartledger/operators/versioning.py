@@ -139,22 +139,26 @@ def close_superseded(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
 
     ``is_live`` marks what the next merge needs of the other keys: their open versions and their smallest durable id.
     """
-    openings = opening_rows_of(line)
-    fates = openings.select(*feed.version_key, "id_holder", F.coalesce("leaves_on", "next_seen").alias("closes_on"))
+    fates = opening_rows_of(line).select(*feed.version_key, "id_holder", first_gain().alias("closes_on"))
+    return close_versions(feed, skew_join(stored, fates, feed.version_key, "left"))
+
+
+def first_gain() -> Column:
+    """The day on which the key of an opening row first gains a version, if it does."""
+    return F.coalesce("leaves_on", "next_seen")
+
+
+def close_versions(feed: Feed, versions: DataFrame) -> DataFrame:
+    """:func:`close_superseded` for versions that have their key's ``closes_on`` and ``id_holder`` beside them."""
     is_open = F.col("last_known") == CURRENT
     closes = is_open & F.col("closes_on").isNotNull()
     untouched = F.col("id_holder").isNotNull() & F.col("closes_on").isNull()
-    return (
-        skew_join(stored, fates, feed.version_key, "left")
-        .withColumns(
-            {
-                "expiration_date": F.when(closes, F.col("closes_on")).otherwise(F.col("expiration_date")),
-                "last_known": F.when(closes, SUPERSEDED).otherwise(F.col("last_known")),
-                "is_live": untouched & (is_open | (F.col("id") == F.col("id_holder"))),
-            }
-        )
-        .select(*feed.dimension_schema.names, "is_live")
-    )
+    closed = {
+        "expiration_date": F.when(closes, F.col("closes_on")).otherwise(F.col("expiration_date")),
+        "last_known": F.when(closes, SUPERSEDED).otherwise(F.col("last_known")),
+        "is_live": untouched & (is_open | (F.col("id") == F.col("id_holder"))),
+    }
+    return versions.withColumns(closed).select(*feed.dimension_schema.names, "is_live")
 
 
 def close_in_history(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFrame:
@@ -163,11 +167,15 @@ def close_in_history(feed: Feed, stored: DataFrame, line: DataFrame) -> DataFram
     They are only searched for the few that hold the smallest durable id of a key that gains nothing.
     """
     is_open = F.col("last_known").eqNullSafe(CURRENT)
-    untouched = opening_rows_of(line).where(F.coalesce("leaves_on", "next_seen").isNull())
+    untouched = opening_rows_of(line).where(first_gain().isNull())
     holders = untouched.select(F.col("id_holder").alias("id")).subtract(stored.where(is_open).select("id"))
-    holders = materialize(holders.withColumn("is_live", F.lit(True)))
-    closed = stored.where(~is_open).join(F.broadcast(holders) if are_few(holders) else holders, "id", "left")
-    return close_superseded(feed, stored.where(is_open), line).unionByName(closed.fillna({"is_live": False}))
+    return close_superseded(feed, stored.where(is_open), line).unionByName(mark_live(stored.where(~is_open), holders))
+
+
+def mark_live(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``is_live``, which holds for the versions with one of the given distinct ids."""
+    ids = materialize(ids.withColumn("is_live", F.lit(True)))
+    return versions.join(F.broadcast(ids) if are_few(ids) else ids, "id", "left").fillna({"is_live": False})
 
 
 def undo(versions: DataFrame, removed: Column, reopened: Column) -> DataFrame:
@@ -178,15 +186,20 @@ def undo(versions: DataFrame, removed: Column, reopened: Column) -> DataFrame:
 
 def summarize_stored(feed: Feed, stored: DataFrame) -> DataFrame:
     """Per named key, its smallest durable id, a version that holds it, and the values of its newest open version."""
-    newest_open = F.when(F.col("last_known") == CURRENT, F.col("id"))
-    carried = [name for name in (*feed.counters, "max_rank", feed.appearance_counter) if name in stored.columns]
     return (
         stored.dropna(subset=list(feed.version_key))
         .groupBy(*feed.version_key)
         .agg(
             F.min(feed.entity_id).alias(feed.entity_id),
             F.min_by("id", feed.entity_id).alias("id_holder"),
-            F.max_by(is_listed(feed), newest_open).alias("listed"),
-            *(F.max_by(name, newest_open).alias(name) for name in carried),
+            *newest_open_values(feed, stored),
         )
     )
+
+
+def newest_open_values(feed: Feed, stored: DataFrame) -> list[Column]:
+    """Aggregates for what a key's next version builds on: whether it is ``listed``, its totals and its best rank."""
+    newest_open = F.when(F.col("last_known") == CURRENT, F.col("id"))
+    carried = [name for name in (*feed.counters, "max_rank", feed.appearance_counter) if name in stored.columns]
+    listed = F.max_by(is_listed(feed), newest_open).alias("listed")
+    return [listed, *(F.max_by(name, newest_open).alias(name) for name in carried)]

@@ -176,18 +176,20 @@ class _FeedLoad:
         if not self.runs.days and draft.base.holds(feed):
             draft.record(feed, self.progress)
             return
-        stored = draft.take_live_versions(feed)
-        if len(self.runs.days) > 1 and not self.outage:
+        stored, whole = draft.take_live_versions(feed), not draft.base.holds(feed)
+        if self.runs.days and not self.outage:
             reserved = draft.base.reserved_ids(feed)
             last_entity_id = self.progress.last_entity_id if feed.is_child else register.last
-            placed = backlog.placed_versions(feed, stored, self.staging, register.rows, reserved, self.runs)
+            placed = backlog.placed_versions(feed, stored, self.staging, register.rows, reserved, self.runs, whole)
             line = backlog.opening_rows(placed)
+            close = partial(backlog.carried_versions, feed, stored, placed, whole)
             number = partial(backlog.numbered_gain, feed, placed, self.runs, self.progress.last_id, last_entity_id)
         else:
             line = materialize(versioning.timeline(feed, stored, self._identified(register), self.runs), compact=True)
             line = self.outage.hold(feed, line, register.rows) if self.outage else line
+            close = partial(versioning.close_in_history if whole else versioning.close_superseded, feed, stored, line)
             number = partial(self._numbered_gain, line, register)
-        writes = [partial(self._carry, stored, line), partial(self._gain, line, number)]
+        writes = [partial(self._carry, close), partial(self._gain, line, number)]
         if self.outage:
             writes.append(partial(draft.warehouse.held(feed).replace, held_keys(feed, line), self.days))
         run_together(line.sparkSession, writes)
@@ -203,9 +205,8 @@ class _FeedLoad:
     def _identified(self, register: Numbered) -> DataFrame:
         return keys.with_artist_ids(self.staging, register.rows) if self.feed.is_child else self.staging
 
-    def _carry(self, stored: DataFrame, line: DataFrame) -> None:
-        close = versioning.close_superseded if self.draft.base.holds(self.feed) else versioning.close_in_history
-        self.draft.add_versions(self.feed, close(self.feed, stored, line))
+    def _carry(self, close: Callable[[], DataFrame]) -> None:
+        self.draft.add_versions(self.feed, close())
 
     def _numbered_gain(self, line: DataFrame, register: Numbered) -> versioning.Gain:
         draft, feed, progress = self.draft, self.feed, self.progress

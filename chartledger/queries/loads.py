@@ -9,8 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartledger.functions.dates import validity_as_text
-from chartledger.functions.rows import stack
-from chartledger.model import ALBUMS, ARTISTS, CHILDREN, FEEDS, TRACKS, VALIDITY_COLUMNS, Feed
+from chartledger.model import ALBUMS, ARTISTS, FEEDS, TRACKS, VALIDITY_COLUMNS, Feed
 from chartledger.operators.keys import artist_names
 from chartledger.plans.daily import load_checked_day
 from chartledger.plans.facts import load_facts, recover_facts
@@ -18,27 +17,10 @@ from chartledger.plans.loading import catch_up, load_responses, load_staging, re
 from chartledger.plans.tags import TAG_DIMENSION, build_tag_dimension
 from chartledger.queries.inputs import Inputs
 from chartledger.reports import loads
+from chartledger.reports.daily_sums import daily_sums
 from chartledger.runtime.parallelism import skew_join
 from chartledger.sources.warehouse import Draft, Warehouse
 
-# A fact is one row per date and ids, so grouping by those counts its versions without multiplying its own figures.
-_DAILY_SUMS = """
-WITH paired AS (
-    SELECT f.stats_date, f.artist_id, f.playcount, count(v.id) AS versions, sum(zeroifnull(v.new_plays)) AS new_plays
-    FROM fact_{kind}s f LEFT JOIN dim_{kind}s v
-      ON v.artist_id = f.artist_id AND v.{kind}_id = f.{kind}_id
-     AND v.effective_date <= f.stats_date AND f.stats_date < v.expiration_date
-    GROUP BY f.stats_date, f.artist_id, f.{kind}_id, f.playcount),
-by_artist AS (
-    SELECT stats_date, artist_id, count(*) AS facts, sum(versions) AS versions,
-           sum(zeroifnull(playcount)) AS playcount, sum(new_plays) AS new_plays
-    FROM paired GROUP BY ALL),
-names AS (SELECT artist_id, min(artist_name) AS artist_name FROM dim_artists GROUP BY ALL)
-SELECT '{kind}' AS kind, stats_date, artist_name, sum(facts) AS fact_rows, sum(versions) AS version_rows,
-       sum(playcount) AS playcount, sum(new_plays) AS new_plays
-FROM by_artist LEFT JOIN names USING (artist_id) GROUP BY stats_date, artist_name
-"""
-
 
 def dim_artists_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artist dimension with the earliest staged day merged in."""
@@ -137,7 +119,7 @@ def star_schema_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, days = data.stored_warehouse().open_to_sql(), data.calendar(*FEEDS).days
     for load in (days[:-1], days[-1:]):
         load_staging(warehouse, data.all_staging(), load)
-    return stack(spark.sql(_DAILY_SUMS.format(kind=feed.kind)) for feed in CHILDREN)
+    return daily_sums(spark)
 
 
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

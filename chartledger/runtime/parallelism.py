@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from math import ceil
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from chartledger.functions.rows import stack
 
 MAX_BROADCAST_KEYS = 500_000
 ROWS_PER_SLICE = 500_000
+GATHERED_BYTES = 64 << 20
 _LEAST_ROWS_PER_CORE = 20_000
 _SPLIT_SETTING, _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 << 20
 
@@ -48,6 +50,37 @@ def slice_count(*frames: DataFrame) -> int:
     return max(ceil(rows / ROWS_PER_SLICE), min(cores, rows // _LEAST_ROWS_PER_CORE), 1)
 
 
+def gather_locally(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shrink rows for a shuffle: a key's distinct rows become one, with aligned arrays for the other columns.
+
+    Each task gathers only what it reads, ``GATHERED_BYTES`` at a time. So this needs no shuffle of its own, and a key
+    may still have several rows afterwards.
+    """
+    key, most = list(key), GATHERED_BYTES
+    fields = [name for name in rows.columns if name not in key]
+
+    def gathered(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).group_by(key + fields, use_threads=False).aggregate([])
+        batches.clear()
+        table = table.sort_by(fields[0])
+        table = table.group_by(key, use_threads=False).aggregate([(name, "list") for name in fields])
+        table = table.select(key + [f"{name}_list" for name in fields]).rename_columns(key + fields)
+        return table.sort_by([(name, "ascending") for name in key]).to_batches(10_000)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= most:
+                yield from gathered(held)
+                held, size = [], 0
+        if held:
+            yield from gathered(held)
+
+    return rows.mapInArrow(gather, rows.select(*key, *(F.array(name).alias(name) for name in fields)).schema)
+
+
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """Read files in small pieces for the length of a block, for tasks that sort what they read.

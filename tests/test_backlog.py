@@ -1,11 +1,15 @@
 """Backlogs give the ids of daily loads without shuffling the versions that they gain."""
 
-from chartledger.model import FEEDS
+import re
+
+from chartledger.model import ALBUMS, ARTISTS, FEEDS, OPEN_END
 from chartledger.plans.loading import catch_up
 from chartledger.runtime import parallelism
+from chartledger.runtime.session import overriding
 from chartledger.sources.dataset import Dataset
 from chartledger.sources.warehouse import Warehouse
 from tests.day_by_day import PlainWarehouse, staging_in
+from tests.support import assert_same_rows, day, frame, plan_of
 
 
 def test_backlogs_in_many_slices_equal_loading_day_by_day(spark, warehouse, awkward_dir, written_plans, monkeypatch):
@@ -16,3 +20,49 @@ def test_backlogs_in_many_slices_equal_loading_day_by_day(spark, warehouse, awkw
     PlainWarehouse(awkward_dir).load(staging_in(awkward_dir)).assert_equals(edition)
     assert edition.number > 1 and all(data.staging(feed).count() > parallelism.ROWS_PER_SLICE for feed in FEEDS)
     assert "rangepartitioning(effective_date" not in "".join(written_plans)
+
+
+def test_daily_loads_close_stored_versions_in_their_slices(spark, warehouse, written_plans, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_SLICE", 2)
+    # The artist and the titles are made up for the test.
+    stored = [
+        (1, 3, 0, "away", 5, 5, day(1), day(2), "No", True),
+        (2, 7, 0, "away", 5, 0, day(2), OPEN_END, "Yes", False),
+        (3, 4, 0, "twice", 6, 6, day(1), OPEN_END, "Yes", True),
+        (4, 4, 0, "twice", 8, 2, day(2), OPEN_END, "Yes", True),
+        (5, 5, 0, None, 1, 1, day(2), OPEN_END, "Yes", True),
+    ]
+    inherited = {
+        ARTISTS: frame(spark, ARTISTS.dimension_schema, [dict(id=1, artist_id=0, artist_name="A")]),
+        ALBUMS: frame(spark, ALBUMS.dimension_schema, stored),
+    }
+    staging = frame(spark, ALBUMS.staging_schema, [("twice", 9, day(3), "A"), ("away", 7, day(4), "A")])
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        edition = catch_up(Warehouse(spark, warehouse.root, inherited), {ALBUMS: staging}, days_per_edition=1)
+
+    expected = [
+        stored[0],
+        (2, 7, 0, "away", 5, 0, day(2), day(4), "No", False),
+        (3, 4, 0, "twice", 6, 6, day(1), day(3), "No", True),
+        (4, 4, 0, "twice", 8, 2, day(2), day(3), "No", True),
+        stored[4],
+        (6, 4, 0, "twice", 9, 1, day(3), day(4), "No", True),
+        (7, 3, 0, "away", 7, 2, day(4), OPEN_END, "Yes", True),
+        (8, 4, 0, "twice", 9, 0, day(4), OPEN_END, "Yes", False),
+    ]
+    assert_same_rows(edition.dimension(ALBUMS), expected)
+    by_title = re.findall(r"Exchange (\w+)\(.*\b(?:album_)?name#", "".join(written_plans))
+    assert by_title == ["rangepartitioning"] * 2
+
+
+def test_rows_are_gathered_in_bounded_pieces_without_a_shuffle(spark, monkeypatch):
+    rows = spark.range(0, 12, numPartitions=1).selectExpr("id % 2 AS key", "id % 4 AS a", "nullif(id % 4, 3) AS b")
+    whole = parallelism.gather_locally(rows, ["key"])
+    assert whole.count() == 2 and "Exchange" not in plan_of(whole)
+    assert_same_rows(whole.selectExpr("key", "inline(arrays_zip(a, b))"), rows.distinct())
+
+    monkeypatch.setattr(parallelism, "GATHERED_BYTES", 1)
+    with overriding(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
+        pieces = parallelism.gather_locally(rows, ["key"])
+        assert pieces.count() == 6
+        assert_same_rows(pieces.selectExpr("key", "inline(arrays_zip(a, b))"), rows)
